@@ -1,0 +1,38 @@
+"""Reading CSV cells: which ones are missing, and which are numbers or dates."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
+
+# Cells that stand for a missing value: the default markers of pandas, with which exports are made.
+MISSING_MARKERS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+_INTEGER = r"\A[+-]?[0-9]++\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def null_if_missing(cell: Column) -> Column:
+    """The cell, or null if it is one of the missing-value markers."""
+    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+
+
+def is_integer(cell: Column) -> Column:
+    """Whether the cell is ASCII digits, optionally signed."""
+    return cell.rlike(_INTEGER)
+
+
+def is_decimal(cell: Column) -> Column:
+    """Whether the cell is a decimal number, optionally with a sign and an exponent."""
+    return cell.rlike(_DECIMAL)
+
+
+def parse_cell(cell: Column, data_type: DataType) -> Column:
+    """The cell as ``data_type``, or null. Stricter than a cast, which accepts padding and partial dates."""
+    for family, pattern in ((IntegralType, _INTEGER), (FractionalType, _DECIMAL), (DateType, _DATE)):
+        if isinstance(data_type, family):
+            return F.when(cell.rlike(pattern), cell.try_cast(data_type))
+    return cell.try_cast(data_type)

@@ -1,0 +1,95 @@
+"""Every job whose result SQL can state gives exactly that result."""
+
+import pytest
+
+from findling.plans import (
+    embedding,
+    embedding_sql,
+    indexing,
+    indexing_sql,
+    learning,
+    learning_sql,
+    maintenance,
+    maintenance_sql,
+    preparation,
+    preparation_sql,
+    quality,
+    quality_sql,
+    source_files,
+    source_files_sql,
+    streams,
+    streams_sql,
+    text_search,
+    text_search_sql,
+    vector_search,
+    vector_search_sql,
+    weekly,
+    weekly_sql,
+)
+from tests.support import assert_same_table, plan_of, run_sql
+
+STATEMENTS = {
+    embedding.embed_articles: embedding_sql.ARTICLE_ELEMENTS,
+    embedding.embed_search_texts: embedding_sql.SEARCH_TEXT_VECTORS,
+    embedding.embed_with_supplied_model: embedding_sql.WORD_MODEL_COVERAGE,
+    indexing.build_article_index: indexing_sql.ARTICLE_INDEX,
+    indexing.failed_rebuild_keeps_index: indexing_sql.REBUILD_ATTEMPTS,
+    indexing.import_precomputed_vectors: indexing_sql.IMPORTED_VECTORS,
+    indexing.incremental_refresh: indexing_sql.REUSED_VECTORS,
+    indexing.recreate_index: indexing_sql.STORE_PHASES,
+    indexing.reembed_index: indexing_sql.REEMBEDDED_RECORDS,
+    indexing.resume_interrupted_load: indexing_sql.RESUMED_LOAD,
+    indexing.weekly_full_refresh: indexing_sql.FULL_REFRESH_CHANGES,
+    learning.learn_token_weights_and_search: learning_sql.WEIGHTED_MATCHES,
+    maintenance.audit_load_batches: maintenance_sql.LOAD_AUDIT,
+    maintenance.describe_index: maintenance_sql.INDEX_HEALTH,
+    maintenance.prune_withdrawn_records: maintenance_sql.RECORDS_AFTER_PRUNING,
+    maintenance.reconcile_index_with_export: maintenance_sql.TEXT_MISMATCHES,
+    maintenance.upsert_change_report: maintenance_sql.MERGE_PREVIEW,
+    maintenance.upsert_vector_records: maintenance_sql.MERGED_RECORDS,
+    maintenance.validate_vector_records: maintenance_sql.UPSERT_VERDICTS,
+    maintenance.weekly_index_versions: maintenance_sql.WEEKLY_VERSIONS,
+    preparation.batch_manifest: preparation_sql.BATCH_MANIFEST,
+    preparation.positional_id_drift: preparation_sql.ID_DRIFT,
+    preparation.prepare_articles: preparation_sql.PREPARED_ARTICLES,
+    preparation.profile_article_text: preparation_sql.TEXT_PROFILE,
+    quality.dot_product_versus_cosine: quality_sql.RANKS_BY_METRIC,
+    quality.evaluate_search_relevance: quality_sql.RELEVANCE_METRICS,
+    quality.missing_text_ranking_impact: quality_sql.RANKS_BY_FILLER,
+    quality.ranking_drift_after_refresh: quality_sql.RANKING_DRIFT,
+    source_files.infer_csv_column_types: source_files_sql.COLUMN_TYPES,
+    source_files.land_source_files: source_files_sql.LANDED_SOURCES,
+    source_files.preprocess_source_files: source_files_sql.STAGED_RECORDS,
+    source_files.scan_article_csv: source_files_sql.SCANNED_ARTICLES,
+    source_files.validate_source_files: source_files_sql.FILE_VERDICTS,
+    streams.stream_load_counts: streams_sql.HOURLY_LOAD_COUNTS,
+    streams.stream_search_requests: streams_sql.STORED_ANSWERS,
+    streams.stream_source_files: source_files_sql.CURRENT_SOURCE_TEXTS,
+    streams.stream_standing_queries: streams_sql.STANDING_MATCHES,
+    streams.stream_vector_upserts: streams_sql.FINAL_RECORDS,
+    text_search.answer_search_requests: text_search_sql.REQUEST_ANSWERS,
+    text_search.article_exposure: text_search_sql.ARTICLE_EXPOSURE,
+    text_search.frequent_search_texts: text_search_sql.FREQUENT_SEARCH_KEYS,
+    text_search.fused_encoder_search: text_search_sql.FUSED_MATCHES,
+    text_search.search_document_headings: text_search_sql.HEADING_MATCHES,
+    text_search.search_sample_question: text_search_sql.SAMPLE_QUESTION_LINES,
+    text_search.search_saved_questions: text_search_sql.SAVED_QUESTION_MATCHES,
+    vector_search.related_records_in_publication: vector_search_sql.RELATED_IN_PUBLICATION,
+    vector_search.rescore_candidates: vector_search_sql.RESCORED_CANDIDATES,
+    vector_search.search_above_score: vector_search_sql.MATCHES_ABOVE_SCORE,
+    vector_search.search_distinct_titles: vector_search_sql.DISTINCT_TITLE_MATCHES,
+    vector_search.search_with_pending_upserts: vector_search_sql.MATCHES_WITH_PENDING,
+    vector_search.search_within_publication: vector_search_sql.SCOPED_MATCHES,
+    vector_search.vector_top_k: vector_search_sql.REQUESTED_MATCHES,
+    weekly.refresh_and_search: weekly_sql.MATCHES_AFTER_REFRESH,
+}
+
+each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+
+@each_job
+def test_on_the_sample_tables(spark, data_dir, job):
+    result = job(spark, data_dir)
+    assert_same_table(result.toArrow(), run_sql(data_dir, STATEMENTS[job]))
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan_of(result)
