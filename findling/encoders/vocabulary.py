@@ -1,7 +1,7 @@
 """Encoders whose weights are a table with one row per token."""
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,8 @@ from findling.errors import MissingModelError
 from findling.functions.matrices import to_matrix, to_vectors, unit_rows
 from findling.functions.text import text_digest, tokens
 from findling.functions.vectors import is_valid_vector
-from findling.operators.joins import row_bytes_sql, salted_join
-from findling.runtime import broadcast_budget
+from findling.operators.joins import lookup_join, row_bytes_sql, salted_join
+from findling.runtime import broadcast_budget, materialize
 from findling.sources import storage
 from findling.sources.versioned import VersionedTable
 
@@ -44,68 +44,82 @@ class _Entries(NamedTuple):
             values.to_numpy() if pa.types.is_floating(values.type) else to_matrix(values),
         )
 
+    def plus(self, more: "_Entries") -> "_Entries":
+        if not (self.row_of and more.row_of):
+            return self if self.row_of else more
+        shifted = {token: row + len(self.values) for token, row in more.row_of.items()}
+        return _Entries(self.row_of | shifted, np.concatenate([self.values, more.values]))
+
 
 class VocabularyEncoder(Encoder):
     """Adds up something for each token of a text and scales the sum to unit length.
 
     A vocabulary that measures small enough is broadcast, and texts are encoded where they lie.
-    A larger one is joined to the texts' tokens, so that each text brings just its own entries.
-    The name includes a fingerprint of the vocabulary: other weights make another encoder.
+    Of a larger one, only the most used entries are, which takes care of every hot token; the rare
+    entries are joined to the texts that need them. The name includes a fingerprint of the
+    vocabulary, since other weights make another encoder.
     """
 
     def __init__(self, family: str, dimension: int, vocabulary: DataFrame, add_up: AddUp):
+        entry_bytes = f"{row_bytes_sql(vocabulary.schema)} + {_BYTES_PER_DICT_ENTRY}"
         summary = vocabulary.selectExpr(
             "count(*) AS n_entries",
-            f"coalesce(sum({row_bytes_sql(vocabulary.schema)} + {_BYTES_PER_DICT_ENTRY}), 0) AS n_bytes",
-            "lower(hex(coalesce(bit_xor(xxhash64(token, value)), 0))) AS fingerprint",
+            f"coalesce(sum({entry_bytes}), 0) AS n_bytes",
+            f"coalesce(max({entry_bytes}), 1) AS largest",
+            "coalesce(bit_xor(xxhash64(token, value)), 0) AS fingerprint",
         ).first()
-        self.name = f"{family}-{dimension}-{summary.fingerprint}"
+        budget = broadcast_budget(vocabulary.sparkSession)
+        self.name = f"{family}-{dimension}-{summary.fingerprint % 2**64:016x}"
         self.dimension = dimension
         self.n_entries = summary.n_entries
+        self._n_shared = summary.n_entries if summary.n_bytes <= budget else budget // summary.largest
         self._vocabulary = vocabulary
-        self._fits_broadcast = summary.n_bytes <= broadcast_budget(vocabulary.sparkSession)
         self._add_up = add_up
 
     def embed(self, rows: DataFrame, text: Column | str, batch_size: int = BATCH_SIZE) -> DataFrame:
         encoded = self._with_encoded(rows, text, batch_size)
-        return encoded.withColumn("embedding", F.col("_encoded.embedding")).drop("_encoded")
+        return encoded.withColumn("embedding", F.expr("_encoded.embedding")).drop("_encoded")
 
     def embed_with_coverage(self, rows: DataFrame, text: Column | str, batch_size: int = BATCH_SIZE) -> DataFrame:
         """Like :meth:`embed`, adding the text's ``n_tokens`` and how many are in the vocabulary, ``n_known``."""
         return self._with_encoded(rows, text, batch_size).drop("embedding").select("*", "_encoded.*").drop("_encoded")
 
     @functools.cached_property
-    def _shared_entries(self) -> Broadcast:
-        return self._vocabulary.sparkSession.sparkContext.broadcast(_Entries.of(self._vocabulary.toArrow()))
+    def _all_entries(self) -> Broadcast:
+        return _share(self._vocabulary)
 
     def _with_encoded(self, rows: DataFrame, text: Column | str, batch_size: int) -> DataFrame:
         require_batch_size(batch_size)
         encode = functools.partial(_encode, add_up=self._add_up, batch_size=batch_size)
-        if self._fits_broadcast:
-            shared = self._shared_entries
-
-            @F.arrow_udf(_ENCODED)
-            def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-                return (encode(texts, shared.value) for texts in columns)
-
-            return rows.withColumn("_encoded", encode_texts(text))
+        if self._n_shared == self.n_entries:
+            shared, rare_entries = self._all_entries, []
+        else:
+            shared, rows = self._split_by_use(rows, text)
+            rare_entries = ["_entries"]
 
         @F.arrow_udf(_ENCODED)
-        def encode_joined_texts(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            return encode(texts, _Entries.of(pa.Table.from_struct_array(entries.flatten())))
-
-        joined = self._with_own_entries(rows, text)
-        return joined.withColumn("_encoded", encode_joined_texts(text, "_entries")).drop("_entries")
-
-    def _with_own_entries(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        keyed = rows.withColumn("_text", text_digest(text))
-        uses = keyed.select("_text", F.explode(F.array_distinct(tokens(text))).alias("token")).distinct()
+        def encode_texts(texts: pa.Array, *joined: pa.Array) -> pa.Array:
+            rare = (_Entries.of(pa.Table.from_struct_array(entries.flatten())) for entries in joined)
+            return encode(texts, functools.reduce(_Entries.plus, rare, shared.value))
+
+        return rows.withColumn("_encoded", encode_texts(text, *rare_entries)).drop("_entries")
+
+    def _split_by_use(self, rows: DataFrame, text: Column | str) -> tuple[Broadcast, DataFrame]:
+        """Broadcast the entries that these texts use most, and give each row its other ``_entries``."""
+        keyed = materialize(rows.withColumn("_digest", text_digest(text)))
+        uses = keyed.select("_digest", F.explode(F.array_distinct(tokens(text))).alias("token"))
+        ranked = uses.groupBy("token").count().orderBy(F.desc("count"), "token")
+        common = materialize(ranked.limit(self._n_shared).select("token"))
         entries = (
-            salted_join(uses, self._vocabulary, "token", spread_by="_text")
-            .groupBy("_text")
+            lookup_join(uses, common, "token", spread_by="_digest", how="left_anti")
+            .distinct()
+            .join(self._vocabulary, "token")
+            .groupBy("_digest")
             .agg(F.expr("collect_list(struct(token, value)) AS _entries"))
         )
-        return salted_join(keyed, entries, "_text", spread_by="to_json(struct(*))", how="left").drop("_text")
+        hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        joined = salted_join(keyed, entries, "_digest", spread_by=hashable, how="left").drop("_digest")
+        return _share(lookup_join(self._vocabulary, common, "token")), joined
 
 
 class WordModelEncoder(VocabularyEncoder):
@@ -148,6 +162,10 @@ class WeightedHashEncoder(VocabularyEncoder):
         super().__init__("weighted-hash", dimension, weights.selectExpr("token", "weight AS value"), add_up)
 
 
+def _share(entries: DataFrame) -> Broadcast:
+    return entries.sparkSession.sparkContext.broadcast(_Entries.of(entries.toArrow()))
+
+
 def _encode(texts: pa.Array, entries: _Entries, add_up: AddUp, batch_size: int) -> pa.StructArray:
     vectors, n_tokens, n_known = [], [], []
     for batch in map(TokenBatch.of, text_batches(texts, batch_size)):

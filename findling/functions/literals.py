@@ -56,4 +56,4 @@ def _decode(cell: str | None) -> tuple[str | None, str | None]:
     if not isinstance(value.get("title"), str):
         return None, "no_title"
     # An escape can name half of a surrogate pair, which no UTF-8 string can hold.
-    return _SURROGATE.sub("�", value["title"]), None
+    return _SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value["title"]), None

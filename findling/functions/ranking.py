@@ -3,7 +3,7 @@
 Matches rank by their double-precision dot product at six decimals, then by id.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ _SCORES_PER_STEP = 1 << 21
 _MAX_FLOAT32_LENGTH = 1e15
 # Scoring a whole row in double is cheaper than scoring this share of its pairs one by one.
 _CROWDED_SHARE = 1 / 32
+_SPARSE_SHARE = 1 / 20
+_MIN_SPARSE_QUERIES = 256
 
 EVERY_ROW = slice(None)
 # Which queries are compared with which records of a block, as row numbers.
@@ -90,21 +92,29 @@ def contenders(
     if not len(vectors) or not len(queries):
         return
     query_lengths, longest = row_lengths(queries), row_lengths(vectors).max()
-    can_screen = groups is None and max(query_lengths.max(), longest) < _MAX_FLOAT32_LENGTH
-    # How far a float32 score can lie from the reported one.
-    slack = (queries.shape[1] + 4) * 2.0**-24 * query_lengths * longest + 10.0**-SCORE_DECIMALS
-
+    few = _CROWDED_SHARE * len(vectors)
+    can_screen = groups is None and few >= 4 and max(query_lengths.max(), longest) < _MAX_FLOAT32_LENGTH
     step = max(1, _SCORES_PER_STEP // len(vectors))
     crowded = np.ones(len(queries), bool)
-    for start in range(0, len(queries) if can_screen else 0, step):
-        rows = slice(start, start + step)
-        near, crowded[rows] = _screen(queries[rows], vectors, limits[rows], floors[rows], slack[rows])
-        query_rows, record_rows = np.divmod(np.flatnonzero(near), len(vectors))
-        query_rows += start
-        scores = round_scores(row_dots(queries[query_rows], vectors[record_rows]))
-        good = scores >= floors[query_rows]
-        yield Pairs(query_rows[good], record_rows[good], scores[good])
 
+    # First rule out hopeless pairs by rough float32 scores, and score only the others in double.
+    if can_screen:
+        rough_scores = _rough_scorer(queries, vectors)
+        # How far a rough score can lie from the reported one.
+        slack = (queries.shape[1] + 4) * 2.0**-24 * query_lengths * longest + 10.0**-SCORE_DECIMALS
+        for start in range(0, len(queries), step):
+            rows = slice(start, start + step)
+            rough = rough_scores(queries[rows])
+            cuts = np.maximum(floors[rows], _kth_highest(_peaks(rough, limits[rows]), limits[rows]) - slack[rows])
+            query_rows, record_rows = _marked(rough >= (cuts - slack[rows]).astype(np.float32)[:, None])
+            crowded[rows] = np.bincount(query_rows, minlength=len(rough)) > few
+            uncrowded = ~crowded[start + query_rows]
+            query_rows, record_rows = start + query_rows[uncrowded], record_rows[uncrowded]
+            scores = round_scores(row_dots(queries[query_rows], vectors[record_rows]))
+            good = scores >= floors[query_rows]
+            yield Pairs(query_rows[good], record_rows[good], scores[good])
+
+    # Queries with too many pairs left, as with masses of ties, are scored whole.
     remaining = np.flatnonzero(crowded)
     precise = vectors.astype(np.float64).T if len(remaining) else None
     for start in range(0, len(remaining), step):
@@ -112,24 +122,37 @@ def contenders(
         scores = round_scores(queries[rows].astype(np.float64) @ precise)
         if groups is not None:
             scores = _hide_runners_up(scores, groups)
-        query_rows, record_rows = np.divmod(np.flatnonzero(_best(scores, limits[rows], floors[rows])), len(vectors))
+        query_rows, record_rows = _marked(_best(scores, limits[rows], floors[rows]))
         yield Pairs(rows[query_rows], record_rows, scores[query_rows, record_rows])
 
 
-def _screen(
-    queries: np.ndarray, vectors: np.ndarray, limits: np.ndarray, floors: np.ndarray, slack: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Rule out hopeless pairs in float32, which is twice as fast as double.
+def _rough_scorer(queries: np.ndarray, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The quickest way to multiply some of these queries by the vectors in float32."""
+    columns = vectors.astype(np.float32, copy=False).T
+    if len(queries) < _MIN_SPARSE_QUERIES or np.count_nonzero(queries != 0) > _SPARSE_SHARE * queries.size:
+        return lambda some: some.astype(np.float32, copy=False) @ columns
+    columns = np.ascontiguousarray(columns)
 
-    Returns the pairs still in question, except those of the queries that have too many of them,
-    and which queries those are.
-    """
-    rough = queries.astype(np.float32, copy=False) @ vectors.astype(np.float32, copy=False).T
-    cuts = np.maximum(floors - slack, _kth_highest(rough, limits) - 2 * slack)
-    near = rough >= cuts.astype(np.float32)[:, None]
-    crowded = np.count_nonzero(near, axis=1) > _CROWDED_SHARE * len(vectors)
-    near[crowded] = False
-    return near, crowded
+    # A hashed question has a handful of non-zero elements, and only those need multiplying.
+    def sparse_product(some: np.ndarray) -> np.ndarray:
+        rough = np.empty((len(some), len(vectors)), np.float32)
+        for query, scores in zip(some.astype(np.float32, copy=False), rough):
+            used = np.flatnonzero(query)
+            scores[:] = query[used] @ columns[used]
+        return rough
+
+    return sparse_product
+
+
+def _peaks(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
+    """Each row's maxima over interleaved sets of columns. Their k-th highest is at most, and near, the row's."""
+    n_sets = max(256, 8 * min(ks.max(), scores.shape[1]))
+    per_set = scores.shape[1] // n_sets
+    return scores[:, : per_set * n_sets].reshape(len(scores), per_set, n_sets).max(axis=1) if per_set > 1 else scores
+
+
+def _marked(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def _best(scores: np.ndarray, limits: np.ndarray, floors: np.ndarray) -> np.ndarray:

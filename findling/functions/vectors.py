@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from findling.defaults import DIMENSION
-from findling.functions.matrices import row_dots, row_lengths, to_matrix
+from findling.functions.matrices import round_scores, row_dots, row_lengths, to_matrix
 
 
 def has_finite_elements(vector: str = "embedding") -> Column:
@@ -25,7 +25,7 @@ def is_valid_vector(vector: str = "embedding", dimension: int = DIMENSION) -> Co
 
 def checksum(vector: Column | str = "embedding") -> Column:
     """The sum of each element times its one-based index: one number to compare stored vectors by."""
-    return _per_row("checksum", lambda matrix: (matrix * np.arange(1.0, matrix.shape[1] + 1)).sum(1), vector)
+    return _per_row("checksum", lambda rows: np.einsum("ij,j->i", rows, np.arange(1.0, rows.shape[1] + 1)), vector)
 
 
 def vector_length(vector: Column | str = "embedding") -> Column:
@@ -33,9 +33,9 @@ def vector_length(vector: Column | str = "embedding") -> Column:
     return _per_row("vector_length", row_lengths, vector)
 
 
-def dot_product(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two vectors of the same row."""
-    return _per_row("dot_product", row_dots, left, right)
+def pair_score(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two vectors of the same row, as a search would report it."""
+    return _per_row("pair_score", lambda a, b: round_scores(row_dots(a, b)), left, right)
 
 
 def distance(left: Column | str, right: Column | str) -> Column:

@@ -2,72 +2,114 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from findling.functions.matrices import to_matrix, to_vectors, unit_rows
+from findling.functions.matrices import row_dots, to_matrix, to_vectors, unit_rows
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import run_pass, starting_centres
-from findling.learning.totals import draw
+from findling.learning.kmeans import nearest_centres, run_pass, seed_sample, starting_centres
 from findling.operators.search import top_k
 
 log = logging.getLogger(__name__)
 
-MAX_CELLS = 1 << 13
+MAX_CENTRES = 4096
 _TRIAL_QUERIES = 400
 _SCORES_PER_STEP = 1 << 21
+_SPARE_CENTRES = 3
 
 
 @dataclass(frozen=True)
 class CellRouter:
-    """Unit-length cell centres, and the number of nearest cells in which a vector's matches are sought."""
+    """The cells, and the number of nearest ones in which a vector's matches are sought.
+
+    Every sum of one of the ``centres`` and one of the ``offsets`` is the direction of a cell
+    (Babenko and Lempitsky, 2016). Up to 16 million records there is just one offset, zero. Beyond
+    that the offsets multiply the cells, so that 12 MB of model keep cells at about 4,000 records
+    each up to 68 billion records.
+    """
 
     centres: np.ndarray
-    n_probes: int
+    offsets: np.ndarray
+    n_probes: int = 1
 
     @classmethod
-    def fit(cls, records: DataFrame, dimension: int, k: int, recall: float) -> "CellRouter":
-        """Learn about sqrt(n) cells, and measure the probes needed to find ``recall`` of the best ``k``."""
+    def fit(
+        cls, records: DataFrame, dimension: int, k: int, recall: float, max_centres: int = MAX_CENTRES
+    ) -> "CellRouter":
+        """Learn the cells, and measure the probes needed to find the share ``recall`` of the best ``k``."""
         n_records = records.count()
-        n_cells = min(MAX_CELLS, max(1, math.isqrt(n_records)))
-        means = run_pass(records, starting_centres(records, n_records, dimension, n_cells, n_iterations=5)).means[0]
-        centres = unit_rows(means[~np.isnan(means[:, 0])]).astype(np.float32)
-        router = cls(centres, _probes_needed(records, n_records, centres, k, recall))
-        log.info("%d records in %d cells; a search probes %d", n_records, len(centres), router.n_probes)
+        n_centres = min(max_centres, max(1, math.isqrt(n_records)))
+        n_offsets = min(max_centres, math.ceil(n_records / max_centres**2))
+        sample = seed_sample(records, n_records, dimension, n_centres)
+        centres = _learn_points(records, sample, n_centres)
+        offsets = np.zeros((1, dimension), np.float32)
+        if n_offsets > 1:
+            residual = map_vectors(lambda vectors: to_vectors(_residuals(vectors, centres)), "array<float>")
+            offsets = _learn_points(records.withColumn("embedding", residual), _residuals(sample, centres), n_offsets)
+        router = cls(centres, offsets)
+        router = replace(router, n_probes=router._probes_needed(records, sample[:_TRIAL_QUERIES], k, recall))
+        log.info("%d records in %d cells; a search probes %d", n_records, router.n_cells, router.n_probes)
         return router
 
+    @property
+    def n_cells(self) -> int:
+        """How many cells there are."""
+        return len(self.centres) * len(self.offsets)
+
     def nearest_cells(self, n_cells: int | None = None) -> Column:
         """The numbers of the cells nearest to each row's ``embedding``, nearest first."""
-        depth = min(n_cells or self.n_probes, len(self.centres))
-        return map_vectors(lambda vectors: to_vectors(_nearest(vectors, self.centres, depth)), "array<int>")
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray, depth: int) -> np.ndarray:
-    found = []
-    for part in np.array_split(vectors, 1 + len(vectors) * len(centres) // _SCORES_PER_STEP):
-        remoteness = -(part @ centres.T)
-        near = np.argpartition(remoteness, depth - 1, axis=1)[:, :depth]
-        found.append(np.take_along_axis(near, np.argsort(np.take_along_axis(remoteness, near, 1), axis=1), 1))
-    return np.concatenate(found).astype(np.int32)
-
-
-def _probes_needed(records: DataFrame, n_records: int, centres: np.ndarray, k: int, recall: float) -> int:
-    """Search exactly for a few records, and see how far down their list of cells the true matches lie."""
-    trials = draw(records, n_records, _TRIAL_QUERIES).selectExpr("id AS query_id", "embedding").toArrow()
-    matches = (
-        top_k(records, records.sparkSession.createDataFrame(trials), k + 1, carry=["embedding"])
-        .where("id != query_id")
-        .toArrow()
-    )
-    if not len(matches):
-        return 1
-    asking = to_matrix(trials["embedding"].take(pc.index_in(matches["query_id"], trials["query_id"])))
-    found = to_matrix(matches["embedding"])
-    closeness = asking @ centres.T
-    depths = 1 + (closeness > np.take_along_axis(closeness, _nearest(found, centres, 1), 1)).sum(axis=1)
-    # A copy is always found in the first cell, which says nothing about other searches.
-    telling = depths[(asking != found).any(axis=1)]
-    return int(np.quantile(telling, recall, method="higher")) if len(telling) else 1
+        depth = min(n_cells or self.n_probes, self.n_cells)
+        return map_vectors(lambda vectors: to_vectors(self._nearest(vectors, depth)), "array<int>")
+
+    def _nearest(self, vectors: np.ndarray, depth: int) -> np.ndarray:
+        """Rank the cells around each vector's nearest centres by the angle between cell and vector."""
+        centres, offsets = self.centres, self.offsets
+        directions = unit_rows(centres).astype(np.float32)
+        squares = 2 * centres @ offsets.T
+        squares += row_dots(centres, centres)[:, None]
+        squares += row_dots(offsets, offsets)
+        lengths = np.sqrt(np.where(squares > 0, squares, 1))
+        width = min(len(centres), depth + _SPARE_CENTRES)
+        n_scores = len(vectors) * (len(centres) + width * len(offsets))
+
+        found = []
+        for part in np.array_split(vectors, 1 + n_scores // _SCORES_PER_STEP):
+            near = _highest(part @ directions.T, width)
+            dots = np.take_along_axis(part @ centres.T, near, 1)[:, :, None] + (part @ offsets.T)[:, None, :]
+            best = _highest((dots / lengths[near]).reshape(len(part), width * len(offsets)), depth)
+            found.append(np.take_along_axis(near, best // len(offsets), 1) * len(offsets) + best % len(offsets))
+        return np.concatenate(found).astype(np.int32)
+
+    def _probes_needed(self, records: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
+        """Search exactly for a few records' vectors, and see how far down their cells the true matches lie."""
+        queries = pa.table({"query_id": np.arange(len(trials)), "embedding": to_vectors(trials)})
+        matches = top_k(records, records.sparkSession.createDataFrame(queries), k + 1, carry=["embedding"]).toArrow()
+        askers, found = matches["query_id"].to_numpy(), to_matrix(matches["embedding"]).reshape(-1, trials.shape[1])
+        # A vector always finds itself and its copies, which says nothing about other searches.
+        telling = (trials[askers] != found).any(axis=1)
+        if not telling.any():
+            return 1
+        homes, depth = self._nearest(found[telling], 1), 1
+        while True:
+            depth = min(8 * depth, self.n_cells)
+            reached = (self._nearest(trials, depth)[askers[telling]] == homes).sum(axis=0).cumsum()
+            if reached[-1] >= recall * len(homes) or depth == self.n_cells:
+                return 1 + int(np.searchsorted(reached, recall * len(homes)))
+
+
+def _learn_points(records: DataFrame, sample: np.ndarray, n_points: int) -> np.ndarray:
+    means = run_pass(records, starting_centres(sample, n_points, n_iterations=5)).means[0]
+    return means[~np.isnan(means[:, 0])].astype(np.float32)
+
+
+def _residuals(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return vectors - centres[nearest_centres(vectors, centres[None])[:, 0]]
+
+
+def _highest(scores: np.ndarray, depth: int) -> np.ndarray:
+    """The columns of each row's ``depth`` highest scores, highest first."""
+    best = np.argpartition(scores, -depth, axis=1)[:, -depth:]
+    return np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(scores, best, 1))), 1)

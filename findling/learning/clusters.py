@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from findling.defaults import DIMENSION
 from findling.functions.matrices import from_binary, round_scores, to_binary, to_vectors
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import nearest_centres, run_pass, squared_errors, starting_centres
+from findling.learning.kmeans import nearest_centres, run_pass, seed_sample, squared_errors, starting_centres
 from findling.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ class Clustering:
         max_passes: int = 100,
     ) -> "Clustering":
         """Iterate until at most ``restless_share`` of all records are nearer to another cluster's centre."""
-        seats = starting_centres(records, records.count(), dimension, n_clusters)
+        seats = starting_centres(seed_sample(records, records.count(), dimension, n_clusters), n_clusters)
         centres = run_pass(records, seats).means
         for _ in range(max_passes):
             outcome = run_pass(records, centres, previous=seats)
@@ -83,7 +83,8 @@ class ProductQuantizer:
         max_passes: int = 25,
     ) -> "ProductQuantizer":
         """Iterate until a pass over all records lowers the error by less than the share ``min_gain``."""
-        seats = starting_centres(records, records.count(), dimension, ENTRIES_PER_CODEBOOK, n_slices, n_iterations=3)
+        sample = seed_sample(records, records.count(), dimension, ENTRIES_PER_CODEBOOK)
+        seats = starting_centres(sample, ENTRIES_PER_CODEBOOK, n_slices, n_iterations=3)
         outcome = run_pass(records, seats)
         for _ in range(max_passes):
             seats, error_before = outcome.means, outcome.squared_error

@@ -12,12 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from findling.functions.matrices import row_dots, to_matrix
-from findling.learning.totals import draw, sum_over_vectors
+from findling.learning.totals import sum_over_vectors
 
 MAX_SEED_VECTORS = 1 << 15
 _MIN_SEED_VECTORS = 1 << 12
 _SEED_VECTORS_PER_CENTRE = 16
-_DISTANCES_PER_STEP = 1 << 17
+_VECTORS_PER_STEP = 512
 
 
 class Pass(NamedTuple):
@@ -29,14 +29,16 @@ class Pass(NamedTuple):
     n_moved: int
 
 
-def starting_centres(
-    records: DataFrame, n_records: int, dimension: int, n_centres: int, n_slices: int = 1, n_iterations: int = 10
-) -> np.ndarray:
-    """Well-spread centres to begin with. Those for which the sample has no distinct vector are NaN."""
+def seed_sample(records: DataFrame, n_records: int, dimension: int, n_centres: int) -> np.ndarray:
+    """A bounded number of vectors to start from, chosen and ordered by a hash of their ids; at least one."""
     n_wanted = min(MAX_SEED_VECTORS, max(_MIN_SEED_VECTORS, _SEED_VECTORS_PER_CENTRE * n_centres))
-    sample = to_matrix(draw(records, n_records, n_wanted).select("embedding").toArrow()["embedding"])
-    if not len(sample):
-        sample = np.zeros((1, dimension), np.float32)
+    lots = records.selectExpr("embedding", f"xxhash64(id) / {2**64}D + 0.5 AS lot")
+    drawn = lots.where(f"lot <= {n_wanted / max(n_records, 1)}D").limit(2 * n_wanted).toArrow().sort_by("lot")
+    return to_matrix(drawn["embedding"]) if len(drawn) else np.zeros((1, dimension), np.float32)
+
+
+def starting_centres(sample: np.ndarray, n_centres: int, n_slices: int = 1, n_iterations: int = 10) -> np.ndarray:
+    """Well-spread centres to begin with. Those for which the sample has no distinct vector are NaN."""
     random = np.random.default_rng(0)
     centres = np.stack([_spread_out(part, n_centres, random) for part in np.split(sample, n_slices, axis=1)])
     for _ in range(n_iterations):
@@ -61,15 +63,16 @@ def run_pass(records: DataFrame, centres: np.ndarray, previous: np.ndarray | Non
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each vector and slice, the number of the nearest centre."""
-    n_slices, n_centres, _ = centres.shape
+    n_slices = len(centres)
     codes = np.empty((len(vectors), n_slices), np.int64)
-    step = max(256, _DISTANCES_PER_STEP // n_centres)
-    for slice_no, (part, own) in enumerate(zip(np.split(vectors, n_slices, axis=1), centres)):
-        usable, handicaps = np.nan_to_num(own), np.nan_to_num(row_dots(own, own) / 2, nan=np.inf)
-        for start in range(0, len(part), step):
-            closeness = part[start : start + step].astype(np.float64) @ usable.T
-            closeness -= handicaps
-            codes[start : start + step, slice_no] = closeness.argmax(axis=1)
+    # The nearest centre c has the highest x.c - c.c / 2: one product, once x has a 1 appended.
+    handicaps = np.nan_to_num(-(centres**2).sum(axis=2, keepdims=True) / 2, nan=np.finfo(centres.dtype).min)
+    weights = np.concatenate([np.nan_to_num(centres), handicaps], axis=2, dtype=np.float64)
+    for start in range(0, len(vectors), _VECTORS_PER_STEP):
+        rows = slice(start, start + _VECTORS_PER_STEP)
+        members = _with_ones(vectors[rows], n_slices)
+        for slice_no in range(n_slices):
+            codes[rows, slice_no] = (members[:, slice_no] @ weights[slice_no].T).argmax(axis=1)
     return codes
 
 
@@ -79,9 +82,15 @@ def squared_errors(vectors: np.ndarray, codes: np.ndarray, centres: np.ndarray)
     return row_dots(residuals, residuals)
 
 
+def _with_ones(vectors: np.ndarray, n_slices: int) -> np.ndarray:
+    """The vectors' slices in double, each followed by a 1."""
+    slices = vectors.reshape(len(vectors), n_slices, -1)
+    return np.concatenate([slices, np.ones((len(vectors), n_slices, 1))], axis=2)
+
+
 def _totals(vectors: np.ndarray, codes: np.ndarray, n_centres: int) -> np.ndarray:
     """Per centre, the sum of its members, followed by their number."""
-    members = np.concatenate([vectors.reshape(*codes.shape, -1), np.ones((*codes.shape, 1))], axis=2)
+    members = _with_ones(vectors, codes.shape[1])
     shape = (codes.shape[1], n_centres, members.shape[2])
     cells = (codes + np.arange(shape[0]) * n_centres)[..., None] * shape[2] + np.arange(shape[2])
     return np.bincount(cells.ravel(), members.ravel(), math.prod(shape)).reshape(shape)

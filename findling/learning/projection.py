@@ -26,8 +26,8 @@ class Projection:
         _, mean, covariance = moments(records, dimension)
         return cls(mean, np.linalg.eigh(covariance).eigenvectors.T[::-1][:n_directions].copy())
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Project the ``embedding`` of records or queries, adding the squared length ``kept`` and ``lost``."""
+    def reduce_records(self, records: DataFrame) -> DataFrame:
+        """Centre and project each ``embedding``, adding the squared length ``kept`` and ``lost``."""
 
         def project(vectors: np.ndarray) -> pa.Array:
             centred = vectors - self.mean
@@ -37,13 +37,18 @@ class Projection:
             columns = [to_vectors(reduced.astype(np.float32)), round_scores(kept), round_scores(lost)]
             return pa.StructArray.from_arrays(columns, ["embedding", "kept", "lost"])
 
-        projected = rows.withColumn("_new", map_vectors(project, "embedding array<float>, kept double, lost double"))
-        return projected.select(*rows.drop("embedding").columns, "_new.*")
+        projected = records.withColumn("_new", map_vectors(project, "embedding array<float>, kept double, lost double"))
+        return projected.select(*records.drop("embedding").columns, "_new.*")
+
+    def reduce_queries(self, queries: DataFrame) -> DataFrame:
+        """Project queries without centring them: the records' mean shifts all of a query's scores alike."""
+        reduced = map_vectors(lambda vectors: to_vectors(vectors @ self.directions.T), "array<double>")
+        return queries.withColumn("embedding", reduced)
 
     def save(self, index: VectorIndex, records: DataFrame) -> int:
         """Rebuild ``index`` from the projected records, together with the projection."""
         model = {"projection": index.table.attach_matrix(np.vstack([self.mean, self.directions]))}
-        return index.rebuild(self.apply(records), IndexSpec(len(self.directions), model=model))
+        return index.rebuild(self.reduce_records(records), IndexSpec(len(self.directions), model=model))
 
     @classmethod
     def load(cls, index: VectorIndex) -> "Projection":

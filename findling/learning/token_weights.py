@@ -24,7 +24,7 @@ def build_weighted_index(index: VectorIndex, prepared: DataFrame, texts: DataFra
     n_texts = texts.count()
     weights = _weight_table(index)
     weights.overwrite(token_weights(texts, n_texts), {"unseen_weight": 1 + math.log(1 + n_texts)})
-    version = weights.snapshot().version
+    version = weights.version()
     encoder = _encoder(weights, version, dimension)
     return index.rebuild(embed_records(prepared, encoder), IndexSpec.of(encoder, token_weights_version=version))
 

@@ -6,7 +6,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from findling.functions.matrices import to_matrix
 
@@ -63,12 +62,6 @@ def moments(records: DataFrame, dimension: int) -> Moments:
     return Moments(count, averages[-1, :-1], averages[:-1, :-1] - np.outer(averages[-1, :-1], averages[-1, :-1]))
 
 
-def draw(records: DataFrame, n_records: int, n_wanted: int) -> DataFrame:
-    """At most ``n_wanted`` of the ``n_records`` records, chosen and ordered by a hash of their ids."""
-    lot = F.expr(f"xxhash64(id) / {2**64}D + 0.5")
-    return records.where(lot <= 1.25 * n_wanted / max(n_records, 1)).orderBy(lot).limit(n_wanted)
-
-
 def _as_batch(chunks: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     rows = [{"start": start, "numbers": numbers.tobytes()} for start, numbers in chunks]
     return pa.RecordBatch.from_pylist(rows, pa.schema({"start": pa.int64(), "numbers": pa.binary()}))

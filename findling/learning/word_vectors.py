@@ -5,12 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling.defaults import DIMENSION, SCORE_DECIMALS
+from findling.defaults import DIMENSION
 from findling.encoders.base import Encoder
 from findling.encoders.hashing import HashEncoder
 from findling.functions.matrices import to_vectors, unit_rows
 from findling.functions.text import tokens
-from findling.functions.vectors import dot_product, nonzero_elements
+from findling.functions.vectors import nonzero_elements, pair_score
 from findling.learning.totals import moments
 from findling.operators.positions import with_positions
 
@@ -74,6 +74,6 @@ def pairing_scores(articles: DataFrame, encoder: Encoder) -> DataFrame:
     return pairs.select(
         "row_key",
         "other_row_key",
-        F.round(dot_product("title_vector", "subtitle_vector"), SCORE_DECIMALS).alias("own_score"),
-        F.round(dot_product("title_vector", "other_subtitle_vector"), SCORE_DECIMALS).alias("other_score"),
+        pair_score("title_vector", "subtitle_vector").alias("own_score"),
+        pair_score("title_vector", "other_subtitle_vector").alias("other_score"),
     )

@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from findling.defaults import TOP_K
 from findling.learning.cells import CellRouter
+from findling.operators.joins import lookup_join
 from findling.operators.search import top_k
 from findling.runtime import materialize
 from findling.sources.index import IndexSpec, VectorIndex
@@ -21,7 +24,8 @@ class CellIndex:
     def __init__(self, index: VectorIndex):
         self.index = index
         model = index.spec().model
-        self.router = CellRouter(index.table.attached_matrix(model["centres"]), model["n_probes"])
+        centres, offsets = np.split(index.table.attached_matrix(model["cells"]), [model["n_centres"]])
+        self.router = CellRouter(centres, offsets, model["n_probes"])
 
     @classmethod
     def build(
@@ -29,7 +33,8 @@ class CellIndex:
     ) -> "CellIndex":
         """Learn cells from valid records alone, aiming for ``recall`` among the best ``k``, and store both."""
         router = CellRouter.fit(records, spec.dimension, k, recall)
-        model = {**spec.model, "centres": index.table.attach_matrix(router.centres), "n_probes": router.n_probes}
+        cells = index.table.attach_matrix(np.vstack([router.centres, router.offsets]))
+        model = {**spec.model, "cells": cells, "n_centres": len(router.centres), "n_probes": router.n_probes}
         index.rebuild(_by_cell(records, router), replace(spec, model=model))
         return cls(index)
 
@@ -41,6 +46,39 @@ class CellIndex:
         """The best ``k`` records in each query's nearest cells. More probes find more and read more."""
         return search_cells(self.index.read(), queries.withColumn("cell", self.router.nearest_cells(n_probes)), k)
 
+    def recall_by_probes(self, queries: DataFrame, k: int = TOP_K, max_probes: int = 32) -> DataFrame:
+        """For 1 to ``max_probes`` probes, the share of the queries' true best ``k`` found, and of the index read.
+
+        One exact search tells which cells the true matches lie in, so no setting has to be tried out.
+        """
+        records = self.index.read()
+        routed = materialize(queries.select("query_id", self.router.nearest_cells(max_probes).alias("cells")))
+        found = (
+            top_k(records, queries, k, carry=["cell"])
+            .join(routed, "query_id")
+            .selectExpr("int(array_position(cells, cell)) AS n_probes", "1L AS n_found", "0L AS n_read")
+        )
+        probes = routed.selectExpr("query_id", "posexplode(cells) AS (place, cell)")
+        read = lookup_join(probes, records.groupBy("cell").count(), "cell", spread_by="query_id", how="left")
+        steps = materialize(
+            found.union(read.selectExpr("place + 1", "0L", "coalesce(count, 0)"))
+            .groupBy("n_probes")
+            .agg(F.expr("sum(n_found) AS n_found"), F.expr("sum(n_read) AS n_read"))
+        )
+        n_true, n_pairs = steps.selectExpr("sum(n_found)").scalar(), routed.count() * records.count()
+        return (
+            steps.where("n_probes > 0")
+            .withColumn("n_probes", F.expr(f"explode(sequence(n_probes, {min(max_probes, self.router.n_cells)}))"))
+            .groupBy("n_probes")
+            .agg(F.expr("sum(n_found) AS n_found"), F.expr(f"try_divide(sum(n_read), {n_pairs}D) AS share_read"))
+            .select(
+                "n_probes",
+                F.try_divide("n_found", n_true).alias("recall"),
+                "share_read",
+                F.expr(f"n_probes = {self.router.n_probes} AS is_default"),
+            )
+        )
+
 
 def search_cells(
     records: DataFrame, queries: DataFrame, k: int, *, key: str = "query_id", tiled: bool = False

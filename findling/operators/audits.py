@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from findling.defaults import DIMENSION
 from findling.functions.text import article_text, has_tokens, text_digest
 from findling.functions.vectors import distance, is_valid_vector, vector_length
-from findling.operators.joins import salted_join
+from findling.operators.joins import lookup_join
 from findling.operators.positions import with_positions
 from findling.operators.records import is_valid_record, latest_by_key
 from findling.runtime import materialize
@@ -72,10 +72,11 @@ def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def withdrawn_records(records: DataFrame, old_articles: DataFrame, new_articles: DataFrame) -> DataFrame:
     """The ids of records whose text belonged to an article that has gone, and belongs to none that is left."""
     text = article_text().alias("text")
-    old_texts = old_articles.where("source_id IS NOT NULL").select("source_id", text)
-    gone = old_texts.join(new_articles.select("source_id").distinct(), "source_id", "left_anti")
-    dead = gone.select("text").distinct().join(new_articles.select(text).distinct(), "text", "left_anti")
-    return salted_join(records.selectExpr("id", "metadata.title AS text"), dead, "text", spread_by="id").select("id")
+    old_sources, new_sources = (export.select("source_id").distinct() for export in (old_articles, new_articles))
+    gone_sources = old_sources.join(new_sources, "source_id", "left_anti")
+    gone = lookup_join(old_articles, gone_sources, "source_id", spread_by="row_key")
+    dead = gone.select(text).distinct().join(new_articles.select(text).distinct(), "text", "left_anti")
+    return lookup_join(records.selectExpr("id", "metadata.title AS text"), dead, "text", spread_by="id").select("id")
 
 
 def text_mismatches(articles: DataFrame, records: DataFrame) -> DataFrame:
@@ -129,8 +130,11 @@ def merge_preview(records: DataFrame, updates: DataFrame) -> DataFrame:
     """What merging valid ``updates`` by ``seq`` would do to each id, and how far its vector would move."""
     content = "struct(embedding, metadata.title, publication)"
     winners = latest_by_key(updates.selectExpr("id", "seq", f"{content} AS new"), "id", "seq")
-    n_upserts = updates.groupBy("id").agg(F.expr("count(DISTINCT seq) AS n_upserts"))
-    merged = records.selectExpr("id", f"{content} AS old").join(winners.join(n_upserts, "id"), "id", "full")
+    n_upserts = materialize(updates.groupBy("id").agg(F.expr("count(DISTINCT seq) AS n_upserts")))
+    # Only the records that an update touches take their vectors into the shuffle.
+    stored = lookup_join(records, n_upserts.selectExpr("id", "true AS touched"), "id", how="left")
+    stored = stored.selectExpr("id", f"IF(touched, {content}, NULL) AS old")
+    merged = stored.join(winners.join(n_upserts, "id"), "id", "full")
     action = """CASE WHEN new IS NULL THEN 'kept'
                      WHEN old IS NULL THEN 'inserted'
                      WHEN old <=> new THEN 'unchanged'

@@ -27,8 +27,11 @@ from findling.runtime import broadcast_budget, materialize, parallelism
 
 Kernel = Callable[[pa.Table, Iterable[pa.Table]], Iterable[pa.Table]]
 
+# The most vectors of either side that one task holds at a time.
+BLOCK_VECTORS_SETTING = "spark.findling.blockVectors"
+DEFAULT_BLOCK_VECTORS = 1 << 15
+
 RECORDS_PER_BLOCK = 8192
-_BYTES_PER_VECTOR = 2048
 _MIN_TILE_SIDE = 1024
 _TILES_PER_CORE = 4
 _MAX_PUSHED_SCOPES = 4096
@@ -147,7 +150,7 @@ def _grid(sides: DataFrame) -> DataFrame:
 
 
 def _max_block_rows(rows: DataFrame) -> int:
-    return max(1, broadcast_budget(rows.sparkSession) // _BYTES_PER_VECTOR)
+    return int(rows.sparkSession.conf.get(BLOCK_VECTORS_SETTING, str(DEFAULT_BLOCK_VECTORS)))
 
 
 def _rows_by_value(values: pa.Array | pa.ChunkedArray, rows: pa.Array | np.ndarray) -> dict[object, np.ndarray]:

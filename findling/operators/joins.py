@@ -1,30 +1,39 @@
-"""Joins whose large side may have a hot key."""
+"""Joins that keep a large table where it is when they can, and survive a hot key when they cannot."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from findling.runtime import broadcast_budget, materialize, parallelism
 
 _SLOT_BYTES = 8
+_FLOAT_BYTES = 4
 _SALTS_PER_CORE = 4
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table of unknown size: broadcast if it measures small enough, else salted."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table of unknown size, broadcasting it if it measures small enough.
+
+    Adaptive execution would find that out too, but only after it had shuffled ``rows``. A larger
+    table is joined by shuffle, salted by ``spread_by``; leave that out if no key of ``rows`` is hot.
+    """
     lookup, fits = measured(lookup)
-    return rows.join(F.broadcast(lookup), on, how) if fits else salted_join(rows, lookup, on, spread_by, how)
+    if fits:
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, spread_by=spread_by, how=how) if spread_by else rows.join(lookup, on, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which the rows of one key are shared out by the hash of ``spread_by``.
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join in which the rows of one key are shared out by the hash of ``spread_by``.
 
     A lookup row is copied only to the shares in which its key occurs, so rare keys cost nothing
     extra and hot keys need not be known in advance.
     """
     n_salts = _SALTS_PER_CORE * parallelism(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {n_salts})"))
-    copies = salted.select(on, "_salt").distinct().join(lookup, on)
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
+    copies = salted.selectExpr(on, "_salt").distinct().join(lookup, on)
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 
 
@@ -44,7 +53,7 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
         content = f"octet_length({value})"
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        content = f"{_SLOT_BYTES}L * array_size({value})"
+        content = f"{_FLOAT_BYTES if data_type.elementType == FloatType() else _SLOT_BYTES}L * array_size({value})"
     elif isinstance(data_type, ArrayType | MapType | StructType):
         content = f"octet_length(to_json({value}))"
     else:

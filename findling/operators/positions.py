@@ -5,15 +5,15 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from findling.runtime import parallelism
 
 ROWS_PER_RANGE = 500_000
 MAX_RANGES = 1 << 15
-_SAMPLES_PER_RANGE = 64
+_SAMPLES_PER_RANGE = 32
+_MIN_SAMPLES = 2048
 
 
 def with_positions(
@@ -28,38 +28,39 @@ def with_positions(
     enter the plan as constants, so the rows are shuffled once, nothing is stored, and a task
     that runs again gives the same numbers.
     """
-    range_no, n_ranges = _key_ranges(rows.select(*order_by))
-    ranged = rows.withColumn("_range", range_no)
+    range_no, n_ranges = _key_ranges(rows.selectExpr(*order_by))
+    ranged = rows.selectExpr("*", f"{range_no} AS _range")
     sizes = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight or 1})")).collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(n_ranges - 1)), initial=0))
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_range")
 
-    in_range = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.sum(weight).over(in_range) - F.col(weight) if weight else F.row_number().over(in_range) - 1
-    return ranged.repartitionById(n_ranges, "_range").withColumn(name, start + before).drop("_range")
+    in_range = f"OVER (PARTITION BY _range ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING)"
+    before = f"sum({weight}) {in_range} - {weight}" if weight else f"row_number() {in_range} - 1"
+    position = F.expr(f"{_array_constant(json.dumps(starts), 'bigint')}[_range] + {before}")
+    return ranged.repartitionById(n_ranges, "_range").withColumn(name, position).drop("_range")
 
 
-def _key_ranges(keys: DataFrame) -> tuple[Column, int]:
-    """An expression for the number of a row's key range, and the number of ranges."""
+def _key_ranges(keys: DataFrame) -> tuple[str, int]:
+    """SQL for the number of a row's key range, and the number of ranges."""
     n_rows = keys.count()
     n_ranges = min(MAX_RANGES, max(parallelism(keys.sparkSession), math.ceil(n_rows / ROWS_PER_RANGE)))
-    n_samples = n_ranges * _SAMPLES_PER_RANGE
-    key = F.struct(*keys.columns)
+    n_samples = max(_MIN_SAMPLES, n_ranges * _SAMPLES_PER_RANGE)
+    key = f"struct({', '.join(keys.columns)})"
     sample = (
         keys.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0)
         .orderBy(*keys.columns)
-        .select(F.to_json(key))
+        .selectExpr(f"to_json({key})")
         .limit(2 * n_samples)
         .collect()
     )
     cuts = [sample[len(sample) * number // n_ranges][0] for number in range(1, n_ranges)] if sample else []
-    cut_points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema))
+    cut_points = _array_constant(f"[{','.join(cuts)}]", keys.schema.simpleString())
 
-    # Binary search for the number of cuts at or below the key.
-    strides = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(n_ranges.bit_length())))})")
-    range_no = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cut_points, found + stride - 1) <= key, found + stride).otherwise(found),
-    )
-    return range_no, n_ranges
+    # A binary search for the number of cuts at or below the key.
+    strides = ", ".join(str(1 << bit) for bit in reversed(range((n_ranges - 1).bit_length())))
+    step = f"IF(get({cut_points}, _found + _stride - 1) <= {key}, _found + _stride, _found)"
+    return f"aggregate(array({strides}), 0, (_found, _stride) -> {step})", n_ranges
+
+
+def _array_constant(as_json: str, element_type: str) -> str:
+    """SQL for an array that Catalyst folds into one literal. Hex spares escaping the keys' text."""
+    return f"from_json(string(X'{as_json.encode().hex()}'), 'array<{element_type}>')"

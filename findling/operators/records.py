@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from findling.defaults import DIMENSION
 from findling.functions.vectors import has_finite_elements, is_valid_vector
+from findling.operators.joins import lookup_join
 
 RECORD_SCHEMA = "id string, embedding array<float>, metadata struct<title: string>"
 
@@ -54,5 +55,5 @@ def latest_by_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
 def merge_records(current: DataFrame, updates: DataFrame, order_by: str) -> DataFrame:
     """``current`` with each id's newest update in place; ``order_by`` is null in untouched records."""
     winners = latest_by_key(updates.select(*current.columns, order_by), "id", order_by)
-    untouched = current.join(updates.select("id").distinct(), "id", "left_anti")
+    untouched = lookup_join(current, updates.select("id").distinct(), "id", how="left_anti")
     return untouched.unionByName(winners, allowMissingColumns=True)

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling.defaults import DIMENSION, SCORE_DECIMALS, TOP_K
+from findling.defaults import DIMENSION, TOP_K
 from findling.functions.matrices import round_scores, to_matrix
-from findling.functions.vectors import dot_product, is_valid_vector
+from findling.functions.vectors import is_valid_vector, pair_score
 from findling.operators.joins import lookup_join
 from findling.operators.positions import with_positions
 from findling.operators.search import top_k, valid_queries, with_rank
@@ -105,6 +105,14 @@ def refine_by_feedback(
     )
 
 
+def best_of_shortlist(shortlist: DataFrame, records: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each query's best ``k`` by true score among the few ids that a cheaper search has listed for it."""
+    fetched = lookup_join(records.selectExpr("id", "embedding AS vector"), shortlist.select("query_id", "id"), "id")
+    pairs = lookup_join(fetched, queries.select("query_id", "embedding"), "query_id")
+    scored = pairs.select("query_id", "id", pair_score("embedding", "vector").alias("score"))
+    return with_rank(scored, "query_id", limit=k).select("query_id", "rank", "id", "score")
+
+
 def rescore(candidates: DataFrame, records: DataFrame, queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Score and rank each query's whole list of candidate ids; a pair without two valid vectors gets nulls.
 
@@ -118,7 +126,7 @@ def rescore(candidates: DataFrame, records: DataFrame, queries: DataFrame, dimen
     asking = valid_queries(queries, dimension).select("query_id", "embedding")
     scored = materialize(
         lookup_join(fetched, asking, "query_id", spread_by="id", how="left").select(
-            "query_id", "id", F.round(dot_product("embedding", "vector"), SCORE_DECIMALS).alias("score"), "title"
+            "query_id", "id", pair_score("embedding", "vector").alias("score"), "title"
         )
     )
     ranked = with_positions(

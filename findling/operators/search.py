@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -75,7 +75,7 @@ def top_k(
     candidates = (compare_in_tiles if tiled else compare)(offered, asking.where("_k > 0"), best_matches, schema)
     if distinct_by:
         candidates = with_rank(candidates.repartition(key), key, "_group", limit=1)
-    ranked = with_rank(candidates, key, limit=k if isinstance(k, int) else F.col("_k"))
+    ranked = with_rank(candidates, key, limit=k if isinstance(k, int) else "_k")
     return ranked.select(key, "rank", "id", "score", *carry)
 
 
@@ -98,12 +98,10 @@ def matches_above(
     return compare(offered, queries.select(key, "embedding"), good_matches, schema).select(key, "id", "score", *carry)
 
 
-def with_rank(matches: DataFrame, *keys: str, limit: Column | int | None = None, score: str = "score") -> DataFrame:
-    """Add ``rank`` within each key, by score and then id, and keep the ranks up to ``limit``."""
-    ranked = matches.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(score), "id")))
-    if limit is not None:
-        ranked = ranked.where(F.col("rank") <= limit)
-    return ranked.withColumn("rank", F.expr("bigint(rank)"))
+def with_rank(matches: DataFrame, *keys: str, limit: int | str, score: str = "score") -> DataFrame:
+    """Add ``rank`` within each key, by score and then id, and keep the ranks up to ``limit``, a number or a column."""
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {score} DESC, id)")
+    return matches.withColumn("rank", rank).where(f"rank <= {limit}").withColumn("rank", F.expr("bigint(rank)"))
 
 
 def wanted_matches() -> Column:

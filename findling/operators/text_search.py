@@ -10,6 +10,7 @@ from findling.encoders.base import Encoder
 from findling.functions.text import text_digest
 from findling.operators.joins import salted_join
 from findling.operators.search import top_k, wanted_matches
+from findling.runtime import materialize
 from findling.sources.index import VectorIndex
 
 
@@ -75,6 +76,18 @@ def exposure(records: DataFrame, requests: DataFrame, encoder: Encoder) -> DataF
     return records.select("id").join(shown, "id", "left").fillna(0, ["n_shown", "n_first"])
 
 
+def weak_answers(records: DataFrame, requests: DataFrame, encoder: Encoder, min_score: float) -> DataFrame:
+    """The texts of the distinct requests for which no record reaches ``min_score``, with the best there is."""
+    demand = requests.where("query_text IS NOT NULL").groupBy("query_text").agg(F.expr("count(*) AS n_requests"))
+    texts = materialize(demand.withColumn("_text", text_digest("query_text")))
+    best = search_texts(records, texts, encoder, 1, key="_text", include_metadata=False)
+    return (
+        texts.join(best, "_text", "left")
+        .where(f"(score >= {min_score}D) IS NOT TRUE")
+        .selectExpr("query_text", "n_requests", "id AS best_id", "score AS best_score")
+    )
+
+
 def _answerable(requests: DataFrame) -> DataFrame:
     keyed = requests.withColumns({"_text": text_digest("query_text"), "_wanted": wanted_matches()})
     return keyed.where("query_text IS NOT NULL AND _wanted > 0")

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.defaults import TOP_K
+from findling.learning.clusters import ProductQuantizer
+from findling.learning.projection import Projection
 from findling.operators.approximate import CellIndex
 from findling.operators.compression import CompressedIndex
 from findling.operators.evaluation import score_quantiles
 from findling.operators.neighbours import related_anywhere
+from findling.operators.reranking import best_of_shortlist
+from findling.operators.search import top_k
 from findling.plans.common import UPSERT_COLUMNS, job, sound_queries, sound_records, sound_upserts
 from findling.sources.index import IndexSpec
 from findling.sources.workspace import Workspace
@@ -33,6 +37,16 @@ def approximate_search_after_upserts(
     return cells.search(sound_queries(spark, data_dir), k)
 
 
+@job
+def approximate_recall_by_probes(
+    spark: SparkSession, data_dir: str, *, k: int = TOP_K, max_probes: int = 32, work_dir: str | None = None
+) -> DataFrame:
+    """Show what each further probed cell gains in recall and costs in records read, to choose that setting."""
+    index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
+    cells = CellIndex.build(index, sound_records(spark, data_dir), IndexSpec(), k)
+    return cells.recall_by_probes(sound_queries(spark, data_dir), k, max_probes)
+
+
 @job
 def approximate_related_records(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None
@@ -51,6 +65,43 @@ def compressed_index_search(
     return compressed.search(sound_queries(spark, data_dir), k)
 
 
+@job
+def reduced_index_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = TOP_K,
+    n_dimensions: int = 64,
+    shortlist: int = 200,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Draw up a shortlist per query from an index of fewer dimensions, and rank it by the full vectors."""
+    index = Workspace(spark, work_dir).index("reduced")
+    records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
+    Projection.fit(records, n_dimensions).save(index, records)
+    listed = top_k(index.read(), Projection.load(index).reduce_queries(queries), max(k, shortlist))
+    return best_of_shortlist(listed, records, queries, k)
+
+
+@job
+def coded_index_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = TOP_K,
+    n_bytes: int = 48,
+    shortlist: int = 200,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Draw up a shortlist per query from an index of short codes, and rank it by the full vectors."""
+    table = Workspace(spark, work_dir).table("coded_index")
+    records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
+    ProductQuantizer.fit(records, n_bytes).save(table, records)
+    codes = table.read().withColumnRenamed("code", "embedding")
+    listed = top_k(codes, queries, max(k, shortlist), decode=ProductQuantizer.load(table).decode)
+    return best_of_shortlist(listed, records, queries, k)
+
+
 @job
 def approximate_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each query's median, 90th and 99th percentile score, to tell strong matches from background."""

@@ -6,7 +6,9 @@ Each helper returns a parenthesised subquery or an expression.
 
 from collections.abc import Callable
 
-TOKENS = r"regexp_extract_all(lower(text), '[\p{L}\p{N}]+')"
+# DuckDB lowercases letter by letter, so Unicode's rules for dotted I and word-final sigma are spelled out.
+_LOWERCASED = r"lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+TOKENS = rf"regexp_extract_all({_LOWERCASED}, '[\pL\pN]+')"
 QUESTIONS = "(SELECT question_id AS id, query_text AS text FROM saved_questions WHERE query_text IS NOT NULL)"
 SAMPLE_QUESTION = "(SELECT 0 AS id, 'what is ethics in AI' AS text)"
 CHECKSUM = "list_dot_product(embedding::DOUBLE[], range(1, len(embedding) + 1)::DOUBLE[])"

@@ -166,7 +166,8 @@ def reembed_index(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     workspace = Workspace(spark, work_dir)
     encoder = supplied_model(spark, data_dir)
     records = read_table(spark, data_dir, "vector_records")
-    workspace.set_aside("vector_records", records.where("metadata.title IS NULL").withColumn("reason", F.lit("no_title")))
+    untitled = records.where("metadata.title IS NULL")
+    workspace.set_aside("vector_records", untitled.withColumn("reason", F.lit("no_title")))
     index = workspace.index()
     reembed(index, records.where("metadata.title IS NOT NULL"), encoder)
     return listing(index.read_for(encoder)).select("id", "title", "publication", "checksum")

@@ -9,7 +9,6 @@ from findling.functions.times import in_utc_week, utc_week
 from findling.operators.audits import index_health, load_audit, merge_preview, text_mismatches, withdrawn_records
 from findling.operators.records import split_records
 from findling.plans.common import UPSERT_COLUMNS, job, listing, sound_records, sound_upserts
-from findling.runtime import materialize
 from findling.sources.index import IndexSpec
 from findling.sources.tables import read_table
 from findling.sources.workspace import Workspace
@@ -68,12 +67,12 @@ def prune_withdrawn_records(spark: SparkSession, data_dir: str, *, work_dir: str
 def validate_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Store the pending upserts' valid and invalid records apart, and give each write its verdict."""
     workspace = Workspace(spark, work_dir)
-    writes = materialize(read_table(spark, data_dir, "vector_upserts").dropDuplicates(["seq"]))
-    valid, rejected = split_records(writes)
+    writes = read_table(spark, data_dir, "vector_upserts").selectExpr("*", "array_size(embedding) AS n_elements")
+    valid, rejected = (rows.dropDuplicates(["seq"]) for rows in split_records(writes))
     workspace.set_aside("vector_upserts", rejected)
     stored = workspace.store("valid_upserts", valid)
     judged = stored.unionByName(workspace.quarantine("vector_upserts").read(), allowMissingColumns=True)
-    return judged.selectExpr("seq", "id", "array_size(embedding) AS n_elements", "reason")
+    return judged.select("seq", "id", "n_elements", "reason")
 
 
 @job

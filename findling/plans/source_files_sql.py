@@ -15,7 +15,8 @@ _FILES = rf"""
         FROM source_fetches WHERE http_status = 200 AND body IS NOT NULL),
     split AS (
         SELECT *, [
-            [IF(c[1] = '"', replace(regexp_extract(c, '{_QUOTED}', 1), '""', '"') || regexp_extract(c, '{_QUOTED}', 2), c)
+            [IF(c[1] = '"',
+                replace(regexp_extract(c, '{_QUOTED}', 1), '""', '"') || regexp_extract(c, '{_QUOTED}', 2), c)
              FOR c IN regexp_extract_all(',' || line, ',({_CELL})', 1)]
             FOR line IN regexp_extract_all(content || chr(10), '({_CELL}(?:,{_CELL})*)[\r\n]', 1)
             IF NOT regexp_full_match(line, '[ \t]*')] AS lines

@@ -13,7 +13,7 @@ from findling.operators.loading import build_index, embed_records
 from findling.operators.prepare import prepare
 from findling.operators.reranking import fuse_rankings
 from findling.operators.search import format_matches, shown_title
-from findling.operators.text_search import answer_requests, ask, exposure, search_index, search_texts
+from findling.operators.text_search import answer_requests, ask, exposure, search_index, search_texts, weak_answers
 from findling.plans.common import job, prepared_articles
 from findling.plans.embedding import supplied_model
 from findling.sources import storage
@@ -94,6 +94,15 @@ def article_exposure(spark: SparkSession, data_dir: str, *, encoder: Encoder = H
     return exposure(records, _distinct_requests(spark, data_dir), encoder)
 
 
+@job
+def poorly_answered_searches(
+    spark: SparkSession, data_dir: str, *, min_score: float = 0.5, encoder: Encoder = HashEncoder()
+) -> DataFrame:
+    """List the logged searches that no article matches well, with how often they were asked: gaps in the corpus."""
+    records = embed_records(prepared_articles(spark, data_dir), encoder)
+    return weak_answers(records, _distinct_requests(spark, data_dir), encoder, min_score)
+
+
 @job
 def fused_encoder_search(spark: SparkSession, data_dir: str, *, k: int = TOP_K, depth: int = 50) -> DataFrame:
     """Rank articles for each saved question by shared words and by the word model, and fuse the two rankings."""

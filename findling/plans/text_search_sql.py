@@ -28,6 +28,12 @@ ARTICLE_EXPOSURE = f"""
     SELECT id, count(rank) AS n_shown, count(*) FILTER (rank = 1) AS n_first, min(rank) AS best_rank
     FROM {articles()} LEFT JOIN ({REQUEST_ANSWERS}) USING (id) GROUP BY id"""
 
+WEAK_ANSWERS = f"""
+    SELECT query_text, count(DISTINCT request_id) AS n_requests, id AS best_id, score AS best_score
+    FROM search_requests
+    LEFT JOIN (FROM {text_matches(_LOGGED_TEXTS, articles())} WHERE rank = 1) ON query_id = query_text
+    WHERE query_text IS NOT NULL AND coalesce(score < 0.5, true) GROUP BY ALL"""
+
 FUSED_MATCHES = f"""
     WITH fused AS (
         SELECT query_id, id, by_hash.rank AS hash_rank, by_model.rank AS model_rank,

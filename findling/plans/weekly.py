@@ -1,6 +1,5 @@
 """The weekly run, from downloads to a searchable index."""
 
-import logging
 import uuid
 from collections.abc import Callable
 
@@ -20,8 +19,6 @@ from findling.sources.progress import Progress
 from findling.sources.tables import read_table
 from findling.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 RETRIES = 1
 
 
@@ -44,9 +41,21 @@ def refresh_index(
     folder = workspace.folder(f"runs/{run_name or uuid.uuid4().hex}")
     progress = Progress(workspace.spark, folder, RETRIES, retry_delay_seconds)
     sources, staged = workspace.table("sources"), workspace.table("staged")
-    progress.once("land", lambda: record_landing(workspace, land(workspace.folder("landing"))))
-    progress.once("stage", lambda: stage_landing(workspace, sources.read()))
-    return progress.once("load", lambda: build_index(workspace.index(index_name), staged.read(), encoder))
+
+    def land_sources() -> int:
+        record_landing(workspace, land(workspace.folder("landing")))
+        return sources.version()
+
+    def stage_articles() -> int:
+        stage_landing(workspace, sources.read(progress.result("land")))
+        return staged.version()
+
+    def load_index() -> int:
+        return build_index(workspace.index(index_name), staged.read(progress.result("stage")), encoder)
+
+    progress.once("land", land_sources)
+    progress.once("stage", stage_articles)
+    return progress.once("load", load_index)
 
 
 @job

@@ -73,7 +73,7 @@ class VectorIndex:
 
     def version(self) -> int:
         """The number of the latest version."""
-        return self.table.snapshot().version
+        return self.table.version()
 
     def spec(self, version: int | None = None) -> IndexSpec:
         """What a version declares, by default the latest."""
@@ -161,6 +161,10 @@ class VectorIndex:
         """Remove the records whose ``id`` is listed. The others are neither rewritten nor renumbered."""
         self.table.delete_keys(ids, "id")
 
+    def roll_back(self, version: int) -> None:
+        """Make an earlier version, with its declaration, the latest again."""
+        self.table.roll_back(version)
+
     def _refuse_invalid(self, part: Part, spec: IndexSpec) -> None:
         if part.totals["n_invalid"]:
             _, rejected = split_records(self.table.read_part(part, StructType.fromDDL(RECORD_SCHEMA)), spec.dimension)

@@ -65,6 +65,10 @@ class VersionedTable:
             low, high = (middle, high) if self._has_version(middle - 1) else (low, middle)
         return low
 
+    def version(self) -> int:
+        """The number of the latest version."""
+        return self.snapshot().version
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The description of a version, by default the latest."""
         number = max(self.n_versions() - 1, 0) if version is None else version
@@ -113,7 +117,9 @@ class VersionedTable:
             properties = {**current.properties, "last_batch_id": batch_id}
             self._commit(replace(current, version=current.version + 1, base=base, properties=properties))
 
-    def write_changes(self, rows: DataFrame, key: str, deleted: bool = False, **totals: Column) -> tuple[Part, Snapshot]:
+    def write_changes(
+        self, rows: DataFrame, key: str, deleted: bool = False, **totals: Column
+    ) -> tuple[Part, Snapshot]:
         """Write rows that replace all stored rows of their keys; :meth:`publish_changes` shows them.
 
         Columns that the table lacks are added to it, and are null in the older rows.

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from findling.runtime import BROADCAST_BYTES_SETTING, SHARED_FOLDER_SETTING, build_session
+from findling.runtime import SHARED_FOLDER_SETTING, build_session
 from findling.sources.workspace import Workspace
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,5 @@ def workspace(spark: SparkSession, tmp_path) -> Workspace:
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test as if its tables were small, and again as if nothing fitted a broadcast."""
-    large = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large if request.param == "shuffled" else {}):
+    with settings(spark, AS_IF_LARGE if request.param == "shuffled" else {}):
         yield

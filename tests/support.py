@@ -6,7 +6,6 @@ import itertools
 import math
 import unicodedata
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
@@ -15,8 +14,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from findling.operators.blocks import BLOCK_VECTORS_SETTING
+from findling.runtime import BROADCAST_BYTES_SETTING
 from findling.sources.tables import SCHEMAS, table_path
 
+# With so small a budget, even the tests' tables are too large to broadcast or to score in one tile.
+AS_IF_LARGE = {
+    BROADCAST_BYTES_SETTING: "0",
+    BLOCK_VECTORS_SETTING: "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -102,14 +111,13 @@ def merged_vectors(data_dir: str) -> dict[object, np.ndarray]:
 
 
 def six_places(number: float) -> float:
-    if abs(number) > 1e15:
-        return float(number)
-    return float(Decimal(repr(float(number))).quantize(Decimal("0.000001"), ROUND_HALF_UP))
+    return math.copysign(math.floor(abs(number) * 1e6 + 0.5) / 1e6, number)
 
 
 def ranking(query: Sequence[float], records: Mapping[str, Sequence[float]]) -> list[tuple[str, float]]:
     """All records as id and score, best first."""
-    scores = {key: six_places(np.dot(np.float64(query), np.float64(vector))) for key, vector in records.items()}
+    query = np.asarray(query, np.float64)
+    scores = {key: six_places(float(query.dot(vector))) for key, vector in records.items()}
     return sorted(scores.items(), key=lambda match: (-match[1], match[0]))
 
 

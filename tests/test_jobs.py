@@ -1,8 +1,10 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job against its SQL statement or a brute-force version, on sample tables and on odd ones."""
 
 import pytest
 
+from findling.cli import all_jobs
 from findling.plans import (
+    approximate,
     embedding,
     embedding_sql,
     indexing,
@@ -26,7 +28,9 @@ from findling.plans import (
     weekly,
     weekly_sql,
 )
-from tests.support import assert_same_table, plan_of, run_sql
+from tests import brute_force
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import AS_IF_LARGE, assert_same_table, plan_of, run_sql, settings
 
 STATEMENTS = {
     embedding.embed_articles: embedding_sql.ARTICLE_ELEMENTS,
@@ -71,6 +75,7 @@ STATEMENTS = {
     text_search.article_exposure: text_search_sql.ARTICLE_EXPOSURE,
     text_search.frequent_search_texts: text_search_sql.FREQUENT_SEARCH_KEYS,
     text_search.fused_encoder_search: text_search_sql.FUSED_MATCHES,
+    text_search.poorly_answered_searches: text_search_sql.WEAK_ANSWERS,
     text_search.search_document_headings: text_search_sql.HEADING_MATCHES,
     text_search.search_sample_question: text_search_sql.SAMPLE_QUESTION_LINES,
     text_search.search_saved_questions: text_search_sql.SAVED_QUESTION_MATCHES,
@@ -84,12 +89,56 @@ STATEMENTS = {
     weekly.refresh_and_search: weekly_sql.MATCHES_AFTER_REFRESH,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+BRUTE_FORCE = {
+    approximate.approximate_recall_by_probes: brute_force.recall_curve,
+    approximate.approximate_related_records: brute_force.approximate_neighbours,
+    approximate.approximate_score_quantiles: brute_force.quantiles,
+    approximate.approximate_search_after_upserts: brute_force.approximate_matches_after_upserts,
+    approximate.approximate_top_k: brute_force.approximate_matches,
+    approximate.coded_index_search: brute_force.shortlisted_matches,
+    approximate.compressed_index_search: brute_force.compressed_matches,
+    approximate.reduced_index_search: brute_force.shortlisted_matches,
+    indexing.embed_and_load_staged: brute_force.staged_index,
+    learning.cluster_index_vectors: brute_force.clusters,
+    learning.learn_reduced_vectors: brute_force.projection_losses,
+    learning.learn_relevance_model: brute_force.relevance_predictions,
+    learning.learn_text_encoder: brute_force.held_out_pairings,
+    learning.learn_vector_codes: brute_force.vector_codes,
+    preparation.decode_staged_metadata: brute_force.decoded_cells,
+    preparation.export_staged_csv: brute_force.staged_csv,
+    streams.stream_embed_staged: brute_force.streamed_staged_index,
+    vector_search.diversified_top_k: brute_force.diversified_matches,
+    vector_search.feedback_refined_search: brute_force.refined_matches,
+}
+
+each_job = pytest.mark.parametrize("job", [*STATEMENTS, *BRUTE_FORCE], ids=lambda job: job.__name__)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+def check_result(job, result, data_dir):
+    if job in STATEMENTS:
+        assert_same_table(result.toArrow(), run_sql(data_dir, STATEMENTS[job]))
+    else:
+        BRUTE_FORCE[job]([tuple(row) for row in result.collect()], data_dir)
+    plan = plan_of(result)
+    assert not [name for name in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if name in plan]
+
+
+def test_every_job_is_checked():
+    needs_a_model = {text_search.sentence_model_index_and_search}
+    assert set(all_jobs().values()) == {*STATEMENTS, *BRUTE_FORCE, *needs_a_model}
+
+
+@each_job
+def test_on_sample_tables(spark, data_dir, job):
+    check_result(job, job(spark, data_dir), data_dir)
 
 
 @each_job
-def test_on_the_sample_tables(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert_same_table(result.toArrow(), run_sql(data_dir, STATEMENTS[job]))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+def test_on_odd_tables_without_broadcasts(spark, odd_dir, job):
+    with settings(spark, AS_IF_LARGE):
+        check_result(job, job(spark, odd_dir), odd_dir)
