@@ -13,9 +13,7 @@ from findling.functions.matrices import round_scores, row_dots, row_lengths, to_
 
 def has_finite_elements(vector: str = "embedding") -> Column:
     """Whether the vector exists and none of its elements is null, NaN or infinite."""
-    # array_contains is compiled, unlike a lambda, and gives null for a miss in an array holding a null.
-    found = " OR ".join(f"array_contains({vector}, float('{value}'))" for value in ("NaN", "Inf", "-Inf"))
-    return F.expr(f"({found}) IS FALSE")
+    return F.expr(f"forall({vector}, element -> abs(element) < float('Inf')) IS TRUE")
 
 
 def is_valid_vector(vector: str = "embedding", dimension: int = DIMENSION) -> Column:
@@ -67,8 +65,8 @@ def map_vectors(compute: Callable[[np.ndarray], pa.Array], result_type: str, vec
 def _per_row(name: str, measure: Callable[..., np.ndarray], *vectors: Column | str) -> Column:
     """A double computed from whole vectors, null where any of them is null.
 
-    SQL lambdas such as ``aggregate`` are interpreted element by element, which is several times
-    slower than passing the batch to NumPy.
+    Spark has no compiled vector arithmetic, and ``aggregate`` over ``zip_with`` builds a boxed array
+    for every row, so the batch goes to NumPy instead.
     """
 
     def apply(*columns: pa.Array) -> pa.Array:

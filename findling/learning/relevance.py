@@ -56,4 +56,5 @@ def assess(predictions: DataFrame) -> dict[str, float | None]:
         "count(*) AS n_pairs", "avg(-ln(IF(relevant, probability, 1 - probability))) AS log_loss"
     ).first()
     labelled = predictions.selectExpr("probability AS rawPrediction", "double(relevant) AS label")
-    return {**summary.asDict(), "auc": BinaryClassificationEvaluator().evaluate(labelled) if summary.n_pairs else None}
+    auc = BinaryClassificationEvaluator(numBins=0).evaluate(labelled) if summary.n_pairs else None
+    return {**summary.asDict(), "auc": auc}

@@ -33,8 +33,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str,
     """
     n_salts = _SALTS_PER_CORE * parallelism(rows.sparkSession)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
-    copies = salted.selectExpr(on, "_salt").distinct().join(lookup, on)
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    # The hints keep Spark from broadcasting by file size, which understates sparse vectors many times over.
+    copies = salted.selectExpr(on, "_salt").distinct().join(lookup.hint("merge"), on)
+    return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:

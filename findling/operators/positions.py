@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from findling.runtime import parallelism
 
-ROWS_PER_RANGE = 500_000
+ROWS_PER_RANGE = 250_000
 MAX_RANGES = 1 << 15
 _SAMPLES_PER_RANGE = 32
 _MIN_SAMPLES = 2048

@@ -148,8 +148,7 @@ class VersionedTable:
         own size and readers never shuffle the base. Beyond that they are merged into a new base.
         """
         if draft.changed_key_bytes > broadcast_budget(self.spark):
-            merged = self.write_part(self._rows(draft))
-            draft = replace(draft, base=[merged.folder], changes=[], changed_key_bytes=0)
+            draft = self._merged(draft)
         elif len(draft.changes) > MAX_CHANGE_FOLDERS:
             draft = replace(draft, changes=[self.write_part(self._newest(draft, draft.changes)).folder])
         self._commit(draft)
@@ -169,6 +168,22 @@ class VersionedTable:
         """Publish an earlier version again as the latest. No rows are copied."""
         self._commit(replace(self.snapshot(version), version=self.n_versions()))
 
+    def compact(self) -> None:
+        """Publish the same rows as one folder, for a table that has gathered many small ones."""
+        current = self.snapshot()
+        self._commit(self._merged(replace(current, version=current.version + 1)))
+
+    def retired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions needs.
+
+        Nothing is ever deleted here. Ask while no write is running or waiting to be resumed,
+        and leave the folders to the storage's own retention.
+        """
+        kept = map(self.snapshot, range(self.n_versions())[-max(keep_versions, 1) :])
+        needed = {folder for snapshot in kept for folder in (*snapshot.base, *snapshot.changes)}
+        present = (f"data/{name}" for name in storage.list_names(self.spark, f"{self.path}/data"))
+        return [f"{self.path}/{folder}" for folder in present if folder not in needed]
+
     def attach_matrix(self, matrix: np.ndarray) -> str:
         """Store a matrix beside the rows and return the name to keep in a version's properties."""
         name = f"matrices/{uuid.uuid4().hex}.parquet"
@@ -179,6 +194,9 @@ class VersionedTable:
         """A matrix stored by :meth:`attach_matrix`."""
         return storage.read_matrix(self.spark, f"{self.path}/{name}")
 
+    def _merged(self, snapshot: Snapshot) -> Snapshot:
+        return replace(snapshot, base=[self.write_part(self._rows(snapshot)).folder], changes=[], changed_key_bytes=0)
+
     def _rows(self, snapshot: Snapshot) -> DataFrame:
         if not snapshot.changes:
             return self._scan(snapshot.base, StructType.fromJson(snapshot.schema))

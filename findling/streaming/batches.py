@@ -7,6 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from findling.sources.workspace import Workspace
 
+# State that is kept for good outgrows the heap, so it goes to disk unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -17,11 +25,19 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number, resuming where the stream ``name`` stopped."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", workspace.folder(f"streams/{name}"))
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    # A query copies the session's settings when it starts, so they can be put back right away.
+    settings = stream.sparkSession.conf
+    unset = [setting for setting in _STATE_SETTINGS if settings.get(setting, None) is None]
+    for setting in unset:
+        settings.set(setting, _STATE_SETTINGS[setting])
+    try:
+        return writer.start()
+    finally:
+        for setting in unset:
+            settings.unset(setting)

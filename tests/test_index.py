@@ -89,6 +89,17 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_stored_vectors(spark,
     assert "embedding" not in changed_ids_side
 
 
+def test_compacting_keeps_the_records_and_retires_the_old_folders(spark, index):
+    index.upsert(writes(spark, ("a", 1)), order_by="seq")
+    assert index.table.retired_folders(keep_versions=1) == []
+    before = index.table.snapshot()
+    index.table.compact()
+    assert (content(index), index.spec()) == ({"a": 1, "b": 0}, SPEC)
+    assert index.table.retired_folders(keep_versions=2) == []
+    retired = sorted(f"{index.path}/{folder}" for folder in before.base + before.changes)
+    assert index.table.retired_folders(keep_versions=1) == retired
+
+
 def test_a_repeated_id_needs_an_order(spark, index):
     with pytest.raises(DuplicateIdError, match="'a' comes 2 times"):
         index.upsert(writes(spark, ("a", 1), ("a", 2)))

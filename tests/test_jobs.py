@@ -1,4 +1,6 @@
-"""Every job against its SQL statement or a brute-force version, on sample tables and on odd ones."""
+"""Every job against its SQL statement or a brute-force version, on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,7 +32,7 @@ from findling.plans import (
 )
 from tests import brute_force
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import AS_IF_LARGE, assert_same_table, plan_of, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_table, plan_of, run_sql
 
 STATEMENTS = {
     embedding.embed_articles: embedding_sql.ARTICLE_ELEMENTS,
@@ -111,15 +113,36 @@ BRUTE_FORCE = {
     vector_search.feedback_refined_search: brute_force.refined_matches,
 }
 
-each_job = pytest.mark.parametrize("job", [*STATEMENTS, *BRUTE_FORCE], ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module")
+def inputs(spark, data_dir, tmp_path_factory):
+    """The session and the tables of each kind of run."""
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    odd = odd_tables()
+    only_questions = {name: odd[name] for name in ("model_tokens", "saved_questions", "vector_queries")}
+    return {
+        "sample": (spark, data_dir),
+        "odd-without-broadcasts": (as_if_large, write_tables(tmp_path_factory.mktemp("odd"), odd)),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), only_questions)),
+    }
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+def checks(request, inputs):
+    """The selected checks, running side by side, because small jobs spend their time in planning."""
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job"]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["job"], case["tables"]): pool.submit(check_job, case["job"], *inputs[case["tables"]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-def check_result(job, result, data_dir):
+def check_job(job, spark, data_dir, **options):
+    result = job(spark, data_dir, **options)
     if job in STATEMENTS:
         assert_same_table(result.toArrow(), run_sql(data_dir, STATEMENTS[job]))
     else:
@@ -133,12 +156,7 @@ def test_every_job_is_checked():
     assert set(all_jobs().values()) == {*STATEMENTS, *BRUTE_FORCE, *needs_a_model}
 
 
-@each_job
-def test_on_sample_tables(spark, data_dir, job):
-    check_result(job, job(spark, data_dir), data_dir)
-
-
-@each_job
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, job):
-    with settings(spark, AS_IF_LARGE):
-        check_result(job, job(spark, odd_dir), odd_dir)
+@pytest.mark.parametrize("job", [*STATEMENTS, *BRUTE_FORCE], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["sample", "odd-without-broadcasts", "empty"])
+def test_job(checks, tables, job):
+    checks[job, tables].result()

@@ -13,7 +13,7 @@ from findling.sources.versioned import VersionedTable
 from findling.streaming.standing import current_matches, follow_standing_queries
 from tests.odd_tables import odd_tables, write_rows, write_tables
 from tests.support import rows
-from tests.test_jobs import check_result
+from tests.test_jobs import check_job
 
 # Each stream's input table, and the table after whose next write the test makes it crash.
 STREAMS = {
@@ -53,7 +53,7 @@ def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, workspace, tmp
     write_rows(data_dir, table, arrivals[half:], "later")
     with crash_after_writing(monkeypatch, output):
         job(spark, data_dir, work_dir=workspace.path)
-    check_result(job, job(spark, data_dir, work_dir=workspace.path), data_dir)
+    check_job(job, spark, data_dir, work_dir=workspace.path)
 
 
 def test_a_late_download_cannot_revive_a_source_whose_newer_file_was_unusable(spark, workspace, tmp_path):
