@@ -6,12 +6,12 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from findling import plans
-from findling.defaults import INDEX_NAME, PREVIEW_WIDTH, SAMPLE_QUESTION, TOP_K
+from findling.defaults import BATCH_SIZE, INDEX_NAME, PREVIEW_WIDTH, SAMPLE_QUESTION, TOP_K
 from findling.encoders.base import Encoder
 from findling.encoders.hashing import HashEncoder
 from findling.encoders.sentence import SentenceEncoder
@@ -20,9 +20,11 @@ from findling.errors import FindlingError
 from findling.operators.search import format_matches
 from findling.operators.text_search import ask
 from findling.plans.common import JOBS, Job
+from findling.plans.indexing import load_staged_files
 from findling.plans.weekly import refresh_index
 from findling.runtime import build_session
 from findling.sources import storage
+from findling.sources.index import VectorIndex
 from findling.sources.landing import fetch_sources
 from findling.sources.workspace import Workspace
 
@@ -52,43 +54,52 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="findling", description="Semantic search over tables of text, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    on_index = argparse.ArgumentParser(add_help=False)
-    on_index.add_argument("--work-dir", required=True, help="the shared folder that holds the indexes")
-    on_index.add_argument("--index", default=INDEX_NAME)
-    on_index.add_argument("--top-k", type=int, default=TOP_K)
-    on_index.add_argument("--preview-width", type=int, default=PREVIEW_WIDTH)
-    model = on_index.add_mutually_exclusive_group()
+    def add(name: str, command: Callable, *shared_options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared_options, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    workspace = argparse.ArgumentParser(add_help=False)
+    workspace.add_argument("--work-dir", required=True, help="the shared folder that holds the indexes")
+    index = argparse.ArgumentParser(add_help=False, parents=[workspace])
+    index.add_argument("--index", default=INDEX_NAME)
+    encoder = argparse.ArgumentParser(add_help=False)
+    model = encoder.add_mutually_exclusive_group()
     model.add_argument("--sentence-model", metavar="FOLDER", help="an ONNX sentence model; the default is word hashing")
     model.add_argument("--word-model", metavar="TABLE", help="a Parquet table of token and embedding")
+    matches = argparse.ArgumentParser(add_help=False)
+    matches.add_argument("--top-k", type=int, default=TOP_K)
+    matches.add_argument("--preview-width", type=int, default=PREVIEW_WIDTH)
 
-    refresh = commands.add_parser("refresh", parents=[on_index], help="download CSV sources and replace an index")
+    refresh = add("refresh", _refresh, index, encoder, matches)
     refresh.add_argument("urls", help="a text file, or a folder of them, with one source URL per line")
     refresh.add_argument("--run-name", help="give the same name again to continue a run that failed")
     refresh.add_argument("--skip-failed", action="store_true", help="go on without sources that cannot be downloaded")
+    refresh.add_argument("--min-records", type=int, default=1, help="keep the old index if fewer articles arrive")
     refresh.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
     refresh.add_argument("--question", default=SAMPLE_QUESTION, help="what to ask the new index")
-    refresh.set_defaults(command=_refresh)
 
-    search = commands.add_parser("search", parents=[on_index], help="ask a stored index one question")
-    search.add_argument("question")
-    search.set_defaults(command=_search)
+    load = add("load", _load, index, encoder)
+    load.add_argument("paths", nargs="+", help="CSV files with the columns id and metadata, or folders of them")
+    load.add_argument("--batch-size", type=int, default=BATCH_SIZE)
 
-    indexes = commands.add_parser("indexes", help="describe the stored indexes")
-    indexes.add_argument("--work-dir", required=True)
-    indexes.set_defaults(command=_describe_indexes)
+    add("search", _search, index, encoder, matches).add_argument("question")
+    add("indexes", _describe_indexes, workspace)
+    add("versions", _list_versions, index).add_argument("--last", type=int, default=20, metavar="N")
+    add("roll-back", _roll_back, index).add_argument("version", type=int)
+    add("compact", _compact, index).add_argument("--keep-versions", type=int, default=2, metavar="N")
+    add("jobs", _list_jobs)
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", help="run a ready-made job on a folder of input tables")
+    run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("options", nargs="*", metavar="name=value", help="keyword arguments of the job")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it a few rows are shown")
-    run.set_defaults(command=_run)
     return parser
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
+    """Download CSV sources and replace an index."""
     spark = build_session()
     urls = spark.read.text(arguments.urls).selectExpr("trim(value) AS url").where("url != ''")
     refresh_index(
@@ -97,33 +108,64 @@ def _refresh(arguments: argparse.Namespace) -> None:
         _encoder(spark, arguments),
         index_name=arguments.index,
         run_name=arguments.run_name,
+        min_records=arguments.min_records,
         retry_delay_seconds=arguments.retry_delay,
     )
     _search(arguments)
 
 
-def _search(arguments: argparse.Namespace) -> None:
+def _load(arguments: argparse.Namespace) -> None:
+    """Embed the rows of staged CSV files and upsert them into an index."""
     spark = build_session()
-    encoder = _encoder(spark, arguments)
-    records = Workspace(spark, arguments.work_dir).indexes.open(arguments.index).read_for(encoder)
-    matches = format_matches(ask(records, arguments.question, encoder, arguments.top_k), arguments.preview_width)
-    for _, line in sorted(matches.select("rank", "line").collect()):
+    workspace, encoder = Workspace(spark, arguments.work_dir), _encoder(spark, arguments)
+    n_sent = load_staged_files(workspace, arguments.paths, encoder, arguments.index, arguments.batch_size)
+    print(f"sent {n_sent} rows to {arguments.index}")
+
+
+def _search(arguments: argparse.Namespace) -> None:
+    """Ask a stored index one question."""
+    index = _open_index(arguments)
+    encoder = _encoder(index.spark, arguments)
+    matches = ask(index.read_for(encoder), arguments.question, encoder, arguments.top_k)
+    for _, line in sorted(format_matches(matches, arguments.preview_width).select("rank", "line").collect()):
         print(line)
 
 
 def _describe_indexes(arguments: argparse.Namespace) -> None:
+    """Describe the stored indexes."""
     store = Workspace(build_session(), arguments.work_dir).indexes
     for name in store.names():
         version, spec, n_records = store.open(name).describe()
         print(f"{name}: version {version}, {n_records} records, dimension {spec.dimension}, encoder {spec.encoder}")
 
 
+def _list_versions(arguments: argparse.Namespace) -> None:
+    """Show when the latest versions of an index were published, and by what."""
+    for snapshot in _open_index(arguments).table.history(arguments.last):
+        print(f"{snapshot.published_at} version {snapshot.version}: {snapshot.operation}")
+
+
+def _roll_back(arguments: argparse.Namespace) -> None:
+    """Make an earlier version of an index the latest again."""
+    _open_index(arguments).roll_back(arguments.version)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge an index's changes into it, and print the folders that its last versions no longer need."""
+    table = _open_index(arguments).table
+    table.compact()
+    for folder in table.retired_folders(arguments.keep_versions):
+        print(folder)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
+    """List the ready-made jobs."""
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    """Run a ready-made job on a folder of input tables."""
     job = JOBS[arguments.job]
     options = dict(_option(job, setting) for setting in arguments.options)
     result = job(build_session(), arguments.data_dir, **options)
@@ -146,6 +188,10 @@ def _option(job: Job, setting: str) -> tuple[str, object]:
     return name, json.loads(value) if isinstance(defaults[name], int | float) else value
 
 
+def _open_index(arguments: argparse.Namespace) -> VectorIndex:
+    return Workspace(build_session(), arguments.work_dir).indexes.open(arguments.index)
+
+
 def _encoder(spark: SparkSession, arguments: argparse.Namespace) -> Encoder:
     if arguments.sentence_model:
         return SentenceEncoder(storage.qualify(spark, arguments.sentence_model))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findling.defaults import BATCH_SIZE
-from findling.functions.matrices import to_vectors
+from findling.functions.matrices import Decode, to_matrix, to_vectors
 
 Encode = Callable[[list[str]], np.ndarray]
 
@@ -24,6 +24,13 @@ class Encoder(ABC):
     def embed(self, rows: DataFrame, text: Column | str, batch_size: int = BATCH_SIZE) -> DataFrame:
         """Add ``embedding``, the float32 vector of the whole text; null for a null text."""
 
+    def embed_for_search(self, rows: DataFrame, text: str) -> tuple[DataFrame, Decode]:
+        """Like :meth:`embed` for vectors that are scored and then forgotten.
+
+        The ``embedding`` may be in any form that the returned function turns into a matrix.
+        """
+        return self.embed(rows, text), to_matrix
+
 
 class PortableEncoder(Encoder):
     """An encoder that can be pickled and loaded by every task. Subclass it to bring your own model."""
@@ -39,13 +46,19 @@ class PortableEncoder(Encoder):
         def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = self.load()
             for texts in columns:
-                vectors = np.concatenate(list(map(encode, text_batches(texts, batch_size))), dtype=np.float32)
-                if vectors.shape != (len(texts), self.dimension):
-                    raise ValueError(f"{self.name} declares {self.dimension} dimensions but gave {vectors.shape}")
-                yield to_vectors(vectors, texts.is_null())
+                yield to_vectors(self._encode_column(encode, texts, batch_size), texts.is_null())
 
         return rows.withColumn("embedding", encode_texts(text))
 
+    def _encode_column(self, encode: Encode, texts: pa.Array, batch_size: int) -> np.ndarray:
+        """One float32 row per text. A text that comes several times goes through the model once."""
+        distinct = texts.fill_null("").dictionary_encode()
+        batches = text_batches(distinct.dictionary, batch_size)
+        vectors = np.concatenate([encode(batch) for batch in batches], dtype=np.float32)
+        if vectors.shape != (len(distinct.dictionary), self.dimension):
+            raise ValueError(f"{self.name} declares {self.dimension} dimensions but gave {vectors.shape}")
+        return vectors[distinct.indices.to_numpy()]
+
 
 def require_batch_size(batch_size: int) -> None:
     """Refuse a batch size that could hold no text."""

@@ -7,10 +7,13 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from findling.defaults import DIMENSION
+from findling.defaults import BATCH_SIZE, DIMENSION
 from findling.encoders.base import Encode, PortableEncoder
-from findling.functions.matrices import unit_rows
+from findling.functions.matrices import Decode, unit_rows
 from findling.functions.text import split_tokens
 
 
@@ -42,6 +45,14 @@ class HashEncoder(PortableEncoder):
     def load(self) -> Encode:
         return lambda texts: unit_rows(hashed_sums(TokenBatch.of(texts), self.dimension))
 
+    def embed_for_search(self, rows: DataFrame, text: str) -> tuple[DataFrame, Decode]:
+        """Hashing a text costs less than moving its vector, so it is left to the task that scores it."""
+
+        def hash_texts(texts: pa.ChunkedArray) -> np.ndarray:
+            return self._encode_column(self.load(), texts.combine_chunks(), BATCH_SIZE)
+
+        return rows.withColumn("embedding", F.col(text)), hash_texts
+
 
 def hashed_sums(batch: TokenBatch, dimension: int, weights: np.ndarray | float = 1.0) -> np.ndarray:
     """For each text, its tokens' signed weights added up at their hashed elements."""

@@ -117,7 +117,7 @@ class VocabularyEncoder(Encoder):
             .groupBy("_digest")
             .agg(F.expr("collect_list(struct(token, value)) AS _entries"))
         )
-        hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
         joined = salted_join(keyed, entries, "_digest", spread_by=hashable, how="left").drop("_digest")
         return _share(lookup_join(self._vocabulary, common, "token")), joined
 
@@ -144,7 +144,7 @@ class WordModelEncoder(VocabularyEncoder):
         """Publish learned weights with their encoder's name and dimension, and return that encoder."""
         part = table.write_part(weights)
         encoder = cls(table.read_part(part, weights.schema), dimension)
-        table.publish([part.folder], weights.schema, {"encoder": encoder.name, "dimension": dimension})
+        table.publish([part], weights.schema, {"encoder": encoder.name, "dimension": dimension})
         return encoder
 
     @classmethod

@@ -40,3 +40,7 @@ class InvalidRecordsError(FindlingError):
 
 class DownloadError(FindlingError):
     """A source did not answer with a whole file."""
+
+
+class TooFewRecordsError(FindlingError):
+    """A refresh was refused because it would have replaced the index by a nearly empty one."""

@@ -1,10 +1,15 @@
 """Moving vectors between Arrow columns and NumPy matrices inside a task."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
 from findling.defaults import SCORE_DECIMALS
 
+# From a column of vectors, in whatever form they are kept, to a matrix with one row each.
+Decode = Callable[[pa.ChunkedArray], np.ndarray]
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a column of equally long vectors as a matrix with one row each."""

@@ -1,9 +1,10 @@
 """Ranking one block of records against one block of queries inside a task.
 
-Matches rank by their double-precision dot product at six decimals, then by id.
+This is the partial aggregation of a search: it turns a matrix of scores into the few rows that
+are worth shuffling. Matches rank by their double-precision dot product at six decimals, then by id.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +15,11 @@ from findling.defaults import SCORE_DECIMALS
 from findling.functions.matrices import round_scores, row_dots, row_lengths
 
 _SCORES_PER_STEP = 1 << 21
+_FLOAT32_PRECISION = 2.0**-24
 _MAX_FLOAT32_LENGTH = 1e15
 # Scoring a whole row in double is cheaper than scoring this share of its pairs one by one.
-_CROWDED_SHARE = 1 / 32
-_SPARSE_SHARE = 1 / 20
-_MIN_SPARSE_QUERIES = 256
+_MAX_SCREENED_SHARE = 1 / 32
+_MIN_SCREENED_RECORDS = 128
 
 EVERY_ROW = slice(None)
 # Which queries are compared with which records of a block, as row numbers.
@@ -40,28 +41,24 @@ class Leaderboard:
         self._queries = queries
         self._limits = np.broadcast_to(limits, len(queries)).astype(np.int64)
         self._distinct_by = distinct_by
+        # Once a query's list is full, nothing below its last score needs a second look.
         self._floors = np.full(len(queries), -np.inf)
         self._best: list[pa.Table] = []
 
     def add(self, records: pa.Table, vectors: np.ndarray, meetings: Iterable[Meeting] | None = None) -> None:
         """Rank a block that is sorted by ``id``. Without ``meetings``, every query meets every record."""
-        groups = _codes(records[self._distinct_by]) if self._distinct_by else None
-        query_nos, record_nos = np.arange(len(self._queries)), np.arange(len(vectors))
-        found = [
-            Pairs(query_nos[asking][pairs.query_rows], record_nos[offered][pairs.record_rows], pairs.scores)
-            for asking, offered in ([(EVERY_ROW, EVERY_ROW)] if meetings is None else meetings)
-            for pairs in contenders(
-                self._queries[asking],
-                vectors[offered],
-                self._limits[asking],
-                self._floors[asking],
-                None if groups is None else groups[offered],
-            )
-        ]
+        groups = _group_numbers(records[self._distinct_by]) if self._distinct_by else None
+        found = []
+        for asking, offered in [(EVERY_ROW, EVERY_ROW)] if meetings is None else meetings:
+            query_rows, record_rows = np.arange(len(self._queries))[asking], np.arange(len(vectors))[offered]
+            limits, floors = self._limits[asking], self._floors[asking]
+            offered_groups = None if groups is None else groups[offered]
+            for pairs in candidate_pairs(self._queries[asking], vectors[offered], limits, floors, offered_groups):
+                found.append(Pairs(query_rows[pairs.query_rows], record_rows[pairs.record_rows], pairs.scores))
         if found:
-            query_rows, record_rows, scores = map(np.concatenate, zip(*found))
-            entrants = records.take(record_rows).append_column("query_row", [query_rows])
-            self._keep_best(pa.concat_tables([*self._best, entrants.append_column("score", [scores])]))
+            pairs = Pairs(*map(np.concatenate, zip(*found)))
+            entrants = records.take(pairs.record_rows).append_column("query_row", [pairs.query_rows])
+            self._keep_best(pa.concat_tables([*self._best, entrants.append_column("score", [pairs.scores])]))
 
     def results(self) -> Iterator[pa.Table]:
         """The leading records, each with its ``query_row`` and ``score``."""
@@ -73,94 +70,78 @@ class Leaderboard:
         order = pc.sort_indices(matches, by_rank).to_numpy()
         query_rows = matches["query_row"].to_numpy()
         if self._distinct_by:
-            pairs = query_rows * len(matches) + _codes(matches[self._distinct_by])
-            order = order[np.sort(np.unique(pairs[order], return_index=True)[1])]
+            query_and_group = query_rows * len(matches) + _group_numbers(matches[self._distinct_by])
+            _, firsts = np.unique(query_and_group[order], return_index=True)
+            order = order[np.sort(firsts)]
         query_rows = query_rows[order]
-        places = np.arange(1, len(order) + 1) - np.searchsorted(query_rows, query_rows)
-        last = places == self._limits[query_rows]
-        self._floors[query_rows[last]] = matches["score"].to_numpy()[order[last]]
-        self._best = [matches.take(order[places <= self._limits[query_rows]])]
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(query_rows, query_rows)
+        is_last = ranks == self._limits[query_rows]
+        self._floors[query_rows[is_last]] = matches["score"].to_numpy()[order[is_last]]
+        self._best = [matches.take(order[ranks <= self._limits[query_rows]])]
 
 
-def contenders(
+def candidate_pairs(
     queries: np.ndarray, vectors: np.ndarray, limits: np.ndarray, floors: np.ndarray, groups: np.ndarray | None = None
 ) -> Iterator[Pairs]:
     """Pairs scoring at least their query's floor, including all that are among its best ``limit``.
 
     Earlier rows of ``vectors`` win ties. With ``groups``, only the best row of each group competes.
+
+    A float32 product, which is several times cheaper, first rules out the hopeless pairs, and only
+    the others are scored in double. A query that has too many left, as with masses of ties, is
+    scored in double against the whole block.
     """
     if not len(vectors) or not len(queries):
         return
     query_lengths, longest = row_lengths(queries), row_lengths(vectors).max()
-    few = _CROWDED_SHARE * len(vectors)
-    can_screen = groups is None and few >= 4 and max(query_lengths.max(), longest) < _MAX_FLOAT32_LENGTH
-    step = max(1, _SCORES_PER_STEP // len(vectors))
-    crowded = np.ones(len(queries), bool)
-
-    # First rule out hopeless pairs by rough float32 scores, and score only the others in double.
-    if can_screen:
-        rough_scores = _rough_scorer(queries, vectors)
-        # How far a rough score can lie from the reported one.
-        slack = (queries.shape[1] + 4) * 2.0**-24 * query_lengths * longest + 10.0**-SCORE_DECIMALS
-        for start in range(0, len(queries), step):
-            rows = slice(start, start + step)
-            rough = rough_scores(queries[rows])
-            cuts = np.maximum(floors[rows], _kth_highest(_peaks(rough, limits[rows]), limits[rows]) - slack[rows])
-            query_rows, record_rows = _marked(rough >= (cuts - slack[rows]).astype(np.float32)[:, None])
-            crowded[rows] = np.bincount(query_rows, minlength=len(rough)) > few
-            uncrowded = ~crowded[start + query_rows]
-            query_rows, record_rows = start + query_rows[uncrowded], record_rows[uncrowded]
+    is_done = np.zeros(len(queries), bool)
+
+    fits_float32 = max(query_lengths.max(), longest) < _MAX_FLOAT32_LENGTH
+    if groups is None and fits_float32 and len(vectors) >= _MIN_SCREENED_RECORDS:
+        columns = vectors.astype(np.float32, copy=False).T
+        max_errors = (queries.shape[1] + 4) * _FLOAT32_PRECISION * query_lengths * longest + 10.0**-SCORE_DECIMALS
+        for rows in _in_steps(np.arange(len(queries)), len(vectors)):
+            rough = queries[rows].astype(np.float32, copy=False) @ columns
+            places, record_rows = _marked(_may_qualify(rough, max_errors[rows], limits[rows], floors[rows]))
+            is_done[rows] = np.bincount(places, minlength=len(rows)) <= _MAX_SCREENED_SHARE * len(vectors)
+            few = is_done[rows][places]
+            query_rows, record_rows = rows[places[few]], record_rows[few]
             scores = round_scores(row_dots(queries[query_rows], vectors[record_rows]))
             good = scores >= floors[query_rows]
             yield Pairs(query_rows[good], record_rows[good], scores[good])
 
-    # Queries with too many pairs left, as with masses of ties, are scored whole.
-    remaining = np.flatnonzero(crowded)
-    precise = vectors.astype(np.float64).T if len(remaining) else None
-    for start in range(0, len(remaining), step):
-        rows = remaining[start : start + step]
-        scores = round_scores(queries[rows].astype(np.float64) @ precise)
-        if groups is not None:
-            scores = _hide_runners_up(scores, groups)
-        query_rows, record_rows = _marked(_best(scores, limits[rows], floors[rows]))
-        yield Pairs(rows[query_rows], record_rows, scores[query_rows, record_rows])
-
-
-def _rough_scorer(queries: np.ndarray, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """The quickest way to multiply some of these queries by the vectors in float32."""
-    columns = vectors.astype(np.float32, copy=False).T
-    if len(queries) < _MIN_SPARSE_QUERIES or np.count_nonzero(queries != 0) > _SPARSE_SHARE * queries.size:
-        return lambda some: some.astype(np.float32, copy=False) @ columns
-    columns = np.ascontiguousarray(columns)
+    if not is_done.all():
+        columns = vectors.astype(np.float64).T
+        for rows in _in_steps(np.flatnonzero(~is_done), len(vectors)):
+            scores = round_scores(queries[rows].astype(np.float64) @ columns)
+            if groups is not None:
+                scores = _hide_runners_up(scores, groups)
+            places, record_rows = _marked(_qualify(scores, limits[rows], floors[rows]))
+            yield Pairs(rows[places], record_rows, scores[places, record_rows])
 
-    # A hashed question has a handful of non-zero elements, and only those need multiplying.
-    def sparse_product(some: np.ndarray) -> np.ndarray:
-        rough = np.empty((len(some), len(vectors)), np.float32)
-        for query, scores in zip(some.astype(np.float32, copy=False), rough):
-            used = np.flatnonzero(query)
-            scores[:] = query[used] @ columns[used]
-        return rough
 
-    return sparse_product
+def _in_steps(query_rows: np.ndarray, n_records: int) -> list[np.ndarray]:
+    """As many queries at a time as keep their scores small."""
+    step = max(1, _SCORES_PER_STEP // n_records)
+    return np.split(query_rows, range(step, len(query_rows), step))
 
 
-def _peaks(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
-    """Each row's maxima over interleaved sets of columns. Their k-th highest is at most, and near, the row's."""
-    n_sets = max(256, 8 * min(ks.max(), scores.shape[1]))
-    per_set = scores.shape[1] // n_sets
-    return scores[:, : per_set * n_sets].reshape(len(scores), per_set, n_sets).max(axis=1) if per_set > 1 else scores
+def _may_qualify(rough: np.ndarray, max_errors: np.ndarray, limits: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Mark all that :func:`_qualify` would, given scores that are off by up to each row's ``max_errors``."""
+    # The k-th highest of a few hundred maxima is cheap to find, and never above the k-th highest score.
+    n_sets = max(256, 8 * min(limits.max(), rough.shape[1]))
+    per_set = rough.shape[1] // n_sets
+    maxima = rough[:, : per_set * n_sets].reshape(len(rough), per_set, n_sets).max(axis=1) if per_set > 1 else rough
+    needed = np.maximum(floors, _kth_highest(maxima, limits) - max_errors)
+    return rough >= (needed - max_errors).astype(np.float32)[:, None]
 
 
-def _marked(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
-
-
-def _best(scores: np.ndarray, limits: np.ndarray, floors: np.ndarray) -> np.ndarray:
-    """Mark each row's best ``limit`` scores from its floor up, however many are tied."""
-    cuts = np.maximum(_kth_highest(scores, limits), floors)[:, None]
-    above, tied = scores > cuts, (scores == cuts) & np.isfinite(cuts)
-    room = limits - np.count_nonzero(above, axis=1)
-    return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room[:, None]))
+def _qualify(scores: np.ndarray, limits: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Mark each row's best ``limit`` scores from its floor up; of those tied for the last places, the first."""
+    needed = np.maximum(_kth_highest(scores, limits), floors)[:, None]
+    above, tied = scores > needed, (scores == needed) & np.isfinite(needed)
+    places_left = limits - np.count_nonzero(above, axis=1)
+    return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left[:, None]))
 
 
 def _kth_highest(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
@@ -182,5 +163,10 @@ def _hide_runners_up(scores: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return visible
 
 
-def _codes(column: pa.ChunkedArray) -> np.ndarray:
+def _marked(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the true cells; like ``np.nonzero``, which is much slower on matrices."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
+def _group_numbers(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)

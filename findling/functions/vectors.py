@@ -13,6 +13,8 @@ from findling.functions.matrices import round_scores, row_dots, row_lengths, to_
 
 def has_finite_elements(vector: str = "embedding") -> Column:
     """Whether the vector exists and none of its elements is null, NaN or infinite."""
+    # Spark could generate code for array_max and array_contains, but those loops have to warm up in
+    # every query, and measured twice as slow as this lambda until they had.
     return F.expr(f"forall({vector}, element -> abs(element) < float('Inf')) IS TRUE")
 
 

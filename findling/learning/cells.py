@@ -2,23 +2,30 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from findling.functions.matrices import row_dots, to_matrix, to_vectors, unit_rows
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import nearest_centres, run_pass, seed_sample, starting_centres
+from findling.learning.kmeans import TrainingSet, nearest_centres, train
+from findling.operators.joins import salt
 from findling.operators.search import top_k
+from findling.runtime import task_count
 
 log = logging.getLogger(__name__)
 
 MAX_CENTRES = 4096
+_MIN_TRAINING_GAIN = 0.05
 _TRIAL_QUERIES = 400
 _SCORES_PER_STEP = 1 << 21
 _SPARE_CENTRES = 3
+# A cell is crowded if it holds this many times the average of a centre.
+_CROWDING = 8
 
 
 @dataclass(frozen=True)
@@ -28,31 +35,34 @@ class CellRouter:
     Every sum of one of the ``centres`` and one of the ``offsets`` is the direction of a cell
     (Babenko and Lempitsky, 2016). Up to 16 million records there is just one offset, zero. Beyond
     that the offsets multiply the cells, so that 12 MB of model keep cells at about 4,000 records
-    each up to 68 billion records.
+    each up to 68 billion records. No cell can divide the copies of one vector; the cells that are
+    far larger than the rest are listed as ``crowded``.
     """
 
     centres: np.ndarray
     offsets: np.ndarray
     n_probes: int = 1
+    crowded: Sequence[int] = ()
 
     @classmethod
     def fit(
-        cls, records: DataFrame, dimension: int, k: int, recall: float, max_centres: int = MAX_CENTRES
+        cls, records: DataFrame, n_records: int, dimension: int, k: int, recall: float, max_centres: int = MAX_CENTRES
     ) -> "CellRouter":
         """Learn the cells, and measure the probes needed to find the share ``recall`` of the best ``k``."""
-        n_records = records.count()
         n_centres = min(max_centres, max(1, math.isqrt(n_records)))
         n_offsets = min(max_centres, math.ceil(n_records / max_centres**2))
-        sample = seed_sample(records, n_records, dimension, n_centres)
-        centres = _learn_points(records, sample, n_centres)
+        training = TrainingSet.draw(records, n_records, dimension, n_centres)
+        centres = _learn_points(training, n_centres)
         offsets = np.zeros((1, dimension), np.float32)
         if n_offsets > 1:
-            residual = map_vectors(lambda vectors: to_vectors(_residuals(vectors, centres)), "array<float>")
-            offsets = _learn_points(records.withColumn("embedding", residual), _residuals(sample, centres), n_offsets)
+            offsets = _learn_points(_residuals(training, centres), n_offsets)
+
         router = cls(centres, offsets)
-        router = replace(router, n_probes=router._probes_needed(records, sample[:_TRIAL_QUERIES], k, recall))
-        log.info("%d records in %d cells; a search probes %d", n_records, router.n_cells, router.n_probes)
-        return router
+        cells, n_seeds = np.unique(router._nearest(training.seeds, 1), return_counts=True)
+        crowded = cells[n_seeds > _CROWDING * len(training.seeds) / n_centres].tolist()
+        n_probes = router._probes_needed(records, training.seeds[:_TRIAL_QUERIES], k, recall)
+        log.info("%d records in %d cells; a search probes %d", n_records, router.n_cells, n_probes)
+        return replace(router, n_probes=n_probes, crowded=crowded)
 
     @property
     def n_cells(self) -> int:
@@ -64,49 +74,70 @@ class CellRouter:
         depth = min(n_cells or self.n_probes, self.n_cells)
         return map_vectors(lambda vectors: to_vectors(self._nearest(vectors, depth)), "array<int>")
 
+    def file_by_cell(self, records: DataFrame, n_records: int) -> DataFrame:
+        """Add each record's ``cell`` and bring the records of a cell together, sharing out the crowded cells."""
+        spark = records.sparkSession
+        share = F.when(F.col("cell").isin(*self.crowded), salt(spark, "id"))
+        placed = records.withColumn("cell", self.nearest_cells(1)[0]).withColumn("_share", share)
+        # Unlike a repartition, a rebalance splits whatever is still too large for one task.
+        grouped = placed.hint("rebalance", task_count(spark, n_records), "cell", "_share")
+        return grouped.drop("_share").sortWithinPartitions("cell")
+
     def _nearest(self, vectors: np.ndarray, depth: int) -> np.ndarray:
         """Rank the cells around each vector's nearest centres by the angle between cell and vector."""
-        centres, offsets = self.centres, self.offsets
-        directions = unit_rows(centres).astype(np.float32)
-        squares = 2 * centres @ offsets.T
-        squares += row_dots(centres, centres)[:, None]
-        squares += row_dots(offsets, offsets)
-        lengths = np.sqrt(np.where(squares > 0, squares, 1))
-        width = min(len(centres), depth + _SPARE_CENTRES)
-        n_scores = len(vectors) * (len(centres) + width * len(offsets))
+        centres, offsets, n_offsets = self.centres, self.offsets, len(self.offsets)
+        directions, cell_lengths = unit_rows(centres).astype(np.float32), self._cell_lengths()
+        n_near = min(len(centres), depth + _SPARE_CENTRES)
+        n_scores = len(vectors) * (len(centres) + n_near * n_offsets)
 
         found = []
         for part in np.array_split(vectors, 1 + n_scores // _SCORES_PER_STEP):
-            near = _highest(part @ directions.T, width)
+            near = _highest(part @ directions.T, n_near)
+            # The dot product with a cell is that with its centre plus that with its offset.
             dots = np.take_along_axis(part @ centres.T, near, 1)[:, :, None] + (part @ offsets.T)[:, None, :]
-            best = _highest((dots / lengths[near]).reshape(len(part), width * len(offsets)), depth)
-            found.append(np.take_along_axis(near, best // len(offsets), 1) * len(offsets) + best % len(offsets))
+            closeness = (dots / cell_lengths[near]).reshape(len(part), n_near * n_offsets)
+            places_in_near, offset_nos = np.divmod(_highest(closeness, depth), n_offsets)
+            found.append(np.take_along_axis(near, places_in_near, 1) * n_offsets + offset_nos)
         return np.concatenate(found).astype(np.int32)
 
+    def _cell_lengths(self) -> np.ndarray:
+        """The length of every sum of a centre and an offset, with 1 in place of 0."""
+        squares = 2 * self.centres @ self.offsets.T
+        squares += row_dots(self.centres, self.centres)[:, None]
+        squares += row_dots(self.offsets, self.offsets)
+        return np.sqrt(np.where(squares > 0, squares, 1))
+
     def _probes_needed(self, records: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
         """Search exactly for a few records' vectors, and see how far down their cells the true matches lie."""
         queries = pa.table({"query_id": np.arange(len(trials)), "embedding": to_vectors(trials)})
         matches = top_k(records, records.sparkSession.createDataFrame(queries), k + 1, carry=["embedding"]).toArrow()
-        askers, found = matches["query_id"].to_numpy(), to_matrix(matches["embedding"]).reshape(-1, trials.shape[1])
+        trial_nos, found = matches["query_id"].to_numpy(), to_matrix(matches["embedding"]).reshape(-1, trials.shape[1])
         # A vector always finds itself and its copies, which says nothing about other searches.
-        telling = (trials[askers] != found).any(axis=1)
-        if not telling.any():
+        differs = (trials[trial_nos] != found).any(axis=1)
+        if not differs.any():
             return 1
-        homes, depth = self._nearest(found[telling], 1), 1
+        home_cells, n_wanted, depth = self._nearest(found[differs], 1), recall * differs.sum(), 1
         while True:
             depth = min(8 * depth, self.n_cells)
-            reached = (self._nearest(trials, depth)[askers[telling]] == homes).sum(axis=0).cumsum()
-            if reached[-1] >= recall * len(homes) or depth == self.n_cells:
-                return 1 + int(np.searchsorted(reached, recall * len(homes)))
+            probed = self._nearest(trials, depth)[trial_nos[differs]]
+            n_found = (probed == home_cells).sum(axis=0).cumsum()
+            if n_found[-1] >= n_wanted or depth == self.n_cells:
+                return 1 + int(np.searchsorted(n_found, n_wanted))
+
+
+def _learn_points(training: TrainingSet, n_points: int) -> np.ndarray:
+    points = train(training, n_points, _MIN_TRAINING_GAIN).means[0]
+    return points[~np.isnan(points[:, 0])].astype(np.float32)
 
 
-def _learn_points(records: DataFrame, sample: np.ndarray, n_points: int) -> np.ndarray:
-    means = run_pass(records, starting_centres(sample, n_points, n_iterations=5)).means[0]
-    return means[~np.isnan(means[:, 0])].astype(np.float32)
+def _residuals(training: TrainingSet, centres: np.ndarray) -> TrainingSet:
+    """What is left of each training vector after subtracting its nearest centre."""
 
+    def subtract(vectors: np.ndarray) -> np.ndarray:
+        return vectors - centres[nearest_centres(vectors, centres[None])[:, 0]]
 
-def _residuals(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return vectors - centres[nearest_centres(vectors, centres[None])[:, 0]]
+    residual = map_vectors(lambda vectors: to_vectors(subtract(vectors)), "array<float>")
+    return TrainingSet(training.records.withColumn("embedding", residual), subtract(training.seeds))
 
 
 def _highest(scores: np.ndarray, depth: int) -> np.ndarray:

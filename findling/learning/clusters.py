@@ -1,4 +1,4 @@
-"""Grouping records by subject, and coding their vectors in a few bytes. Both are k-means."""
+"""Grouping records by subject."""
 
 import logging
 from dataclasses import dataclass
@@ -8,21 +8,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.defaults import DIMENSION
-from findling.functions.matrices import from_binary, round_scores, to_binary, to_vectors
+from findling.functions.matrices import round_scores, row_dots, to_vectors
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import nearest_centres, run_pass, seed_sample, squared_errors, starting_centres
-from findling.sources.versioned import VersionedTable
+from findling.learning.kmeans import TrainingSet, nearest_centres, run_pass, squared_errors, train
 
 log = logging.getLogger(__name__)
 
-ENTRIES_PER_CODEBOOK = 256
+_FINE_PER_CLUSTER = 3
+_MIN_TRAINING_GAIN = 0.1
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """``seats`` decide which cluster a vector joins; ``centres`` are the means of those that joined."""
+    """A vector joins the cluster of its nearest ``anchors`` entry; ``centres`` are the means of those that joined.
 
-    seats: np.ndarray
+    The anchors are the centres of the pass before the last, so the two are nearly the same.
+    """
+
+    anchors: np.ndarray
     centres: np.ndarray
 
     @classmethod
@@ -31,26 +34,32 @@ class Clustering:
         records: DataFrame,
         n_clusters: int,
         dimension: int = DIMENSION,
-        restless_share: float = 0.015,
+        max_unsettled: float = 0.015,
         max_passes: int = 100,
     ) -> "Clustering":
-        """Iterate until at most ``restless_share`` of all records are nearer to another cluster's centre."""
-        seats = starting_centres(seed_sample(records, records.count(), dimension, n_clusters), n_clusters)
-        centres = run_pass(records, seats).means
+        """Pass over all records until at most the share ``max_unsettled`` are nearer to another cluster's centre.
+
+        The passes start from many fine clusters merged down to ``n_clusters``. From plain seeds,
+        k-means often splits one subject while it lumps two others together, and cannot recover.
+        """
+        n_records, n_fine = records.count(), _FINE_PER_CLUSTER * n_clusters
+        fine = train(TrainingSet.draw(records, n_records, dimension, n_fine), n_fine, _MIN_TRAINING_GAIN)
+        anchors = _merge_closest(fine.means[0], fine.sizes[0], n_clusters)[None]
+        centres = run_pass(records, anchors).means
         for _ in range(max_passes):
-            outcome = run_pass(records, centres, previous=seats)
-            if outcome.n_moved <= restless_share * outcome.n_records:
+            outcome = run_pass(records, centres, previous=anchors)
+            if outcome.n_moved <= max_unsettled * n_records:
                 break
-            seats, centres = centres, outcome.means
+            anchors, centres = centres, outcome.means
         else:
             log.warning("the clusters had not settled after %d passes", max_passes)
-        return cls(seats, centres)
+        return cls(anchors, centres)
 
     def assign(self, records: DataFrame) -> DataFrame:
         """Add each record's ``cluster_no`` and its squared ``distance`` to that cluster's centre."""
 
         def place(vectors: np.ndarray) -> pa.Array:
-            codes = nearest_centres(vectors, self.seats)
+            codes = nearest_centres(vectors, self.anchors)
             distances = round_scores(squared_errors(vectors, codes, self.centres))
             return pa.StructArray.from_arrays([codes[:, 0].astype(np.int32), distances], ["cluster_no", "distance"])
 
@@ -59,62 +68,29 @@ class Clustering:
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """One row of ``cluster_no`` and ``centre`` per cluster."""
-        used = np.flatnonzero(~np.isnan(self.centres[0, :, 0])).astype(np.int32)
-        return spark.createDataFrame(pa.table({"cluster_no": used, "centre": to_vectors(self.centres[0, used])}))
-
-
-@dataclass(frozen=True)
-class ProductQuantizer:
-    """One byte per slice of a vector, naming an entry of the slice's own codebook (Jegou et al., 2011).
-
-    ``seats`` decide which entry a slice gets; ``codebooks`` hold the means of the slices that got it.
-    """
-
-    seats: np.ndarray
-    codebooks: np.ndarray
-
-    @classmethod
-    def fit(
-        cls,
-        records: DataFrame,
-        n_slices: int,
-        dimension: int = DIMENSION,
-        min_gain: float = 0.015,
-        max_passes: int = 25,
-    ) -> "ProductQuantizer":
-        """Iterate until a pass over all records lowers the error by less than the share ``min_gain``."""
-        sample = seed_sample(records, records.count(), dimension, ENTRIES_PER_CODEBOOK)
-        seats = starting_centres(sample, ENTRIES_PER_CODEBOOK, n_slices, n_iterations=3)
-        outcome = run_pass(records, seats)
-        for _ in range(max_passes):
-            seats, error_before = outcome.means, outcome.squared_error
-            outcome = run_pass(records, seats)
-            if error_before - outcome.squared_error <= min_gain * abs(error_before) + 1e-9:
-                break
-        return cls(seats, outcome.means)
-
-    def encode(self, records: DataFrame) -> DataFrame:
-        """Replace each ``embedding`` by its binary ``code`` and the ``squared_error`` of decoding it."""
-
-        def code(vectors: np.ndarray) -> pa.Array:
-            codes = nearest_centres(vectors, self.seats)
-            errors = round_scores(squared_errors(vectors, codes, self.codebooks))
-            return pa.StructArray.from_arrays([to_binary(codes), errors], ["code", "squared_error"])
-
-        coded = records.withColumn("_coded", map_vectors(code, "code binary, squared_error double"))
-        return coded.select(*records.drop("embedding").columns, "_coded.*")
-
-    def decode(self, codes: pa.ChunkedArray) -> np.ndarray:
-        """The vectors that codes stand for; pass it to ``top_k`` to search a coded index."""
-        return self.codebooks[np.arange(len(self.codebooks)), from_binary(codes)].reshape(len(codes), -1)
-
-    def save(self, table: VersionedTable, records: DataFrame) -> int:
-        """Overwrite ``table`` with the coded records, together with the codebooks."""
-        entries = np.concatenate([self.seats, self.codebooks]).reshape(-1, self.seats.shape[-1])
-        return table.overwrite(self.encode(records), {"codebooks": table.attach_matrix(entries)})
-
-    @classmethod
-    def load(cls, table: VersionedTable) -> "ProductQuantizer":
-        """The quantizer that coded the latest version of ``table``."""
-        entries = table.attached_matrix(table.snapshot().properties["codebooks"])
-        return cls(*entries.reshape(2, -1, ENTRIES_PER_CODEBOOK, entries.shape[-1]))
+        numbers = np.arange(self.centres.shape[1], dtype=np.int32)
+        return spark.createDataFrame(pa.table({"cluster_no": numbers, "centre": to_vectors(self.centres[0])}))
+
+
+def _merge_closest(centres: np.ndarray, sizes: np.ndarray, n_wanted: int) -> np.ndarray:
+    """Keep merging the two clusters whose union adds the least squared error (Ward, 1963)."""
+    is_left = ~np.isnan(centres[:, 0])
+    centres, sizes = np.nan_to_num(centres), np.maximum(sizes, 1)
+    costs = np.full((len(centres), len(centres)), np.inf)
+
+    def update_costs(one: int) -> None:
+        gaps = centres - centres[one]
+        added_errors = row_dots(gaps, gaps) / (1 / sizes + 1 / sizes[one])
+        costs[one] = costs[:, one] = np.where(is_left & is_left[one], added_errors, np.inf)
+        costs[one, one] = np.inf
+
+    for number in range(len(centres)):
+        update_costs(number)
+    while is_left.sum() > n_wanted:
+        kept, merged = np.unravel_index(costs.argmin(), costs.shape)
+        centres[kept] = np.average(centres[[kept, merged]], axis=0, weights=sizes[[kept, merged]])
+        sizes[kept] += sizes[merged]
+        is_left[merged] = False
+        update_costs(kept)
+        update_costs(merged)
+    return centres[is_left]

@@ -1,8 +1,8 @@
 """Lloyd's k-means over a table of vectors, for whole vectors or for many slices of them at once.
 
 Centres have the shape (slices, centres per slice, slice width). One scan serves all slices, which
-is what product quantization needs and MLlib's k-means cannot do. A bounded sample only chooses
-where to start; every pass after that reads all records.
+is what product quantization needs and MLlib's k-means cannot do. Every pass is a Spark job that
+returns only the sum and the size of each cluster.
 """
 
 import math
@@ -10,40 +10,69 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from findling.functions.matrices import row_dots, to_matrix
 from findling.learning.totals import sum_over_vectors
+from findling.runtime import even_out, materialize
 
-MAX_SEED_VECTORS = 1 << 15
-_MIN_SEED_VECTORS = 1 << 12
-_SEED_VECTORS_PER_CENTRE = 16
+MIN_TRAINING_VECTORS = 1 << 16
+TRAINING_VECTORS_PER_CENTRE = 256
+MAX_TRAINING_PASSES = 25
+_MIN_SEEDS = 512
+_SEEDS_PER_CENTRE = 3
 _VECTORS_PER_STEP = 512
+_ROUNDING_ERROR = 1e-9
 
 
 class Pass(NamedTuple):
     """The outcome of assigning every record to its nearest centres."""
 
     means: np.ndarray
-    n_records: int
+    sizes: np.ndarray
     squared_error: float
     n_moved: int
 
 
-def seed_sample(records: DataFrame, n_records: int, dimension: int, n_centres: int) -> np.ndarray:
-    """A bounded number of vectors to start from, chosen and ordered by a hash of their ids; at least one."""
-    n_wanted = min(MAX_SEED_VECTORS, max(_MIN_SEED_VECTORS, _SEED_VECTORS_PER_CENTRE * n_centres))
-    lots = records.selectExpr("embedding", f"xxhash64(id) / {2**64}D + 0.5 AS lot")
-    drawn = lots.where(f"lot <= {n_wanted / max(n_records, 1)}D").limit(2 * n_wanted).toArrow().sort_by("lot")
-    return to_matrix(drawn["embedding"]) if len(drawn) else np.zeros((1, dimension), np.float32)
+class TrainingSet(NamedTuple):
+    """Enough ``records`` to place the centres, and a few of their vectors as ``seeds`` to start from.
 
+    More than a few hundred vectors per centre hardly move it, so a large table is not scanned once
+    per iteration. Records are drawn by a hash of their ids, which any retry repeats.
+    """
 
-def starting_centres(sample: np.ndarray, n_centres: int, n_slices: int = 1, n_iterations: int = 10) -> np.ndarray:
-    """Well-spread centres to begin with. Those for which the sample has no distinct vector are NaN."""
+    records: DataFrame
+    seeds: np.ndarray
+
+    @classmethod
+    def draw(cls, records: DataFrame, n_records: int, dimension: int, n_centres: int) -> "TrainingSet":
+        """Draw from valid records. An empty table gives one seed of zeros."""
+        n_training = max(MIN_TRAINING_VECTORS, TRAINING_VECTORS_PER_CENTRE * n_centres)
+        n_seeds = max(_MIN_SEEDS, _SEEDS_PER_CENTRE * n_centres)
+        # About the place that a record would have if the table were shuffled.
+        place = (F.xxhash64("id") / 2.0**64 + 0.5) * n_records
+        training = records.select("id", "embedding", place.alias("place"))
+        if n_records > n_training:
+            training = materialize(even_out(training.where(F.col("place") <= n_training), "id", n_training))
+        seeds = training.where(F.col("place") <= n_seeds).limit(2 * n_seeds).toArrow().sort_by("place")
+        return cls(training, to_matrix(seeds["embedding"]) if len(seeds) else np.zeros((1, dimension), np.float32))
+
+
+def train(training: TrainingSet, n_centres: int, min_gain: float, n_slices: int = 1) -> Pass:
+    """Iterate until a pass lowers the error by less than the share ``min_gain``, and return that pass.
+
+    Centres for which there was no distinct seed are NaN, and no vector is ever assigned to them.
+    """
     random = np.random.default_rng(0)
-    centres = np.stack([_spread_out(part, n_centres, random) for part in np.split(sample, n_slices, axis=1)])
-    for _ in range(n_iterations):
-        centres = _means(centres, _totals(sample, nearest_centres(sample, centres), n_centres))
-    return centres
+    centres = np.stack([_spread_out(part, n_centres, random) for part in np.split(training.seeds, n_slices, axis=1)])
+    error_before = math.inf
+    for _ in range(MAX_TRAINING_PASSES):
+        outcome = run_pass(training.records, centres)
+        centres, error = outcome.means, outcome.squared_error
+        if min(error, error_before - error) <= min_gain * error + _ROUNDING_ERROR:
+            break
+        error_before = error
+    return outcome
 
 
 def run_pass(records: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None) -> Pass:
@@ -53,12 +82,14 @@ def run_pass(records: DataFrame, centres: np.ndarray, previous: np.ndarray | Non
     def statistic(vectors: np.ndarray) -> np.ndarray:
         codes = nearest_centres(vectors, centres)
         n_moved = 0 if previous is None else (codes != nearest_centres(vectors, previous)).any(axis=1).sum()
-        return np.append(_totals(vectors, codes, n_centres), [len(vectors), row_dots(vectors, vectors).sum(), n_moved])
+        return np.append(_totals(vectors, codes, n_centres), [row_dots(vectors, vectors).sum(), n_moved])
 
-    numbers = sum_over_vectors(records, statistic, n_slices * n_centres * (width + 1) + 3)
-    totals, (n_records, squared_lengths, n_moved) = numbers[:-3].reshape(n_slices, n_centres, -1), numbers[-3:]
-    means = _means(centres, totals)
-    return Pass(means, int(n_records), squared_lengths - np.nansum(means * totals[..., :-1]), int(n_moved))
+    numbers = sum_over_vectors(records, statistic, n_slices * n_centres * (width + 1) + 2)
+    squared_lengths, n_moved = numbers[-2:]
+    sums, sizes = np.split(numbers[:-2].reshape(n_slices, n_centres, width + 1), [width], axis=2)
+    # A centre without members stays where it is.
+    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+    return Pass(means, sizes[..., 0], squared_lengths - np.nansum(means * sums), int(n_moved))
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -66,8 +97,8 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     n_slices = len(centres)
     codes = np.empty((len(vectors), n_slices), np.int64)
     # The nearest centre c has the highest x.c - c.c / 2: one product, once x has a 1 appended.
-    handicaps = np.nan_to_num(-(centres**2).sum(axis=2, keepdims=True) / 2, nan=np.finfo(centres.dtype).min)
-    weights = np.concatenate([np.nan_to_num(centres), handicaps], axis=2, dtype=np.float64)
+    biases = np.nan_to_num(-(centres**2).sum(axis=2, keepdims=True) / 2, nan=np.finfo(centres.dtype).min)
+    weights = np.concatenate([np.nan_to_num(centres), biases], axis=2, dtype=np.float64)
     for start in range(0, len(vectors), _VECTORS_PER_STEP):
         rows = slice(start, start + _VECTORS_PER_STEP)
         members = _with_ones(vectors[rows], n_slices)
@@ -91,27 +122,23 @@ def _with_ones(vectors: np.ndarray, n_slices: int) -> np.ndarray:
 def _totals(vectors: np.ndarray, codes: np.ndarray, n_centres: int) -> np.ndarray:
     """Per centre, the sum of its members, followed by their number."""
     members = _with_ones(vectors, codes.shape[1])
-    shape = (codes.shape[1], n_centres, members.shape[2])
-    cells = (codes + np.arange(shape[0]) * n_centres)[..., None] * shape[2] + np.arange(shape[2])
-    return np.bincount(cells.ravel(), members.ravel(), math.prod(shape)).reshape(shape)
-
-
-def _means(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The mean of each centre's members. A centre without members stays where it is."""
-    sums, counts = totals[..., :-1], totals[..., -1:]
-    return np.where(counts > 0, sums / np.maximum(counts, 1), centres)
+    _, n_slices, width = members.shape
+    centre_nos = codes + np.arange(n_slices) * n_centres
+    targets = centre_nos[..., None] * width + np.arange(width)
+    totals = np.bincount(targets.ravel(), members.ravel(), n_slices * n_centres * width)
+    return totals.reshape(n_slices, n_centres, width)
 
 
-def _spread_out(sample: np.ndarray, n_centres: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(seeds: np.ndarray, n_centres: int, random: np.random.Generator) -> np.ndarray:
     """k-means++ seeding in growing batches: far from all chosen centres means likely to be chosen next."""
-    chosen = newest = sample[:1].astype(np.float64)
-    distances = np.full(len(sample), np.inf)
+    chosen = newest = seeds[:1].astype(np.float64)
+    distances = np.full(len(seeds), np.inf)
     while len(chosen) < n_centres:
-        distances = np.minimum(distances, squared_errors(sample, nearest_centres(sample, newest[None]), newest[None]))
+        distances = np.minimum(distances, squared_errors(seeds, nearest_centres(seeds, newest[None]), newest[None]))
         n_new = min(1 + len(chosen) // 2, n_centres - len(chosen), np.count_nonzero(distances))
         if not n_new:
             break
-        picks = random.choice(len(sample), n_new, replace=False, p=distances / distances.sum())
-        newest = np.unique(sample[picks], axis=0).astype(np.float64)
+        picks = random.choice(len(seeds), n_new, replace=False, p=distances / distances.sum())
+        newest = np.unique(seeds[picks], axis=0).astype(np.float64)
         chosen = np.vstack([chosen, newest])
     return np.pad(chosen, ((0, n_centres - len(chosen)), (0, 0)), constant_values=np.nan)

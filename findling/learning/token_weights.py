@@ -16,7 +16,7 @@ from findling.sources.versioned import VersionedTable
 def token_weights(texts: DataFrame, n_texts: int) -> DataFrame:
     """Each ``token`` of the ``text`` column with the ``weight`` 1 + ln((1 + texts) / (1 + texts holding it))."""
     holders = texts.select(F.explode(F.array_distinct(tokens("text"))).alias("token")).groupBy("token").count()
-    return holders.selectExpr("token", f"1 + ln({1 + n_texts} / (1 + count)) AS weight")
+    return holders.select("token", (1 + F.ln((1 + n_texts) / (1 + F.col("count")))).alias("weight"))
 
 
 def build_weighted_index(index: VectorIndex, prepared: DataFrame, texts: DataFrame, dimension: int = DIMENSION) -> int:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from findling.functions.matrices import to_matrix
+from findling.runtime import in_fewer_tasks
 
 _NUMBERS_PER_CHUNK = 1 << 12
 
@@ -42,7 +43,7 @@ def sum_over_vectors(records: DataFrame, statistic: Callable[[np.ndarray], np.nd
         yield _as_batch(totals.items())
 
     schema = "start bigint, numbers binary"
-    partial = records.select("embedding").mapInArrow(task_total, schema)
+    partial = in_fewer_tasks(records.select("embedding")).mapInArrow(task_total, schema)
     total = np.zeros(size)
     for start, numbers in partial.repartition("start").mapInArrow(add_chunks, schema).collect():
         total[start : start + _NUMBERS_PER_CHUNK] = np.frombuffer(numbers)

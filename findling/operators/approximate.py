@@ -25,22 +25,29 @@ class CellIndex:
         self.index = index
         model = index.spec().model
         centres, offsets = np.split(index.table.attached_matrix(model["cells"]), [model["n_centres"]])
-        self.router = CellRouter(centres, offsets, model["n_probes"])
+        self.router = CellRouter(centres, offsets, model["n_probes"], model["crowded"])
 
     @classmethod
     def build(
         cls, index: VectorIndex, records: DataFrame, spec: IndexSpec, k: int = TOP_K, recall: float = 0.985
     ) -> "CellIndex":
         """Learn cells from valid records alone, aiming for ``recall`` among the best ``k``, and store both."""
-        router = CellRouter.fit(records, spec.dimension, k, recall)
-        cells = index.table.attach_matrix(np.vstack([router.centres, router.offsets]))
-        model = {**spec.model, "cells": cells, "n_centres": len(router.centres), "n_probes": router.n_probes}
-        index.rebuild(_by_cell(records, router), replace(spec, model=model))
+        n_records = records.count()
+        router = CellRouter.fit(records, n_records, spec.dimension, k, recall)
+        model = {
+            **spec.model,
+            "cells": index.table.attach_matrix(np.vstack([router.centres, router.offsets])),
+            "n_centres": len(router.centres),
+            "n_probes": router.n_probes,
+            "crowded": router.crowded,
+        }
+        index.rebuild(router.file_by_cell(records, n_records), replace(spec, model=model), cluster_by="cell")
         return cls(index)
 
     def upsert(self, updates: DataFrame, order_by: str) -> int:
         """Put valid updates into the existing cells. A replaced record leaves its old cell."""
-        return self.index.put(_by_cell(self.index.winners(updates, order_by), self.router))
+        winners = self.index.winners(updates, order_by)
+        return self.index.put(self.router.file_by_cell(winners, updates.count()))
 
     def search(self, queries: DataFrame, k: int = TOP_K, n_probes: int | None = None) -> DataFrame:
         """The best ``k`` records in each query's nearest cells. More probes find more and read more."""
@@ -53,29 +60,28 @@ class CellIndex:
         """
         records = self.index.read()
         routed = materialize(queries.select("query_id", self.router.nearest_cells(max_probes).alias("cells")))
-        found = (
-            top_k(records, queries, k, carry=["cell"])
-            .join(routed, "query_id")
-            .selectExpr("int(array_position(cells, cell)) AS n_probes", "1L AS n_found", "0L AS n_read")
-        )
+        # The probe that reaches each true match, 0 if none does, and the records that each probe reads.
+        true_matches = top_k(records, queries, k, carry=["cell"]).join(routed, "query_id")
+        found = true_matches.selectExpr("int(array_position(cells, cell)) AS probe_no", "1L AS n_found", "0L AS n_read")
         probes = routed.selectExpr("query_id", "posexplode(cells) AS (place, cell)")
-        read = lookup_join(probes, records.groupBy("cell").count(), "cell", spread_by="query_id", how="left")
-        steps = materialize(
-            found.union(read.selectExpr("place + 1", "0L", "coalesce(count, 0)"))
-            .groupBy("n_probes")
-            .agg(F.expr("sum(n_found) AS n_found"), F.expr("sum(n_read) AS n_read"))
-        )
-        n_true, n_pairs = steps.selectExpr("sum(n_found)").scalar(), routed.count() * records.count()
+        sized = lookup_join(probes, records.groupBy("cell").count(), "cell", spread_by="query_id", how="left")
+        read = sized.selectExpr("place + 1 AS probe_no", "0L AS n_found", "coalesce(count, 0) AS n_read")
+
+        totals = [F.sum(count).alias(count) for count in ("n_found", "n_read")]
+        per_probe = materialize(found.unionByName(read).groupBy("probe_no").agg(*totals))
+        n_true, n_pairs = per_probe.select(F.sum("n_found")).scalar(), routed.count() * records.count()
+        # A probe counts towards every setting that includes it.
+        settings = F.sequence("probe_no", F.lit(min(max_probes, self.router.n_cells)))
         return (
-            steps.where("n_probes > 0")
-            .withColumn("n_probes", F.expr(f"explode(sequence(n_probes, {min(max_probes, self.router.n_cells)}))"))
+            per_probe.where("probe_no > 0")
+            .withColumn("n_probes", F.explode(settings))
             .groupBy("n_probes")
-            .agg(F.expr("sum(n_found) AS n_found"), F.expr(f"try_divide(sum(n_read), {n_pairs}D) AS share_read"))
+            .agg(*totals)
             .select(
                 "n_probes",
                 F.try_divide("n_found", n_true).alias("recall"),
-                "share_read",
-                F.expr(f"n_probes = {self.router.n_probes} AS is_default"),
+                F.try_divide("n_read", F.lit(float(n_pairs))).alias("share_read"),
+                (F.col("n_probes") == self.router.n_probes).alias("is_default"),
             )
         )
 
@@ -85,14 +91,8 @@ def search_cells(
 ) -> DataFrame:
     """Search the cells in each query's ``cell`` array, and everything for a query whose cells hold too little."""
     matches = materialize(top_k(records, queries, k, key=key, within="cell", tiled=tiled))
-    short = queries.select(key).join(matches.where(f"rank = {k}"), key, "left_anti")
+    short = queries.select(key).join(matches.where(F.col("rank") == k), key, "left_anti")
     if short.isEmpty():
         return matches
     exact = top_k(records, queries.join(short, key, "left_semi"), k, key=key)
     return matches.join(short, key, "left_anti").unionByName(exact)
-
-
-def _by_cell(records: DataFrame, router: CellRouter) -> DataFrame:
-    placed = records.withColumn("cell", router.nearest_cells(1)[0])
-    # Rebalancing groups the rows by cell, but splits a cell that is too large for one task.
-    return placed.hint("rebalance", "cell").sortWithinPartitions("cell")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from findling.functions.ranking import EVERY_ROW, Meeting
 from findling.operators.joins import lookup_join
-from findling.runtime import broadcast_budget, materialize, parallelism
+from findling.runtime import broadcast_budget, in_fewer_tasks, materialize, parallelism
 
 Kernel = Callable[[pa.Table, Iterable[pa.Table]], Iterable[pa.Table]]
 
@@ -60,7 +60,7 @@ def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: Stru
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_batches(kernel(shared.value, (pa.Table.from_batches([batch]) for batch in batches)), result_schema)
 
-    return records.mapInArrow(score_partition, schema)
+    return in_fewer_tasks(records).mapInArrow(score_partition, schema)
 
 
 def compare_in_tiles(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:

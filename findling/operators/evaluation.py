@@ -1,5 +1,6 @@
 """Judging search results: against readers' ratings, against each other and against the background."""
 
+import itertools
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -12,12 +13,14 @@ from findling.defaults import TOP_K
 from findling.functions.matrices import round_scores, row_dots, row_lengths, to_matrix, unit_rows
 from findling.functions.ranking import Leaderboard
 from findling.operators.blocks import compare
-from findling.operators.search import scored_schema, with_query_columns, with_rank
+from findling.operators.search import scored_schema, top_k, with_query_columns, with_rank
+from findling.runtime import materialize
 
 MAX_GRADE = 3
 RELEVANT_GRADE = 2
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUERIES_PER_STEP = 256
+_QUERIES_PER_STEP = 64
+_BLOCKS_PER_SUMMARY = 4
 
 
 def current_grades(labels: DataFrame) -> DataFrame:
@@ -26,8 +29,13 @@ def current_grades(labels: DataFrame) -> DataFrame:
     return graded.groupBy("query_id", "id").agg(F.expr("max_by(grade, label_id) AS grade"))
 
 
-def relevance_metrics(queries: DataFrame, matches: DataFrame, grades: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per query, how its best ``k`` matches were rated: precision, reciprocal rank and NDCG. Unrated means 0."""
+def relevance_metrics(records: DataFrame, queries: DataFrame, labels: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per query, how its best ``k`` records were rated: precision, reciprocal rank and NDCG.
+
+    An unrated match counts as grade 0, and the ratings of other records than these are ignored.
+    """
+    grades = materialize(current_grades(labels).join(records.select("id"), "id", "left_semi"))
+    matches = top_k(records, queries, k)
     gain = "sum(grade / log2(rank + 1))"
     achieved = (
         matches.join(grades, ["query_id", "id"])
@@ -54,6 +62,36 @@ def relevance_metrics(queries: DataFrame, matches: DataFrame, grades: DataFrame,
     )
 
 
+def mean_relevance(records: DataFrame, queries: DataFrame, labels: DataFrame, k: int = TOP_K) -> DataFrame:
+    """One row with the means of :func:`relevance_metrics` over the queries that have a value, or else 0."""
+    return relevance_metrics(records, queries, labels, k).selectExpr(
+        "count(*) AS n_queries",
+        f"coalesce(avg(precision_at_{k}), 0D) AS mean_precision",
+        "coalesce(avg(reciprocal_rank), 0D) AS mean_reciprocal_rank",
+        f"coalesce(avg(ndcg_at_{k}), 0D) AS mean_ndcg",
+    )
+
+
+def centre_drift(records: DataFrame, updates: DataFrame, by: str) -> DataFrame:
+    """Per group of valid updates, their number and the cosine between their mean vector and the records'.
+
+    Vectors of another model pass every check of their form, but their mean points elsewhere.
+    """
+
+    def element_totals(vectors: DataFrame, *keys: str) -> DataFrame:
+        elements = vectors.select(*keys, F.posexplode("embedding").alias("element_no", "element"))
+        return elements.groupBy(*keys, "element_no").agg(F.expr("sum(element) AS total"), F.expr("count(*) AS n_rows"))
+
+    stored = element_totals(records).selectExpr("element_no", "total AS stored")
+    cosine = "try_divide(sum(total * stored), sqrt(sum(total * total) * sum(stored * stored)))"
+    return (
+        element_totals(updates, by)
+        .join(stored, "element_no", "left")
+        .groupBy(by)
+        .agg(F.expr("max(n_rows) AS n_rows"), F.expr(f"{cosine} AS centre_similarity"))
+    )
+
+
 def ranking_drift(questions: DataFrame, old: DataFrame, new: DataFrame, key: str = "question_id") -> DataFrame:
     """Per question, how many ids and texts two short lists of matches share, and each list's best score."""
 
@@ -127,7 +165,7 @@ def score_quantiles(
     """
 
     def summarise(block_of_queries: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
-        for block in blocks:
+        for block in map(pa.concat_tables, itertools.batched(blocks, _BLOCKS_PER_SUMMARY)):
             vectors = to_matrix(block["embedding"]).astype(np.float64)
             # The highest score is a run of its own, which keeps the maximum exact.
             run_starts = np.append(np.arange(0, len(block) - 1, 2 * int(rank_error * len(block)) + 1), len(block) - 1)

@@ -1,6 +1,8 @@
 """Joins that keep a large table where it is when they can, and survive a hot key when they cannot."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
@@ -25,19 +27,26 @@ def lookup_join(
     return salted_join(rows, lookup, on, spread_by=spread_by, how=how) if spread_by else rows.join(lookup, on, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left or anti join in which the rows of one key are shared out by the hash of ``spread_by``.
 
     A lookup row is copied only to the shares in which its key occurs, so rare keys cost nothing
     extra and hot keys need not be known in advance.
     """
-    n_salts = _SALTS_PER_CORE * parallelism(rows.sparkSession)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
+    columns = [spread_by] if isinstance(spread_by, str) else spread_by
+    salted = rows.withColumn("_salt", salt(rows.sparkSession, *columns))
     # The hints keep Spark from broadcasting by file size, which understates sparse vectors many times over.
-    copies = salted.selectExpr(on, "_salt").distinct().join(lookup.hint("merge"), on)
+    copies = salted.select(on, "_salt").distinct().join(lookup.hint("merge"), on)
     return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
+def salt(spark: SparkSession, *columns: str) -> Column:
+    """A number that divides a hot key's rows by these columns, finely enough to even out hash collisions."""
+    return F.pmod(F.xxhash64(*columns), _SALTS_PER_CORE * parallelism(spark))
+
+
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize ``rows`` and say whether they fit the broadcast budget."""
     size = Observation()

@@ -2,17 +2,21 @@
 
 import logging
 import math
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from findling.defaults import BATCH_SIZE
 from findling.encoders.base import Encoder
 from findling.errors import EncoderMismatchError
 from findling.operators.joins import salted_join
 from findling.operators.prepare import batch_number
+from findling.operators.records import latest_by_key
+from findling.runtime import even_out
 from findling.sources.index import IndexSpec, VectorIndex
 from findling.sources.progress import Progress
-from findling.sources.versioned import VersionedTable
+from findling.sources.versioned import Part, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +32,23 @@ def build_index(index: VectorIndex, prepared: DataFrame, encoder: Encoder, batch
     return index.rebuild(embed_records(prepared, encoder, batch_size), IndexSpec.of(encoder))
 
 
-def load_staged(index: VectorIndex, good: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> int:
-    """Upsert decoded staged rows by ``line_key``, embedding only those that win; returns how many were sent."""
+def load_staged(
+    index: VectorIndex, good: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE, keys_span_loads: bool = True
+) -> int:
+    """Upsert decoded staged rows, embedding only each id's row with the highest ``line_key``.
+
+    With ``keys_span_loads``, a row also loses to a higher key of an earlier load. Turn it off if
+    every load numbers its lines anew. Returns the number of rows sent, losing ones included.
+    """
     index.require_encoder(encoder)
-    return index.put(encoder.embed(index.winners(good, "line_key"), "metadata.title", batch_size))
+    if keys_span_loads:
+        winners = index.winners(good, "line_key")
+    else:
+        winners = latest_by_key(good, "id", "line_key").drop("line_key")
+    n_sent = good.count()
+    n_written = index.put(encoder.embed(even_out(winners, "id", n_sent), "metadata.title", batch_size))
+    log.info("sent %d rows to %s, which made %d records", n_sent, index.path, n_written)
+    return n_sent
 
 
 def refresh_reusing_vectors(
@@ -101,14 +118,14 @@ class ResumableLoad:
 
         for first in range(done + 1, goal + 1, plan["batches_per_step"]):
             done = min(first + plan["batches_per_step"] - 1, goal)
-            records = embed_records(rows.where(f"batch_no BETWEEN {first} AND {done}"), encoder, plan["batch_size"])
+            records = embed_records(rows.where(F.col("batch_no").between(first, done)), encoder, plan["batch_size"])
             part = self.index.stage(records, spec)
-            steps.append({"run_no": run_no, "first_batch": first, "last_batch": done, "folder": part.folder})
+            steps.append({"run_no": run_no, "first_batch": first, "last_batch": done, "part": asdict(part)})
             self._progress.record(f"step-{first:015d}", steps[-1])
             log.info("stored batches %d to %d of %d", first, done, plan["n_batches"])
 
         if done < plan["n_batches"]:
             return False
-        schema = embed_records(rows, encoder).schema
-        self._progress.once("published", lambda: self.index.publish([step["folder"] for step in steps], schema, spec))
+        parts, schema = [Part(**step["part"]) for step in steps], embed_records(rows, encoder).schema
+        self._progress.once("published", lambda: self.index.publish(parts, schema, spec))
         return True

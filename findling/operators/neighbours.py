@@ -30,7 +30,7 @@ def related_anywhere(records: DataFrame, k: int = TOP_K, recall: float = 0.95, d
 
     ``recall`` is the share of the true best ``k`` to aim for.
     """
-    router = CellRouter.fit(records, dimension, k, recall)
+    router = CellRouter.fit(records, records.count(), dimension, k, recall)
     marked = _with_stand_ins(records.select("id", "embedding"), [], k)
     routed = materialize(marked.withColumn("cell", router.nearest_cells()))
     distinct = routed.where("id = stand_in")

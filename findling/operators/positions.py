@@ -1,16 +1,15 @@
 """Numbering rows in key order without moving them into one partition."""
 
 import json
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
-from findling.runtime import parallelism
+from findling.runtime import task_count
 
-ROWS_PER_RANGE = 250_000
 MAX_RANGES = 1 << 15
 _SAMPLES_PER_RANGE = 32
 _MIN_SAMPLES = 2048
@@ -23,44 +22,52 @@ def with_positions(
 
     With ``weight``, a row takes up that many positions and is given the first of them.
 
-    The key space is cut into ranges of similar size. Each range is numbered by its own task,
-    starting where the ranges before it end. Cuts and starts come from scans of the key alone and
-    enter the plan as constants, so the rows are shuffled once, nothing is stored, and a task
-    that runs again gives the same numbers.
+    The keys are cut into ranges of similar size, and each range is numbered by its own task,
+    starting where the ranges before it end. ``repartitionByRange`` would draw new cuts for every
+    action, so the rows would have to be stored before their ranges could be counted. Here cuts
+    and starts come from scans of the key alone and enter the plan as constants: the rows are
+    shuffled once, nothing is stored, and a task that runs again gives the same numbers.
     """
-    range_no, n_ranges = _key_ranges(rows.selectExpr(*order_by))
-    ranged = rows.selectExpr("*", f"{range_no} AS _range")
-    sizes = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight or 1})")).collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(n_ranges - 1)), initial=0))
+    keys = rows.select(*order_by)
+    cuts = _cut_points(keys)
+    range_no = _count_at_or_below(F.struct(*order_by), _constant(cuts, keys.schema), len(cuts))
+    ranged = rows.withColumn("_range", range_no)
 
-    in_range = f"OVER (PARTITION BY _range ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING)"
-    before = f"sum({weight}) {in_range} - {weight}" if weight else f"row_number() {in_range} - 1"
-    position = F.expr(f"{_array_constant(json.dumps(starts), 'bigint')}[_range] + {before}")
-    return ranged.repartitionById(n_ranges, "_range").withColumn(name, position).drop("_range")
+    sizes = dict(ranged.groupBy("_range").agg(F.sum(weight or F.lit(1))).collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=0)
+    start = F.get(_constant(map(json.dumps, starts), LongType()), "_range")
 
+    in_range = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.sum(weight).over(in_range) - F.col(weight) if weight else F.row_number().over(in_range) - 1
+    return ranged.repartitionById(max(2, len(cuts) + 1), "_range").withColumn(name, start + before).drop("_range")
 
-def _key_ranges(keys: DataFrame) -> tuple[str, int]:
-    """SQL for the number of a row's key range, and the number of ranges."""
+
+def _cut_points(keys: DataFrame) -> list[str]:
+    """Ascending keys, as JSON, that divide all keys into one range per task."""
     n_rows = keys.count()
-    n_ranges = min(MAX_RANGES, max(parallelism(keys.sparkSession), math.ceil(n_rows / ROWS_PER_RANGE)))
+    n_ranges = min(MAX_RANGES, task_count(keys.sparkSession, n_rows))
     n_samples = max(_MIN_SAMPLES, n_ranges * _SAMPLES_PER_RANGE)
-    key = f"struct({', '.join(keys.columns)})"
     sample = (
         keys.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0)
         .orderBy(*keys.columns)
-        .selectExpr(f"to_json({key})")
+        .select(F.to_json(F.struct("*")))
         .limit(2 * n_samples)
         .collect()
     )
-    cuts = [sample[len(sample) * number // n_ranges][0] for number in range(1, n_ranges)] if sample else []
-    cut_points = _array_constant(f"[{','.join(cuts)}]", keys.schema.simpleString())
+    return [sample[len(sample) * number // n_ranges][0] for number in range(1, n_ranges)] if sample else []
+
+
+def _count_at_or_below(key: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most ``key``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        further = found + stride
+        return F.when(F.try_element_at(ascending, further) <= key, further).otherwise(found)
 
-    # A binary search for the number of cuts at or below the key.
-    strides = ", ".join(str(1 << bit) for bit in reversed(range((n_ranges - 1).bit_length())))
-    step = f"IF(get({cut_points}, _found + _stride - 1) <= {key}, _found + _stride, _found)"
-    return f"aggregate(array({strides}), 0, (_found, _stride) -> {step})", n_ranges
+    return F.aggregate(strides, F.lit(0), advance)
 
 
-def _array_constant(as_json: str, element_type: str) -> str:
-    """SQL for an array that Catalyst folds into one literal. Hex spares escaping the keys' text."""
-    return f"from_json(string(X'{as_json.encode().hex()}'), 'array<{element_type}>')"
+def _constant(elements: Iterable[str], element_type: DataType) -> Column:
+    """An array of JSON values as one literal; ``lit`` takes no structs, and makes an expression per element."""
+    return F.from_json(F.lit(f"[{','.join(elements)}]"), ArrayType(element_type))

@@ -5,23 +5,21 @@ valid vectors of one dimension. Scores are taken in double and reported at six d
 rank by that score, highest first, and then by id.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from findling.defaults import DIMENSION, PREVIEW_WIDTH, SCORE_DECIMALS, TOP_K
-from findling.functions.matrices import to_matrix
-from findling.functions.ranking import Leaderboard, contenders
+from findling.functions.matrices import Decode, to_matrix
+from findling.functions.ranking import Leaderboard, candidate_pairs
 from findling.functions.text import preview
 from findling.functions.vectors import is_valid_vector
 from findling.operators.blocks import ScopeRouter, compare, compare_in_tiles
 
-Decode = Callable[[pa.ChunkedArray], np.ndarray]
-
 
 def valid_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """The queries whose vector can be scored."""
@@ -58,7 +56,8 @@ def top_k(
     helpers = [F.col(within).alias("_scope")] if within else []
     returned = ["id", *carry]
     if distinct_by:
-        helpers.append(F.expr(f"coalesce(concat('=', {distinct_by}), concat('#', id)) AS _group"))
+        # A record without a value is a group of its own; the marks keep its id apart from equal values.
+        helpers.append(F.coalesce(F.concat(F.lit("="), distinct_by), F.concat(F.lit("#"), "id")).alias("_group"))
         returned.append("_group")
     offered = records.select(*dict.fromkeys(["id", "embedding", *carry]), *helpers)
 
@@ -75,7 +74,7 @@ def top_k(
     candidates = (compare_in_tiles if tiled else compare)(offered, asking.where("_k > 0"), best_matches, schema)
     if distinct_by:
         candidates = with_rank(candidates.repartition(key), key, "_group", limit=1)
-    ranked = with_rank(candidates, key, limit=k if isinstance(k, int) else "_k")
+    ranked = with_rank(candidates, key, limit=k if isinstance(k, int) else F.col("_k"))
     return ranked.select(key, "rank", "id", "score", *carry)
 
 
@@ -89,7 +88,8 @@ def matches_above(
         vectors = to_matrix(block_of_queries["embedding"])
         floors = np.full(len(vectors), float(min_score))
         for block in blocks:
-            for pairs in contenders(vectors, to_matrix(block["embedding"]), np.full(len(vectors), len(block)), floors):
+            unlimited = np.full(len(vectors), len(block))
+            for pairs in candidate_pairs(vectors, to_matrix(block["embedding"]), unlimited, floors):
                 matches = block.select(returned).take(pairs.record_rows).append_column("score", [pairs.scores])
                 yield matches.append_column(key, block_of_queries[key].take(pairs.query_rows))
 
@@ -98,15 +98,16 @@ def matches_above(
     return compare(offered, queries.select(key, "embedding"), good_matches, schema).select(key, "id", "score", *carry)
 
 
-def with_rank(matches: DataFrame, *keys: str, limit: int | str, score: str = "score") -> DataFrame:
+def with_rank(matches: DataFrame, *keys: str, limit: Column | int, score: str = "score") -> DataFrame:
     """Add ``rank`` within each key, by score and then id, and keep the ranks up to ``limit``, a number or a column."""
-    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {score} DESC, id)")
-    return matches.withColumn("rank", rank).where(f"rank <= {limit}").withColumn("rank", F.expr("bigint(rank)"))
+    ranked = matches.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(score), "id")))
+    # Given a number, Spark applies the limit before the shuffle as well.
+    return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("long"))
 
 
 def wanted_matches() -> Column:
     """How many matches a search asks for: its ``top_k``, or the default if that is null."""
-    return F.expr(f"coalesce(top_k, {TOP_K})")
+    return F.coalesce("top_k", F.lit(TOP_K))
 
 
 def shown_title() -> Column:

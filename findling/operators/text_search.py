@@ -1,13 +1,18 @@
-"""Searching by text: embedding questions and logged requests, then ranking records for them."""
+"""Searching by text: embedding questions and logged requests, then ranking a corpus for them.
+
+A corpus is either the records of an index, or prepared rows of ``id`` and ``metadata`` without an
+``embedding``. Those are embedded on the way and nothing is stored.
+"""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findling.defaults import TOP_K
 from findling.encoders.base import Encoder
-from findling.functions.text import text_digest
+from findling.functions.text import search_key, text_digest
 from findling.operators.joins import salted_join
 from findling.operators.search import top_k, wanted_matches
 from findling.runtime import materialize
@@ -15,7 +20,7 @@ from findling.sources.index import VectorIndex
 
 
 def search_texts(
-    records: DataFrame,
+    corpus: DataFrame,
     questions: DataFrame,
     encoder: Encoder,
     k: int = TOP_K,
@@ -24,8 +29,8 @@ def search_texts(
     include_metadata: bool = True,
 ) -> DataFrame:
     """The best ``k`` records for each question with a non-null ``query_text``, which is embedded as it is."""
-    queries = encoder.embed(questions.where("query_text IS NOT NULL"), "query_text")
-    return top_k(records, queries, k, key=key, carry=["metadata"] if include_metadata else [])
+    carry = ["metadata"] if include_metadata else []
+    return _best_matches(corpus, questions.where("query_text IS NOT NULL"), encoder, k, key, carry)
 
 
 def search_index(
@@ -41,30 +46,30 @@ def search_index(
     return search_texts(index.read_for(encoder), questions, encoder, k, key=key, include_metadata=include_metadata)
 
 
-def ask(records: DataFrame, question: str, encoder: Encoder, k: int = TOP_K) -> DataFrame:
+def ask(corpus: DataFrame, question: str, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """The best ``k`` records for a single question, as ``rank``, ``id``, ``score`` and ``metadata``."""
-    questions = records.sparkSession.sql("SELECT 0L AS question_id").withColumn("query_text", F.lit(question))
-    return search_texts(records, questions, encoder, k).drop("question_id")
+    questions = corpus.sparkSession.sql("SELECT 0L AS question_id").withColumn("query_text", F.lit(question))
+    return search_texts(corpus, questions, encoder, k).drop("question_id")
 
 
-def answer_requests(records: DataFrame, requests: DataFrame, encoder: Encoder, carry: Sequence[str] = ()) -> DataFrame:
+def answer_requests(corpus: DataFrame, requests: DataFrame, encoder: Encoder, carry: Sequence[str] = ()) -> DataFrame:
     """Each request's columns with each of its matches, up to its own ``top_k``.
 
     Requests must have distinct ``request_id``. A text is searched once, however often it was asked,
     and the join that hands its matches back is salted, because a few texts fill much of any log.
     """
     asked = _answerable(requests)
-    matches = _search_each_text_once(records, asked, encoder, carry)
+    matches = _search_each_text_once(corpus, asked, encoder, carry)
     answered = salted_join(asked.drop("query_text"), matches, "_text", spread_by="request_id")
     return answered.where("rank <= _wanted").drop("_text", "_wanted")
 
 
-def exposure(records: DataFrame, requests: DataFrame, encoder: Encoder) -> DataFrame:
+def exposure(corpus: DataFrame, requests: DataFrame, encoder: Encoder) -> DataFrame:
     """Per record, how many of the distinct requests show it, how many put it first, and its best rank."""
     asked = _answerable(requests)
     demand = asked.groupBy("_text", "_wanted").agg(F.expr("count(*) AS n_requests"))
     shown = (
-        demand.join(_search_each_text_once(records, asked, encoder), "_text")
+        demand.join(_search_each_text_once(corpus, asked, encoder), "_text")
         .where("rank <= _wanted")
         .groupBy("id")
         .agg(
@@ -73,29 +78,56 @@ def exposure(records: DataFrame, requests: DataFrame, encoder: Encoder) -> DataF
             F.expr("min(rank) AS best_rank"),
         )
     )
-    return records.select("id").join(shown, "id", "left").fillna(0, ["n_shown", "n_first"])
+    return corpus.select("id").join(shown, "id", "left").fillna(0, ["n_shown", "n_first"])
 
 
-def weak_answers(records: DataFrame, requests: DataFrame, encoder: Encoder, min_score: float) -> DataFrame:
+def weak_answers(corpus: DataFrame, requests: DataFrame, encoder: Encoder, min_score: float) -> DataFrame:
     """The texts of the distinct requests for which no record reaches ``min_score``, with the best there is."""
     demand = requests.where("query_text IS NOT NULL").groupBy("query_text").agg(F.expr("count(*) AS n_requests"))
     texts = materialize(demand.withColumn("_text", text_digest("query_text")))
-    best = search_texts(records, texts, encoder, 1, key="_text", include_metadata=False)
+    best = search_texts(corpus, texts, encoder, 1, key="_text", include_metadata=False)
     return (
         texts.join(best, "_text", "left")
-        .where(f"(score >= {min_score}D) IS NOT TRUE")
+        .where(F.isnull("score") | (F.col("score") < min_score))
         .selectExpr("query_text", "n_requests", "id AS best_id", "score AS best_score")
     )
 
 
+def frequent_searches(requests: DataFrame, min_share: float) -> DataFrame:
+    """Each ``search_key`` that makes up at least ``min_share`` of the requests with any words, with its ``n_requests``.
+
+    Counting by raw text first leaves little to tokenise or shuffle, so the counts can be exact.
+    """
+    counts = (
+        requests.groupBy("query_text")
+        .count()
+        .groupBy(search_key("query_text").alias("search_key"))
+        .agg(F.expr("sum(count) AS n_requests"))
+        # Zeroed rather than filtered: a filter on the key would be pushed down to every row of the log.
+        .withColumn("n_requests", F.expr("IF(search_key != '', n_requests, 0)"))
+    )
+    threshold = counts.select(F.greatest(F.lit(1), F.sum("n_requests") * Decimal(str(min_share)))).scalar()
+    return counts.where(F.col("n_requests") >= threshold)
+
+
 def _answerable(requests: DataFrame) -> DataFrame:
     keyed = requests.withColumns({"_text": text_digest("query_text"), "_wanted": wanted_matches()})
     return keyed.where("query_text IS NOT NULL AND _wanted > 0")
 
 
 def _search_each_text_once(
-    records: DataFrame, asked: DataFrame, encoder: Encoder, carry: Sequence[str] = ()
+    corpus: DataFrame, asked: DataFrame, encoder: Encoder, carry: Sequence[str] = ()
 ) -> DataFrame:
     texts = asked.groupBy("query_text").agg(F.expr("max(_wanted) AS _deepest"))
-    queries = encoder.embed(texts.withColumn("_text", text_digest("query_text")), "query_text")
-    return top_k(records, queries, F.col("_deepest"), key="_text", carry=carry)
+    keyed = texts.withColumn("_text", text_digest("query_text"))
+    return _best_matches(corpus, keyed, encoder, F.col("_deepest"), "_text", carry)
+
+
+def _best_matches(
+    corpus: DataFrame, questions: DataFrame, encoder: Encoder, k: Column | int, key: str, carry: Sequence[str]
+) -> DataFrame:
+    queries = encoder.embed(questions, "query_text")
+    if "embedding" in corpus.columns:
+        return top_k(corpus, queries, k, key=key, carry=carry)
+    records, decode = encoder.embed_for_search(corpus, "metadata.title")
+    return top_k(records, queries, k, key=key, carry=carry, decode=decode)

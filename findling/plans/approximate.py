@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.defaults import TOP_K
-from findling.learning.clusters import ProductQuantizer
+from findling.learning.codes import ProductQuantizer
 from findling.learning.projection import Projection
 from findling.operators.approximate import CellIndex
 from findling.operators.compression import CompressedIndex
@@ -11,7 +11,14 @@ from findling.operators.evaluation import score_quantiles
 from findling.operators.neighbours import related_anywhere
 from findling.operators.reranking import best_of_shortlist
 from findling.operators.search import top_k
-from findling.plans.common import UPSERT_COLUMNS, job, sound_queries, sound_records, sound_upserts
+from findling.plans.common import (
+    UPSERT_COLUMNS,
+    job,
+    records_to_reread,
+    sound_queries,
+    sound_records,
+    sound_upserts,
+)
 from findling.sources.index import IndexSpec
 from findling.sources.workspace import Workspace
 
@@ -22,7 +29,7 @@ CELL_INDEX_NAME = "cells"
 def approximate_top_k(spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
     """Store the records by cell, then answer the query vectors from their nearest cells only."""
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
-    cells = CellIndex.build(index, sound_records(spark, data_dir), IndexSpec(), k)
+    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
     return cells.search(sound_queries(spark, data_dir), k)
 
 
@@ -32,7 +39,7 @@ def approximate_search_after_upserts(
 ) -> DataFrame:
     """Store the records by cell, file the pending upserts into those cells without relearning them, and search."""
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
-    cells = CellIndex.build(index, sound_records(spark, data_dir), IndexSpec(), k)
+    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
     cells.upsert(sound_upserts(spark, data_dir).select(*UPSERT_COLUMNS), "seq")
     return cells.search(sound_queries(spark, data_dir), k)
 
@@ -43,7 +50,7 @@ def approximate_recall_by_probes(
 ) -> DataFrame:
     """Show what each further probed cell gains in recall and costs in records read, to choose that setting."""
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
-    cells = CellIndex.build(index, sound_records(spark, data_dir), IndexSpec(), k)
+    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
     return cells.recall_by_probes(sound_queries(spark, data_dir), k, max_probes)
 
 
@@ -52,7 +59,8 @@ def approximate_related_records(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None
 ) -> DataFrame:
     """Store related records for every record of the index, without comparing all pairs."""
-    return Workspace(spark, work_dir).store("related_records", related_anywhere(sound_records(spark, data_dir), k))
+    related = related_anywhere(records_to_reread(spark, data_dir), k)
+    return Workspace(spark, work_dir).store("related_records", related)
 
 
 @job
@@ -77,7 +85,7 @@ def reduced_index_search(
 ) -> DataFrame:
     """Draw up a shortlist per query from an index of fewer dimensions, and rank it by the full vectors."""
     index = Workspace(spark, work_dir).index("reduced")
-    records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
+    records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
     Projection.fit(records, n_dimensions).save(index, records)
     listed = top_k(index.read(), Projection.load(index).reduce_queries(queries), max(k, shortlist))
     return best_of_shortlist(listed, records, queries, k)
@@ -95,7 +103,7 @@ def coded_index_search(
 ) -> DataFrame:
     """Draw up a shortlist per query from an index of short codes, and rank it by the full vectors."""
     table = Workspace(spark, work_dir).table("coded_index")
-    records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
+    records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
     ProductQuantizer.fit(records, n_bytes).save(table, records)
     codes = table.read().withColumnRenamed("code", "embedding")
     listed = top_k(codes, queries, max(k, shortlist), decode=ProductQuantizer.load(table).decode)

@@ -9,8 +9,10 @@ from findling.functions.vectors import checksum
 from findling.operators.prepare import prepare
 from findling.operators.records import valid_records
 from findling.operators.search import valid_queries
-from findling.runtime import ship_package
+from findling.runtime import ship_package, spread
+from findling.sources.index import IndexSpec, VectorIndex
 from findling.sources.tables import read_table
+from findling.sources.workspace import Workspace
 
 Job = Callable[..., DataFrame]
 
@@ -40,6 +42,24 @@ def sound_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_records(read_table(spark, data_dir, "vector_records"))
 
 
+def records_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`sound_records` for a job that writes them, which costs several times as much as reading them."""
+    return spread(sound_records(spark, data_dir), "id")
+
+
+def records_to_reread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`sound_records` for a job that passes over them several times."""
+    return spread(sound_records(spark, data_dir), "id", reused=True)
+
+
+def starting_index(workspace: Workspace, data_dir: str) -> VectorIndex:
+    """The workspace's index, which is first filled from the dump if it does not exist yet."""
+    index = workspace.index()
+    if not index.exists():
+        index.rebuild(records_to_store(workspace.spark, data_dir), IndexSpec())
+    return index
+
+
 def sound_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending upserts that have an id and a valid vector."""
     return valid_records(read_table(spark, data_dir, "vector_upserts"))

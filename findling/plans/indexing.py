@@ -2,6 +2,7 @@
 
 import functools
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from findling.operators.joins import salted_join
 from findling.operators.loading import ResumableLoad, build_index, load_staged, reembed, refresh_reusing_vectors
 from findling.operators.prepare import batch_number
 from findling.operators.records import latest_by_key, split_records, to_records, valid_records
-from findling.plans.common import UPSERT_COLUMNS, job, listing, prepared_articles, sound_records
+from findling.plans.common import UPSERT_COLUMNS, job, listing, prepared_articles, records_to_reread, records_to_store
 from findling.plans.embedding import supplied_model
+from findling.runtime import spread
+from findling.sources.csv_files import CsvFiles, list_files
 from findling.sources.index import IndexSpec, IndexStore
-from findling.sources.staging import split_staged
+from findling.sources.staging import STAGED_COLUMNS, split_staged, staged_rows
 from findling.sources.tables import read_table
 from findling.sources.workspace import Workspace
 
@@ -27,6 +30,28 @@ log = logging.getLogger(__name__)
 ARCHIVE_NAME = "archive"
 
 
+def load_staged_files(
+    workspace: Workspace,
+    paths: Sequence[str],
+    encoder: Encoder,
+    index_name: str = INDEX_NAME,
+    batch_size: int = BATCH_SIZE,
+) -> int:
+    """Upsert the rows of staged CSV files into an index, creating it if need be; returns how many were sent.
+
+    An id's last line wins, the files being taken in the order of their paths. Unusable files and
+    undecodable rows are quarantined.
+    """
+    files = CsvFiles(list_files(workspace.spark, *paths), required=STAGED_COLUMNS)
+    workspace.set_aside("staged_files", files.unusable())
+    good, rejected = split_staged(staged_rows(files))
+    workspace.set_aside("staged_rows", rejected)
+    index = workspace.index(index_name)
+    if not index.exists():
+        index.reset(IndexSpec.of(encoder))
+    return load_staged(index, good, encoder, batch_size, keys_span_loads=False)
+
+
 @job
 def build_article_index(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
@@ -67,14 +92,14 @@ def import_precomputed_vectors(
     workspace.set_aside("embeddings", rejected)
     index = workspace.index("imported")
     index.rebuild(valid, IndexSpec(dimension))
-    return listing(index.read()).selectExpr("id", "title", f"{index.spec().dimension} AS dimension", "checksum")
+    return listing(index.read()).select("id", "title", F.lit(index.spec().dimension).alias("dimension"), "checksum")
 
 
 @job
 def recreate_index(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Load an archive and a live index, then reset and reload the live one, describing the store after each phase."""
     store = Workspace(spark, work_dir).indexes
-    records, spec = sound_records(spark, data_dir), IndexSpec()
+    records, spec = records_to_reread(spark, data_dir), IndexSpec()
 
     for name in (ARCHIVE_NAME, INDEX_NAME):
         store.create(name, spec).rebuild(records, spec)
@@ -95,20 +120,20 @@ def failed_rebuild_keeps_index(spark: SparkSession, data_dir: str, *, work_dir:
     index = Workspace(spark, work_dir).index()
     latest = latest_by_key(read_table(spark, data_dir, "vector_upserts").select(*UPSERT_COLUMNS), "id", "seq")
     attempts = []
-    for number, offered in enumerate([sound_records(spark, data_dir), latest, valid_records(latest)], start=1):
+    for number, offered in enumerate([records_to_store(spark, data_dir), latest, valid_records(latest)], start=1):
         try:
             n_offered, n_invalid, outcome = index.rebuild(offered.drop("seq"), IndexSpec()), 0, "published"
         except InvalidRecordsError as refusal:
             log.warning("rebuild %d of %s was refused: %s", number, index.path, refusal)
             n_offered, n_invalid, outcome = refusal.n_offered, refusal.n_invalid, "refused"
         attempts.append(
-            listing(index.read()).selectExpr(
-                f"{number} AS attempt",
-                f"{n_offered}L AS n_offered",
-                f"{n_invalid}L AS n_invalid",
-                f"'{outcome}' AS outcome",
-                "count(*) AS n_records",
-                "coalesce(sum(checksum), 0D) AS checksum",
+            listing(index.read()).select(
+                F.lit(number).alias("attempt"),
+                F.lit(n_offered).cast("long").alias("n_offered"),
+                F.lit(n_invalid).cast("long").alias("n_invalid"),
+                F.lit(outcome).alias("outcome"),
+                F.expr("count(*) AS n_records"),
+                F.expr("coalesce(sum(checksum), 0D) AS checksum"),
             )
         )
     return functools.reduce(DataFrame.union, attempts)
@@ -169,7 +194,7 @@ def reembed_index(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     untitled = records.where("metadata.title IS NULL")
     workspace.set_aside("vector_records", untitled.withColumn("reason", F.lit("no_title")))
     index = workspace.index()
-    reembed(index, records.where("metadata.title IS NOT NULL"), encoder)
+    reembed(index, spread(records.where("metadata.title IS NOT NULL"), "id"), encoder)
     return listing(index.read_for(encoder)).select("id", "title", "publication", "checksum")
 
 

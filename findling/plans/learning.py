@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from findling.encoders.vocabulary import WordModelEncoder
 from findling.functions.text import article_text
 from findling.learning import relevance
-from findling.learning.clusters import Clustering, ProductQuantizer
+from findling.learning.clusters import Clustering
+from findling.learning.codes import ProductQuantizer
 from findling.learning.projection import Projection
 from findling.learning.token_weights import build_weighted_index, stored_encoder
 from findling.learning.word_vectors import learn_word_vectors, pairing_scores
 from findling.operators.evaluation import current_grades
 from findling.operators.text_search import search_index
-from findling.plans.common import job, prepared_articles, sound_queries, sound_records
+from findling.plans.common import job, prepared_articles, records_to_reread, sound_queries, sound_records
 from findling.runtime import materialize, spread
 from findling.sources import storage
 from findling.sources.tables import read_table
@@ -34,7 +35,7 @@ def cluster_index_vectors(
 ) -> DataFrame:
     """Group the records by subject with k-means, and store the centres and the records with their clusters."""
     workspace = Workspace(spark, work_dir)
-    records = sound_records(spark, data_dir)
+    records = records_to_reread(spark, data_dir)
     clustering = Clustering.fit(records, n_clusters)
     workspace.table("cluster_centres").overwrite(clustering.centre_table(spark))
     clustered = workspace.store("clustered_records", clustering.assign(records).sortWithinPartitions("cluster_no"))
@@ -47,7 +48,7 @@ def learn_reduced_vectors(
 ) -> DataFrame:
     """Store the index in fewer dimensions with the projection that made it, and say what each record loses."""
     index = Workspace(spark, work_dir).index("reduced")
-    records = sound_records(spark, data_dir)
+    records = records_to_reread(spark, data_dir)
     Projection.fit(records, n_dimensions).save(index, records)
     return index.read().select("id", "kept", "lost")
 
@@ -58,7 +59,7 @@ def learn_vector_codes(
 ) -> DataFrame:
     """Store each vector as a code of a few bytes with the codebooks behind it, and give each code's error."""
     table = Workspace(spark, work_dir).table("coded_index")
-    records = sound_records(spark, data_dir)
+    records = records_to_reread(spark, data_dir)
     ProductQuantizer.fit(records, n_bytes).save(table, records)
     return table.read().selectExpr("id", "translate(hex(code), 'ABCDEF', 'abcdef') AS code", "squared_error")
 

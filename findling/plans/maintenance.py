@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from findling.functions.times import in_utc_week, utc_week
 from findling.operators.audits import index_health, load_audit, merge_preview, text_mismatches, withdrawn_records
 from findling.operators.records import split_records
-from findling.plans.common import UPSERT_COLUMNS, job, listing, sound_records, sound_upserts
+from findling.plans.common import UPSERT_COLUMNS, job, listing, records_to_store, sound_records, sound_upserts
+from findling.runtime import spread
 from findling.sources.index import IndexSpec
 from findling.sources.tables import read_table
 from findling.sources.workspace import Workspace
@@ -22,7 +23,7 @@ def upsert_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str |
     upserts, rejected = split_records(read_table(spark, data_dir, "vector_upserts"))
     workspace.set_aside("records", rejected.unionByName(damaged, allowMissingColumns=True))
     index = workspace.index()
-    index.rebuild(records, IndexSpec())
+    index.rebuild(spread(records, "id"), IndexSpec())
     index.upsert(upserts.select(*UPSERT_COLUMNS), order_by="seq")
     return listing(index.read()).select("id", "title", "publication", "checksum", "last_seq")
 
@@ -31,7 +32,7 @@ def upsert_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str |
 def weekly_index_versions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Publish one index version per week of received upserts, then reopen and total every version."""
     index = Workspace(spark, work_dir).index()
-    index.rebuild(sound_records(spark, data_dir), IndexSpec())
+    index.rebuild(records_to_store(spark, data_dir), IndexSpec())
     first_version = index.version()
 
     upserts = sound_upserts(spark, data_dir)
@@ -41,7 +42,7 @@ def weekly_index_versions(spark: SparkSession, data_dir: str, *, work_dir: str |
 
     totals = [
         listing(index.read_with_last_seq(first_version + number)).select(
-            F.expr(f"{number}L AS version_no"),
+            F.lit(number).cast("long").alias("version_no"),
             F.lit(week).cast("date").alias("week_start"),
             F.expr("count(*) AS n_records"),
             F.expr("count(last_seq) AS n_upserted"),
@@ -57,7 +58,7 @@ def prune_withdrawn_records(spark: SparkSession, data_dir: str, *, work_dir: str
     """Delete the records of articles withdrawn since last week, keep a list of their ids, and list what is left."""
     workspace = Workspace(spark, work_dir)
     index = workspace.index()
-    index.rebuild(sound_records(spark, data_dir), IndexSpec())
+    index.rebuild(records_to_store(spark, data_dir), IndexSpec())
     exports = read_table(spark, data_dir, "prior_articles"), read_table(spark, data_dir, "articles")
     index.delete(workspace.store("deleted_ids", withdrawn_records(index.read(), *exports)))
     return listing(index.read()).select("id", "title", "checksum")

@@ -1,15 +1,19 @@
 """Jobs that get articles ready for the encoder, and that look them over before it runs."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.defaults import BATCH_SIZE
 from findling.operators.audits import id_drift, text_profile
 from findling.operators.prepare import plan_batches, prepare
 from findling.plans.common import job, prepared_articles
-from findling.sources.staging import decode_staged, read_staged_csv, write_staged_csv
+from findling.sources.staging import CsvExport, decode_staged, flatten_metadata
 from findling.sources.tables import read_table
 from findling.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @job
 def prepare_articles(spark: SparkSession, data_dir: str, *, filler: str = "") -> DataFrame:
@@ -22,10 +26,10 @@ def prepare_articles(spark: SparkSession, data_dir: str, *, filler: str = "") ->
 @job
 def export_staged_csv(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Write the prepared articles as CSV for tools that cannot read Parquet, and return what reads back."""
-    folder = Workspace(spark, work_dir).folder("staged_csv")
-    prepared = prepared_articles(spark, data_dir).drop("position")
-    write_staged_csv(prepared, folder, mode="overwrite")
-    return read_staged_csv(spark, folder, prepared.columns).select("id", "title", "subtitle", "metadata")
+    export = CsvExport(spark, Workspace(spark, work_dir).folder("staged_csv"))
+    n_rows = export.overwrite(flatten_metadata(prepared_articles(spark, data_dir).drop("position")))
+    log.info("exported %d articles to %s", n_rows, *export.folders())
+    return export.read().select("id", "title", "subtitle", "metadata")
 
 
 @job

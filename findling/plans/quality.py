@@ -1,28 +1,79 @@
 """Jobs that measure how good search results are, and what changes them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from findling.defaults import MISSING_TEXT, TOP_K
 from findling.encoders.base import Encoder
 from findling.encoders.hashing import HashEncoder
-from findling.operators.evaluation import compare_with_cosine, current_grades, ranking_drift, relevance_metrics
-from findling.operators.loading import embed_records
+from findling.functions.times import utc_week
+from findling.operators.evaluation import (
+    centre_drift,
+    compare_with_cosine,
+    mean_relevance,
+    ranking_drift,
+    relevance_metrics,
+)
 from findling.operators.prepare import assign_ids, with_metadata
 from findling.operators.reranking import side_by_side
-from findling.operators.search import top_k
 from findling.operators.text_search import search_texts
-from findling.plans.common import job, prepared_articles, sound_queries, sound_records
+from findling.plans.common import (
+    UPSERT_COLUMNS,
+    job,
+    prepared_articles,
+    sound_queries,
+    sound_records,
+    sound_upserts,
+    starting_index,
+)
 from findling.runtime import materialize
 from findling.sources.tables import read_table
+from findling.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
 
 
 @job
 def evaluate_search_relevance(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
     """Grade each query's matches by readers' ratings: precision, reciprocal rank and NDCG."""
-    records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
-    grades = current_grades(read_table(spark, data_dir, "relevance_labels"))
-    indexed_grades = materialize(grades.join(records.select("id"), "id", "left_semi"))
-    return relevance_metrics(queries, top_k(records, queries, k), indexed_grades, k)
+    labels = read_table(spark, data_dir, "relevance_labels")
+    return relevance_metrics(sound_records(spark, data_dir), sound_queries(spark, data_dir), labels, k)
+
+
+@job
+def upsert_if_quality_holds(
+    spark: SparkSession, data_dir: str, *, max_drop: float = 0.05, work_dir: str | None = None
+) -> DataFrame:
+    """Try the pending upserts against readers' ratings, and publish them only if search quality holds.
+
+    Returns the mean metrics of the ``live`` index and of the ``candidate``, and which of them
+    readers now see. The candidate is refused if its NDCG is lower by more than ``max_drop``.
+    """
+    index = starting_index(Workspace(spark, work_dir), data_dir)
+    _, draft = index.stage_changes(index.winners(sound_upserts(spark, data_dir).select(*UPSERT_COLUMNS), "seq"))
+    queries, labels = sound_queries(spark, data_dir), read_table(spark, data_dir, "relevance_labels")
+    live, candidate = (
+        mean_relevance(records, queries, labels).select(F.lit(state).alias("state"), "*")
+        for state, records in (("live", index.read()), ("candidate", index.table.rows_of(draft)))
+    )
+    report = materialize(live.union(candidate))
+
+    ndcg = dict(report.select("state", "mean_ndcg").collect())
+    holds = ndcg["candidate"] >= ndcg["live"] - max_drop
+    if holds:
+        index.table.publish_changes(draft)
+    else:
+        log.warning("the upserts to %s were refused for their mean NDCG: %s", index.path, ndcg)
+    return report.withColumn("is_published", F.col("state") == ("candidate" if holds else "live"))
+
+
+@job
+def vector_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each week's incoming vectors with the index as a whole, to notice a sender that changed its model."""
+    upserts = sound_upserts(spark, data_dir).withColumn("week_start", utc_week("received_at"))
+    return centre_drift(sound_records(spark, data_dir), upserts, "week_start")
 
 
 @job
@@ -30,7 +81,7 @@ def ranking_drift_after_refresh(spark: SparkSession, data_dir: str, *, encoder:
     """Show how each saved question's matches differ between last week's export and this week's."""
     questions = read_table(spark, data_dir, "saved_questions").where("query_text IS NOT NULL")
     old, new = (
-        search_texts(embed_records(prepared_articles(spark, data_dir, export), encoder), questions, encoder)
+        search_texts(prepared_articles(spark, data_dir, export), questions, encoder)
         for export in ("prior_articles", "articles")
     )
     return ranking_drift(questions, old, new)
@@ -43,8 +94,7 @@ def missing_text_ranking_impact(spark: SparkSession, data_dir: str, *, encoder:
     questions = read_table(spark, data_dir, "saved_questions")
     corpora = {"nan": with_metadata(articles, MISSING_TEXT), "empty": with_metadata(articles, "")}
     rankings = {
-        name: search_texts(embed_records(corpus, encoder), questions, encoder, include_metadata=False)
-        for name, corpus in corpora.items()
+        name: search_texts(corpus, questions, encoder, include_metadata=False) for name, corpus in corpora.items()
     }
     return side_by_side(rankings, "question_id")
 

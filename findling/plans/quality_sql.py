@@ -1,14 +1,27 @@
 """The results of the search quality jobs, in DuckDB's SQL."""
 
-from findling.plans.common_sql import QUERIES, QUESTIONS, RECORDS, articles, dot, ranked, text_matches, vector_scores
+from findling.plans.common_sql import (
+    MERGED,
+    QUERIES,
+    QUESTIONS,
+    RECORDS,
+    UPSERTS,
+    articles,
+    dot,
+    ranked,
+    text_matches,
+    vector_scores,
+)
 
-RELEVANCE_METRICS = f"""
+
+def _relevance_metrics(records: str) -> str:
+    return f"""
     WITH grades AS (
         SELECT query_id, id, arg_max(grade, label_id) AS grade FROM relevance_labels
         WHERE grade BETWEEN 0 AND 3 GROUP BY ALL),
     graded AS (
         SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC NULLS LAST) AS ideal_rank
-        FROM {ranked(vector_scores())} LEFT JOIN grades USING (query_id, id))
+        FROM {ranked(vector_scores(records))} LEFT JOIN grades USING (query_id, id))
     SELECT query_id, count(grade) FILTER (rank <= 5) AS n_rated,
            count(*) FILTER (rank <= 5 AND grade >= 2) / 5 AS precision_at_5,
            coalesce(1 / min(rank) FILTER (rank <= 5 AND grade >= 2), 0) AS reciprocal_rank,
@@ -16,6 +29,32 @@ RELEVANCE_METRICS = f"""
                / nullif(sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 5), 0) AS ndcg_at_5
     FROM {QUERIES} LEFT JOIN graded USING (query_id) GROUP BY query_id"""
 
+
+RELEVANCE_METRICS = _relevance_metrics(RECORDS)
+
+_MEANS = """count(*) AS n_queries, coalesce(avg(precision_at_5), 0) AS mean_precision,
+            coalesce(avg(reciprocal_rank), 0) AS mean_reciprocal_rank, coalesce(avg(ndcg_at_5), 0) AS mean_ndcg"""
+
+QUALITY_BEFORE_AND_AFTER = f"""
+    WITH live AS (SELECT {_MEANS} FROM ({RELEVANCE_METRICS})),
+    candidate AS (SELECT {_MEANS} FROM ({_relevance_metrics(MERGED)})),
+    verdict AS (SELECT (SELECT mean_ndcg FROM candidate) >= (SELECT mean_ndcg FROM live) - 0.05)
+    SELECT 'live' AS state, *, NOT (FROM verdict) AS is_published FROM live
+    UNION ALL SELECT 'candidate', *, (FROM verdict) FROM candidate"""
+
+WEEKLY_DRIFT = f"""
+    WITH stored AS (
+        SELECT element_no, avg(element) AS centre
+        FROM (SELECT unnest(range(384)) AS element_no, unnest(embedding) AS element FROM {RECORDS}) GROUP BY ALL),
+    weekly AS (
+        SELECT week_start, element_no, avg(element) AS mean, count(*) AS n_rows
+        FROM (SELECT date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week_start,
+                     unnest(range(384)) AS element_no, unnest(embedding) AS element FROM {UPSERTS})
+        GROUP BY ALL)
+    SELECT week_start, n_rows,
+           sum(mean * centre) / nullif(sqrt(sum(mean * mean) * sum(centre * centre)), 0) AS centre_similarity
+    FROM weekly LEFT JOIN stored USING (element_no) GROUP BY ALL"""
+
 RANKING_DRIFT = f"""
     WITH old AS (FROM {text_matches(QUESTIONS, articles("prior_articles"))} WHERE rank <= 5),
     new AS (FROM {text_matches(QUESTIONS, articles())} WHERE rank <= 5)

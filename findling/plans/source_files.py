@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findling.plans.common import job
-from findling.sources.csv_files import CsvFiles, landed_files, typed_cells
+from findling.sources.csv_files import CsvFiles, landed_files
 from findling.sources.landing import land_bodies, land_fetches, successful
 from findling.sources.staging import stage_records
 from findling.sources.tables import read_table
@@ -17,15 +17,14 @@ log = logging.getLogger(__name__)
 ARTICLE_CSV_SCHEMA = "id bigint, title string, subtitle string, publication string, likes bigint, published_on date"
 
 
-def record_landing(workspace: Workspace, sources: DataFrame) -> dict[str, int]:
+def record_landing(workspace: Workspace, sources: DataFrame) -> None:
     """Keep the outcome of a landing, failed sources and their status included, as the table ``sources``."""
     table = workspace.table("sources")
     part = table.write_part(sources, n_failed=F.expr("count(*) - count(path)"), n_lines=F.expr("sum(n_lines)"))
-    table.publish([part.folder], sources.schema, part.totals)
+    table.publish([part], sources.schema, part.totals)
     log.info("landed %d files with %s lines", part.n_rows - part.totals["n_failed"], part.totals["n_lines"])
     if part.totals["n_failed"]:
         log.warning("%d of %d sources failed; see %s", part.totals["n_failed"], part.n_rows, table.path)
-    return dict(part.totals)
 
 
 def stage_landing(workspace: Workspace, sources: DataFrame) -> int:
@@ -58,8 +57,7 @@ def validate_source_files(spark: SparkSession, data_dir: str, *, work_dir: str |
 def scan_article_csv(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Read the usable source files, whatever their columns and order, into one typed table of articles."""
     files = CsvFiles(landed_files(_land(Workspace(spark, work_dir), data_dir), "url"))
-    articles = files.records().withColumn("article", typed_cells(ARTICLE_CSV_SCHEMA))
-    return articles.select("url", "record_no", "article.*").withColumnRenamed("id", "source_id")
+    return files.read(ARTICLE_CSV_SCHEMA).drop("path").withColumnRenamed("id", "source_id")
 
 
 @job

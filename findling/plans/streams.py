@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from findling.encoders.base import Encoder
 from findling.encoders.hashing import HashEncoder
 from findling.operators.loading import build_index
-from findling.plans.common import UPSERT_COLUMNS, job, listing, prepared_articles, sound_queries, sound_records
-from findling.sources.index import IndexSpec, VectorIndex
+from findling.plans.common import UPSERT_COLUMNS, job, listing, prepared_articles, sound_queries, starting_index
+from findling.sources.index import IndexSpec
 from findling.sources.tables import stream_table
 from findling.sources.workspace import Workspace
 from findling.streaming.downloads import current_articles, follow_downloads
@@ -44,7 +44,7 @@ def stream_embed_staged(
 def stream_vector_upserts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Apply upserts to the stored index as they arrive, however late or often they come."""
     workspace = Workspace(spark, work_dir)
-    index = _starting_index(workspace, data_dir)
+    index = starting_index(workspace, data_dir)
     follow_upserts(_arriving_upserts(spark, data_dir), index, workspace).awaitTermination()
     return listing(index.read_with_last_seq()).select("id", "title", "checksum", "last_seq")
 
@@ -66,7 +66,7 @@ def stream_search_requests(
 def stream_standing_queries(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Keep each query vector's five best matches current while records are inserted and replaced."""
     workspace = Workspace(spark, work_dir)
-    index, queries = _starting_index(workspace, data_dir), sound_queries(spark, data_dir)
+    index, queries = starting_index(workspace, data_dir), sound_queries(spark, data_dir)
     follow_standing_queries(_arriving_upserts(spark, data_dir), queries, index, workspace).awaitTermination()
     return current_matches(workspace)
 
@@ -79,12 +79,5 @@ def stream_load_counts(spark: SparkSession, data_dir: str, *, work_dir: str | No
     return workspace.table(LOAD_COUNTS).read()
 
 
-def _starting_index(workspace: Workspace, data_dir: str) -> VectorIndex:
-    index = workspace.index()
-    if not index.exists():
-        index.rebuild(sound_records(workspace.spark, data_dir), IndexSpec())
-    return index
-
-
 def _arriving_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "vector_upserts").select(*UPSERT_COLUMNS)

@@ -8,12 +8,19 @@ from findling.encoders.base import Encoder
 from findling.encoders.hashing import HashEncoder
 from findling.encoders.sentence import SentenceEncoder
 from findling.errors import MissingModelError
-from findling.functions.text import search_key
-from findling.operators.loading import build_index, embed_records
+from findling.operators.loading import build_index
 from findling.operators.prepare import prepare
 from findling.operators.reranking import fuse_rankings
 from findling.operators.search import format_matches, shown_title
-from findling.operators.text_search import answer_requests, ask, exposure, search_index, search_texts, weak_answers
+from findling.operators.text_search import (
+    answer_requests,
+    ask,
+    exposure,
+    frequent_searches,
+    search_index,
+    search_texts,
+    weak_answers,
+)
 from findling.plans.common import job, prepared_articles
 from findling.plans.embedding import supplied_model
 from findling.sources import storage
@@ -21,6 +28,7 @@ from findling.sources.tables import read_table
 from findling.sources.workspace import Workspace
 
 SENTENCE_MODEL_SETTING = "spark.findling.sentenceModel"
+FREQUENT_SHARE = 0.005
 
 
 @job
@@ -34,7 +42,7 @@ def search_sample_question(
     encoder: Encoder = HashEncoder(),
 ) -> DataFrame:
     """Answer one question straight from the articles, with each match as a printable line."""
-    matches = ask(embed_records(prepared_articles(spark, data_dir), encoder), question, encoder, k)
+    matches = ask(prepared_articles(spark, data_dir), question, encoder, k)
     return format_matches(matches, preview_width).select("rank", "id", "score", "line")
 
 
@@ -48,7 +56,7 @@ def search_document_headings(
         r"nullif(split_part(text, '\n', 1), '') AS title",
         r"nullif(split_part(text, '\n', 2), '') AS subtitle",
     )
-    matches = ask(embed_records(prepare(headings, ["doc_id"]), encoder), question, encoder)
+    matches = ask(prepare(headings, ["doc_id"]), question, encoder)
     return format_matches(matches).select("rank", "id", "score", "preview")
 
 
@@ -82,16 +90,16 @@ def sentence_model_index_and_search(
 @job
 def answer_search_requests(spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder()) -> DataFrame:
     """Answer every request of the search log with its own number of matches and its own metadata switch."""
-    records = embed_records(prepared_articles(spark, data_dir), encoder)
-    answers = answer_requests(records, _distinct_requests(spark, data_dir), encoder, carry=["metadata"])
+    articles, requests = prepared_articles(spark, data_dir), _distinct_requests(spark, data_dir)
+    answers = answer_requests(articles, requests, encoder, carry=["metadata"])
     return answers.select("request_id", "rank", "id", "score", shown_title())
 
 
 @job
 def article_exposure(spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder()) -> DataFrame:
     """Count how often the logged searches show each article, to find those that dominate or never appear."""
-    records = embed_records(prepared_articles(spark, data_dir), encoder)
-    return exposure(records, _distinct_requests(spark, data_dir), encoder)
+    articles, requests = prepared_articles(spark, data_dir), _distinct_requests(spark, data_dir)
+    return exposure(articles, requests, encoder)
 
 
 @job
@@ -99,8 +107,8 @@ def poorly_answered_searches(
     spark: SparkSession, data_dir: str, *, min_score: float = 0.5, encoder: Encoder = HashEncoder()
 ) -> DataFrame:
     """List the logged searches that no article matches well, with how often they were asked: gaps in the corpus."""
-    records = embed_records(prepared_articles(spark, data_dir), encoder)
-    return weak_answers(records, _distinct_requests(spark, data_dir), encoder, min_score)
+    articles, requests = prepared_articles(spark, data_dir), _distinct_requests(spark, data_dir)
+    return weak_answers(articles, requests, encoder, min_score)
 
 
 @job
@@ -108,29 +116,35 @@ def fused_encoder_search(spark: SparkSession, data_dir: str, *, k: int = TOP_K,
     """Rank articles for each saved question by shared words and by the word model, and fuse the two rankings."""
     prepared, questions = prepared_articles(spark, data_dir), read_table(spark, data_dir, "saved_questions")
     rankings = {
-        name: search_texts(embed_records(prepared, encoder), questions, encoder, depth, include_metadata=False)
+        name: search_texts(prepared, questions, encoder, depth, include_metadata=False)
         for name, encoder in {"hash": HashEncoder(), "model": supplied_model(spark, data_dir)}.items()
     }
     return fuse_rankings(rankings, "question_id", k)
 
 
 @job
-def frequent_search_texts(spark: SparkSession, data_dir: str, *, min_share: float = 0.005) -> DataFrame:
-    """Find the searches, ignoring case and punctuation, that are common enough to keep answers ready for.
+def frequent_search_texts(spark: SparkSession, data_dir: str, *, min_share: float = FREQUENT_SHARE) -> DataFrame:
+    """Find the searches, ignoring case and punctuation, that are common enough to keep answers ready for."""
+    frequent = frequent_searches(read_table(spark, data_dir, "search_requests"), min_share)
+    return frequent.withColumnRenamed("n_requests", "estimated_count")
 
-    Counting by raw text first leaves little to tokenise or shuffle, so the counts can be exact.
-    """
-    counts = (
-        read_table(spark, data_dir, "search_requests")
-        .groupBy("query_text")
-        .count()
-        .groupBy(search_key("query_text").alias("search_key"))
-        .agg(F.expr("sum(count) AS n_rows"))
-        # Zeroed rather than filtered: a filter on the key would be pushed down to every row of the log.
-        .selectExpr("search_key", "IF(search_key != '', n_rows, 0) AS estimated_count")
-    )
-    threshold = counts.selectExpr(f"greatest(1, {min_share} * sum(estimated_count))").scalar()
-    return counts.where(F.col("estimated_count") >= threshold)
+
+@job
+def precompute_frequent_answers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_share: float = FREQUENT_SHARE,
+    k: int = TOP_K,
+    encoder: Encoder = HashEncoder(),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store the matches of the most common searches as a small table that a site can serve without searching."""
+    frequent = frequent_searches(read_table(spark, data_dir, "search_requests"), min_share)
+    questions = frequent.withColumn("query_text", F.col("search_key"))
+    matches = search_texts(prepared_articles(spark, data_dir), questions, encoder, k, key="search_key")
+    answers = matches.select("search_key", "rank", "id", "score", "metadata.title")
+    return Workspace(spark, work_dir).store("frequent_answers", answers, encoder=encoder.name)
 
 
 def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,7 @@ FREQUENT_SEARCH_KEYS = f"""
     SELECT array_to_string({TOKENS}, ' ') AS search_key, count(*) AS estimated_count
     FROM (SELECT query_text AS text FROM search_requests) WHERE search_key != ''
     GROUP BY search_key QUALIFY count(*) >= 0.005 * sum(count(*)) OVER ()"""
+
+FREQUENT_ANSWERS = f"""
+    WITH frequent AS (SELECT search_key AS id, search_key AS text FROM ({FREQUENT_SEARCH_KEYS}))
+    SELECT query_id AS search_key, rank, id, score, title FROM {text_matches("frequent", articles())} WHERE rank <= 5"""

@@ -7,7 +7,7 @@ from findling.operators.neighbours import related_within
 from findling.operators.records import merge_records
 from findling.operators.reranking import diversify, refine_by_feedback, rescore, top_distinct_titles
 from findling.operators.search import matches_above, shown_title, top_k, wanted_matches
-from findling.plans.common import job, sound_queries, sound_records, sound_upserts
+from findling.plans.common import job, records_to_reread, sound_queries, sound_records, sound_upserts
 from findling.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def search_distinct_titles(spark: SparkSession, data_dir: str, *, k: int = TOP_K
 @job
 def related_records_in_publication(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
     """Find each record's closest other records in its own publication, exactly."""
-    return related_within(sound_records(spark, data_dir), "publication", k)
+    return related_within(records_to_reread(spark, data_dir), "publication", k)
 
 
 @job
@@ -74,4 +74,5 @@ def feedback_refined_search(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, n_refinements: int = 3, depth: int = 20
 ) -> DataFrame:
     """Pull each query towards its own best matches a few times, to reach records that one search misses."""
-    return refine_by_feedback(sound_records(spark, data_dir), sound_queries(spark, data_dir), k, n_refinements, depth)
+    records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
+    return refine_by_feedback(records, queries, k, n_refinements, depth)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from findling.defaults import INDEX_NAME, SAMPLE_QUESTION
 from findling.encoders.base import Encoder
 from findling.encoders.hashing import HashEncoder
+from findling.errors import TooFewRecordsError
 from findling.operators.loading import build_index
 from findling.operators.search import format_matches
 from findling.operators.text_search import ask
 from findling.plans.common import job
 from findling.plans.source_files import record_landing, stage_landing
+from findling.runtime import even_out
 from findling.sources.landing import land_fetches
 from findling.sources.progress import Progress
 from findling.sources.tables import read_table
@@ -29,6 +31,7 @@ def refresh_index(
     *,
     index_name: str = INDEX_NAME,
     run_name: str | None = None,
+    min_records: int = 0,
     retry_delay_seconds: float = 0,
 ) -> int:
     """Land the sources, stage their articles and replace the index; returns the number of records loaded.
@@ -36,7 +39,7 @@ def refresh_index(
     ``land`` puts the source files in the folder it is given and describes them. A step that fails
     is tried once more. Finished steps are noted under ``run_name``, so starting a run of that name
     again, say from a scheduler, continues where it stopped. The old index stays until the new one
-    is complete.
+    is complete, and for good if the sources hold fewer than ``min_records`` usable articles.
     """
     folder = workspace.folder(f"runs/{run_name or uuid.uuid4().hex}")
     progress = Progress(workspace.spark, folder, RETRIES, retry_delay_seconds)
@@ -51,10 +54,15 @@ def refresh_index(
         return staged.version()
 
     def load_index() -> int:
-        return build_index(workspace.index(index_name), staged.read(progress.result("stage")), encoder)
+        articles = staged.snapshot(progress.result("stage"))
+        # The staged files are as uneven as the sources, and embedding is the costly step.
+        evened = even_out(staged.rows_of(articles), "id", articles.n_stored_rows)
+        return build_index(workspace.index(index_name), evened, encoder)
 
     progress.once("land", land_sources)
-    progress.once("stage", stage_articles)
+    n_staged = staged.snapshot(progress.once("stage", stage_articles)).n_stored_rows
+    if n_staged < min_records:
+        raise TooFewRecordsError(f"the sources hold {n_staged} usable articles, and {min_records} are required")
     return progress.once("load", load_index)
 
 
@@ -77,5 +85,5 @@ def refresh_and_search(
     n_indexed = refresh_index(workspace, lambda folder: land_fetches(fetches, folder), encoder, run_name=run_name)
     matches = ask(workspace.indexes.open(INDEX_NAME).read_for(encoder), question, encoder)
     return format_matches(matches).select(
-        "rank", "id", "score", "metadata.title", "preview", F.expr(f"{n_indexed}L AS n_indexed")
+        "rank", "id", "score", "metadata.title", "preview", F.lit(n_indexed).cast("long").alias("n_indexed")
     )

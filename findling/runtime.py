@@ -1,6 +1,7 @@
 """What the jobs need from a Spark session: shared storage, checkpoints and this package on workers."""
 
 import io
+import math
 import tempfile
 import uuid
 import zipfile
@@ -8,6 +9,7 @@ from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from findling.errors import FindlingError
 from findling.sources import storage
@@ -15,6 +17,9 @@ from findling.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES_SETTING = "spark.findling.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+ROWS_PER_TASK_SETTING = "spark.findling.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+MAX_SUMMARISING_TASKS = 8192
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise FindlingError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="findling-"))
     return configured or context.getCheckpointDir()
@@ -64,13 +69,43 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy."""
-    return max(2, spark.sparkContext.defaultParallelism)
+    n_cores = max(2, spark.sparkContext.defaultParallelism)
+    # Under dynamic allocation, the cores present now say little about the cores to come.
+    return n_cores if _is_local(spark) else max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a scan with fewer splits than cores before costly per-row work; others stay put."""
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share rows that cost far more than their size suggests, such as texts to embed."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(parallelism(spark), math.ceil(n_rows / rows_per_task))
+
+
+def even_out(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Deal about ``n_rows`` rows with a unique key out to :func:`task_count` tasks."""
+    # By the key itself, Spark might reuse an earlier shuffle and merge its partitions by their bytes.
+    return rows.repartition(task_count(rows.sparkSession, n_rows), F.xxhash64(key))
+
+
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many splits of a very large table, without a shuffle.
+
+    For steps in which every task sends on a summary of fixed size, such as its best matches: what
+    is shuffled then depends on the size of the cluster and no longer on that of the table.
+    """
+    return rows.coalesce(max(MAX_SUMMARISING_TASKS, 4 * parallelism(rows.sparkSession)))
+
+
+def spread(scan: DataFrame, key: str, *, reused: bool = False) -> DataFrame:
+    """Share out a scan that is too small to keep all cores busy, before costly work; a larger one stays put.
+
+    A few files may hold just a few row groups, however many splits they are cut into. With
+    ``reused``, shared-out rows are kept, so that several passes over them shuffle only once.
+    """
     n_tasks = parallelism(scan.sparkSession)
-    return scan.repartition(n_tasks, key) if scan.rdd.getNumPartitions() < n_tasks else scan
+    if scan.rdd.getNumPartitions() > n_tasks or 2 * len(scan.inputFiles()) > n_tasks:
+        return scan
+    shared_out = scan.repartition(n_tasks, key)
+    return materialize(shared_out) if reused else shared_out
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -92,3 +127,7 @@ def ship_package(spark: SparkSession) -> None:
     storage.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _applications_with_package.add(context.applicationId)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -72,6 +72,12 @@ class CsvFiles:
             .selectExpr(*self._labels, *numbers, "header", "cells")
         )
 
+    def read(self, schema: str) -> DataFrame:
+        """Like :meth:`records`, with the declared columns in place of the cells; null where a cell does not fit."""
+        columns = StructType.fromDDL(schema)
+        typed = (parse_cell(cell(column.name), column.dataType).alias(column.name) for column in columns)
+        return self.records().select(*self._labels, "record_no", *typed)
+
     def column_types(self) -> DataFrame:
         """One row per header cell of the usable files, with the ``inferred_type`` of all cells below it.
 
@@ -180,12 +186,6 @@ def cell(name: Column | str) -> Column:
     return null_if_missing(F.get("cells", (F.array_position("header", name) - 1).cast("int")))
 
 
-def typed_cells(schema: str) -> Column:
-    """A struct of a record's cells with the declared names and types; null where a cell does not fit."""
-    columns = StructType.fromDDL(schema)
-    return F.struct(*(parse_cell(cell(column.name), column.dataType).alias(column.name) for column in columns))
-
-
 def named_cells() -> Column:
     """A map from each of the file's column names to the record's cell."""
     names = F.array_distinct("header")

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -15,7 +15,7 @@ from findling.encoders.base import Encoder
 from findling.errors import DuplicateIdError, EncoderMismatchError, InvalidRecordsError, NotPublishedError
 from findling.operators.records import RECORD_SCHEMA, is_valid_record, latest_by_key, split_records
 from findling.sources import storage
-from findling.sources.versioned import Part, VersionedTable
+from findling.sources.versioned import Part, Snapshot, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.table = VersionedTable(spark, path)
+        self.table = VersionedTable(spark, path, unique_keys=True)
 
     def exists(self) -> bool:
         """Whether the index is readable."""
@@ -109,10 +109,13 @@ class VectorIndex:
         """Make the index an empty one, whether or not it existed."""
         self.publish([], StructType.fromDDL(RECORD_SCHEMA), spec)
 
-    def rebuild(self, records: DataFrame, spec: IndexSpec) -> int:
-        """Replace all records, whose ids must be unique, and return how many were loaded."""
+    def rebuild(self, records: DataFrame, spec: IndexSpec, cluster_by: str | None = None) -> int:
+        """Replace all records, whose ids must be unique, and return how many were loaded.
+
+        ``cluster_by`` names a column by which the records come grouped; later rewrites keep them so.
+        """
         part = self.stage(records, spec)
-        self.publish([part.folder], records.schema, spec)
+        self.table.publish([part], records.schema, asdict(spec), cluster_by)
         log.info("loaded %d records into %s", part.n_rows, self.path)
         return part.n_rows
 
@@ -122,9 +125,9 @@ class VectorIndex:
         self._refuse_invalid(part, spec)
         return part
 
-    def publish(self, folders: Sequence[str], schema: StructType, spec: IndexSpec) -> None:
+    def publish(self, parts: Iterable[Part], schema: StructType, spec: IndexSpec) -> None:
         """Make staged parts the whole index."""
-        self.table.publish(folders, schema, asdict(spec))
+        self.table.publish(parts, schema, asdict(spec))
 
     def upsert(self, updates: DataFrame, order_by: str | None = None) -> int:
         """Insert new ids and replace known ones whole; returns the number of records written.
@@ -150,13 +153,18 @@ class VectorIndex:
 
     def put(self, records: DataFrame) -> int:
         """Store records with unique ids, whatever the index holds under them; returns their number."""
-        spec = self.spec()
-        part, draft = self.table.write_changes(records, "id", n_invalid=_count_invalid(spec))
-        self._refuse_invalid(part, spec)
+        part, draft = self.stage_changes(records)
         self.table.publish_changes(draft)
         log.info("upserted %d records into %s", part.n_rows, self.path)
         return part.n_rows
 
+    def stage_changes(self, records: DataFrame) -> tuple[Part, Snapshot]:
+        """The first half of :meth:`put`: the written records, and the version that they would make."""
+        spec = self.spec()
+        part, draft = self.table.write_changes(records, "id", n_invalid=_count_invalid(spec))
+        self._refuse_invalid(part, spec)
+        return part, draft
+
     def delete(self, ids: DataFrame) -> None:
         """Remove the records whose ``id`` is listed. The others are neither rewritten nor renumbered."""
         self.table.delete_keys(ids, "id")

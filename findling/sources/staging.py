@@ -1,8 +1,8 @@
 """Staged articles: prepared rows on their way from the source files to the encoder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,9 +11,33 @@ from findling.functions.literals import decode_metadata, encode_metadata
 from findling.operators.prepare import with_metadata
 from findling.runtime import materialize
 from findling.sources.csv_files import CsvFiles, cell, named_cells
+from findling.sources.versioned import VersionedTable
+
+STAGED_COLUMNS = ("id", "metadata")
 
 # Quotes are doubled rather than escaped, and a fixed line end stops Spark from rewriting those inside cells.
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+class CsvExport(VersionedTable):
+    """A folder of CSV files with headers, for tools that cannot read Parquet.
+
+    Like any table here it is overwritten by publishing a new folder, so a failed export leaves
+    the last one whole. Every cell reads back as text, and a null as the empty string.
+    """
+
+    def folders(self) -> list[str]:
+        """Where the files of the latest export lie."""
+        return [f"{self.path}/{folder}" for folder in self.snapshot().base]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.csv(path, quoteAll=True, **_UNTRIMMED, **_CSV_DIALECT)
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        as_text = StructType([StructField(column, StringType()) for column in schema.names])
+        reader = self.spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT)
+        return reader.csv([f"{self.path}/{folder}" for folder in folders], as_text).fillna("")
 
 
 def stage_records(files: CsvFiles, order_by: str = "url", filler: str = MISSING_TEXT) -> DataFrame:
@@ -22,7 +46,7 @@ def stage_records(files: CsvFiles, order_by: str = "url", filler: str = MISSING_
     Files differ in their columns, so these are kept in the map ``source``.
     """
     articles = files.records(number_by=[order_by]).select(
-        F.expr("CAST(position AS string) AS id"),
+        F.col("position").cast("string").alias("id"),
         order_by,
         "record_no",
         cell("title").alias("title"),
@@ -32,18 +56,15 @@ def stage_records(files: CsvFiles, order_by: str = "url", filler: str = MISSING_
     return with_metadata(articles, filler)
 
 
-def write_staged_csv(prepared: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write prepared rows as CSV files with headers, flattening ``metadata`` to a dictionary literal."""
-    flat = prepared.withColumn("metadata", encode_metadata("metadata.title"))
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    flat.write.csv(folder, mode=mode, quoteAll=True, **untrimmed, **_CSV_DIALECT)
+def flatten_metadata(prepared: DataFrame) -> DataFrame:
+    """Turn ``metadata`` into the dictionary literal that a staged CSV cell holds."""
+    return prepared.withColumn("metadata", encode_metadata("metadata.title"))
 
 
-def read_staged_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read what :func:`write_staged_csv` wrote, with every cell as text; a null comes back empty."""
-    schema = StructType([StructField(column, StringType()) for column in columns])
-    cells = spark.read.csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT)
-    return cells.fillna("")
+def staged_rows(files: CsvFiles) -> DataFrame:
+    """The ``id`` and ``metadata`` cells of staged CSV files, with a ``line_key`` that orders them by path and line."""
+    records = files.records(number_by=["path"])
+    return records.select("path", F.col("position").alias("line_key"), *(cell(n).alias(n) for n in STAGED_COLUMNS))
 
 
 def decode_staged(staged: DataFrame) -> DataFrame:

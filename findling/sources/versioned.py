@@ -6,9 +6,10 @@ half-way stays invisible. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
+from datetime import UTC, datetime
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,40 +17,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findling.errors import NotPublishedError
-from findling.runtime import broadcast_budget, materialize
-from findling.sources import storage
+from findling.operators.joins import measured
+from findling.runtime import broadcast_budget, task_count
+from findling.sources import buckets, storage
 
 MAX_CHANGE_FOLDERS = 24
+MAX_CHANGED_SHARE = 0.25
 _BYTES_PER_JOIN_ENTRY = 32
 
 
-class Part(NamedTuple):
+@dataclass(frozen=True)
+class Part:
     """A folder of rows that has been written, with what was counted on the way."""
 
     folder: str
     n_rows: int
-    totals: Mapping[str, Any]
+    totals: Mapping[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version: base folders, and change folders whose rows replace older rows of their key."""
+    """One version of a table.
+
+    Attributes:
+        base: Folders of rows, each with its number of rows.
+        changes: Likewise, but a row here replaces all older rows of its ``key``.
+        changed_key_bytes: An upper bound on the size of the keys in ``changes``.
+        n_buckets: If set, the base is one folder, hashed into that many buckets by ``key``.
+        cluster_by: If set, readers filter by this column, so rows of one value are kept together.
+    """
 
     version: int
     schema: dict[str, Any]
-    base: list[str]
+    base: dict[str, int]
     properties: dict[str, Any]
     key: str | None = None
-    changes: list[str] = field(default_factory=list)
+    changes: dict[str, int] = field(default_factory=dict)
     changed_key_bytes: int = 0
+    n_buckets: int | None = None
+    cluster_by: str | None = None
+    operation: str = "overwrite"
+    published_at: str | None = None
+
+    @property
+    def n_stored_rows(self) -> int:
+        """The rows in all folders, replaced ones and deletion marks included."""
+        return sum(self.base.values()) + sum(self.changes.values())
+
+    def followed_by(self, operation: str, **changed: Any) -> "Snapshot":
+        """The next version, differing in the given attributes."""
+        return replace(self, version=self.version + 1, operation=operation, **changed)
 
 
 class VersionedTable:
-    """A table in a folder of shared storage."""
+    """A table in a folder of shared storage. ``unique_keys`` promises that no key has more than one row."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, unique_keys: bool = False):
         self.spark = spark
         self.path = path
+        self.unique_keys = unique_keys
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -76,16 +102,25 @@ class VersionedTable:
             raise NotPublishedError(f"{self.path} has no published version {number}")
         return Snapshot(**storage.read_json(self.spark, self._version_file(number)))
 
+    def history(self, n_latest: int) -> list[Snapshot]:
+        """The descriptions of the last few versions, oldest first."""
+        return [self.snapshot(version) for version in range(self.n_versions())[-max(n_latest, 1) :]]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect the result."""
-        return self._rows(self.snapshot(version))
+        return self.rows_of(self.snapshot(version))
+
+    def rows_of(self, snapshot: Snapshot) -> DataFrame:
+        """The rows that a snapshot describes, published or not."""
+        if not snapshot.changes:
+            return self._scan(snapshot.base, StructType.fromJson(snapshot.schema))
+        return self._newest_rows(snapshot).where("_deleted IS NOT TRUE").drop("_version", "_deleted")
 
     def write_part(self, rows: DataFrame, **totals: Column) -> Part:
         """Write rows that no reader sees yet, taking the given aggregates in the same pass."""
-        folder = f"data/{uuid.uuid4().hex}"
-        seen = Observation()
+        folder, seen = _new_folder(), Observation()
         measures = [total.alias(name) for name, total in totals.items()]
-        rows.observe(seen, F.expr("count(*) AS n_rows"), *measures).write.parquet(f"{self.path}/{folder}")
+        self._write(rows.observe(seen, F.expr("count(*) AS n_rows"), *measures), f"{self.path}/{folder}")
         counted = dict(seen.get)
         return Part(folder, counted.pop("n_rows"), counted)
 
@@ -93,9 +128,18 @@ class VersionedTable:
         """The rows of a written part, published or not."""
         return self._scan([part.folder], schema)
 
-    def publish(self, folders: Sequence[str], schema: StructType, properties: Mapping[str, Any] | None = None) -> None:
+    def publish(
+        self,
+        parts: Iterable[Part],
+        schema: StructType,
+        properties: Mapping[str, Any] | None = None,
+        cluster_by: str | None = None,
+    ) -> None:
         """Make written parts the table's whole content."""
-        self._commit(Snapshot(self.n_versions(), schema.jsonValue(), list(folders), dict(properties or {})))
+        base = {part.folder: part.n_rows for part in parts}
+        self._commit(
+            Snapshot(self.n_versions(), schema.jsonValue(), base, dict(properties or {}), cluster_by=cluster_by)
+        )
 
     def create_if_missing(self, schema: str) -> None:
         """Publish an empty first version, so that the table can be read before anything is written to it."""
@@ -105,7 +149,7 @@ class VersionedTable:
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> int:
         """Replace the table's content and return the number of rows written."""
         part = self.write_part(rows)
-        self.publish([part.folder], rows.schema, properties)
+        self.publish([part], rows.schema, properties)
         return part.n_rows
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -113,9 +157,9 @@ class VersionedTable:
         part = self.write_part(rows)
         current = self._latest_or_blank(rows.schema)
         if batch_id > current.properties.get("last_batch_id", -1):
-            base = [*current.base, part.folder] if part.n_rows else current.base
             properties = {**current.properties, "last_batch_id": batch_id}
-            self._commit(replace(current, version=current.version + 1, base=base, properties=properties))
+            base = _plus(current.base, part)
+            self._commit(current.followed_by("append", base=base, properties=properties, n_buckets=None))
 
     def write_changes(
         self, rows: DataFrame, key: str, deleted: bool = False, **totals: Column
@@ -125,32 +169,35 @@ class VersionedTable:
         Columns that the table lacks are added to it, and are null in the older rows.
         """
         current = self._latest_or_blank(rows.schema)
-        if current.changes and key != current.key:
+        if current.key not in (None, key):
             raise ValueError(f"{self.path} is keyed by {current.key}, not by {key}")
-        marked = rows.selectExpr("*", f"{current.version + 1}L AS _version", f"{deleted} AS _deleted")
-        key_bytes = F.expr(f"sum(octet_length(CAST({key} AS string)) + {_BYTES_PER_JOIN_ENTRY})")
+        marked = rows.withColumns({"_version": F.lit(current.version + 1).cast("long"), "_deleted": F.lit(deleted)})
+        key_bytes = F.expr(f"coalesce(sum(octet_length(CAST({key} AS string)) + {_BYTES_PER_JOIN_ENTRY}), 0)")
         part = self.write_part(marked, key_bytes=key_bytes, **totals)
+
         schema = StructType.fromJson(current.schema)
         widened = StructType([*schema, *(column for column in rows.schema if column.name not in schema.names)])
-        return part, replace(
-            current,
-            version=current.version + 1,
-            schema=widened.jsonValue(),
-            key=key,
-            changes=[*current.changes, part.folder] if part.n_rows else current.changes,
-            changed_key_bytes=current.changed_key_bytes + (part.totals["key_bytes"] or 0),
-        )
+        draft = current.followed_by("delete" if deleted else "upsert", schema=widened.jsonValue(), key=key)
+        if not (current.n_stored_rows or deleted):
+            return part, replace(draft, base=_plus({}, part), n_buckets=None)
+        n_bytes = current.changed_key_bytes + part.totals["key_bytes"]
+        return part, replace(draft, changes=_plus(current.changes, part), changed_key_bytes=n_bytes)
 
     def publish_changes(self, draft: Snapshot) -> None:
         """Publish written changes.
 
-        They stay beside the base while their keys fit a broadcast, so a small load costs only its
-        own size and readers never shuffle the base. Beyond that they are merged into a new base.
+        They stay beside the base, so a load costs only its own size. Readers leave out replaced
+        rows by a broadcast while the changed keys fit one. The first time they do not, the base is
+        rewritten in buckets, which readers can join without moving them. From then on it is
+        rewritten only when the changes have grown to a quarter of it.
         """
-        if draft.changed_key_bytes > broadcast_budget(self.spark):
-            draft = self._merged(draft)
+        wants_buckets = self._keeps_buckets(draft) and not draft.n_buckets
+        outgrown = sum(draft.changes.values()) > MAX_CHANGED_SHARE * sum(draft.base.values())
+        if draft.changed_key_bytes > broadcast_budget(self.spark) and (wants_buckets or outgrown):
+            draft = self._rewritten(draft)
         elif len(draft.changes) > MAX_CHANGE_FOLDERS:
-            draft = replace(draft, changes=[self.write_part(self._newest(draft, draft.changes)).folder])
+            folded = self.write_part(self._newest_rows(replace(draft, base={}, n_buckets=None)))
+            draft = replace(draft, changes=_plus({}, folded))
         self._commit(draft)
 
     def replace_keys(self, rows: DataFrame, key: str) -> int:
@@ -166,12 +213,11 @@ class VersionedTable:
 
     def roll_back(self, version: int) -> None:
         """Publish an earlier version again as the latest. No rows are copied."""
-        self._commit(replace(self.snapshot(version), version=self.n_versions()))
+        self._commit(replace(self.snapshot(version), version=self.n_versions(), operation=f"roll back to {version}"))
 
     def compact(self) -> None:
         """Publish the same rows as one folder, for a table that has gathered many small ones."""
-        current = self.snapshot()
-        self._commit(self._merged(replace(current, version=current.version + 1)))
+        self._commit(self._rewritten(self.snapshot().followed_by("compact")))
 
     def retired_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the last ``keep_versions`` versions needs.
@@ -179,8 +225,7 @@ class VersionedTable:
         Nothing is ever deleted here. Ask while no write is running or waiting to be resumed,
         and leave the folders to the storage's own retention.
         """
-        kept = map(self.snapshot, range(self.n_versions())[-max(keep_versions, 1) :])
-        needed = {folder for snapshot in kept for folder in (*snapshot.base, *snapshot.changes)}
+        needed = {folder for kept in self.history(keep_versions) for folder in (*kept.base, *kept.changes)}
         present = (f"data/{name}" for name in storage.list_names(self.spark, f"{self.path}/data"))
         return [f"{self.path}/{folder}" for folder in present if folder not in needed]
 
@@ -194,43 +239,68 @@ class VersionedTable:
         """A matrix stored by :meth:`attach_matrix`."""
         return storage.read_matrix(self.spark, f"{self.path}/{name}")
 
-    def _merged(self, snapshot: Snapshot) -> Snapshot:
-        return replace(snapshot, base=[self.write_part(self._rows(snapshot)).folder], changes=[], changed_key_bytes=0)
-
-    def _rows(self, snapshot: Snapshot) -> DataFrame:
-        if not snapshot.changes:
-            return self._scan(snapshot.base, StructType.fromJson(snapshot.schema))
-        current = self._newest(snapshot, [*snapshot.base, *snapshot.changes])
-        return current.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
-
-    def _newest(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
-        """The rows of ``folders`` that no later change has replaced, deletion marks included."""
+    def _keeps_buckets(self, snapshot: Snapshot) -> bool:
+        """A repeated key could swamp its bucket, and the readers of a clustered table join only what they pick."""
+        return self.unique_keys and snapshot.key is not None and snapshot.cluster_by is None
+
+    def _rewritten(self, snapshot: Snapshot) -> Snapshot:
+        """The same version with its changes merged into a new base."""
+        rows, n_buckets = self.rows_of(snapshot), None
+        if self._keeps_buckets(snapshot):
+            folder, n_buckets = _new_folder(), buckets.bucket_count(self.spark, snapshot.n_stored_rows)
+            buckets.write_bucketed(rows, storage.qualify(self.spark, f"{self.path}/{folder}"), snapshot.key, n_buckets)
+            part = Part(folder, self._scan([folder], rows.schema).count())
+        elif snapshot.cluster_by:
+            order = [snapshot.cluster_by, snapshot.key or rows.columns[0]]
+            ranges = rows.repartitionByRange(task_count(self.spark, snapshot.n_stored_rows), *order)
+            part = self.write_part(ranges.sortWithinPartitions(*order))
+        else:
+            part = self.write_part(rows)
+        return replace(snapshot, base={part.folder: part.n_rows}, n_buckets=n_buckets, changes={}, changed_key_bytes=0)
+
+    def _newest_rows(self, snapshot: Snapshot) -> DataFrame:
+        """The stored rows that no later change has replaced, deletion marks included."""
         schema = StructType.fromJson(snapshot.schema).add("_version", "long").add("_deleted", "boolean")
-        rows = self._scan(folders, schema)
-        if len(folders) == 1:
-            return rows
-        changed = (
-            self._scan(snapshot.changes, schema)
-            .groupBy(F.expr(f"{snapshot.key} AS _changed_key"))
-            .agg(F.expr("max(_version) AS _changed_in"))
-        )
-        fits = snapshot.changed_key_bytes <= broadcast_budget(self.spark)
-        # Adaptive execution splits a hot key only if no aggregation stands between shuffle and join.
-        changed = F.broadcast(changed) if fits else materialize(changed)
-        replaced = F.expr(f"{snapshot.key} = _changed_key AND coalesce(_version, -1) < _changed_in")
-        return rows.join(changed, replaced, "left_anti")
+        changes = self._scan(snapshot.changes, schema)
+        changed = changes.groupBy(F.col(snapshot.key).alias("_changed_key")).agg(F.max("_version").alias("_changed_in"))
+        is_replaced = F.expr(f"{snapshot.key} = _changed_key AND coalesce(_version, -1) < _changed_in")
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        fits = snapshot.changed_key_bytes <= broadcast_budget(self.spark)
+        if not fits:
+            changed, fits = measured(changed)
+        if fits or not snapshot.n_buckets:
+            rows = self._scan([*snapshot.base, *snapshot.changes], schema)
+            return rows.join(F.broadcast(changed) if fits else changed, is_replaced, "left_anti")
+
+        path = storage.qualify(self.spark, f"{self.path}/{next(iter(snapshot.base))}")
+        base = buckets.read_bucketed(self.spark, path, schema, snapshot.key, snapshot.n_buckets)
+        # A hash join spares sorting the base, and a bucket's changed keys are at most a quarter of its rows.
+        kept = base.join(changed.hint("shuffle_hash"), is_replaced, "left_anti")
+        return kept.union(changes.join(changed, is_replaced, "left_anti"))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _latest_or_blank(self, schema: StructType) -> Snapshot:
-        return self.snapshot() if self.exists() else Snapshot(-1, schema.jsonValue(), [], {})
+        return self.snapshot() if self.exists() else Snapshot(-1, schema.jsonValue(), {}, {})
 
     def _commit(self, snapshot: Snapshot) -> None:
-        storage.write_json(self.spark, self._version_file(snapshot.version), asdict(snapshot))
+        dated = replace(snapshot, published_at=datetime.now(UTC).isoformat(timespec="seconds"))
+        storage.write_json(self.spark, self._version_file(snapshot.version), asdict(dated))
 
     def _has_version(self, version: int) -> bool:
         return storage.exists(self.spark, self._version_file(version))
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
+
+
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
+def _plus(folders: dict[str, int], part: Part) -> dict[str, int]:
+    return {**folders, part.folder: part.n_rows} if part.n_rows else folders

@@ -41,7 +41,7 @@ def follow_standing_queries(
         changed = materialize(index.winners(valid, "seq"))
         index.put(changed)
         updated = materialize(_still_certain(lists.read(), changed, top_k(changed, queries, depth), depth))
-        short = queries.join(updated.where(f"rank = {k}"), "query_id", "left_anti")
+        short = queries.join(updated.where(F.col("rank") == k), "query_id", "left_anti")
         searched_again = top_k(index.read(), short, depth)
         lists.overwrite(updated.join(short, "query_id", "left_anti").unionByName(searched_again), {"k": k})
 
@@ -52,7 +52,7 @@ def current_matches(workspace: Workspace) -> DataFrame:
     """Each standing query's best matches, as of the last finished micro-batch."""
     lists = workspace.table(_NAME)
     latest = lists.snapshot()
-    return lists.read(latest.version).where(f"rank <= {latest.properties['k']}")
+    return lists.read(latest.version).where(F.col("rank") <= latest.properties["k"])
 
 
 def _still_certain(lists: DataFrame, changed: DataFrame, challengers: DataFrame, depth: int) -> DataFrame:

@@ -4,6 +4,7 @@ import contextlib
 import hashlib
 import itertools
 import math
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -53,9 +54,14 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
+def shuffled_columns(frame: DataFrame) -> list[str]:
+    """For each shuffle of the plan, the columns that go through it."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame, "formatted"))
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:

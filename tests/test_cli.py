@@ -24,6 +24,41 @@ def test_refresh_then_search_and_describe(tmp_path, capsys):
     ]
 
 
+def test_a_refresh_from_unusable_sources_publishes_nothing(tmp_path, capsys):
+    (tmp_path / "export.csv").write_text("<html>Down for maintenance</html>\n")
+    (tmp_path / "urls.txt").write_text((tmp_path / "export.csv").as_uri())
+    work_dir = ["--work-dir", str(tmp_path / "work")]
+    with pytest.raises(SystemExit):
+        cli.main(["refresh", str(tmp_path / "urls.txt"), *work_dir])
+    cli.main(["indexes", *work_dir])
+    printed = capsys.readouterr()
+    assert printed.out == ""
+    assert "hold 0 usable articles" in printed.err
+
+
+def test_staged_files_are_loaded_and_a_load_can_be_undone(tmp_path, capsys):
+    lines = ["id,metadata", "0,{'title': 'stale'}", "1,not a literal", "0,{'title': 'rye bread'}"]
+    (tmp_path / "first.csv").write_text("\n".join(lines))
+    (tmp_path / "second.csv").write_text("metadata,id\n{'title': 'bread'},0\n")
+    work_dir = ["--work-dir", str(tmp_path / "work")]
+    for command in (["load", str(tmp_path / "first.csv")], ["load", str(tmp_path / "second.csv")], ["roll-back", "1"]):
+        cli.main([*command, *work_dir])
+        cli.main(["search", "bread", *work_dir])
+    assert capsys.readouterr().out.splitlines() == [
+        "sent 2 rows to semantic-search-fast",
+        "ID: 0, Score: 0.707107, Title: rye bread...",
+        "sent 1 rows to semantic-search-fast",
+        "ID: 0, Score: 1.000000, Title: bread...",
+        "ID: 0, Score: 0.707107, Title: rye bread...",
+    ]
+
+    cli.main(["compact", *work_dir])
+    assert len(capsys.readouterr().out.splitlines()) == 1
+    cli.main(["versions", *work_dir, "--last", "3"])
+    history = [line.partition(" ")[2] for line in capsys.readouterr().out.splitlines()]
+    assert history == ["version 2: upsert", "version 3: roll back to 1", "version 4: compact"]
+
+
 def test_a_job_runs_with_options_and_writes_its_result(spark, data_root, tmp_path):
     cli.main(["run", "batch_manifest", f"{data_root}/sf0.001", "batch_size=7", "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).selectExpr("max(n_rows)").first()[0] == 7

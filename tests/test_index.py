@@ -13,7 +13,7 @@ from findling.errors import (
 from findling.operators.records import RECORD_SCHEMA
 from findling.sources import versioned
 from findling.sources.index import IndexSpec
-from tests.support import plan_of, rows
+from tests.support import AS_IF_LARGE, plan_of, rows, settings, shuffled_columns
 
 SPEC = IndexSpec(dimension=2)
 
@@ -89,6 +89,38 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_stored_vectors(spark,
     assert "embedding" not in changed_ids_side
 
 
+def test_large_upserts_bucket_the_index_once_and_then_leave_it_in_place(spark, index):
+    expected = {str(number): 0 for number in range(40)}
+    index.rebuild(records(spark, *((key, [0.0, 1.0]) for key in expected)), SPEC)
+    with settings(spark, AS_IF_LARGE):
+        index.upsert(writes(spark, ("1", 1)), order_by="seq")
+        bucketed = index.table.snapshot()
+        index.upsert(writes(spark, ("2", 2), ("new", 3)), order_by="seq")
+        index.upsert(writes(spark, ("2", 4), ("1", 0)), order_by="seq")
+        index.delete(spark.createDataFrame([("3",)], "id string"))
+        expected |= {"1": 1, "2": 4, "new": 3}
+        del expected["3"]
+        assert rows(index.read().selectExpr("id", "embedding[0]")) == sorted(expected.items())
+        assert index.table.snapshot().base == bucketed.base
+        assert "Bucketed: true" in plan_of(index.read(), "formatted")
+        # Only the changes take their vectors through a shuffle.
+        assert sum("embedding" in columns for columns in shuffled_columns(index.read())) == 1
+
+        many = {str(number): 9 for number in range(20, 30)}
+        index.upsert(writes(spark, *many.items()), order_by="seq")
+        assert index.table.snapshot().changes == {}
+        assert rows(index.read().selectExpr("id", "embedding[0]")) == sorted((expected | many).items())
+    assert spark.catalog.listTables() == []
+
+
+def test_a_first_load_of_any_size_is_written_once(spark, workspace, either_size):
+    index = workspace.indexes.create("fresh", SPEC)
+    index.upsert(writes(spark, ("a", 1), ("b", 2)), order_by="seq")
+    assert index.table.retired_folders(keep_versions=1) == []
+    index.upsert(writes(spark, ("a", 3), ("b", 0)), order_by="seq")
+    assert content(index) == {"a": 3, "b": 2}
+
+
 def test_compacting_keeps_the_records_and_retires_the_old_folders(spark, index):
     index.upsert(writes(spark, ("a", 1)), order_by="seq")
     assert index.table.retired_folders(keep_versions=1) == []
@@ -96,7 +128,7 @@ def test_compacting_keeps_the_records_and_retires_the_old_folders(spark, index):
     index.table.compact()
     assert (content(index), index.spec()) == ({"a": 1, "b": 0}, SPEC)
     assert index.table.retired_folders(keep_versions=2) == []
-    retired = sorted(f"{index.path}/{folder}" for folder in before.base + before.changes)
+    retired = sorted(f"{index.path}/{folder}" for folder in (*before.base, *before.changes))
     assert index.table.retired_folders(keep_versions=1) == retired
 
 

@@ -63,6 +63,8 @@ STATEMENTS = {
     quality.evaluate_search_relevance: quality_sql.RELEVANCE_METRICS,
     quality.missing_text_ranking_impact: quality_sql.RANKS_BY_FILLER,
     quality.ranking_drift_after_refresh: quality_sql.RANKING_DRIFT,
+    quality.upsert_if_quality_holds: quality_sql.QUALITY_BEFORE_AND_AFTER,
+    quality.vector_drift_by_week: quality_sql.WEEKLY_DRIFT,
     source_files.infer_csv_column_types: source_files_sql.COLUMN_TYPES,
     source_files.land_source_files: source_files_sql.LANDED_SOURCES,
     source_files.preprocess_source_files: source_files_sql.STAGED_RECORDS,
@@ -78,6 +80,7 @@ STATEMENTS = {
     text_search.frequent_search_texts: text_search_sql.FREQUENT_SEARCH_KEYS,
     text_search.fused_encoder_search: text_search_sql.FUSED_MATCHES,
     text_search.poorly_answered_searches: text_search_sql.WEAK_ANSWERS,
+    text_search.precompute_frequent_answers: text_search_sql.FREQUENT_ANSWERS,
     text_search.search_document_headings: text_search_sql.HEADING_MATCHES,
     text_search.search_sample_question: text_search_sql.SAMPLE_QUESTION_LINES,
     text_search.search_saved_questions: text_search_sql.SAVED_QUESTION_MATCHES,

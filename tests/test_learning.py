@@ -6,17 +6,18 @@ import pytest
 
 from findling.encoders.vocabulary import WordModelEncoder
 from findling.functions.matrices import to_vectors
+from findling.learning import kmeans
 from findling.learning.cells import CellRouter
 from findling.operators.approximate import CellIndex, search_cells
 from findling.operators.compression import CompressedIndex
 from findling.operators.search import top_k
 from findling.plans.common import sound_queries, sound_records
-from findling.plans.learning import learn_relevance_model, learn_text_encoder
+from findling.plans.learning import cluster_index_vectors, learn_relevance_model, learn_text_encoder
 from findling.sources.index import IndexSpec
 from findling.sources.workspace import Workspace
 from tests import brute_force
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import plan_of, rows, settings
+from tests.support import AS_IF_LARGE, plan_of, rows, settings
 
 
 def vector_table(spark, key, matrix):
@@ -26,7 +27,7 @@ def vector_table(spark, key, matrix):
 
 def test_offsets_multiply_the_cells_of_a_large_index_and_keep_its_recall(spark, data_dir):
     records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
-    router = CellRouter.fit(records, 384, k=5, recall=0.985, max_centres=12)
+    router = CellRouter.fit(records, records.count(), 384, k=5, recall=0.985, max_centres=12)
     assert router.n_cells > 5 * len(router.centres)
     assert router.n_probes < router.n_cells / 2
     placed = records.withColumn("cell", router.nearest_cells(1)[0])
@@ -34,6 +35,14 @@ def test_offsets_multiply_the_cells_of_a_large_index_and_keep_its_recall(spark,
     brute_force.approximate_matches(rows(matches), data_dir)
 
 
+def test_clusters_trained_on_part_of_a_large_table_settle_on_all_of_it(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(kmeans, "MIN_TRAINING_VECTORS", 400)
+    monkeypatch.setattr(kmeans, "TRAINING_VECTORS_PER_CENTRE", 1)
+    records = sound_records(spark, data_dir)
+    assert 300 < kmeans.TrainingSet.draw(records, records.count(), 384, 32).records.count() < 500
+    brute_force.clusters(rows(cluster_index_vectors(spark, data_dir)), data_dir)
+
+
 def test_a_search_reads_only_probed_cells_but_always_fills_its_list(spark, workspace):
     vectors = np.random.default_rng(0).normal(size=(100, 8))
     CellIndex.build(workspace.index(), vector_table(spark, "id", vectors), IndexSpec(8))
@@ -44,6 +53,28 @@ def test_a_search_reads_only_probed_cells_but_always_fills_its_list(spark, works
     assert rows(cells.search(queries, k=60, n_probes=1)) == rows(top_k(cells.index.read(), queries, 60))
 
 
+def test_the_copies_of_one_vector_are_written_by_many_tasks(spark, workspace):
+    vectors = np.random.default_rng(0).normal(size=(3000, 8))
+    vectors[::3] = vectors[0]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cells = CellIndex.build(workspace.index(), vector_table(spark, "id", vectors), IndexSpec(8))
+    (crowded,) = cells.router.crowded
+    per_file = rows(cells.index.read().groupBy("cell", "_metadata.file_name").count())
+    assert len([cell for cell, _, _ in per_file if cell == crowded]) > 1
+    assert len([cell for cell, _, _ in per_file if cell != crowded]) < cells.router.n_cells
+
+
+def test_a_load_that_rewrites_the_index_keeps_its_cells_together(spark, workspace):
+    vectors = np.random.default_rng(0).normal(size=(400, 8))
+    cells = CellIndex.build(workspace.index(), vector_table(spark, "id", vectors), IndexSpec(8))
+    with settings(spark, AS_IF_LARGE):
+        cells.upsert(vector_table(spark, "id", -vectors[:200]).selectExpr("*", "1L AS seq"), "seq")
+    assert cells.index.table.snapshot().changes == {}
+    per_file = rows(cells.index.read().groupBy("_metadata.file_name", "cell").count())
+    assert sum(count for _, _, count in per_file) == 400
+    assert [cell for _, cell, _ in per_file] == sorted(cell for _, cell, _ in per_file)
+
+
 def test_compressed_scores_stay_within_one_percent_even_for_lopsided_vectors(spark, workspace):
     # One dominant element would push all the others below the smallest step of a plain byte scale.
     vectors = np.full((20, 384), 0.0039) + np.eye(20, 384)

@@ -10,10 +10,12 @@ import pytest
 from findling.encoders.hashing import HashEncoder
 from findling.errors import EncoderMismatchError, FindlingError
 from findling.operators.loading import ResumableLoad, build_index, embed_records, refresh_reusing_vectors
+from findling.plans.quality import upsert_if_quality_holds
 from findling.plans.weekly import refresh_and_search, refresh_index
 from findling.runtime import SHARED_FOLDER_SETTING, shared_folder
 from findling.sources.landing import land_fetches
 from findling.sources.workspace import Workspace
+from tests.odd_tables import write_tables
 from tests.support import rows
 
 
@@ -115,6 +117,23 @@ def test_running_the_weekly_job_again_changes_nothing(spark, data_root, workspac
     assert rows(workspace.table("sources").read(0)) == rows(workspace.table("sources").read(1))
 
 
+@pytest.mark.parametrize(("new_length", "published"), [(3.0, "candidate"), (-1.0, "live")])
+def test_upserts_reach_readers_only_if_the_rated_matches_stay_on_top(spark, workspace, tmp_path, new_length, published):
+    def vector(length):
+        return [length] + [0.0] * 383
+
+    tables = {
+        "vector_records": [{"id": "liked", "embedding": vector(2.0)}, {"id": "other", "embedding": vector(1.0)}],
+        "vector_upserts": [{"seq": 1, "id": "liked", "embedding": vector(new_length)}],
+        "vector_queries": [{"query_id": 1, "embedding": vector(1.0)}],
+        "relevance_labels": [{"label_id": 1, "query_id": 1, "id": "liked", "grade": 3}],
+    }
+    report = upsert_if_quality_holds(spark, write_tables(tmp_path / "tables", tables), work_dir=workspace.path)
+    assert rows(report.where("is_published").select("state", "mean_ndcg")) == [(published, 1.0)]
+    stored = dict(rows(workspace.index().read().selectExpr("id", "embedding[0]")))
+    assert stored == {"liked": max(new_length, 2.0), "other": 1.0}
+
+
 def test_jobs_write_to_the_shared_folder_of_the_session(spark):
     assert Workspace(spark).path.startswith(f"file:{spark.conf.get(SHARED_FOLDER_SETTING)}/")
 
