@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, index).add_argument("--keep-versions", type=int, default=2, metavar="N")
     add("jobs", _list_jobs)
 
-    run = add("run", _run)
+    run = add("run", _run, encoder)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("options", nargs="*", metavar="name=value", help="keyword arguments of the job")
@@ -168,7 +168,12 @@ def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of input tables."""
     job = JOBS[arguments.job]
     options = dict(_option(job, setting) for setting in arguments.options)
-    result = job(build_session(), arguments.data_dir, **options)
+    spark = build_session()
+    if arguments.sentence_model or arguments.word_model:
+        if "encoder" not in inspect.signature(job).parameters:
+            raise FindlingError(f"{job.__name__} takes no encoder")
+        options["encoder"] = _encoder(spark, arguments)
+    result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -12,10 +12,10 @@ from findling.functions.matrices import round_scores, row_dots, row_lengths, to_
 
 
 def has_finite_elements(vector: str = "embedding") -> Column:
-    """Whether the vector exists and none of its elements is null, NaN or infinite."""
-    # Spark could generate code for array_max and array_contains, but those loops have to warm up in
-    # every query, and measured twice as slow as this lambda until they had.
-    return F.expr(f"forall({vector}, element -> abs(element) < float('Inf')) IS TRUE")
+    """Whether the vector has elements and none of them is null, NaN or infinite."""
+    # Unlike a lambda, these two stay inside generated code. NaN counts as the highest number, and
+    # a search that finds nothing gives null if the array holds a null.
+    return F.expr(f"(array_max({vector}) < float('Inf') AND NOT array_contains({vector}, float('-Inf'))) IS TRUE")
 
 
 def is_valid_vector(vector: str = "embedding", dimension: int = DIMENSION) -> Column:

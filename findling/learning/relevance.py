@@ -25,7 +25,7 @@ def rated_pairs(grades: DataFrame, records: DataFrame, queries: DataFrame) -> Da
         dots, lengths = row_dots(asking, offered), row_lengths(asking) * row_lengths(offered)
         return to_vectors(np.column_stack([dots, dots / np.where(lengths > 0, lengths, 1.0)]))
 
-    with_record = grades.join(records.selectExpr("id", "embedding AS vector"), "id")
+    with_record = lookup_join(records.selectExpr("id", "embedding AS vector"), grades, "id")
     return lookup_join(with_record, queries.select("query_id", "embedding"), "query_id", spread_by="id").select(
         "query_id",
         "id",

@@ -34,7 +34,7 @@ DEFAULT_BLOCK_VECTORS = 1 << 15
 RECORDS_PER_BLOCK = 8192
 _MIN_TILE_SIDE = 1024
 _TILES_PER_CORE = 4
-_MAX_PUSHED_SCOPES = 4096
+_MAX_PUSHED_SCOPES = 1 << 15
 
 
 def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
@@ -74,6 +74,30 @@ def compare_in_tiles(records: DataFrame, queries: DataFrame, kernel: Kernel, sch
     return results if unscoped.isEmpty() else results.union(compare_in_tiles(records, unscoped, kernel, schema))
 
 
+def compare_mutually(records: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+    """:func:`compare_in_tiles` where the records of each ``_scope`` are also its queries.
+
+    One tile serves a pair of blocks in both directions, which halves the shuffle.
+    """
+    sizes = records.groupBy("_scope").agg(F.expr("count(*) AS n_queries"), F.expr("count(*) AS n_records"))
+    n_blocks = F.coalesce("record_blocks", F.lit(1))
+    placed = (
+        lookup_join(records, _grid(sizes), "_scope", spread_by=records.columns[0], how="left")
+        .withColumn("block", F.pmod(F.xxhash64(records.columns[0]), n_blocks))
+        .select(*records.columns, "block", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("facing"))
+        .withColumns({"lower_block": F.least("block", "facing"), "upper_block": F.greatest("block", "facing")})
+    )
+    result_schema = to_arrow_schema(schema)
+
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        for block in tile["block"].unique():
+            asking, offered = tile.filter(pc.equal(tile["block"], block)), tile.filter(pc.equal(tile["facing"], block))
+            yield from _as_batches(kernel(asking, _in_blocks(offered)), result_schema)
+
+    return placed.groupBy("_scope", "lower_block", "upper_block").applyInArrow(score_tile, schema)
+
+
 class ScopeRouter:
     """Tells a kernel which of its queries meet which records of a block."""
 
@@ -93,8 +117,11 @@ class ScopeRouter:
 
 def _run_tiles(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     sides = _as_side(queries, "query").unionByName(_as_side(records, "record"), allowMissingColumns=True)
+    sizes = sides.groupBy("_scope").agg(
+        F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_records")
+    )
     placed = (
-        lookup_join(sides, _grid(sides), "_scope", spread_by="hash", how="left")
+        lookup_join(sides, _grid(sizes), "_scope", spread_by="hash", how="left")
         .fillna(1, ["query_blocks", "record_blocks"])
         .selectExpr("*", "explode(sequence(0, IF(is_query, record_blocks, query_blocks) - 1)) AS facing")
         .selectExpr(
@@ -110,8 +137,7 @@ def _run_tiles(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: S
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         halves = zip(*((batch["query"].drop_null(), batch["record"].drop_null()) for batch in batches))
         asking, offered = (pa.Table.from_struct_array(pa.chunked_array(half)) for half in halves)
-        blocks = [offered.slice(start, RECORDS_PER_BLOCK) for start in range(0, len(offered), RECORDS_PER_BLOCK)]
-        yield from _as_batches(kernel(asking, blocks) if len(asking) else (), result_schema)
+        yield from _as_batches(kernel(asking, _in_blocks(offered)) if len(asking) else (), result_schema)
 
     return placed.groupBy("_scope", "query_block", "record_block").applyInArrow(score_tile, schema)
 
@@ -126,18 +152,15 @@ def _as_side(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _grid(sides: DataFrame) -> DataFrame:
+def _grid(sizes: DataFrame) -> DataFrame:
     """How many blocks of queries and of records each scope needs, if it needs more than one tile.
 
     Each further block copies the other side once more, so tiles are as large as memory allows
     unless that would leave cores idle.
     """
-    sizes = sides.groupBy("_scope").agg(
-        F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_records")
-    )
-    n_tiles = _TILES_PER_CORE * parallelism(sides.sparkSession)
+    n_tiles = _TILES_PER_CORE * parallelism(sizes.sparkSession)
     even_side = f"sqrt(sum(double(n_queries) * n_records) / {n_tiles})"
-    side = sizes.selectExpr(f"least({_max_block_rows(sides)}, greatest({_MIN_TILE_SIDE}, {even_side}))").scalar()
+    side = sizes.selectExpr(f"least({_max_block_rows(sizes)}, greatest({_MIN_TILE_SIDE}, {even_side}))").scalar()
     return (
         sizes.withColumn("side", side)
         .where("greatest(n_queries, n_records) > side")
@@ -149,6 +172,10 @@ def _grid(sides: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(records: pa.Table) -> list[pa.Table]:
+    return [records.slice(start, RECORDS_PER_BLOCK) for start in range(0, len(records), RECORDS_PER_BLOCK)]
+
+
 def _max_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_VECTORS_SETTING, str(DEFAULT_BLOCK_VECTORS)))
 

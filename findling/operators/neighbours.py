@@ -1,15 +1,19 @@
 """Related records: every record as a query against the others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from findling.defaults import DIMENSION, TOP_K
+from findling.functions.matrices import to_matrix
+from findling.functions.ranking import Leaderboard
 from findling.learning.cells import CellRouter
 from findling.operators.approximate import search_cells
+from findling.operators.blocks import compare_mutually
 from findling.operators.joins import lookup_join, salted_join
-from findling.operators.search import top_k
+from findling.operators.search import scored_schema, with_rank
 from findling.runtime import materialize
 
 
@@ -19,10 +23,19 @@ def related_within(records: DataFrame, group: str, k: int = TOP_K) -> DataFrame:
     Exactness means scoring all of a group's pairs. They are scored tile by tile across the
     cluster, however large the group, and only each tile's best become rows.
     """
-    marked = materialize(_with_stand_ins(records.select("id", "embedding", group).dropna(subset=group), [group], k))
-    distinct = marked.where("id = stand_in")
-    lists = top_k(distinct, distinct, k + 1, key="stand_in", within=group, tiled=True)
-    return _hand_out(marked, lists, k)
+
+    def best_in_tile(asking: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        leaders = Leaderboard(to_matrix(asking["embedding"]), k + 1)
+        for block in blocks:
+            block = block.sort_by("id")
+            leaders.add(block.select(["id"]), to_matrix(block["embedding"]))
+        return (best.append_column("stand_in", asking["id"].take(best["query_row"])) for best in leaders.results())
+
+    members = records.select("id", "embedding", F.col(group).alias("_scope")).dropna(subset="_scope")
+    marked = materialize(_with_stand_ins(members, ["_scope"], k))
+    distinct = marked.where("id = stand_in").drop("stand_in")
+    candidates = compare_mutually(distinct, best_in_tile, scored_schema(marked.select("stand_in", "id")))
+    return _hand_out(marked, with_rank(candidates, "stand_in", limit=k + 1), k)
 
 
 def related_anywhere(records: DataFrame, k: int = TOP_K, recall: float = 0.95, dimension: int = DIMENSION) -> DataFrame:

@@ -116,25 +116,23 @@ def best_of_shortlist(shortlist: DataFrame, records: DataFrame, queries: DataFra
 def rescore(candidates: DataFrame, records: DataFrame, queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Score and rank each query's whole list of candidate ids; a pair without two valid vectors gets nulls.
 
-    One query may have most of the candidates, so all pairs are numbered in one range-partitioned
-    order, and a rank is the distance from the first pair of the same query.
+    Records stay where they are if the candidates are few. One query may have most of them, so
+    all pairs are numbered in one range-partitioned order, and a rank is the distance from the
+    first pair of the same query.
     """
-    stored = records.select(
-        "id", "metadata.title", F.when(is_valid_vector("embedding", dimension), F.col("embedding")).alias("vector")
-    )
-    fetched = candidates.select("query_id", "id").distinct().join(stored, "id", "left")
+    pairs = candidates.select("query_id", "id").distinct()
+    vector = F.when(is_valid_vector("embedding", dimension), F.col("embedding"))
+    fetched = lookup_join(records.select("id", "metadata.title", vector.alias("vector")), pairs, "id")
     asking = valid_queries(queries, dimension).select("query_id", "embedding")
-    scored = materialize(
-        lookup_join(fetched, asking, "query_id", spread_by="id", how="left").select(
-            "query_id", "id", pair_score("embedding", "vector").alias("score"), "title"
-        )
-    )
-    ranked = with_positions(
-        scored.where("score IS NOT NULL").withColumn("shortfall", F.expr("0D - score")), ["query_id", "shortfall", "id"]
-    )
-    firsts = ranked.groupBy("query_id").agg(F.expr("min(position) AS first_position"))
+    with_query = lookup_join(fetched, asking, "query_id", spread_by="id", how="left")
+    found = materialize(with_query.select("query_id", "id", pair_score("embedding", "vector").alias("score"), "title"))
+
+    best_first = found.where("score IS NOT NULL").withColumn("negated_score", 0.0 - F.col("score"))
+    numbered = with_positions(best_first, ["query_id", "negated_score", "id"])
+    firsts = numbered.groupBy("query_id").agg(F.expr("min(position) AS first_position"))
     return (
-        lookup_join(ranked, firsts, "query_id", spread_by="id")
+        lookup_join(numbered, firsts, "query_id", spread_by="id")
         .selectExpr("query_id", "id", "score", "position - first_position + 1 AS rank", "title")
-        .unionByName(scored.where("score IS NULL"), allowMissingColumns=True)
+        .unionByName(found.where("score IS NULL"), allowMissingColumns=True)
+        .unionByName(pairs.join(found, ["query_id", "id"], "left_anti"), allowMissingColumns=True)
     )

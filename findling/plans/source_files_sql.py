@@ -1,6 +1,6 @@
 """The results of the jobs on source files, in DuckDB's SQL. Here the CSV format is a regular expression."""
 
-from findling.functions.cells import MISSING_MARKERS
+from findling.functions.csv_cells import MISSING_MARKERS
 
 _CELL = r'(?:"(?:[^"]|"")*"(?:[^",\r\n][^,\r\n]*)?|[^",\r\n][^,\r\n]*|)'
 _QUOTED = r'(?s)^"((?:[^"]|"")*)"(.*)$'

@@ -25,6 +25,9 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Passes and micro-batches repeat the same stages, whose generated code is slow until it has warmed up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of each Column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

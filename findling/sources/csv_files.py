@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from findling.functions.cells import is_decimal, is_integer, null_if_missing, parse_cell
+from findling.functions.csv_cells import is_decimal, is_integer, null_if_missing, parse_cell
 from findling.operators.positions import with_positions
 from findling.runtime import materialize, parallelism
 from findling.sources import csv_pieces

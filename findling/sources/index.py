@@ -148,7 +148,9 @@ class VectorIndex:
         stored = self.read()
         if "last_seq" not in stored.columns:
             return newest
-        applied = stored.where("last_seq IS NOT NULL").selectExpr("id AS _id", "last_seq AS _applied")
+        # Only what was written after the oldest update can outrank one, and the scan skips older files.
+        recent = stored.where(F.col("last_seq") > updates.select(F.min(order_by)).first()[0])
+        applied = recent.selectExpr("id AS _id", "last_seq AS _applied")
         return newest.join(applied, F.expr("id = _id AND last_seq < _applied"), "left_anti")
 
     def put(self, records: DataFrame) -> int:

@@ -14,8 +14,10 @@ from tests.support import AS_IF_LARGE, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[4]",
+        # Each task gets a second attempt, as it would on a cluster.
+        "local[4,2]",
         {
+            "spark.driver.memory": "4g",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",

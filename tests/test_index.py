@@ -70,6 +70,13 @@ def test_late_and_repeated_upserts_change_nothing(spark, index, either_size):
     assert index.spec() == SPEC
 
 
+def test_an_ordered_upsert_looks_only_at_records_written_since_its_oldest_row(spark, index):
+    index.upsert(writes(spark, ("a", 5)), order_by="seq")
+    winners = index.winners(writes(spark, ("a", 4), ("b", 9)), "seq")
+    assert "GreaterThan(last_seq,4)" in plan_of(winners, "formatted")
+    assert rows(winners.select("id")) == [("b",)]
+
+
 def test_deleted_records_stay_gone_until_they_are_written_again(spark, index, either_size, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
     index.upsert(writes(spark, ("c", 1)).drop("seq"))

@@ -136,7 +136,7 @@ def inputs(spark, data_dir, tmp_path_factory):
 def checks(request, inputs):
     """The selected checks, running side by side, because small jobs spend their time in planning."""
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job"]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             (case["job"], case["tables"]): pool.submit(check_job, case["job"], *inputs[case["tables"]])
             for case in selected

@@ -1,22 +1,25 @@
 """Loads that fail, are repeated or are resumed, and how much they embed."""
 
 import json
+import os
 import uuid
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from findling.encoders.hashing import HashEncoder
 from findling.errors import EncoderMismatchError, FindlingError
 from findling.operators.loading import ResumableLoad, build_index, embed_records, refresh_reusing_vectors
+from findling.operators.prepare import prepare
 from findling.plans.quality import upsert_if_quality_holds
 from findling.plans.weekly import refresh_and_search, refresh_index
 from findling.runtime import SHARED_FOLDER_SETTING, shared_folder
-from findling.sources.landing import land_fetches
+from findling.sources.landing import fetch_sources, land_fetches
 from findling.sources.workspace import Workspace
 from tests.odd_tables import write_tables
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def watched_encoder(folder: Path) -> HashEncoder:
@@ -57,6 +60,44 @@ def test_a_build_embeds_each_row_once_in_batches_of_the_given_size(spark, worksp
     assert max(map(len, embedded_batches(tmp_path))) == 3
 
 
+def test_a_text_that_repeats_in_a_task_is_embedded_once(spark, tmp_path):
+    export = prepared(spark, ["stock title", "other", "stock title"]).coalesce(1)
+    assert rows(embed_records(export, watched_encoder(tmp_path))) == rows(embed_records(export, HashEncoder()))
+    assert embedded_texts(tmp_path) == {"stock title": 1, "other": 1}
+
+
+def test_a_build_survives_workers_that_die_half_way(spark, workspace):
+    class DiesOnce(HashEncoder):
+        def load(self):
+            encode, batches = HashEncoder.load(self), []
+
+            def encode_or_die(texts):
+                batches.append(texts)
+                if len(batches) == 3 and TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+                return encode(texts)
+
+            return encode_or_die
+
+    articles = prepare(spark.range(400).selectExpr("7 * id AS row_key", "string(id) AS title", "'x' AS subtitle"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert build_index(workspace.index(), articles, DiesOnce()) == 400
+    stored = workspace.index().read().selectExpr("int(id)", "metadata.title")
+    assert rows(stored) == [(number, f"{number} x") for number in range(400)]
+
+
+def test_a_download_survives_a_worker_that_dies_while_writing(spark, tmp_path):
+    def chunks():
+        yield b"first half, "
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        yield b"second half"
+
+    manifest = spark.createDataFrame([("https://files.test/a",)], "url string")
+    fetch_sources(manifest, str(tmp_path), lambda url: (200, chunks()))
+    assert [path.read_bytes() for path in tmp_path.rglob("*.csv")] == [b"first half, second half"]
+
+
 def test_a_refresh_embeds_only_unknown_texts_and_equals_a_full_build(spark, workspace, tmp_path):
     index, export = workspace.index(), prepared(spark, ["new", "kept", "Kept", "new", "kept"])
     build_index(index, prepared(spark, ["kept", "gone", "kept"]), HashEncoder())

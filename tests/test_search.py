@@ -6,9 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from findling.functions.ranking import Leaderboard
+from findling.operators.blocks import BLOCK_VECTORS_SETTING, compare_mutually
 from findling.operators.joins import lookup_join, salted_join
+from findling.operators.neighbours import related_within
 from findling.operators.search import format_matches, top_k
 from tests import support
 from tests.support import plan_of, ranking, rows
@@ -86,6 +89,27 @@ def test_vectors_of_different_lengths_fail_loudly(spark, records, query):
         top_k(ragged, query).collect()
 
 
+def test_a_hot_group_is_compared_in_small_tiles_that_cover_each_pair_once(spark):
+    def count_pairs(asking, blocks):
+        yield pa.table({"n_asking": [len(asking)], "n_offered": [sum(map(len, blocks))]})
+
+    members = spark.range(900).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 3) AS _scope")
+    with support.settings(spark, {BLOCK_VECTORS_SETTING: "50"}):
+        tiles = rows(compare_mutually(members, count_pairs, StructType.fromDDL("n_asking long, n_offered long")))
+    assert sum(n_asking * n_offered for n_asking, n_offered in tiles) == 300**2 + 300 * 2**2
+    assert max(map(max, tiles)) < 75
+
+
+def test_copies_of_one_vector_are_each_related_to_the_first_of_the_others(spark, either_size):
+    copies = spark.range(10, 400).selectExpr("string(id) AS id", "array(1F, 0F) AS embedding", "'a' AS publication")
+    firsts = ["10", "100", "101"]
+    assert rows(related_within(copies, "publication", k=2).drop("score")) == [
+        (key, rank, other)
+        for key in sorted(map(str, range(10, 400)))
+        for rank, other in enumerate([first for first in firsts if first != key][:2], start=1)
+    ]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, either_size, how):
     facts = spark.range(60).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 != 1 THEN id END AS key")
