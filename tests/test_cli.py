@@ -1,5 +1,7 @@
 """The command line, from a list of URLs to printed matches."""
 
+from pathlib import Path
+
 import pytest
 
 from findling import cli
@@ -64,6 +66,11 @@ def test_a_job_runs_with_options_and_writes_its_result(spark, data_root, tmp_pat
     assert spark.read.parquet(str(tmp_path / "out")).selectExpr("max(n_rows)").first()[0] == 7
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_mistakes_end_with_a_message_instead_of_a_trace(tmp_path, capsys):
     for mistake in (["search", "x", "--work-dir", str(tmp_path)], ["run", "batch_manifest", str(tmp_path), "size=7"]):
         with pytest.raises(SystemExit):
