@@ -1,11 +1,16 @@
 """Settings that every job shares unless its caller says otherwise."""
 
+# The index: its name, the number of elements in its vectors, and how they are compared.
+INDEX_NAME = "semantic-search-fast"
 DIMENSION = 384
 METRIC = "dotproduct"
-INDEX_NAME = "semantic-search-fast"
+
+# Loading: what a missing title or subtitle becomes, and the texts per call of the model.
+MISSING_TEXT = "nan"
 BATCH_SIZE = 100
+
+# Searching: the question that proves a new index, the matches returned, and how each is shown.
+SAMPLE_QUESTION = "what is ethics in AI"
 TOP_K = 5
-PREVIEW_WIDTH = 50
 SCORE_DECIMALS = 6
-MISSING_TEXT = "nan"
-SAMPLE_QUESTION = "what is ethics in AI"
+PREVIEW_WIDTH = 50

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from findling.functions.matrices import row_dots, to_matrix, to_vectors, unit_rows
+from findling.functions.matrices import row_dots, to_matrix, to_vectors
 from findling.functions.vectors import map_vectors
 from findling.learning.kmeans import TrainingSet, nearest_centres, train
 from findling.operators.joins import salt
@@ -86,26 +86,27 @@ class CellRouter:
     def _nearest(self, vectors: np.ndarray, depth: int) -> np.ndarray:
         """Rank the cells around each vector's nearest centres by the angle between cell and vector."""
         centres, offsets, n_offsets = self.centres, self.offsets, len(self.offsets)
-        directions, cell_lengths = unit_rows(centres).astype(np.float32), self._cell_lengths()
+        centre_lengths, cell_lengths = _lengths(row_dots(centres, centres)), _lengths(self._squared_cell_lengths())
         n_near = min(len(centres), depth + _SPARE_CENTRES)
         n_scores = len(vectors) * (len(centres) + n_near * n_offsets)
 
         found = []
         for part in np.array_split(vectors, 1 + n_scores // _SCORES_PER_STEP):
-            near = _highest(part @ directions.T, n_near)
+            centre_dots = part @ centres.T
+            near = _highest(centre_dots / centre_lengths, n_near)
             # The dot product with a cell is that with its centre plus that with its offset.
-            dots = np.take_along_axis(part @ centres.T, near, 1)[:, :, None] + (part @ offsets.T)[:, None, :]
+            dots = np.take_along_axis(centre_dots, near, 1)[:, :, None] + (part @ offsets.T)[:, None, :]
             closeness = (dots / cell_lengths[near]).reshape(len(part), n_near * n_offsets)
             places_in_near, offset_nos = np.divmod(_highest(closeness, depth), n_offsets)
             found.append(np.take_along_axis(near, places_in_near, 1) * n_offsets + offset_nos)
         return np.concatenate(found).astype(np.int32)
 
-    def _cell_lengths(self) -> np.ndarray:
-        """The length of every sum of a centre and an offset, with 1 in place of 0."""
+    def _squared_cell_lengths(self) -> np.ndarray:
+        """The squared length of every sum of a centre and an offset."""
         squares = 2 * self.centres @ self.offsets.T
         squares += row_dots(self.centres, self.centres)[:, None]
         squares += row_dots(self.offsets, self.offsets)
-        return np.sqrt(np.where(squares > 0, squares, 1))
+        return squares
 
     def _probes_needed(self, records: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
         """Search exactly for a few records' vectors, and see how far down their cells the true matches lie."""
@@ -140,6 +141,11 @@ def _residuals(training: TrainingSet, centres: np.ndarray) -> TrainingSet:
     return TrainingSet(training.records.withColumn("embedding", residual), subtract(training.seeds))
 
 
+def _lengths(squares: np.ndarray) -> np.ndarray:
+    """Lengths to divide by, with 1 in place of 0."""
+    return np.sqrt(np.where(squares > 0, squares, 1))
+
+
 def _highest(scores: np.ndarray, depth: int) -> np.ndarray:
     """The columns of each row's ``depth`` highest scores, highest first."""
     best = np.argpartition(scores, -depth, axis=1)[:, -depth:]

@@ -1,4 +1,7 @@
-"""Jobs that trade a little accuracy for much less work or storage."""
+"""Jobs that trade a little accuracy for much less work or storage.
+
+They search ``vector_records`` with ``vector_queries``, leaving out damaged vectors.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +30,11 @@ CELL_INDEX_NAME = "cells"
 
 @job
 def approximate_top_k(spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
-    """Store the records by cell, then answer the query vectors from their nearest cells only."""
+    """Store the records by cell, then answer the query vectors from their nearest cells only.
+
+    The cells, and how many to probe, are learned from ``vector_records`` without seeing the queries. One
+    row per query and match; scores are true, but a better record may have been missed.
+    """
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
     cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
     return cells.search(sound_queries(spark, data_dir), k)
@@ -37,7 +44,11 @@ def approximate_top_k(spark: SparkSession, data_dir: str, *, k: int = TOP_K, wor
 def approximate_search_after_upserts(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the records by cell, file the pending upserts into those cells without relearning them, and search."""
+    """Store the records by cell, file the pending upserts into those cells without relearning them, and search.
+
+    As :func:`approximate_top_k`, over the records as ``vector_upserts`` leaves them. A replaced vector
+    never matches.
+    """
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
     cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
     cells.upsert(sound_upserts(spark, data_dir).select(*UPSERT_COLUMNS), "seq")
@@ -48,7 +59,11 @@ def approximate_search_after_upserts(
 def approximate_recall_by_probes(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, max_probes: int = 32, work_dir: str | None = None
 ) -> DataFrame:
-    """Show what each further probed cell gains in recall and costs in records read, to choose that setting."""
+    """Show what each further probed cell gains in recall and costs in records read, to choose that setting.
+
+    One row per number of probes, with the share of the true matches of ``vector_queries`` that it finds and
+    the share of the index that it reads. ``is_default`` marks the number that the index chose.
+    """
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
     cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
     return cells.recall_by_probes(sound_queries(spark, data_dir), k, max_probes)
@@ -58,7 +73,11 @@ def approximate_recall_by_probes(
 def approximate_related_records(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None
 ) -> DataFrame:
-    """Store related records for every record of the index, without comparing all pairs."""
+    """Store related records for every record of the index, without comparing all pairs.
+
+    Writes and returns the table ``related_records``: one row per record, named by ``from_id``, and match in
+    a nearby cell. Scores are true, and about 95% of the matches are among the true best.
+    """
     related = related_anywhere(records_to_reread(spark, data_dir), k)
     return Workspace(spark, work_dir).store("related_records", related)
 
@@ -67,7 +86,11 @@ def approximate_related_records(
 def compressed_index_search(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None
 ) -> DataFrame:
-    """Store each vector in 400 bytes instead of 1,536, and answer the query vectors from that form."""
+    """Store each vector in 400 bytes instead of 1,536, and answer the query vectors from that form.
+
+    Writes the table ``compressed_index``. One row per query and match; its ``estimated_score`` is within
+    about 1% of the product of the two vectors' lengths.
+    """
     compressed = CompressedIndex(Workspace(spark, work_dir).table("compressed_index"))
     compressed.rebuild(sound_records(spark, data_dir), IndexSpec())
     return compressed.search(sound_queries(spark, data_dir), k)
@@ -83,7 +106,11 @@ def reduced_index_search(
     shortlist: int = 200,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Draw up a shortlist per query from an index of fewer dimensions, and rank it by the full vectors."""
+    """Draw up a shortlist per query from an index of fewer dimensions, and rank it by the full vectors.
+
+    For many queries, whose scoring costs more than reading the records twice. One row per query and match,
+    with true scores; a longer ``shortlist`` misses fewer.
+    """
     index = Workspace(spark, work_dir).index("reduced")
     records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
     Projection.fit(records, n_dimensions).save(index, records)
@@ -101,7 +128,11 @@ def coded_index_search(
     shortlist: int = 200,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Draw up a shortlist per query from an index of short codes, and rank it by the full vectors."""
+    """Draw up a shortlist per query from an index of short codes, and rank it by the full vectors.
+
+    Shows how well the codes of ``learn_vector_codes`` serve a search. One row per query and match, with
+    true scores; a longer ``shortlist`` misses fewer.
+    """
     table = Workspace(spark, work_dir).table("coded_index")
     records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
     ProductQuantizer.fit(records, n_bytes).save(table, records)
@@ -112,5 +143,9 @@ def coded_index_search(
 
 @job
 def approximate_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each query's median, 90th and 99th percentile score, to tell strong matches from background."""
+    """Estimate each query's median, 90th and 99th percentile score, to tell strong matches from background.
+
+    One row per query, over all valid records. Each estimate is within 0.2% of the records of its true
+    place; ``n_records`` and ``max_score`` are exact.
+    """
     return score_quantiles(sound_records(spark, data_dir), sound_queries(spark, data_dir))

@@ -24,7 +24,10 @@ def supplied_model(spark: SparkSession, data_dir: str) -> WordModelEncoder:
 def embed_articles(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Embed every article and list the non-zero elements of its vector."""
+    """Embed every article and list the non-zero elements of its vector.
+
+    One row per ``row_key`` and zero-based ``element_no``. An article whose vector is all zeros has no rows.
+    """
     vectors = encoder.embed(_article_texts(spark, data_dir), "text", batch_size)
     return vectors.select("row_key", F.inline(nonzero_elements()))
 
@@ -33,7 +36,11 @@ def embed_articles(
 def embed_search_texts(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Store a vector for each distinct text in the search log, so that it need not be embedded again."""
+    """Store a vector for each distinct text in the search log, so that it need not be embedded again.
+
+    Writes the table ``search_vectors``. One row per text of ``search_requests``, exactly as typed, with the
+    number of different requests for it and a summary of its vector.
+    """
     requests = read_table(spark, data_dir, "search_requests").where("query_text IS NOT NULL")
     texts = requests.groupBy("query_text").agg(F.expr("count(DISTINCT request_id) AS n_requests"))
     vectors = encoder.embed(texts, "query_text")
@@ -46,7 +53,11 @@ def embed_search_texts(
 def embed_with_supplied_model(
     spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE, work_dir: str | None = None
 ) -> DataFrame:
-    """Store each article's vector under the supplied word model, with how many of its tokens the model knows."""
+    """Store each article's vector under the supplied word model, with how many of its tokens the model knows.
+
+    The model is ``model_tokens``, and the job fails without it. Writes the table ``article_vectors`` and
+    returns one row per article; few known tokens mean that the model suits the text badly.
+    """
     encoder = supplied_model(spark, data_dir)
     vectors = encoder.embed_with_coverage(_article_texts(spark, data_dir), "text", batch_size).drop("text")
     stored = Workspace(spark, work_dir).store("article_vectors", vectors, encoder=encoder.name)

@@ -56,7 +56,11 @@ def load_staged_files(
 def build_article_index(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Prepare, embed, validate and publish the articles as an index, and list what it holds."""
+    """Prepare, embed, validate and publish the articles as an index, and list what it holds.
+
+    One row per article, read back from the index, with its text and a checksum of its vector. The number of
+    records loaded is logged and recorded with the index's version.
+    """
     index = Workspace(spark, work_dir).index()
     build_index(index, prepared_articles(spark, data_dir), encoder)
     records = index.read().withColumn("dimension", F.array_size("embedding"))
@@ -72,7 +76,11 @@ def embed_and_load_staged(
     batch_size: int = BATCH_SIZE,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Load staged rows into a fresh index, the last line of an id winning, and quarantine the unreadable ones."""
+    """Load staged rows into a fresh index, the last line of an id winning, and quarantine the unreadable ones.
+
+    Rows of ``staged_articles`` need an id and a metadata cell that holds a title. One row per record of the
+    index; the number of rows sent is logged.
+    """
     workspace = Workspace(spark, work_dir)
     good, rejected = split_staged(read_table(spark, data_dir, "staged_articles"))
     workspace.set_aside("staged_articles", rejected)
@@ -85,7 +93,10 @@ def embed_and_load_staged(
 def import_precomputed_vectors(
     spark: SparkSession, data_dir: str, *, dimension: int = 64, work_dir: str | None = None
 ) -> DataFrame:
-    """Index vectors that were made elsewhere, titled by their label, quarantining those that do not fit."""
+    """Index vectors that were made elsewhere, titled by their label, quarantining those that do not fit.
+
+    Loads ``embeddings``, unscaled, into the index ``imported``. One row per record read back from it.
+    """
     workspace = Workspace(spark, work_dir)
     records = to_records(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
     valid, rejected = split_records(records, dimension)
@@ -97,7 +108,11 @@ def import_precomputed_vectors(
 
 @job
 def recreate_index(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Load an archive and a live index, then reset and reload the live one, describing the store after each phase."""
+    """Load an archive and a live index, then reset and reload the live one, describing the store after each phase.
+
+    A drill that shows that resetting one index leaves it readable and leaves the others alone. Both are
+    filled from ``vector_records``. One row per phase and index, with its declaration and size.
+    """
     store = Workspace(spark, work_dir).indexes
     records, spec = records_to_reread(spark, data_dir), IndexSpec()
 
@@ -115,7 +130,8 @@ def recreate_index(spark: SparkSession, data_dir: str, *, work_dir: str | None =
 def failed_rebuild_keeps_index(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Offer three loads to a strict rebuild, and show that readers keep the last good index when one is refused.
 
-    The loads are the valid records, each id's latest upsert as it came, and the valid ones of those.
+    The loads are the valid records, each id's latest upsert as it came, and the valid ones of those. One
+    row per attempt, with its ``outcome`` and the size and checksum of what readers see after it.
     """
     index = Workspace(spark, work_dir).index()
     latest = latest_by_key(read_table(spark, data_dir, "vector_upserts").select(*UPSERT_COLUMNS), "id", "seq")
@@ -143,7 +159,11 @@ def failed_rebuild_keeps_index(spark: SparkSession, data_dir: str, *, work_dir:
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Stop a load after half of its batches, finish it from stored progress, and show which run embedded what."""
+    """Stop a load after half of its batches, finish it from stored progress, and show which run embedded what.
+
+    A drill of :class:`~findling.operators.loading.ResumableLoad` on ``articles``. The second run shares
+    nothing with the first but storage. One row per record of the finished index.
+    """
     workspace = Workspace(spark, work_dir)
     first_run = ResumableLoad(workspace.index(), "articles")
     n_batches = first_run.begin(prepared_articles(spark, data_dir), encoder)
@@ -164,7 +184,11 @@ def resume_interrupted_load(
 def weekly_full_refresh(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Replace last week's index with this week's export, and say for each id whether it came, went or changed."""
+    """Replace last week's index with this week's export, and say for each id whether it came, went or changed.
+
+    ``prior_articles`` and ``articles`` become two versions of one index. One row per id of either, with its
+    ``change``: added, dropped, same or replaced. Title and checksum are those of the new version.
+    """
     index = Workspace(spark, work_dir).index()
     build_index(index, prepared_articles(spark, data_dir, "prior_articles"), encoder)
     last_week = index.read()
@@ -176,7 +200,11 @@ def weekly_full_refresh(
 def incremental_refresh(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Move last week's index to this week's export while embedding only new texts; ``reused`` marks the others."""
+    """Move last week's index to this week's export while embedding only new texts; ``reused`` marks the others.
+
+    Vectors are looked up by text in the index of ``prior_articles``. One row per record of the refreshed
+    index, which equals a full build from ``articles``.
+    """
     index = Workspace(spark, work_dir).index()
     build_index(index, prepared_articles(spark, data_dir, "prior_articles"), encoder)
     known = index.read().select("metadata.title").distinct().withColumn("reused", F.lit(True))
@@ -187,7 +215,11 @@ def incremental_refresh(
 
 @job
 def reembed_index(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Move the dumped index to the supplied word model by embedding each record's title again."""
+    """Move the dumped index to the supplied word model by embedding each record's title again.
+
+    Records of ``vector_records`` without a title are quarantined; a damaged old vector does not matter. One
+    row per record of the new index, which from then on refuses other encoders.
+    """
     workspace = Workspace(spark, work_dir)
     encoder = supplied_model(spark, data_dir)
     records = read_table(spark, data_dir, "vector_records")

@@ -33,7 +33,11 @@ HOLD_OUT_EVERY = 5
 def cluster_index_vectors(
     spark: SparkSession, data_dir: str, *, n_clusters: int = 32, work_dir: str | None = None
 ) -> DataFrame:
-    """Group the records by subject with k-means, and store the centres and the records with their clusters."""
+    """Group the records by subject with k-means, and store the centres and the records with their clusters.
+
+    Writes the tables ``cluster_centres`` and ``clustered_records``. One row per valid record, with its
+    squared ``distance`` to the mean of its cluster.
+    """
     workspace = Workspace(spark, work_dir)
     records = records_to_reread(spark, data_dir)
     clustering = Clustering.fit(records, n_clusters)
@@ -46,7 +50,11 @@ def cluster_index_vectors(
 def learn_reduced_vectors(
     spark: SparkSession, data_dir: str, *, n_dimensions: int = 64, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the index in fewer dimensions with the projection that made it, and say what each record loses."""
+    """Store the index in fewer dimensions with the projection that made it, and say what each record loses.
+
+    Writes the index ``reduced``. One row per valid record: how much of its squared distance to the mean the
+    principal components have ``kept``, and how much is ``lost``.
+    """
     index = Workspace(spark, work_dir).index("reduced")
     records = records_to_reread(spark, data_dir)
     Projection.fit(records, n_dimensions).save(index, records)
@@ -57,7 +65,11 @@ def learn_reduced_vectors(
 def learn_vector_codes(
     spark: SparkSession, data_dir: str, *, n_bytes: int = 48, work_dir: str | None = None
 ) -> DataFrame:
-    """Store each vector as a code of a few bytes with the codebooks behind it, and give each code's error."""
+    """Store each vector as a code of a few bytes with the codebooks behind it, and give each code's error.
+
+    For indexes too large to keep at full precision. Writes the table ``coded_index``. One row per valid
+    record, with its code in hexadecimal.
+    """
     table = Workspace(spark, work_dir).table("coded_index")
     records = records_to_reread(spark, data_dir)
     ProductQuantizer.fit(records, n_bytes).save(table, records)
@@ -66,7 +78,11 @@ def learn_vector_codes(
 
 @job
 def learn_token_weights_and_search(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Index the articles with rare words weighted up, then answer the saved questions with the stored weights."""
+    """Index the articles with rare words weighted up, then answer the saved questions with the stored weights.
+
+    The weights come from ``articles`` alone and are versioned with the index. One row per question and
+    match.
+    """
     index = Workspace(spark, work_dir).index()
     texts = read_table(spark, data_dir, "articles").select(article_text().alias("text"))
     build_weighted_index(index, prepared_articles(spark, data_dir), texts)
@@ -78,7 +94,8 @@ def learn_token_weights_and_search(spark: SparkSession, data_dir: str, *, work_d
 def learn_relevance_model(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Learn from ratings how likely a match is to be relevant, and predict that for held-out queries.
 
-    The model and its held-out log loss and AUC are stored under ``models/`` and logged.
+    The model and its held-out log loss and AUC are stored under ``models/`` and logged. One row per rated
+    pair of a held-out query, with whether it was ``relevant`` and the ``probability`` given to that.
     """
     folder = Workspace(spark, work_dir).folder(f"models/relevance-{uuid.uuid4().hex}")
     grades = current_grades(read_table(spark, data_dir, "relevance_labels"))

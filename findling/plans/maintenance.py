@@ -17,7 +17,11 @@ from findling.sources.workspace import Workspace
 
 @job
 def upsert_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Merge the pending upserts into the stored index by id, quarantining invalid rows, and list the result."""
+    """Merge the pending upserts into the stored index by id, quarantining invalid rows, and list the result.
+
+    The index starts as ``vector_records``. Of an id's valid ``vector_upserts``, the highest ``seq``
+    replaces the whole record. One row per id, with that ``last_seq`` or null if it was untouched.
+    """
     workspace = Workspace(spark, work_dir)
     records, damaged = split_records(read_table(spark, data_dir, "vector_records"))
     upserts, rejected = split_records(read_table(spark, data_dir, "vector_upserts"))
@@ -30,7 +34,11 @@ def upsert_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 @job
 def weekly_index_versions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Publish one index version per week of received upserts, then reopen and total every version."""
+    """Publish one index version per week of received upserts, then reopen and total every version.
+
+    Version 0 is ``vector_records``. Weeks start on Monday in UTC, and a late upsert never overwrites a
+    higher ``seq``. One row per version, with its size and how many of its records come from upserts.
+    """
     index = Workspace(spark, work_dir).index()
     index.rebuild(records_to_store(spark, data_dir), IndexSpec())
     first_version = index.version()
@@ -55,7 +63,11 @@ def weekly_index_versions(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 @job
 def prune_withdrawn_records(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Delete the records of articles withdrawn since last week, keep a list of their ids, and list what is left."""
+    """Delete the records of articles withdrawn since last week, keep a list of their ids, and list what is left.
+
+    An article is withdrawn if its ``source_id`` is in ``prior_articles`` only. Its records are found by
+    text, and stay if a current article has that text too. Writes the table ``deleted_ids``.
+    """
     workspace = Workspace(spark, work_dir)
     index = workspace.index()
     index.rebuild(records_to_store(spark, data_dir), IndexSpec())
@@ -66,7 +78,11 @@ def prune_withdrawn_records(spark: SparkSession, data_dir: str, *, work_dir: str
 
 @job
 def validate_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Store the pending upserts' valid and invalid records apart, and give each write its verdict."""
+    """Store the pending upserts' valid and invalid records apart, and give each write its verdict.
+
+    One row per ``seq`` of ``vector_upserts``. The ``reason`` is the first of missing_id, missing_vector,
+    wrong_dimension and bad_element that applies, or null. Valid rows become the table ``valid_upserts``.
+    """
     workspace = Workspace(spark, work_dir)
     writes = read_table(spark, data_dir, "vector_upserts").selectExpr("*", "array_size(embedding) AS n_elements")
     valid, rejected = (rows.dropDuplicates(["seq"]) for rows in split_records(writes))
@@ -78,23 +94,39 @@ def validate_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str
 
 @job
 def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the merge of the pending upserts without writing anything."""
+    """Preview the merge of the pending upserts without writing anything.
+
+    One row per id of the merged index, with its ``action``: kept, inserted, unchanged or replaced.
+    ``vector_shift`` is the distance from its old vector to its new one.
+    """
     return merge_preview(sound_records(spark, data_dir), sound_upserts(spark, data_dir))
 
 
 @job
 def audit_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for each upsert batch why fewer records reach the index than rows were sent."""
+    """Explain for each upsert batch why fewer records reach the index than rows were sent.
+
+    One row per ``batch_id`` of ``vector_upserts``. Its rows are repeated deliveries, invalid, superseded by
+    a later write of their id, or effective, and these four add up to ``n_sent``.
+    """
     return load_audit(read_table(spark, data_dir, "vector_upserts"))
 
 
 @job
 def describe_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the dumped index's health for each publication and overall."""
+    """Report the dumped index's health for each publication and overall.
+
+    Counts the records of ``vector_records`` that lack a title, are damaged, are all zeros or are not of
+    unit length, and gives their mean and greatest length. The overall row has ``is_total``.
+    """
     return index_health(read_table(spark, data_dir, "vector_records"))
 
 
 @job
 def reconcile_index_with_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the texts that the index lacks or should no longer hold. Ids shift, so texts are compared."""
+    """List the texts that the index lacks or should no longer hold. Ids shift, so texts are compared.
+
+    One row per text that ``articles`` and the valid ``vector_records`` hold a different number of times,
+    with its ``status``: not_indexed, orphaned or count_differs.
+    """
     return text_mismatches(read_table(spark, data_dir, "articles"), sound_records(spark, data_dir))

@@ -17,7 +17,11 @@ log = logging.getLogger(__name__)
 
 @job
 def prepare_articles(spark: SparkSession, data_dir: str, *, filler: str = "") -> DataFrame:
-    """Number the articles and combine their text, leaving missing text empty instead of writing 'nan'."""
+    """Number the articles and combine their text, leaving missing text empty instead of writing 'nan'.
+
+    One row per row of ``articles``; nothing is filtered, trimmed or deduplicated, and the other columns
+    pass through.
+    """
     prepared = prepare(read_table(spark, data_dir, "articles"), filler=filler)
     passed_through = ["url", "publication", "likes", "reading_minutes", "published_on"]
     return prepared.selectExpr("id", "row_key", "title", "subtitle", "metadata.title AS text", *passed_through)
@@ -25,7 +29,11 @@ def prepare_articles(spark: SparkSession, data_dir: str, *, filler: str = "") ->
 
 @job
 def export_staged_csv(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Write the prepared articles as CSV for tools that cannot read Parquet, and return what reads back."""
+    """Write the prepared articles as CSV for tools that cannot read Parquet, and return what reads back.
+
+    The export under ``staged_csv`` holds every article column, the ``id``, and ``metadata`` as a dictionary
+    literal; it replaces any earlier export. One row per article, with every cell as text.
+    """
     export = CsvExport(spark, Workspace(spark, work_dir).folder("staged_csv"))
     n_rows = export.overwrite(flatten_metadata(prepared_articles(spark, data_dir).drop("position")))
     log.info("exported %d articles to %s", n_rows, *export.folders())
@@ -34,24 +42,39 @@ def export_staged_csv(spark: SparkSession, data_dir: str, *, work_dir: str | Non
 
 @job
 def decode_staged_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the title from each staged row's metadata cell without running it, or say why that fails."""
+    """Recover the title from each staged row's metadata cell without running it, or say why that fails.
+
+    One row per ``line_key`` of ``staged_articles``, with either a ``title`` or a ``reason``: missing_cell,
+    not_literal or no_title.
+    """
     staged = read_table(spark, data_dir, "staged_articles").select("line_key", "id", "metadata")
     return decode_staged(staged.distinct()).drop("metadata")
 
 
 @job
 def batch_manifest(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Plan a load: the size and the bounds of each batch of consecutive articles."""
+    """Plan a load: the size and the bounds of each batch of consecutive articles.
+
+    One row per batch, numbered from 1. Only the last may hold fewer than ``batch_size`` articles.
+    """
     return plan_batches(read_table(spark, data_dir, "articles"), "row_key", batch_size)
 
 
 @job
 def profile_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per publication how much missing, wordless and repeated text is about to be embedded."""
+    """Show per publication how much missing, wordless and repeated text is about to be embedded.
+
+    One row per publication of ``articles``, those without one forming a group. Such texts become records
+    that match the word 'nan', match nothing, or tie with each other.
+    """
     return text_profile(read_table(spark, data_dir, "articles"))
 
 
 @job
 def positional_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each article's id of last week to this week's, so that saved links can follow it."""
+    """Map each article's id of last week to this week's, so that saved links can follow it.
+
+    One row per ``source_id`` of ``prior_articles`` or ``articles``, with both ids, whether it was added,
+    removed, kept or moved, and whether its text changed.
+    """
     return id_drift(read_table(spark, data_dir, "prior_articles"), read_table(spark, data_dir, "articles"))

@@ -37,7 +37,11 @@ log = logging.getLogger(__name__)
 
 @job
 def evaluate_search_relevance(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
-    """Grade each query's matches by readers' ratings: precision, reciprocal rank and NDCG."""
+    """Grade each query's matches by readers' ratings: precision, reciprocal rank and NDCG.
+
+    One row per valid query. A pair's latest grade in ``relevance_labels`` counts, and 2 or more means
+    relevant.
+    """
     labels = read_table(spark, data_dir, "relevance_labels")
     return relevance_metrics(sound_records(spark, data_dir), sound_queries(spark, data_dir), labels, k)
 
@@ -71,14 +75,22 @@ def upsert_if_quality_holds(
 
 @job
 def vector_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each week's incoming vectors with the index as a whole, to notice a sender that changed its model."""
+    """Compare each week's incoming vectors with the index as a whole, to notice a sender that changed its model.
+
+    One row per UTC week of ``vector_upserts``, with its valid deliveries and the cosine between their mean
+    and that of ``vector_records``. A sudden fall is the warning.
+    """
     upserts = sound_upserts(spark, data_dir).withColumn("week_start", utc_week("received_at"))
     return centre_drift(sound_records(spark, data_dir), upserts, "week_start")
 
 
 @job
 def ranking_drift_after_refresh(spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder()) -> DataFrame:
-    """Show how each saved question's matches differ between last week's export and this week's."""
+    """Show how each saved question's matches differ between last week's export and this week's.
+
+    Run it before the new index goes live. One row per question with text: how many ids and how many texts
+    its two lists share, and each list's best score.
+    """
     questions = read_table(spark, data_dir, "saved_questions").where("query_text IS NOT NULL")
     old, new = (
         search_texts(prepared_articles(spark, data_dir, export), questions, encoder)
@@ -89,7 +101,10 @@ def ranking_drift_after_refresh(spark: SparkSession, data_dir: str, *, encoder:
 
 @job
 def missing_text_ranking_impact(spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder()) -> DataFrame:
-    """Compare the saved questions' matches when missing text is embedded as 'nan' and when it is left empty."""
+    """Compare the saved questions' matches when missing text is embedded as 'nan' and when it is left empty.
+
+    One row per question and article in either list of five, with its place in each, or null.
+    """
     articles = assign_ids(read_table(spark, data_dir, "articles"))
     questions = read_table(spark, data_dir, "saved_questions")
     corpora = {"nan": with_metadata(articles, MISSING_TEXT), "empty": with_metadata(articles, "")}
@@ -101,5 +116,8 @@ def missing_text_ranking_impact(spark: SparkSession, data_dir: str, *, encoder:
 
 @job
 def dot_product_versus_cosine(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
-    """Check whether vectors that are not of unit length distort the results, by ranking by cosine as well."""
+    """Check whether vectors that are not of unit length distort the results, by ranking by cosine as well.
+
+    One row per query and record in either list, with both scores and its place in each, or null.
+    """
     return compare_with_cosine(sound_records(spark, data_dir), sound_queries(spark, data_dir), k)

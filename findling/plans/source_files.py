@@ -36,7 +36,12 @@ def stage_landing(workspace: Workspace, sources: DataFrame) -> int:
 
 @job
 def land_source_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Put each url's last good download on shared storage, and say per url how it went and what lies there."""
+    """Put each url's last good download on shared storage, and say per url how it went and what lies there.
+
+    Only an attempt in ``source_fetches`` with status 200 and a body counts. One row per url: its attempts,
+    whether its file is fresh, stale or failed, and that file's size, MD5 and physical lines. The same
+    report is kept as the table ``sources``.
+    """
     workspace = Workspace(spark, work_dir)
     sources = _land(workspace, data_dir)
     record_landing(workspace, sources)
@@ -45,7 +50,12 @@ def land_source_files(spark: SparkSession, data_dir: str, *, work_dir: str | Non
 
 @job
 def validate_source_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Check every downloaded file, superseded ones too, and set its physical lines against its records."""
+    """Check every downloaded file, superseded ones too, and set its physical lines against its records.
+
+    One row per successful attempt in ``source_fetches``. An unusable file has a ``reason`` and no
+    ``n_records``, and is quarantined. Headers, blank lines and quoted line breaks explain why there are
+    fewer records than lines.
+    """
     workspace = Workspace(spark, work_dir)
     bodies = successful(read_table(spark, data_dir, "source_fetches")).select("fetch_id", "url", "body")
     files = CsvFiles(landed_files(land_bodies(bodies, workspace.folder("attempts"), "fetch_id"), "fetch_id", "url"))
@@ -55,21 +65,33 @@ def validate_source_files(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 @job
 def scan_article_csv(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Read the usable source files, whatever their columns and order, into one typed table of articles."""
+    """Read the usable source files, whatever their columns and order, into one typed table of articles.
+
+    One row per record, known by its file's ``url`` and its zero-based ``record_no``. A cell is null if it
+    is a missing-value marker, if its file lacks the column, or if it does not fit the column's type.
+    """
     files = CsvFiles(landed_files(_land(Workspace(spark, work_dir), data_dir), "url"))
     return files.read(ARTICLE_CSV_SCHEMA).drop("path").withColumnRenamed("id", "source_id")
 
 
 @job
 def infer_csv_column_types(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Give every column of every usable source file its type and its gaps, to show where the files drift apart."""
+    """Give every column of every usable source file its type and its gaps, to show where the files drift apart.
+
+    One row per header cell, with the ``inferred_type`` of all cells below it and how many of them are
+    missing.
+    """
     files = CsvFiles(landed_files(_land(Workspace(spark, work_dir), data_dir), "url"))
     return files.column_types().drop("path")
 
 
 @job
 def preprocess_source_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Turn the source files into the staged table, numbered across files by url, and read it back."""
+    """Turn the source files into the staged table, numbered across files by url, and read it back.
+
+    Unusable files are quarantined whole. One row per record of the others, with its new ``id``, where it
+    came from, and the ``text`` that will be embedded.
+    """
     workspace = Workspace(spark, work_dir)
     stage_landing(workspace, _land(workspace, data_dir))
     staged = workspace.table("staged").read()

@@ -21,7 +21,11 @@ from findling.streaming.upserts import follow_staged, follow_upserts
 
 @job
 def stream_source_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Keep a table of article texts current as downloads arrive, replacing a source's rows with each newer file."""
+    """Keep a table of article texts current as downloads arrive, replacing a source's rows with each newer file.
+
+    Streams ``source_fetches``. One row per record of each url's newest successful download; if that file is
+    unusable, it is quarantined and the url has no rows.
+    """
     workspace = Workspace(spark, work_dir)
     follow_downloads(stream_table(spark, data_dir, "source_fetches"), workspace).awaitTermination()
     return current_articles(workspace)
@@ -31,7 +35,11 @@ def stream_source_files(spark: SparkSession, data_dir: str, *, work_dir: str | N
 def stream_embed_staged(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Embed staged rows into an index as they arrive, instead of waiting for the weekly load."""
+    """Embed staged rows into an index as they arrive, instead of waiting for the weekly load.
+
+    Streams ``staged_articles``, quarantining the unreadable ones. One row per id, with the highest
+    ``line_key`` that came for it, however late.
+    """
     workspace = Workspace(spark, work_dir)
     index = workspace.index()
     if not index.exists():
@@ -42,7 +50,11 @@ def stream_embed_staged(
 
 @job
 def stream_vector_upserts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Apply upserts to the stored index as they arrive, however late or often they come."""
+    """Apply upserts to the stored index as they arrive, however late or often they come.
+
+    Streams ``vector_upserts`` into an index that starts as ``vector_records``, quarantining invalid rows.
+    One row per id, just as after a single merge of them all.
+    """
     workspace = Workspace(spark, work_dir)
     index = starting_index(workspace, data_dir)
     follow_upserts(_arriving_upserts(spark, data_dir), index, workspace).awaitTermination()
@@ -53,7 +65,11 @@ def stream_vector_upserts(spark: SparkSession, data_dir: str, *, work_dir: str |
 def stream_search_requests(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Answer text searches from the stored article index as they arrive, writing each answer exactly once."""
+    """Answer text searches from the stored article index as they arrive, writing each answer exactly once.
+
+    Streams ``search_requests``, after indexing ``articles`` if need be. Returns the table ``answers``, with
+    one row per request and match.
+    """
     workspace = Workspace(spark, work_dir)
     index = workspace.index()
     if not index.exists():
@@ -64,7 +80,11 @@ def stream_search_requests(
 
 @job
 def stream_standing_queries(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Keep each query vector's five best matches current while records are inserted and replaced."""
+    """Keep each query vector's five best matches current while records are inserted and replaced.
+
+    Streams ``vector_upserts`` into an index that starts as ``vector_records``. One row per query and match,
+    just as an exact search of the final index would give.
+    """
     workspace = Workspace(spark, work_dir)
     index, queries = starting_index(workspace, data_dir), sound_queries(spark, data_dir)
     follow_standing_queries(_arriving_upserts(spark, data_dir), queries, index, workspace).awaitTermination()
@@ -73,7 +93,11 @@ def stream_standing_queries(spark: SparkSession, data_dir: str, *, work_dir: str
 
 @job
 def stream_load_counts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Watch a running load: the records sent in each hour, and how many were invalid or late."""
+    """Watch a running load: the records sent in each hour, and how many were invalid or late.
+
+    Streams ``vector_upserts``, counting each ``seq`` once. Returns the table ``load_counts``, with one row
+    per UTC hour of sending.
+    """
     workspace = Workspace(spark, work_dir)
     follow_load_counts(stream_table(spark, data_dir, "vector_upserts"), workspace).awaitTermination()
     return workspace.table(LOAD_COUNTS).read()

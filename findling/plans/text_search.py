@@ -41,7 +41,10 @@ def search_sample_question(
     preview_width: int = PREVIEW_WIDTH,
     encoder: Encoder = HashEncoder(),
 ) -> DataFrame:
-    """Answer one question straight from the articles, with each match as a printable line."""
+    """Answer one question straight from the articles, with each match as a printable line.
+
+    Nothing is stored: ``articles`` are embedded and scored in one pass. One row per match, ranked from 1.
+    """
     matches = ask(prepared_articles(spark, data_dir), question, encoder, k)
     return format_matches(matches, preview_width).select("rank", "id", "score", "line")
 
@@ -50,7 +53,11 @@ def search_sample_question(
 def search_document_headings(
     spark: SparkSession, data_dir: str, *, question: str = SAMPLE_QUESTION, encoder: Encoder = HashEncoder()
 ) -> DataFrame:
-    """Answer one question over plain documents, whose first two lines serve as title and subtitle."""
+    """Answer one question over plain documents, whose first two lines serve as title and subtitle.
+
+    A document's id is its position by ``doc_id`` in ``documents``. One row for each of the five best
+    matches, with a preview of its heading.
+    """
     headings = read_table(spark, data_dir, "documents").selectExpr(
         "doc_id",
         r"nullif(split_part(text, '\n', 1), '') AS title",
@@ -64,7 +71,11 @@ def search_document_headings(
 def search_saved_questions(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
 ) -> DataFrame:
-    """Store the article index, open it by name and give every saved question its five matches."""
+    """Store the article index, open it by name and give every saved question its five matches.
+
+    One row per question of ``saved_questions`` and match, with the article's text. There is no threshold,
+    so a question without words gets the lowest ids; one without text gets no rows.
+    """
     workspace = Workspace(spark, work_dir)
     build_index(workspace.index(INDEX_NAME), prepared_articles(spark, data_dir), encoder)
     matches = search_index(workspace.indexes.open(INDEX_NAME), read_table(spark, data_dir, "saved_questions"), encoder)
@@ -89,7 +100,11 @@ def sentence_model_index_and_search(
 
 @job
 def answer_search_requests(spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder()) -> DataFrame:
-    """Answer every request of the search log with its own number of matches and its own metadata switch."""
+    """Answer every request of the search log with its own number of matches and its own metadata switch.
+
+    One row per request of ``search_requests`` and match among ``articles``. A repeated delivery counts
+    once. A request without text, or for fewer than one match, gets no rows.
+    """
     articles, requests = prepared_articles(spark, data_dir), _distinct_requests(spark, data_dir)
     answers = answer_requests(articles, requests, encoder, carry=["metadata"])
     return answers.select("request_id", "rank", "id", "score", shown_title())
@@ -97,7 +112,11 @@ def answer_search_requests(spark: SparkSession, data_dir: str, *, encoder: Encod
 
 @job
 def article_exposure(spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder()) -> DataFrame:
-    """Count how often the logged searches show each article, to find those that dominate or never appear."""
+    """Count how often the logged searches show each article, to find those that dominate or never appear.
+
+    One row per article: the requests of ``search_requests`` that show it, those that put it first, and its
+    ``best_rank``, which is null if it is never shown.
+    """
     articles, requests = prepared_articles(spark, data_dir), _distinct_requests(spark, data_dir)
     return exposure(articles, requests, encoder)
 
@@ -106,14 +125,21 @@ def article_exposure(spark: SparkSession, data_dir: str, *, encoder: Encoder = H
 def poorly_answered_searches(
     spark: SparkSession, data_dir: str, *, min_score: float = 0.5, encoder: Encoder = HashEncoder()
 ) -> DataFrame:
-    """List the logged searches that no article matches well, with how often they were asked: gaps in the corpus."""
+    """List the logged searches that no article matches well, with how often they were asked: gaps in the corpus.
+
+    One row per text of ``search_requests`` whose best match scores below ``min_score``, with that match.
+    """
     articles, requests = prepared_articles(spark, data_dir), _distinct_requests(spark, data_dir)
     return weak_answers(articles, requests, encoder, min_score)
 
 
 @job
 def fused_encoder_search(spark: SparkSession, data_dir: str, *, k: int = TOP_K, depth: int = 50) -> DataFrame:
-    """Rank articles for each saved question by shared words and by the word model, and fuse the two rankings."""
+    """Rank articles for each saved question by shared words and by the word model, and fuse the two rankings.
+
+    Each ranking is ``depth`` long. One row per question and fused match, with its place in either ranking,
+    or null where only the other found it.
+    """
     prepared, questions = prepared_articles(spark, data_dir), read_table(spark, data_dir, "saved_questions")
     rankings = {
         name: search_texts(prepared, questions, encoder, depth, include_metadata=False)
@@ -124,7 +150,11 @@ def fused_encoder_search(spark: SparkSession, data_dir: str, *, k: int = TOP_K,
 
 @job
 def frequent_search_texts(spark: SparkSession, data_dir: str, *, min_share: float = FREQUENT_SHARE) -> DataFrame:
-    """Find the searches, ignoring case and punctuation, that are common enough to keep answers ready for."""
+    """Find the searches, ignoring case and punctuation, that are common enough to keep answers ready for.
+
+    One row per ``search_key`` with at least ``min_share`` of the rows of ``search_requests`` that hold any
+    words. Repeated deliveries count, because each costs a search.
+    """
     frequent = frequent_searches(read_table(spark, data_dir, "search_requests"), min_share)
     return frequent.withColumnRenamed("n_requests", "estimated_count")
 
@@ -139,7 +169,11 @@ def precompute_frequent_answers(
     encoder: Encoder = HashEncoder(),
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Store the matches of the most common searches as a small table that a site can serve without searching."""
+    """Store the matches of the most common searches as a small table that a site can serve without searching.
+
+    The searches are those of :func:`frequent_search_texts`. Writes and returns the table
+    ``frequent_answers``, with one row per ``search_key`` and match among ``articles``.
+    """
     frequent = frequent_searches(read_table(spark, data_dir, "search_requests"), min_share)
     questions = frequent.withColumn("query_text", F.col("search_key"))
     matches = search_texts(prepared_articles(spark, data_dir), questions, encoder, k, key="search_key")

@@ -1,4 +1,7 @@
-"""Jobs that search the dumped index exactly with query vectors."""
+"""Jobs that search the dumped index, ``vector_records``, exactly with ``vector_queries``.
+
+Records and queries with a damaged vector take no part.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +16,10 @@ from findling.sources.tables import read_table
 
 @job
 def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each query vector as many matches as it asks for, with titles unless it declines them."""
+    """Give each query vector as many matches as it asks for, with titles unless it declines them.
+
+    One row per query and match, ranked from 1. A null ``top_k`` means five, and zero or less gives no rows.
+    """
     queries = sound_queries(spark, data_dir)
     matches = top_k(sound_records(spark, data_dir), queries, wanted_matches(), carry=["metadata"])
     options = queries.select("query_id", "include_metadata")
@@ -22,7 +28,11 @@ def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def search_with_pending_upserts(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
-    """Search the index as it will be once its upserts are merged, marking the matches that are still ``pending``."""
+    """Search the index as it will be once its upserts are merged, marking the matches that are still ``pending``.
+
+    Nothing is written. One row per query and match; a vector that ``vector_upserts`` replaces never
+    matches.
+    """
     merged = merge_records(sound_records(spark, data_dir), sound_upserts(spark, data_dir), "seq")
     matches = top_k(merged, sound_queries(spark, data_dir), k, carry=["metadata", "seq"])
     return matches.selectExpr("query_id", "rank", "id", "score", "metadata.title", "seq IS NOT NULL AS pending")
@@ -30,7 +40,11 @@ def search_with_pending_upserts(spark: SparkSession, data_dir: str, *, k: int =
 
 @job
 def search_within_publication(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
-    """Search only the publication that each query names, filtering before ranking so that lists stay full."""
+    """Search only the publication that each query names, filtering before ranking so that lists stay full.
+
+    One row per query and match. A query without a publication searches all records, and one with an unknown
+    publication gets no rows.
+    """
     records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
     matches = top_k(records, queries, k, within="publication", carry=["publication", "metadata"])
     return matches.select("query_id", "rank", "id", "score", "publication", "metadata.title")
@@ -38,7 +52,10 @@ def search_within_publication(spark: SparkSession, data_dir: str, *, k: int = TO
 
 @job
 def search_above_score(spark: SparkSession, data_dir: str, *, min_score: float = 0.6) -> DataFrame:
-    """Return every record that matches a query well enough, however many, for collections and alerts."""
+    """Return every record that matches a query well enough, however many, for collections and alerts.
+
+    One row per query and record that scores at least ``min_score``, in no particular order.
+    """
     records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
     matches = matches_above(records, queries, min_score, carry=["metadata"])
     return matches.select("query_id", "id", "score", "metadata.title")
@@ -46,26 +63,42 @@ def search_above_score(spark: SparkSession, data_dir: str, *, min_score: float =
 
 @job
 def search_distinct_titles(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
-    """Give each query different texts, folding the records that repeat a title into their best one."""
+    """Give each query different texts, folding the records that repeat a title into their best one.
+
+    One row per query and title, with ``n_copies``, the number of records that have it. Records without a
+    title are never folded.
+    """
     return top_distinct_titles(sound_records(spark, data_dir), sound_queries(spark, data_dir), k)
 
 
 @job
 def related_records_in_publication(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
-    """Find each record's closest other records in its own publication, exactly."""
+    """Find each record's closest other records in its own publication, exactly.
+
+    One row per record, named by ``from_id``, and match. A record without a publication, or alone in its
+    own, has no rows.
+    """
     return related_within(sound_records(spark, data_dir), "publication", k)
 
 
 @job
 def rescore_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the records that readers rated for each query and put all of them in order of score."""
+    """Fetch the records that readers rated for each query and put all of them in order of score.
+
+    One row per pair of query and record in ``relevance_labels``. Score and rank are null if either is
+    unknown or has a damaged vector.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("relevance_labels", "vector_records", "vector_queries"))
     return rescore(*tables)
 
 
 @job
 def diversified_top_k(spark: SparkSession, data_dir: str, *, k: int = TOP_K, pool: int = 50) -> DataFrame:
-    """Choose matches that fit the query but differ from each other, so that near copies do not fill the list."""
+    """Choose matches that fit the query but differ from each other, so that near copies do not fill the list.
+
+    Picks ``k`` of each query's best ``pool`` records. One row per pick, ranked in the order of picking,
+    with its ``gain``: its score less its closeness to the earlier picks.
+    """
     return diversify(sound_records(spark, data_dir), sound_queries(spark, data_dir), k, pool)
 
 
@@ -73,6 +106,10 @@ def diversified_top_k(spark: SparkSession, data_dir: str, *, k: int = TOP_K, poo
 def feedback_refined_search(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, n_refinements: int = 3, depth: int = 20
 ) -> DataFrame:
-    """Pull each query towards its own best matches a few times, to reach records that one search misses."""
+    """Pull each query towards its own best matches a few times, to reach records that one search misses.
+
+    One row per query and final match, scored against the refined vector. ``is_new`` marks the matches that
+    the plain search would not have returned.
+    """
     records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
     return refine_by_feedback(records, queries, k, n_refinements, depth)

@@ -78,7 +78,9 @@ def refresh_and_search(
 ) -> DataFrame:
     """Run the whole weekly refresh over the logged downloads, then prove the new index with one question.
 
-    Returns the five best matches with their text and preview, and ``n_indexed``, the index's size.
+    Lands ``source_fetches``, stages the usable files' articles, replaces the index and searches it; see
+    :func:`refresh_index` for retries. Returns the five best matches with their text and preview, and
+    ``n_indexed``, the index's size.
     """
     workspace = Workspace(spark, work_dir)
     fetches = read_table(spark, data_dir, "source_fetches")

@@ -21,6 +21,7 @@ from findling.operators.joins import measured
 from findling.runtime import broadcast_budget, task_count
 from findling.sources import buckets, storage
 
+MAX_APPENDED_FOLDERS = 256
 MAX_CHANGE_FOLDERS = 24
 MAX_CHANGED_SHARE = 0.25
 _BYTES_PER_JOIN_ENTRY = 32
@@ -153,13 +154,21 @@ class VersionedTable:
         return part.n_rows
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one stream's micro-batch, unless they were added before a restart."""
+        """Add the rows of one stream's micro-batch, unless they were added before a restart.
+
+        A stream that runs for long would leave too many folders, so now and then the smaller half become one.
+        """
         part = self.write_part(rows)
         current = self._latest_or_blank(rows.schema)
-        if batch_id > current.properties.get("last_batch_id", -1):
-            properties = {**current.properties, "last_batch_id": batch_id}
-            base = _plus(current.base, part)
-            self._commit(current.followed_by("append", base=base, properties=properties, n_buckets=None))
+        if batch_id <= current.properties.get("last_batch_id", -1):
+            return
+        base = _plus(current.base, part)
+        if len(base) > MAX_APPENDED_FOLDERS:
+            smaller = sorted(base, key=base.get)[: len(base) // 2]
+            merged = self.write_part(self._scan(smaller, StructType.fromJson(current.schema)))
+            base = _plus({folder: n_rows for folder, n_rows in base.items() if folder not in smaller}, merged)
+        properties = {**current.properties, "last_batch_id": batch_id}
+        self._commit(current.followed_by("append", base=base, properties=properties, n_buckets=None))
 
     def write_changes(
         self, rows: DataFrame, key: str, deleted: bool = False, **totals: Column

@@ -139,6 +139,15 @@ def test_compacting_keeps_the_records_and_retires_the_old_folders(spark, index):
     assert index.table.retired_folders(keep_versions=1) == retired
 
 
+def test_appended_batches_count_once_and_stay_in_few_folders(spark, workspace, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDED_FOLDERS", 3)
+    table = workspace.table("log")
+    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+        table.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows(table.read()) == [(number,) for number in range(5)]
+    assert len(table.snapshot().base) == 3
+
+
 def test_a_repeated_id_needs_an_order(spark, index):
     with pytest.raises(DuplicateIdError, match="'a' comes 2 times"):
         index.upsert(writes(spark, ("a", 1), ("a", 2)))
