@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from findling.defaults import DIMENSION
 from findling.functions.matrices import round_scores, row_dots, row_lengths, to_matrix
 
+# Always true. A lambda keeps its operator from being fused with the rest of the stage, so the loops
+# over a vector beside it are compiled as small methods of their own. Inside one large fused method
+# they would run several times slower for the first few seconds of every stage.
+_COMPILE_APART = "forall(array(true), always -> always)"
+
 
 def has_finite_elements(vector: str = "embedding") -> Column:
     """Whether the vector has elements and none of them is null, NaN or infinite."""
-    # Unlike a lambda, these two stay inside generated code. NaN counts as the highest number, and
-    # a search that finds nothing gives null if the array holds a null.
-    return F.expr(f"(array_max({vector}) < float('Inf') AND NOT array_contains({vector}, float('-Inf'))) IS TRUE")
+    # NaN counts as the highest number, and a search that finds nothing gives null if the array holds a null.
+    is_finite = f"array_max({vector}) < float('Inf') AND NOT array_contains({vector}, float('-Inf'))"
+    return F.expr(f"({is_finite} AND {_COMPILE_APART}) IS TRUE")
 
 
 def is_valid_vector(vector: str = "embedding", dimension: int = DIMENSION) -> Column:
@@ -23,6 +28,12 @@ def is_valid_vector(vector: str = "embedding", dimension: int = DIMENSION) -> Co
     return F.expr(f"array_size({vector}) <=> {dimension}") & has_finite_elements(vector)
 
 
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash of vectors and other columns, to group rows by without shuffling the vectors."""
+    halves = F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)
+    return F.when(F.expr(_COMPILE_APART), F.concat_ws(":", *halves))
+
+
 def checksum(vector: Column | str = "embedding") -> Column:
     """The sum of each element times its one-based index: one number to compare stored vectors by."""
     return _per_row("checksum", lambda rows: np.einsum("ij,j->i", rows, np.arange(1.0, rows.shape[1] + 1)), vector)

@@ -30,21 +30,26 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or anti join in which the rows of one key are shared out by the hash of ``spread_by``.
+    """An inner, left or anti join in which the rows of a hot key are shared out by the hash of ``spread_by``.
 
-    A lookup row is copied only to the shares in which its key occurs, so rare keys cost nothing
-    extra and hot keys need not be known in advance.
+    The keys of ``rows`` are counted first. Only the lookup rows of hot ones are copied to every
+    share, so each side is shuffled once and other keys cost nothing extra.
     """
-    columns = [spread_by] if isinstance(spread_by, str) else spread_by
-    salted = rows.withColumn("_salt", salt(rows.sparkSession, *columns))
-    # The hints keep Spark from broadcasting by file size, which understates sparse vectors many times over.
-    copies = salted.select(on, "_salt").distinct().join(lookup.hint("merge"), on)
-    return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
+    spark, keys = rows.sparkSession, [on]
+    if hot := _hot_key_hashes(rows, on):
+        is_hot = F.xxhash64(F.col(on).try_cast(rows.schema[on].dataType)).isin(hot)
+        columns = [spread_by] if isinstance(spread_by, str) else spread_by
+        rows = rows.withColumn("_salt", F.when(is_hot, salt(spark, *columns)).otherwise(0))
+        last_salt = F.when(is_hot, _salt_count(spark) - 1).otherwise(0).cast("long")
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        keys.append("_salt")
+    # The hint keeps Spark from broadcasting by file size, which understates sparse vectors many times over.
+    return rows.join(lookup.hint("merge"), keys, how).drop("_salt")
 
 
 def salt(spark: SparkSession, *columns: str) -> Column:
     """A number that divides a hot key's rows by these columns, finely enough to even out hash collisions."""
-    return F.pmod(F.xxhash64(*columns), _SALTS_PER_CORE * parallelism(spark))
+    return F.pmod(F.xxhash64(*columns), _salt_count(spark))
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -59,6 +64,18 @@ def row_bytes_sql(schema: StructType) -> str:
     return " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in schema)
 
 
+def _salt_count(spark: SparkSession) -> int:
+    return _SALTS_PER_CORE * parallelism(spark)
+
+
+def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the keys that hold over half of one core's share of the rows; there can only be so many."""
+    n_shares, total = 2 * parallelism(rows.sparkSession), Observation()
+    counts = rows.groupBy(F.xxhash64(key)).count().observe(total, F.expr("sum(count) AS n_rows"))
+    largest = counts.orderBy(F.desc("count")).limit(n_shares).collect()
+    return [key_hash for key_hash, count in largest if count * n_shares > total.get["n_rows"]]
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
         content = f"octet_length({value})"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from findling.defaults import DIMENSION, TOP_K
 from findling.functions.matrices import to_matrix
 from findling.functions.ranking import Leaderboard
+from findling.functions.vectors import fingerprint
 from findling.learning.cells import CellRouter
 from findling.operators.approximate import search_cells
 from findling.operators.blocks import compare_mutually
@@ -57,8 +58,7 @@ def _with_stand_ins(records: DataFrame, alike_in: Sequence[str], k: int) -> Data
     Copies tie and lower ids win, so only the first ``k + 1`` of them can be anyone's match, and
     all have the same matches. A million copies thus cost no more scoring than ``k + 1``.
     """
-    identity = ", ".join([*alike_in, "embedding"])
-    keyed = records.withColumn("_vector", F.expr(f"concat(xxhash64({identity}), ':', xxhash64(1, {identity}))"))
+    keyed = records.withColumn("_vector", fingerprint(*alike_in, "embedding"))
     crowds = (
         keyed.select("_vector", "id", F.row_number().over(Window.partitionBy("_vector").orderBy("id")).alias("copy_no"))
         .where(f"copy_no <= {k + 2}")

@@ -14,7 +14,7 @@ from findling.operators.joins import lookup_join, salted_join
 from findling.operators.neighbours import related_within
 from findling.operators.search import format_matches, top_k
 from tests import support
-from tests.support import plan_of, ranking, rows
+from tests.support import plan_of, ranking, rows, shuffled_columns
 
 # From best to worst for the query (1, 0, 0): a long vector beats a unit one, and '10' comes before '2'.
 VECTORS = {
@@ -124,3 +124,12 @@ def test_a_salted_join_shares_out_a_hot_key(spark):
         per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 4000
     assert max(per_task) < 2000
+
+
+@pytest.mark.parametrize("key", ["id", "IF(id % 3 = 0, 7, id)"], ids=["even", "hot"])
+def test_a_salted_join_shuffles_the_lookup_once_whatever_the_types_of_the_keys(spark, key):
+    facts = spark.range(300).selectExpr("id", f"int({key}) AS key")
+    lookup = spark.range(300).selectExpr("id AS key", "array(id) AS payload")
+    joined = salted_join(facts, lookup, "key", spread_by="id")
+    assert sum("payload" in columns for columns in shuffled_columns(joined)) == 1
+    assert rows(joined) == rows(facts.join(lookup, "key"))
