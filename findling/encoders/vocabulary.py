@@ -14,7 +14,7 @@ from findling.defaults import BATCH_SIZE, DIMENSION
 from findling.encoders.base import Encoder, require_batch_size, text_batches
 from findling.encoders.hashing import TokenBatch, hashed_sums
 from findling.errors import MissingModelError
-from findling.functions.matrices import to_matrix, to_vectors, unit_rows
+from findling.functions.matrices import Decode, to_matrix, to_vectors, unit_rows
 from findling.functions.text import text_digest, tokens
 from findling.functions.vectors import is_valid_vector
 from findling.operators.joins import lookup_join, row_bytes_sql, salted_join
@@ -84,6 +84,17 @@ class VocabularyEncoder(Encoder):
         """Like :meth:`embed`, adding the text's ``n_tokens`` and how many are in the vocabulary, ``n_known``."""
         return self._with_encoded(rows, text, batch_size).drop("embedding").select("*", "_encoded.*").drop("_encoded")
 
+    def embed_for_search(self, rows: DataFrame, text: str) -> tuple[DataFrame, Decode]:
+        """If every task has the whole vocabulary, leave each text to the task that scores it."""
+        if self._n_shared < self.n_entries:
+            return super().embed_for_search(rows, text)
+        shared, add_up = self._all_entries, self._add_up
+
+        def encode_texts(texts: pa.ChunkedArray) -> np.ndarray:
+            return to_matrix(_encode(texts.combine_chunks(), shared.value, add_up, BATCH_SIZE).field("embedding"))
+
+        return rows.withColumn("embedding", F.col(text)), encode_texts
+
     @functools.cached_property
     def _all_entries(self) -> Broadcast:
         return _share(self._vocabulary)

@@ -24,7 +24,9 @@ def lookup_join(
     lookup, fits = measured(lookup)
     if fits:
         return rows.join(F.broadcast(lookup), on, how)
-    return salted_join(rows, lookup, on, spread_by=spread_by, how=how) if spread_by else rows.join(lookup, on, how)
+    if spread_by:
+        return salted_join(rows, lookup, on, spread_by=spread_by, how=how)
+    return rows.join(never_broadcast(lookup), on, how)
 
 
 def salted_join(
@@ -43,8 +45,12 @@ def salted_join(
         last_salt = F.when(is_hot, _salt_count(spark) - 1).otherwise(0).cast("long")
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         keys.append("_salt")
-    # The hint keeps Spark from broadcasting by file size, which understates sparse vectors many times over.
-    return rows.join(lookup.hint("merge"), keys, how).drop("_salt")
+    return rows.join(never_broadcast(lookup), keys, how).drop("_salt")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting by the size of the files, which understates sparse vectors many times over."""
+    return rows.hint("merge")
 
 
 def salt(spark: SparkSession, *columns: str) -> Column:

@@ -118,8 +118,9 @@ class ResumableLoad:
 
         for first in range(done + 1, goal + 1, plan["batches_per_step"]):
             done = min(first + plan["batches_per_step"] - 1, goal)
-            records = embed_records(rows.where(F.col("batch_no").between(first, done)), encoder, plan["batch_size"])
-            part = self.index.stage(records, spec)
+            n_rows = (done - first + 1) * plan["batch_size"]
+            due = even_out(rows.where(F.col("batch_no").between(first, done)), "id", n_rows)
+            part = self.index.stage(embed_records(due, encoder, plan["batch_size"]), spec)
             steps.append({"run_no": run_no, "first_batch": first, "last_batch": done, "part": asdict(part)})
             self._progress.record(f"step-{first:015d}", steps[-1])
             log.info("stored batches %d to %d of %d", first, done, plan["n_batches"])

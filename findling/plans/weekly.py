@@ -39,7 +39,8 @@ def refresh_index(
     ``land`` puts the source files in the folder it is given and describes them. A step that fails
     is tried once more. Finished steps are noted under ``run_name``, so starting a run of that name
     again, say from a scheduler, continues where it stopped. The old index stays until the new one
-    is complete, and for good if the sources hold fewer than ``min_records`` usable articles.
+    is complete. It also stays if the sources hold fewer than ``min_records`` usable articles; once
+    they are repaired, start a run of another name so that they are downloaded again.
     """
     folder = workspace.folder(f"runs/{run_name or uuid.uuid4().hex}")
     progress = Progress(workspace.spark, folder, RETRIES, retry_delay_seconds)

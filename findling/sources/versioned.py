@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findling.errors import NotPublishedError
-from findling.operators.joins import measured
+from findling.operators.joins import measured, never_broadcast
 from findling.runtime import broadcast_budget, task_count
 from findling.sources import buckets, storage
 
@@ -279,13 +279,13 @@ class VersionedTable:
             changed, fits = measured(changed)
         if fits or not snapshot.n_buckets:
             rows = self._scan([*snapshot.base, *snapshot.changes], schema)
-            return rows.join(F.broadcast(changed) if fits else changed, is_replaced, "left_anti")
+            return rows.join(F.broadcast(changed) if fits else never_broadcast(changed), is_replaced, "left_anti")
 
         path = storage.qualify(self.spark, f"{self.path}/{next(iter(snapshot.base))}")
         base = buckets.read_bucketed(self.spark, path, schema, snapshot.key, snapshot.n_buckets)
         # A hash join spares sorting the base, and a bucket's changed keys are at most a quarter of its rows.
         kept = base.join(changed.hint("shuffle_hash"), is_replaced, "left_anti")
-        return kept.union(changes.join(changed, is_replaced, "left_anti"))
+        return kept.union(changes.join(never_broadcast(changed), is_replaced, "left_anti"))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)

@@ -1,6 +1,7 @@
 """Answering text searches as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from findling.encoders.base import Encoder
@@ -19,14 +20,21 @@ def follow_requests(
 ) -> StreamingQuery:
     """Append each request's matches in the latest index to the table ``answers``, exactly once.
 
-    A request may be delivered again at any time, so its id stays in the stream's state for good.
+    A request may be delivered again at any time. The table itself tells which ones have been
+    answered, so no row is too late and no stream state is needed.
     """
     answers = workspace.table(ANSWERS)
     answers.create_if_missing(_SCHEMA)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        matches = answer_requests(index.read_for(encoder), materialize(batch), encoder)
+        matches = answer_requests(index.read_for(encoder), materialize(_unanswered(batch, answers.read())), encoder)
         answers.append_batch(matches.select("request_id", "rank", "id", "score"), batch_id)
 
-    first_deliveries = requests.select("request_id", "query_text", "top_k").dropDuplicates(["request_id"])
-    return start_batches(first_deliveries, workspace, ANSWERS, answer, every)
+    return start_batches(requests.select("request_id", "query_text", "top_k"), workspace, ANSWERS, answer, every)
+
+
+def _unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """One delivery of each request that has no answer yet. Answers outside their range of ids are not read."""
+    lowest, highest = requests.select(F.min("request_id"), F.max("request_id")).first()
+    answered = answers.where((F.col("rank") == 1) & F.col("request_id").between(lowest, highest))
+    return requests.distinct().join(answered, "request_id", "left_anti")
