@@ -8,7 +8,8 @@ partial results. There are two ways to arrange the meeting:
 * Otherwise both sides are hashed into blocks of bounded size, and each pair of blocks, a *tile*,
   is one group of a shuffle. Scopes are tiled separately, a large one into many tiles.
 
-Scopes are optional. A record has one, ``_scope``; a query has the array ``_scopes``, null meaning all.
+A *scope*, such as a publication, optionally limits who meets whom. A record has one, ``_scope``; a
+query has the array ``_scopes``, null meaning all.
 """
 
 from collections.abc import Callable, Iterable, Iterator

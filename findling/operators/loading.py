@@ -13,7 +13,7 @@ from findling.errors import EncoderMismatchError
 from findling.operators.joins import salted_join
 from findling.operators.prepare import batch_number
 from findling.operators.records import latest_by_key
-from findling.runtime import even_out
+from findling.runtime import even_out, parallelism, rows_per_task
 from findling.sources.index import IndexSpec, VectorIndex
 from findling.sources.progress import Progress
 from findling.sources.versioned import Part, VersionedTable
@@ -86,9 +86,14 @@ class ResumableLoad:
         self._progress = Progress(index.spark, f"{index.path}/loads/{name}/progress")
 
     def begin(
-        self, prepared: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE, batches_per_step: int = 10_000_000
+        self, prepared: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE, batches_per_step: int | None = None
     ) -> int:
-        """Store what is to be loaded, unless that was done before; returns the number of batches."""
+        """Store what is to be loaded, unless that was done before; returns the number of batches.
+
+        By default a step is one full task for every core, which is then the most that a crash can cost.
+        """
+        spark = self.index.spark
+        batches_per_step = batches_per_step or math.ceil(parallelism(spark) * rows_per_task(spark) / batch_size)
 
         def freeze() -> dict:
             n_rows = self._rows.overwrite(prepared.select("id", "metadata", batch_number(batch_size).alias("batch_no")))

@@ -77,10 +77,14 @@ def parallelism(spark: SparkSession) -> int:
     return n_cores if _is_local(spark) else max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """A task's share of rows that cost far more than their size suggests, such as texts to embed."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share rows that cost far more than their size suggests, such as texts to embed."""
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return max(parallelism(spark), math.ceil(n_rows / rows_per_task))
+    """Enough tasks to keep the cluster busy and to give none more than :func:`rows_per_task`."""
+    return max(parallelism(spark), math.ceil(n_rows / rows_per_task(spark)))
 
 
 def even_out(rows: DataFrame, key: str, n_rows: int) -> DataFrame:

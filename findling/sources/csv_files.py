@@ -114,10 +114,14 @@ class CsvFiles:
         A block either decides by itself whether it ends inside quotes, or passes on the state it
         was given, flipped or not. So the state after a block is the parity of the flips since the
         last deciding block, which two running totals give.
+
+        A file that ends inside quotes is unusable, and all its rest may be one cell. It is cut
+        between lines instead, which is enough to count them and to check the encoding.
         """
         blocks = files.selectExpr("*", f"explode(sequence(0L, n_bytes - 1, {piece_bytes}L)) AS start")
         blocks = self._share_out(blocks.selectExpr("*", f"least(start + {piece_bytes}, n_bytes) AS stop"))
         in_file = Window.partitionBy("path").orderBy("start")
+        whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         flip = F.expr("int(ends_open_if_closed)")
         decides = F.expr("ends_open_if_closed = ends_open_if_open OR start = 0")
         return (
@@ -125,8 +129,10 @@ class CsvFiles:
             .select("*", "states.*")
             .withColumn("flips", F.sum(flip).over(in_file))
             .withColumn("flips_undone", F.max(F.when(decides, F.col("flips") - flip)).over(in_file))
-            .withColumn("starts_open", F.lag(F.expr("(flips - flips_undone) % 2 = 1"), 1, False).over(in_file))
-            .withColumn("first_record", F.expr("IF(starts_open, start_if_open, start_if_closed)"))
+            .withColumn("ends_open", F.expr("(flips - flips_undone) % 2 = 1"))
+            .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
+            .withColumn("never_closes", F.last("ends_open").over(whole_file))
+            .withColumn("first_record", F.expr("IF(starts_open AND NOT never_closes, start_if_open, start_if_closed)"))
             .where("first_record IS NOT NULL")
             .withColumn("stop", F.coalesce(F.lead("first_record").over(in_file), "n_bytes"))
             .selectExpr(*self._labels, "first_record AS start", "stop")

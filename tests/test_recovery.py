@@ -15,7 +15,7 @@ from findling.operators.loading import ResumableLoad, build_index, embed_records
 from findling.operators.prepare import prepare
 from findling.plans.quality import upsert_if_quality_holds
 from findling.plans.weekly import refresh_and_search, refresh_index
-from findling.runtime import SHARED_FOLDER_SETTING, shared_folder
+from findling.runtime import ROWS_PER_TASK_SETTING, SHARED_FOLDER_SETTING, parallelism, shared_folder
 from findling.sources.landing import fetch_sources, land_fetches
 from findling.sources.workspace import Workspace
 from tests.odd_tables import write_tables
@@ -125,6 +125,14 @@ def test_a_crashed_load_stays_hidden_and_resumes_after_its_last_stored_step(spar
     assert rows(workspace.index().read()) == rows(embed_records(prepared(spark, texts), HashEncoder()))
 
 
+def test_a_load_stores_its_progress_whenever_every_core_has_done_a_task(spark, workspace):
+    load, n_cores = ResumableLoad(workspace.index(), "export"), parallelism(spark)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "3"}):
+        load.begin(prepared(spark, ["text"] * 4 * n_cores), HashEncoder(), batch_size=1)
+    assert load.run(HashEncoder())
+    assert [step["last_batch"] for step in load.steps()] == [3 * n_cores, 4 * n_cores]
+
+
 def test_the_weekly_run_retries_a_step_once_and_keeps_finished_steps(spark, workspace, tmp_path):
     fetches = spark.createDataFrame(
         [(1, "https://files.test/a", 200, b"title,subtitle\na,b\n"), (2, "https://files.test/b", 200, b"title\n")],

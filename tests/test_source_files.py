@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from findling.errors import DownloadError
+from findling.sources import csv_pieces
 from findling.sources.csv_files import CsvFiles, list_files
 from findling.sources.csv_pieces import count_lines
 from findling.sources.landing import fetch_sources
@@ -79,6 +80,18 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert max(count for _, count in per_task) < 10_000
 
 
+def test_a_large_file_whose_quote_never_closes_is_still_checked_in_small_pieces(spark, tmp_path, monkeypatch):
+    def summarise_if_small(path, start, stop):
+        if stop - start > 3000:
+            raise MemoryError("the piece is too large")
+        return csv_pieces.summarise(path, start, stop)
+
+    # Workers import the module afresh, so there the function above calls the real one.
+    monkeypatch.setattr(csv_pieces, "summarise", summarise_if_small)
+    files = files_of(spark, tmp_path, [b'title,subtitle\n"stray,quote\n' + b"a,b\n" * 10_000])
+    assert rows(CsvFiles(files, piece_bytes=2000).report().select("reason", "n_lines")) == [("open_quote", 10_002)]
+
+
 def test_downloads_land_byte_for_byte_and_replace_the_old_copy(spark, tmp_path):
     source, folder = tmp_path / "_export.csv", tmp_path / "landing"
     manifest = spark.createDataFrame([(source.as_uri(),)] * 2, "url string")
