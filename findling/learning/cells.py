@@ -60,7 +60,9 @@ class CellRouter:
         router = cls(centres, offsets)
         cells, n_seeds = np.unique(router._nearest(training.seeds, 1), return_counts=True)
         crowded = cells[n_seeds > _CROWDING * len(training.seeds) / n_centres].tolist()
-        n_probes = router._probes_needed(records, training.seeds[:_TRIAL_QUERIES], k, recall)
+        # Every record matches a zero vector equally well, so its first matches say nothing about the cells.
+        trials = training.seeds[training.seeds.any(axis=1)][:_TRIAL_QUERIES]
+        n_probes = router._probes_needed(records, trials, k, recall) if len(trials) else 1
         log.info("%d records in %d cells; a search probes %d", n_records, router.n_cells, n_probes)
         return replace(router, n_probes=n_probes, crowded=crowded)
 

@@ -53,6 +53,14 @@ def test_a_search_reads_only_probed_cells_but_always_fills_its_list(spark, works
     assert rows(cells.search(queries, k=60, n_probes=1)) == rows(top_k(cells.index.read(), queries, 60))
 
 
+def test_a_mass_of_zero_vectors_does_not_make_every_search_probe_more_cells(spark):
+    numbers = np.random.default_rng(0)
+    vectors = numbers.normal(size=(30, 64))[numbers.integers(30, size=2500)] + 0.1 * numbers.normal(size=(2500, 64))
+    vectors[2::3] = 0
+    router = CellRouter.fit(vector_table(spark, "id", vectors), len(vectors), 64, k=5, recall=0.95)
+    assert router.n_probes < router.n_cells / 5
+
+
 def test_the_copies_of_one_vector_are_written_by_many_tasks(spark, workspace):
     vectors = np.random.default_rng(0).normal(size=(3000, 8))
     vectors[::3] = vectors[0]
