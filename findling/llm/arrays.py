@@ -89,3 +89,8 @@ def from_binary(column: ArrowColumn, dtype: type | str) -> tuple[np.ndarray, np.
     byte_offsets = np.frombuffer(bounds, np.int64, len(cells) + 1, 8 * cells.offset)
     values = np.frombuffer(content or b"", np.uint8)[byte_offsets[0] : byte_offsets[-1]].view(dtype)
     return values, (byte_offsets - byte_offsets[0]) // values.itemsize
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a flat Spark schema such as ``"doc_id long, text string"``."""
+    return pa.schema((name, "int64" if kind == "long" else kind) for name, kind in map(str.split, columns.split(",")))
