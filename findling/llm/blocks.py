@@ -42,7 +42,7 @@ class Blocks:
 
     def result_schema(self, columns: str) -> StructType:
         """The schema of a last pass, which hands back the caller's ``row`` and these columns."""
-        return StructType([self._rows.schema["row"], *StructType.fromDDL(columns)]).toNullable()
+        return StructType([self._rows.schema["row"], *StructType.fromDDL(columns)])
 
 
 def messages(block: pa.Table, slices: np.ndarray, **cells: pa.Array) -> pa.Table:
