@@ -38,6 +38,15 @@ def as_bytes(texts: ArrowColumn) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
+def lower_case(texts: ArrowColumn) -> ArrowColumn:
+    """The texts with the letters of all scripts lower-cased."""
+    try:
+        return pc.utf8_lower(texts)
+    except pa.ArrowInvalid:
+        # Spark lets strings hold bytes that are not UTF-8.
+        return pc.utf8_lower(pa.array([text.decode(errors="replace") for text in as_bytes(texts)]))
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view whose element ``i`` is bytes ``i`` to ``i + 7`` as a little-endian number."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
