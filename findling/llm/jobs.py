@@ -6,14 +6,22 @@ a new one in the session's shared folder.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findling.errors import MissingModelError
+from findling.llm.context_tree import ContextTreeModel
+from findling.llm.decontamination import find_contamination
+from findling.llm.language import LanguageModel
+from findling.llm.near_duplicates import find_near_duplicates
 from findling.llm.packing import pack_by_retrieval
+from findling.llm.quality import apply_quality_rules
+from findling.llm.sharding import plan_shards
 from findling.llm.substrings import remove_repeated_passages
 from findling.llm.token_files import read_token_files, write_token_files
 from findling.llm.tokenizer import DocumentTokenizer
+from findling.llm.unigrams import UnigramModel
+from findling.llm.warc import WebArchive
 from findling.runtime import new_folder
 from findling.sources.tables import table_path
 
@@ -55,8 +63,67 @@ def pack_related_documents(spark: SparkSession, data_dir: str, tokenizer_path: s
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, look every URL up in their index, and describe the records found."""
+    pages, archive = read_input(spark, data_dir, "pages"), WebArchive(spark, folder or new_folder(spark))
+    archive.write(pages)
+    records = archive.read(archive.index.find_urls(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words each document loses to earlier passages of 20 words, with a digest of the words it keeps."""
     shortened = remove_repeated_passages(read_input(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its group of near copies, by shingles of four words and a similarity of 80 percent."""
+    return find_near_duplicates(read_input(spark, data_dir, "documents"), shingle_words=4)
+
+
+def score_with_context_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from four fifths of the documents, and score all of them by context trees and by single words."""
+    docs = read_input(spark, data_dir, "documents").select(
+        "doc_id", "text", (_fold(5) == 1).alias("held_out"), F.xxhash64("text").alias("content")
+    )
+    training = docs.where("NOT held_out")
+    words, trees = UnigramModel(training), ContextTreeModel(training, fold_case=True)
+    keys = ["doc_id", "held_out", "content"]
+    scored = trees.score(docs).join(words.score(docs).dropDuplicates(keys), keys)
+    n_trained = F.lit(words.n_tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", n_trained, "base_score", "score", "bits_per_byte")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and say whether enough of it is left without its source's boilerplate lines."""
+    judged = apply_quality_rules(read_input(spark, data_dir, "documents"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, "base_failed", "kept", "n_lines_removed", "n_words_left")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict one for all of them."""
+    docs = read_input(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    model = LanguageModel.train(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "family")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document that holds a benchmark item, with the item and the number of word edits between them."""
+    return find_contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+
+
+def shard_by_metadata(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
+    """Place every document in one of several shards of equal bytes, by its language, source and length.
+
+    ``law`` names what is balanced. Balancing bytes makes no promise about a further shard, so ``grown_shard`` is null.
+    """
+    plan = plan_shards(read_input(spark, data_dir, "documents"), ["lang", "source", "n_chars"], n_shards=n_shards)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
