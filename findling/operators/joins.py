@@ -10,6 +10,8 @@ from findling.runtime import broadcast_budget, materialize, parallelism
 
 _SLOT_BYTES = 8
 _FLOAT_BYTES = 4
+# What a broadcast's hash table spends on a row besides its columns.
+_ENTRY_BYTES = 56
 _SALTS_PER_CORE = 4
 
 
@@ -61,7 +63,7 @@ def salt(spark: SparkSession, *columns: str) -> Column:
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize ``rows`` and say whether they fit the broadcast budget."""
     size = Observation()
-    stored = materialize(rows.observe(size, F.expr(f"sum({row_bytes_sql(rows.schema)}) AS n_bytes")))
+    stored = materialize(rows.observe(size, F.expr(f"sum({_ENTRY_BYTES} + {row_bytes_sql(rows.schema)}) AS n_bytes")))
     return stored, (size.get["n_bytes"] or 0) <= broadcast_budget(rows.sparkSession)
 
 
