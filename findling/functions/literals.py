@@ -48,10 +48,12 @@ def _decode(cell: str | None) -> tuple[str | None, str | None]:
     if cell is None:
         return None, "missing_cell"
     try:
-        value = ast.literal_eval(cell)
+        tree = ast.parse(cell.lstrip(" \t"), mode="eval")
+        value = ast.literal_eval(tree)
     except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
         return None, "not_literal"
-    if not isinstance(value, dict):
+    # The literal parser lets one call through: set().
+    if not isinstance(value, dict) or any(isinstance(node, ast.Call) for node in ast.walk(tree)):
         return None, "not_literal"
     if not isinstance(value.get("title"), str):
         return None, "no_title"

@@ -2,14 +2,14 @@
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from findling.defaults import MISSING_TEXT, PREVIEW_WIDTH
 
-# A token is a maximal run of Unicode letters or numbers, in Java's and in Python's notation.
-_JAVA_TOKEN = r"[\p{L}\p{N}]+"
-_PYTHON_TOKEN = re.compile(r"[^\W_]+")
+# A token is a maximal run of Unicode letters or numbers.
+_TOKEN = re.compile(r"[^\W_]+")
 
 
 def fill_missing(column: str, filler: str = MISSING_TEXT) -> Column:
@@ -27,19 +27,29 @@ def article_text(filler: str = MISSING_TEXT) -> Column:
     return combine_text("title", "subtitle", filler=filler)
 
 
-def tokens(text: Column | str) -> Column:
+def split_tokens(text: str) -> list[str]:
     """The tokens of the lowercased text, in order, repeats included."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_JAVA_TOKEN), 0)
+    return _TOKEN.findall(text.lower())
 
 
-def split_tokens(text: str) -> list[str]:
-    """:func:`tokens` for one string, as encoders need it inside a task."""
-    return _PYTHON_TOKEN.findall(text.lower())
+def tokens(text: Column | str) -> Column:
+    """:func:`split_tokens` for a column.
+
+    The JVM's regular expressions follow an older Unicode than the encoders do, and would miss newer letters.
+    """
+
+    @F.arrow_udf("array<string>")
+    def split_texts(texts: pa.Array) -> pa.Array:
+        found = [None if one is None else split_tokens(one) for one in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return split_texts(text)
 
 
-def has_tokens(text: Column | str) -> Column:
-    """Whether the text holds any letter or number."""
-    return F.regexp_like(text, F.lit(_JAVA_TOKEN))
+def has_tokens(text: str) -> Column:
+    """Whether the text holds any letter or number. Only texts without an ASCII one leave the JVM."""
+    is_plain = F.regexp_like(text, F.lit("[A-Za-z0-9]"))
+    return is_plain | (F.array_size(tokens(F.when(~is_plain, F.col(text)))) > 0)
 
 
 def search_key(text: Column | str) -> Column:

@@ -1,15 +1,20 @@
 """Preparing text, numbering rows, and metadata cells."""
 
+import math
 import sys
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from findling.encoders.vocabulary import WordModelEncoder
 from findling.functions.literals import decode_metadata, encode_metadata
-from findling.functions.text import preview, split_tokens, tokens
+from findling.functions.text import has_tokens, preview, split_tokens, tokens
+from findling.learning.token_weights import token_weights
 from findling.operators.positions import with_positions
 from findling.operators.prepare import plan_batches, prepare
+from findling.operators.text_search import frequent_searches
 from tests.odd_tables import TEXTS
 from tests.support import plain_tokens, plan_of, rows
 
@@ -32,15 +37,29 @@ def test_prepare_fills_combines_and_replaces_the_source_id(spark, filler, expect
     assert rows(prepare(articles, filler=filler).select("id", "metadata.title")) == list(zip("0123", expected))
 
 
-def test_tokens_are_runs_of_letters_and_numbers_for_every_code_point():
-    characters = [chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code)) != "Cn"]
-    assert split_tokens(" ".join(characters)) == plain_tokens(" ".join(characters))
+def test_tokens_are_runs_of_letters_and_numbers_for_every_code_point(spark):
+    assigned = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    assert split_tokens(" ".join(assigned)) == plain_tokens(" ".join(assigned))
+    characters = spark.createDataFrame(pa.table({"text": assigned}))
+    found = characters.select("text", tokens("text").alias("tokens"), has_tokens("text").alias("any")).toArrow()
+    for text, own, has_any in zip(*found.to_pydict().values()):
+        assert (own, has_any) == (plain_tokens(text), bool(own))
 
 
-def test_the_jvm_and_the_encoders_find_the_same_tokens(texts):
+def test_columns_and_encoders_find_the_same_tokens(texts):
     assert rows(texts.select("text", tokens("text"))) == sorted((text, plain_tokens(text)) for text in PRESENT_TEXTS)
 
 
+def test_letters_of_a_recent_unicode_count_wherever_tokens_do(spark, either_size):
+    word = "\U00031350\U00031351"
+    texts = spark.createDataFrame([(word,), (word,), ("other",)], "text string")
+    assert dict(rows(token_weights(texts, 3)))[word] == pytest.approx(1 + math.log(4 / 3))
+    assert rows(frequent_searches(texts.toDF("query_text"), 0.5)) == [(word, 2)]
+    model = WordModelEncoder(spark.createDataFrame([(word, [2.0])], "token string, embedding array<float>"), 1)
+    embedded = model.embed_with_coverage(texts, "text").select("n_known", "embedding")
+    assert rows(embedded) == [(0, [0.0]), (1, [1.0]), (1, [1.0])]
+
+
 def test_previews_count_code_points_and_always_end_in_dots(texts):
     assert rows(texts.select("text", preview("text"))) == sorted((text, f"{text[:50]}...") for text in PRESENT_TEXTS)
 
@@ -58,6 +77,12 @@ def test_a_metadata_cell_is_never_run(spark, tmp_path):
     assert not (tmp_path / "ran").exists()
 
 
+def test_the_call_that_makes_an_empty_set_is_no_literal(spark):
+    cells = spark.createDataFrame([("{'title': 'a', 'x': set()}",), (" {'title': 'set()'}",)], "cell string")
+    decoded = cells.select(decode_metadata("cell").alias("decoded"))
+    assert rows(decoded.select("decoded.*")) == [(None, "not_literal"), ("set()", None)]
+
+
 @pytest.mark.parametrize("n_partitions", [1, 7])
 def test_positions_are_dense_and_balanced_however_the_keys_are_bunched(spark, n_partitions):
     backwards = spark.range(8999, -1, -1, n_partitions)
