@@ -75,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("urls", help="a text file, or a folder of them, with one source URL per line")
     refresh.add_argument("--run-name", help="give the same name again to continue a run that failed")
     refresh.add_argument("--skip-failed", action="store_true", help="go on without sources that cannot be downloaded")
+    refresh.add_argument("--allow-files", action="store_true", help="also accept file: URLs, read on the executors")
+    refresh.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="texts per call of the encoder")
     refresh.add_argument("--min-records", type=int, default=1, help="keep the old index if fewer articles arrive")
     refresh.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
     refresh.add_argument("--question", default=SAMPLE_QUESTION, help="what to ask the new index")
@@ -104,11 +106,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
     urls = spark.read.text(arguments.urls).selectExpr("trim(value) AS url").where("url != ''")
     refresh_index(
         Workspace(spark, arguments.work_dir),
-        lambda folder: fetch_sources(urls, folder, strict=not arguments.skip_failed),
+        lambda folder: fetch_sources(urls, folder, strict=not arguments.skip_failed, allow_files=arguments.allow_files),
         _encoder(spark, arguments),
         index_name=arguments.index,
         run_name=arguments.run_name,
         min_records=arguments.min_records,
+        batch_size=arguments.batch_size,
         retry_delay_seconds=arguments.retry_delay,
     )
     _search(arguments)

@@ -1,12 +1,13 @@
 """The weekly run, from downloads to a searchable index."""
 
+import functools
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findling.defaults import INDEX_NAME, SAMPLE_QUESTION
+from findling.defaults import BATCH_SIZE, INDEX_NAME, SAMPLE_QUESTION
 from findling.encoders.base import Encoder
 from findling.encoders.hashing import HashEncoder
 from findling.errors import TooFewRecordsError
@@ -32,6 +33,7 @@ def refresh_index(
     index_name: str = INDEX_NAME,
     run_name: str | None = None,
     min_records: int = 0,
+    batch_size: int = BATCH_SIZE,
     retry_delay_seconds: float = 0,
 ) -> int:
     """Land the sources, stage their articles and replace the index; returns the number of records loaded.
@@ -58,7 +60,7 @@ def refresh_index(
         articles = staged.snapshot(progress.result("stage"))
         # The staged files are as uneven as the sources, and embedding is the costly step.
         evened = even_out(staged.rows_of(articles), "id", articles.n_stored_rows)
-        return build_index(workspace.index(index_name), evened, encoder)
+        return build_index(workspace.index(index_name), evened, encoder, batch_size)
 
     progress.once("land", land_sources)
     n_staged = staged.snapshot(progress.once("stage", stage_articles)).n_stored_rows
@@ -74,6 +76,7 @@ def refresh_and_search(
     *,
     question: str = SAMPLE_QUESTION,
     encoder: Encoder = HashEncoder(),
+    batch_size: int = BATCH_SIZE,
     run_name: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
@@ -84,8 +87,8 @@ def refresh_and_search(
     ``n_indexed``, the index's size.
     """
     workspace = Workspace(spark, work_dir)
-    fetches = read_table(spark, data_dir, "source_fetches")
-    n_indexed = refresh_index(workspace, lambda folder: land_fetches(fetches, folder), encoder, run_name=run_name)
+    land = functools.partial(land_fetches, read_table(spark, data_dir, "source_fetches"))
+    n_indexed = refresh_index(workspace, land, encoder, run_name=run_name, batch_size=batch_size)
     matches = ask(workspace.indexes.open(INDEX_NAME).read_for(encoder), question, encoder)
     return format_matches(matches).select(
         "rank", "id", "score", "metadata.title", "preview", F.lit(n_indexed).cast("long").alias("n_indexed")

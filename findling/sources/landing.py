@@ -1,8 +1,11 @@
 """Landing source files on shared storage, from the network or from a table of download attempts."""
 
+import contextlib
+import functools
 import hashlib
 import http.client
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 
@@ -66,14 +69,19 @@ def land_bodies(rows: DataFrame, folder: str, key: str) -> DataFrame:
     return materialize(placed.mapInArrow(land, _extended(placed.drop("body").schema, _MEASURES)))
 
 
-def fetch_sources(manifest: DataFrame, folder: str, fetch: Fetch | None = None, strict: bool = True) -> DataFrame:
+def fetch_sources(
+    manifest: DataFrame, folder: str, fetch: Fetch | None = None, strict: bool = True, allow_files: bool = False
+) -> DataFrame:
     """Download every distinct ``url`` on the executors, streaming each body to its file.
 
     Any status but 200 leaves the earlier copy alone. With ``strict`` it then raises
-    :class:`DownloadError`; otherwise the row has an ``error`` and no ``path``.
+    :class:`DownloadError`; otherwise the row has an ``error`` and no ``path``. A fault of the
+    storage is not the source's: it fails the task, which Spark runs again.
+
+    ``file:`` URLs could read anything on the executors, so they are refused without ``allow_files``.
     """
     spark = manifest.sparkSession
-    fetch = fetch or open_url
+    fetch = fetch or functools.partial(open_url, allow_files=allow_files)
     fields = pa.unify_schemas([_RESPONSE, _MEASURES])
     # The rows are tiny but slow, so the task count is fixed rather than left to their size.
     urls = manifest.select("url").dropna().distinct().repartition(2 * parallelism(spark), F.xxhash64("url"))
@@ -90,8 +98,11 @@ def fetch_sources(manifest: DataFrame, folder: str, fetch: Fetch | None = None,
     return sources
 
 
-def open_url(url: str) -> tuple[int, Iterable[bytes]]:
-    """The default :data:`Fetch`, for ``http``, ``https`` and ``file`` URLs."""
+def open_url(url: str, allow_files: bool = False) -> tuple[int, Iterable[bytes]]:
+    """The default :data:`Fetch`, for ``http`` and ``https`` URLs, and on request for ``file`` URLs."""
+    scheme = urllib.parse.urlsplit(url).scheme
+    if scheme not in ("http", "https") and not (allow_files and scheme == "file"):
+        raise ValueError(f"{scheme or 'relative'} URLs are not allowed")
     try:
         response = urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS)
     except urllib.error.HTTPError as refusal:
@@ -113,14 +124,27 @@ def _file_path(spark: SparkSession, folder: str, key: str) -> Column:
     return F.format_string("%s/%.2s/%s.csv", F.lit(storage.qualify(spark, folder)), digest, digest)
 
 
+@contextlib.contextmanager
+def _talking_to_source() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, ValueError, http.client.HTTPException) as error:
+        raise DownloadError(repr(error)) from error
+
+
 def _download(fetch: Fetch, url: str, path: str) -> dict:
+    def received(chunks: Iterable[bytes]) -> Iterator[bytes]:
+        with _talking_to_source():
+            yield from chunks
+
     try:
-        status, chunks = fetch(url)
+        with _talking_to_source():
+            status, chunks = fetch(url)
         if status != HTTP_OK:
             return {"http_status": status, "error": f"HTTP status {status}"}
-        return {"http_status": status, **_land(path, chunks)}
-    except (OSError, ValueError, http.client.HTTPException) as error:
-        return {"error": repr(error)}
+        return {"http_status": status, **_land(path, received(chunks))}
+    except DownloadError as error:
+        return {"error": str(error)}
 
 
 def _land(path: str, chunks: Iterable[bytes]) -> dict:

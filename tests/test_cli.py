@@ -16,7 +16,7 @@ def test_refresh_then_search_and_describe(tmp_path, capsys):
     (tmp_path / "export.csv").write_text("title,subtitle\nBread,A recipe\nWhat is,ethics in AI\n")
     (tmp_path / "urls.txt").write_text(f"{(tmp_path / 'export.csv').as_uri()}\n\n")
     work_dir = ["--work-dir", str(tmp_path / "work")]
-    cli.main(["refresh", str(tmp_path / "urls.txt"), *work_dir, "--top-k", "1"])
+    cli.main(["refresh", str(tmp_path / "urls.txt"), *work_dir, "--allow-files", "--top-k", "1", "--batch-size", "1"])
     cli.main(["search", "bread recipe", *work_dir, "--top-k", "1", "--preview-width", "5"])
     cli.main(["indexes", *work_dir])
     assert capsys.readouterr().out.splitlines() == [
@@ -31,7 +31,7 @@ def test_a_refresh_from_unusable_sources_publishes_nothing(tmp_path, capsys):
     (tmp_path / "urls.txt").write_text((tmp_path / "export.csv").as_uri())
     work_dir = ["--work-dir", str(tmp_path / "work")]
     with pytest.raises(SystemExit):
-        cli.main(["refresh", str(tmp_path / "urls.txt"), *work_dir])
+        cli.main(["refresh", str(tmp_path / "urls.txt"), *work_dir, "--allow-files"])
     cli.main(["indexes", *work_dir])
     printed = capsys.readouterr()
     assert printed.out == ""

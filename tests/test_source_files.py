@@ -2,6 +2,10 @@
 
 import hashlib
 import io
+import urllib.error
+import urllib.request
+import urllib.response
+import io
 import random
 from pathlib import Path
 
@@ -14,7 +18,7 @@ from findling.errors import DownloadError
 from findling.sources import csv_pieces
 from findling.sources.csv_files import CsvFiles, list_files
 from findling.sources.csv_pieces import count_lines
-from findling.sources.landing import fetch_sources
+from findling.sources.landing import fetch_sources, open_url
 from findling.sources.staging import stage_records
 from tests.odd_tables import CSV_FILES
 from tests.support import rows
@@ -97,7 +101,7 @@ def test_downloads_land_byte_for_byte_and_replace_the_old_copy(spark, tmp_path):
     manifest = spark.createDataFrame([(source.as_uri(),)] * 2, "url string")
     for body in (b"old", ARTICLES):
         source.write_bytes(body)
-        landed = fetch_sources(manifest, str(folder))
+        landed = fetch_sources(manifest, str(folder), allow_files=True)
     assert landed_bytes(folder) == [ARTICLES]
     assert rows(landed.select("n_bytes", "md5", "n_lines")) == [(len(ARTICLES), hashlib.md5(ARTICLES).hexdigest(), 12)]
 
@@ -120,3 +124,29 @@ def test_a_broken_transfer_leaves_the_earlier_copy_and_no_partial_file(spark, tm
     report = fetch_sources(manifest, str(tmp_path), lambda url: (200, breaks_off()), strict=False)
     assert rows(report.select("path", "error")) == [(None, "ConnectionError('reset')")]
     assert landed_bytes(tmp_path) == [b"whole"]
+
+
+def test_a_storage_fault_fails_the_task_instead_of_skipping_the_source(spark, tmp_path):
+    (tmp_path / "landing").write_text("a file where the folder should be")
+    manifest = spark.createDataFrame([("https://files.test/a",)], "url string")
+    with pytest.raises(Exception, match="Not a directory"):
+        fetch_sources(manifest, str(tmp_path / "landing"), lambda url: (200, [b"whole"]), strict=False)
+
+
+def test_a_manifest_cannot_read_local_files_unless_allowed(spark, tmp_path):
+    (tmp_path / "private").write_text("not for the index")
+    manifest = spark.createDataFrame([((tmp_path / "private").as_uri(),)], "url string")
+    with pytest.raises(DownloadError, match="file URLs are not allowed"):
+        fetch_sources(manifest, str(tmp_path / "landing"))
+
+
+@pytest.mark.parametrize(("status", "body"), [(200, b"body"), (206, b"body"), (404, b""), (503, b"")])
+def test_the_status_of_a_response_is_passed_on(monkeypatch, status, body):
+    def respond(url, timeout):
+        if status >= 400:
+            raise urllib.error.HTTPError(url, status, "refused", {}, None)
+        return urllib.response.addinfourl(io.BytesIO(body), {}, url, status)
+
+    monkeypatch.setattr(urllib.request, "urlopen", respond)
+    found, chunks = open_url("https://files.test/a")
+    assert (found, b"".join(chunks)) == (status, body)
