@@ -29,7 +29,7 @@ def embed_records(prepared: DataFrame, encoder: Encoder, batch_size: int = BATCH
 
 def build_index(index: VectorIndex, prepared: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> int:
     """Replace the index with the records of prepared rows; returns how many were loaded."""
-    return index.rebuild(embed_records(prepared, encoder, batch_size), IndexSpec.of(encoder))
+    return index.rebuild(embed_records(prepared, encoder, batch_size), IndexSpec.of(encoder), positional=True)
 
 
 def load_staged(
@@ -62,8 +62,9 @@ def refresh_reusing_vectors(
     wanted = prepared.selectExpr("id", "metadata.title AS text")
     unknown = wanted.select("text").distinct().join(stored.select("text").distinct(), "text", "left_anti")
     vectors = stored.dropDuplicates(["text"]).unionByName(encoder.embed(unknown, "text", batch_size))
-    records = salted_join(wanted, vectors, "text", spread_by="id", how="left")
-    return index.rebuild(records.selectExpr("id", "embedding", "named_struct('title', text) AS metadata"), index.spec())
+    matched = salted_join(wanted, vectors, "text", spread_by="id", how="left")
+    records = matched.selectExpr("id", "embedding", "named_struct('title', text) AS metadata")
+    return index.rebuild(records, index.spec(), positional=True)
 
 
 def reembed(index: VectorIndex, records: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> int:

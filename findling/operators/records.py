@@ -45,7 +45,7 @@ def split_records(records: DataFrame, dimension: int = DIMENSION) -> tuple[DataF
     return records.where(is_valid), records.where(~is_valid).withColumn("reason", record_problem(dimension))
 
 
-def latest_by_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
+def latest_by_key(rows: DataFrame, key: str, order_by: Column | str) -> DataFrame:
     """Each key's row with the highest ``order_by``. Every task sends on at most one row per key."""
     others = [column for column in rows.columns if column != key]
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), order_by).alias("_row"))

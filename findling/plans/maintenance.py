@@ -5,6 +5,8 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from findling.defaults import INDEX_NAME
+from findling.errors import FindlingError
 from findling.functions.times import in_utc_week, utc_week
 from findling.operators.audits import index_health, load_audit, merge_preview, text_mismatches, withdrawn_records
 from findling.operators.records import split_records
@@ -33,18 +35,23 @@ def upsert_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 
 @job
-def weekly_index_versions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def weekly_index_versions(
+    spark: SparkSession, data_dir: str, *, max_weeks: int = 520, work_dir: str | None = None
+) -> DataFrame:
     """Publish one index version per week of received upserts, then reopen and total every version.
 
     Version 0 is ``vector_records``. Weeks start on Monday in UTC, and a late upsert never overwrites a
     higher ``seq``. One row per version, with its size and how many of its records come from upserts.
+    Every week is a load of its own, so upserts from more than ``max_weeks`` weeks are refused.
     """
+    upserts = sound_upserts(spark, data_dir)
+    weeks = sorted(row[0] for row in upserts.select(utc_week("received_at")).distinct().take(max_weeks + 1))
+    if len(weeks) > max_weeks:
+        raise FindlingError(f"the upserts were received in more than {max_weeks} different weeks")
+
     index = Workspace(spark, work_dir).index()
     index.rebuild(records_to_store(spark, data_dir), IndexSpec())
     first_version = index.version()
-
-    upserts = sound_upserts(spark, data_dir)
-    weeks = sorted(row[0] for row in upserts.select(utc_week("received_at")).distinct().collect())
     for week in weeks:
         index.upsert(upserts.where(in_utc_week("received_at", week)).select(*UPSERT_COLUMNS), order_by="seq")
 
@@ -61,6 +68,30 @@ def weekly_index_versions(spark: SparkSession, data_dir: str, *, work_dir: str |
     return functools.reduce(DataFrame.union, totals)
 
 
+@job
+def roll_back_index(
+    spark: SparkSession, data_dir: str, *, version: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Undo a load by publishing an earlier version of the index again, and list what readers see before and after.
+
+    Publishes ``vector_records`` and then ``vector_upserts``, and restores ``version``, by default the one before the
+    upserts. An unknown version is refused, and no record is copied. One row per ``phase`` and record.
+    """
+    indexes = Workspace(spark, work_dir).indexes
+
+    def as_readers_see_it(phase: str) -> DataFrame:
+        records = listing(indexes.open(INDEX_NAME).read_with_last_seq())
+        return records.select(F.lit(phase).alias("phase"), "id", "title", "publication", "checksum", "last_seq")
+
+    index = indexes.index(INDEX_NAME)
+    index.rebuild(records_to_store(spark, data_dir), IndexSpec())
+    last_good = index.version()
+    index.upsert(sound_upserts(spark, data_dir).select(*UPSERT_COLUMNS), order_by="seq")
+    before = as_readers_see_it("before")
+    index.roll_back(last_good if version is None else version)
+    return before.union(as_readers_see_it("after"))
+
+
 @job
 def prune_withdrawn_records(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Delete the records of articles withdrawn since last week, keep a list of their ids, and list what is left.

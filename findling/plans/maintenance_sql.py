@@ -4,6 +4,10 @@ from findling.plans.common_sql import CHECKSUM, MERGED, RECORDS, UPSERTS, WRITES
 
 MERGED_RECORDS = f"SELECT id, title, publication, {CHECKSUM} AS checksum, last_seq FROM {MERGED}"
 
+RECORDS_AROUND_ROLLBACK = f"""
+    SELECT 'before' AS phase, * FROM ({MERGED_RECORDS})
+    UNION ALL SELECT 'after', id, title, publication, {CHECKSUM}, NULL FROM {RECORDS}"""
+
 WEEKLY_VERSIONS = f"""
     WITH writes AS (
         SELECT id, last_seq, {CHECKSUM} AS checksum,

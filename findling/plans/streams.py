@@ -16,7 +16,7 @@ from findling.streaming.downloads import current_articles, follow_downloads
 from findling.streaming.monitoring import LOAD_COUNTS, follow_load_counts
 from findling.streaming.searches import ANSWERS, follow_requests
 from findling.streaming.standing import current_matches, follow_standing_queries
-from findling.streaming.upserts import follow_staged, follow_upserts
+from findling.streaming.upserts import follow_staged, follow_upserts, follow_writes
 
 
 @job
@@ -61,6 +61,19 @@ def stream_vector_upserts(spark: SparkSession, data_dir: str, *, work_dir: str |
     return listing(index.read_with_last_seq()).select("id", "title", "checksum", "last_seq")
 
 
+@job
+def stream_vector_deletes(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply deletes and upserts as they arrive, so that a late upsert cannot revive a deleted record.
+
+    Streams ``vector_upserts`` and ``vector_deletes`` into an index that starts as ``vector_records``, quarantining
+    invalid writes. An id's highest ``seq`` decides, and a delete wins a tie. One row per record that is left.
+    """
+    workspace = Workspace(spark, work_dir)
+    index, deletes = starting_index(workspace, data_dir), stream_table(spark, data_dir, "vector_deletes")
+    follow_writes(_arriving_upserts(spark, data_dir), deletes, index, workspace).awaitTermination()
+    return listing(index.read_with_last_seq()).select("id", "title", "publication", "checksum", "last_seq")
+
+
 @job
 def stream_search_requests(
     spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None

@@ -7,6 +7,10 @@ from findling.plans.vector_search_sql import MATCHES_WITH_PENDING
 
 FINAL_RECORDS = f"SELECT id, title, checksum, last_seq FROM ({MERGED_RECORDS})"
 
+RECORDS_AFTER_DELETES = f"""
+    SELECT merged.* FROM ({MERGED_RECORDS}) merged
+    ANTI JOIN vector_deletes gone ON gone.id = merged.id AND coalesce(gone.seq >= merged.last_seq, true)"""
+
 STORED_ANSWERS = f"SELECT request_id, rank, id, score FROM ({REQUEST_ANSWERS})"
 
 STANDING_MATCHES = f"SELECT query_id, rank, id, score FROM ({MATCHES_WITH_PENDING})"

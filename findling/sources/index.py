@@ -109,19 +109,24 @@ class VectorIndex:
         """Make the index an empty one, whether or not it existed."""
         self.publish([], StructType.fromDDL(RECORD_SCHEMA), spec)
 
-    def rebuild(self, records: DataFrame, spec: IndexSpec, cluster_by: str | None = None) -> int:
-        """Replace all records, whose ids must be unique, and return how many were loaded.
+    def rebuild(
+        self, records: DataFrame, spec: IndexSpec, cluster_by: str | None = None, positional: bool = False
+    ) -> int:
+        """Replace all records and return how many were loaded.
 
+        A repeated id refuses the load; ``positional`` ids cannot repeat, and are spared that check.
         ``cluster_by`` names a column by which the records come grouped; later rewrites keep them so.
         """
         part = self.stage(records, spec)
+        if not positional:
+            _refuse_repeated_ids(self.table.read_part(part, records.schema))
         self.table.publish([part], records.schema, asdict(spec), cluster_by)
         log.info("loaded %d records into %s", part.n_rows, self.path)
         return part.n_rows
 
     def stage(self, records: DataFrame, spec: IndexSpec) -> Part:
         """Write and validate records in one pass, without showing them to readers."""
-        part = self.table.write_part(records, n_invalid=_count_invalid(spec))
+        part = self.table.write_part(records, n_invalid=_count_invalid(records, spec))
         self._refuse_invalid(part, spec)
         return part
 
@@ -137,21 +142,27 @@ class VectorIndex:
         """
         if order_by is not None:
             return self.put(self.winners(updates, order_by))
-        repeated = updates.groupBy("id").count().where("count > 1 AND id IS NOT NULL").first()
-        if repeated:
-            raise DuplicateIdError(f"id {repeated.id!r} comes {repeated['count']} times; pass order_by")
+        _refuse_repeated_ids(updates, "; pass order_by")
         return self.put(updates)
 
+    def apply_writes(self, writes: DataFrame, order_by: str, is_delete: str) -> None:
+        """Apply upserts and deletes, told apart by the boolean column ``is_delete``, as one version.
+
+        An id's highest ``order_by`` decides, here and against all earlier loads, and a delete wins a tie.
+        """
+        self.put(self.winners(writes.withColumnRenamed(is_delete, "_deleted"), order_by))
+
     def winners(self, updates: DataFrame, order_by: str) -> DataFrame:
-        """Each id's newest update unless the index holds a newer one, with ``order_by`` as ``last_seq``."""
-        newest = latest_by_key(updates, "id", order_by).withColumnRenamed(order_by, "last_seq")
-        stored = self.read()
+        """Each id's newest update unless the index knows a newer write, with ``order_by`` as ``last_seq``."""
+        precedence = F.struct(F.col("last_seq"), _is_delete(updates).alias("deleted"))
+        newest = latest_by_key(updates.withColumnRenamed(order_by, "last_seq"), "id", precedence)
+        stored = self.table.read_with_marks()
         if "last_seq" not in stored.columns:
             return newest
-        # Only what was written after the oldest update can outrank one, and the scan skips older files.
-        recent = stored.where(F.col("last_seq") > updates.select(F.min(order_by)).first()[0])
-        applied = recent.selectExpr("id AS _id", "last_seq AS _applied")
-        return newest.join(applied, F.expr("id = _id AND last_seq < _applied"), "left_anti")
+        # Only what was written since the oldest update can outrank one, and the scan skips older files.
+        recent = stored.where(F.col("last_seq") >= updates.select(F.min(order_by)).first()[0])
+        applied = recent.selectExpr("id AS _id", "struct(last_seq, _deleted IS TRUE AS deleted) AS _applied")
+        return newest.join(applied, F.expr("id = _id") & (precedence < F.col("_applied")), "left_anti")
 
     def put(self, records: DataFrame) -> int:
         """Store records with unique ids, whatever the index holds under them; returns their number."""
@@ -163,13 +174,21 @@ class VectorIndex:
     def stage_changes(self, records: DataFrame) -> tuple[Part, Snapshot]:
         """The first half of :meth:`put`: the written records, and the version that they would make."""
         spec = self.spec()
-        part, draft = self.table.write_changes(records, "id", n_invalid=_count_invalid(spec))
+        part, draft = self.table.write_changes(
+            records, "id", _is_delete(records), n_invalid=_count_invalid(records, spec)
+        )
         self._refuse_invalid(part, spec)
         return part, draft
 
     def delete(self, ids: DataFrame) -> None:
-        """Remove the records whose ``id`` is listed. The others are neither rewritten nor renumbered."""
-        self.table.delete_keys(ids, "id")
+        """Remove the records whose ``id`` is listed. The others are neither rewritten nor renumbered.
+
+        A deleted record's ``last_seq`` is remembered, so only an ordered upsert with a higher one brings it back.
+        """
+        marks, stored = ids.select("id").distinct(), self.table.read_with_marks()
+        if "last_seq" in stored.columns:
+            marks = marks.join(stored.select("id", "last_seq").dropna(), "id", "left")
+        self.table.delete_keys(marks, "id")
 
     def roll_back(self, version: int) -> None:
         """Make an earlier version, with its declaration, the latest again."""
@@ -177,7 +196,8 @@ class VectorIndex:
 
     def _refuse_invalid(self, part: Part, spec: IndexSpec) -> None:
         if part.totals["n_invalid"]:
-            _, rejected = split_records(self.table.read_part(part, StructType.fromDDL(RECORD_SCHEMA)), spec.dimension)
+            written = self.table.read_part(part, StructType.fromDDL(f"{RECORD_SCHEMA}, _deleted boolean"))
+            _, rejected = split_records(written.where(~_is_delete(written)), spec.dimension)
             raise InvalidRecordsError(part.n_rows, dict(sorted(rejected.groupBy("reason").count().collect())))
 
 
@@ -213,5 +233,14 @@ class IndexStore:
         return index
 
 
-def _count_invalid(spec: IndexSpec) -> Column:
-    return F.count(F.when(~is_valid_record(spec.dimension), 1))
+def _is_delete(writes: DataFrame) -> Column:
+    return F.expr("_deleted IS TRUE") if "_deleted" in writes.columns else F.lit(False)
+
+
+def _count_invalid(writes: DataFrame, spec: IndexSpec) -> Column:
+    return F.count(F.when(~(_is_delete(writes) | is_valid_record(spec.dimension)), 1))
+
+
+def _refuse_repeated_ids(records: DataFrame, advice: str = "") -> None:
+    if repeated := records.groupBy("id").count().where("count > 1 AND id IS NOT NULL").first():
+        raise DuplicateIdError(f"id {repeated.id!r} comes {repeated['count']} times{advice}")

@@ -21,6 +21,7 @@ SCHEMAS = {
     ),
     "vector_records": _RECORD,
     "vector_upserts": f"seq bigint, batch_id bigint, {_RECORD}, sent_at timestamp, received_at timestamp",
+    "vector_deletes": "seq bigint, id string, received_at timestamp",
     "search_requests": (
         "request_id bigint, query_text string, top_k int, include_metadata boolean, "
         "requested_at timestamp, received_at timestamp"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findling.errors import NotPublishedError
-from findling.operators.joins import measured, never_broadcast
+from findling.operators.joins import measured, never_broadcast, salted_join
 from findling.runtime import broadcast_budget, task_count
 from findling.sources import buckets, storage
 
@@ -113,15 +113,17 @@ class VersionedTable:
 
     def rows_of(self, snapshot: Snapshot) -> DataFrame:
         """The rows that a snapshot describes, published or not."""
-        if not snapshot.changes:
-            return self._scan(snapshot.base, StructType.fromJson(snapshot.schema))
         return self._newest_rows(snapshot).where("_deleted IS NOT TRUE").drop("_version", "_deleted")
 
+    def read_with_marks(self) -> DataFrame:
+        """The latest rows together with the marks of deleted keys, for which ``_deleted`` is true."""
+        return self._newest_rows(self.snapshot()).drop("_version")
+
     def write_part(self, rows: DataFrame, **totals: Column) -> Part:
         """Write rows that no reader sees yet, taking the given aggregates in the same pass."""
         folder, seen = _new_folder(), Observation()
         measures = [total.alias(name) for name, total in totals.items()]
-        self._write(rows.observe(seen, F.expr("count(*) AS n_rows"), *measures), f"{self.path}/{folder}")
+        rows.observe(seen, F.expr("count(*) AS n_rows"), *measures).write.parquet(f"{self.path}/{folder}")
         counted = dict(seen.get)
         return Part(folder, counted.pop("n_rows"), counted)
 
@@ -171,11 +173,12 @@ class VersionedTable:
         self._commit(current.followed_by("append", base=base, properties=properties, n_buckets=None))
 
     def write_changes(
-        self, rows: DataFrame, key: str, deleted: bool = False, **totals: Column
+        self, rows: DataFrame, key: str, deleted: Column | bool = False, **totals: Column
     ) -> tuple[Part, Snapshot]:
         """Write rows that replace all stored rows of their keys; :meth:`publish_changes` shows them.
 
-        Columns that the table lacks are added to it, and are null in the older rows.
+        Columns that the table lacks are added to it, and are null in the older rows. A row that is
+        ``deleted`` becomes a mark, which readers do not see and which stays until its key is written again.
         """
         current = self._latest_or_blank(rows.schema)
         if current.key not in (None, key):
@@ -185,9 +188,9 @@ class VersionedTable:
         part = self.write_part(marked, key_bytes=key_bytes, **totals)
 
         schema = StructType.fromJson(current.schema)
-        widened = StructType([*schema, *(column for column in rows.schema if column.name not in schema.names)])
-        draft = current.followed_by("delete" if deleted else "upsert", schema=widened.jsonValue(), key=key)
-        if not (current.n_stored_rows or deleted):
+        widened = StructType([*schema, *rows.drop("_deleted", *schema.names).schema])
+        draft = current.followed_by("delete" if deleted is True else "upsert", schema=widened.jsonValue(), key=key)
+        if not current.n_stored_rows:
             return part, replace(draft, base=_plus({}, part), n_buckets=None)
         n_bytes = current.changed_key_bytes + part.totals["key_bytes"]
         return part, replace(draft, changes=_plus(current.changes, part), changed_key_bytes=n_bytes)
@@ -216,8 +219,8 @@ class VersionedTable:
         return part.n_rows
 
     def delete_keys(self, keys: DataFrame, key: str) -> None:
-        """Publish a version without the rows of the given keys."""
-        _, draft = self.write_changes(keys.select(key), key, deleted=True)
+        """Publish a version without the rows of the given keys. Any other columns stay with the marks."""
+        _, draft = self.write_changes(keys, key, deleted=True)
         self.publish_changes(draft)
 
     def roll_back(self, version: int) -> None:
@@ -254,7 +257,7 @@ class VersionedTable:
 
     def _rewritten(self, snapshot: Snapshot) -> Snapshot:
         """The same version with its changes merged into a new base."""
-        rows, n_buckets = self.rows_of(snapshot), None
+        rows, n_buckets = self._newest_rows(snapshot).drop("_version"), None
         if self._keeps_buckets(snapshot):
             folder, n_buckets = _new_folder(), buckets.bucket_count(self.spark, snapshot.n_stored_rows)
             buckets.write_bucketed(rows, storage.qualify(self.spark, f"{self.path}/{folder}"), snapshot.key, n_buckets)
@@ -270,6 +273,8 @@ class VersionedTable:
     def _newest_rows(self, snapshot: Snapshot) -> DataFrame:
         """The stored rows that no later change has replaced, deletion marks included."""
         schema = StructType.fromJson(snapshot.schema).add("_version", "long").add("_deleted", "boolean")
+        if not snapshot.changes:
+            return self._scan(snapshot.base, schema)
         changes = self._scan(snapshot.changes, schema)
         changed = changes.groupBy(F.col(snapshot.key).alias("_changed_key")).agg(F.max("_version").alias("_changed_in"))
         is_replaced = F.expr(f"{snapshot.key} = _changed_key AND coalesce(_version, -1) < _changed_in")
@@ -279,7 +284,12 @@ class VersionedTable:
             changed, fits = measured(changed)
         if fits or not snapshot.n_buckets:
             rows = self._scan([*snapshot.base, *snapshot.changes], schema)
-            return rows.join(F.broadcast(changed) if fits else never_broadcast(changed), is_replaced, "left_anti")
+            if fits or self.unique_keys:
+                return rows.join(F.broadcast(changed) if fits else never_broadcast(changed), is_replaced, "left_anti")
+            hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+            lookup = changed.withColumn(snapshot.key, F.col("_changed_key"))
+            joined = salted_join(rows, lookup, snapshot.key, spread_by=hashable, how="left")
+            return joined.where(~F.coalesce(is_replaced, F.lit(False))).select(rows.columns)
 
         path = storage.qualify(self.spark, f"{self.path}/{next(iter(snapshot.base))}")
         base = buckets.read_bucketed(self.spark, path, schema, snapshot.key, snapshot.n_buckets)
@@ -287,9 +297,6 @@ class VersionedTable:
         kept = base.join(changed.hint("shuffle_hash"), is_replaced, "left_anti")
         return kept.union(changes.join(never_broadcast(changed), is_replaced, "left_anti"))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 

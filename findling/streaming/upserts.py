@@ -1,12 +1,13 @@
 """Keeping an index current as vectors or staged rows arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from findling.defaults import BATCH_SIZE
 from findling.encoders.base import Encoder
 from findling.operators.loading import load_staged
-from findling.operators.records import split_records
+from findling.operators.records import record_problem, split_records
 from findling.sources.index import VectorIndex
 from findling.sources.staging import split_staged
 from findling.sources.workspace import Workspace
@@ -30,6 +31,26 @@ def follow_upserts(
     return start_batches(upserts, workspace, "upserts", apply_upserts, every)
 
 
+def follow_writes(
+    upserts: DataFrame, deletes: DataFrame, index: VectorIndex, workspace: Workspace, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`follow_upserts`, together with deletes of ``seq`` and ``id`` that share the upserts' numbering.
+
+    A deleted id leaves a mark with its ``seq`` in the index, so a late upsert cannot bring it back.
+    """
+    dimension = index.spec().dimension
+    writes = upserts.withColumn("is_delete", F.lit(False)).unionByName(
+        deletes.selectExpr("seq", "id", "true AS is_delete"), allowMissingColumns=True
+    )
+
+    def apply_writes(batch: DataFrame, batch_id: int) -> None:
+        judged = batch.withColumn("reason", F.when(F.expr("id IS NULL OR NOT is_delete"), record_problem(dimension)))
+        workspace.quarantine("writes").append_batch(judged.where("reason IS NOT NULL"), batch_id)
+        index.apply_writes(judged.where("reason IS NULL").drop("reason"), "seq", "is_delete")
+
+    return start_batches(writes, workspace, "writes", apply_writes, every)
+
+
 def follow_staged(
     staged: DataFrame,
     index: VectorIndex,

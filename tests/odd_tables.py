@@ -229,6 +229,12 @@ def odd_tables() -> dict[str, list[dict]]:
         "documents": [
             {"doc_id": -number, "text": body and f"{body}\n{text() or ''}\nrest"} for number, body in enumerate(TEXTS)
         ],
+        "vector_deletes": redelivered(
+            [
+                {"seq": n, "id": [None, "12", "12 ", str(n * 13 % 45), str(n + 25)][n % 5], "received_at": MONDAY}
+                for n in range(45)
+            ]
+        ),
         "embeddings": [
             {"vec_id": number, "embedding": vector(number) and vector(number)[:64], "label": choose.choice([None, 3])}
             for number in range(14)

@@ -1,6 +1,7 @@
 """Stored indexes: strict writes, versions, upserts and deletes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from findling.encoders.hashing import HashEncoder
 from findling.errors import (
@@ -73,7 +74,7 @@ def test_late_and_repeated_upserts_change_nothing(spark, index, either_size):
 def test_an_ordered_upsert_looks_only_at_records_written_since_its_oldest_row(spark, index):
     index.upsert(writes(spark, ("a", 5)), order_by="seq")
     winners = index.winners(writes(spark, ("a", 4), ("b", 9)), "seq")
-    assert "GreaterThan(last_seq,4)" in plan_of(winners, "formatted")
+    assert "GreaterThanOrEqual(last_seq,4)" in plan_of(winners, "formatted")
     assert rows(winners.select("id")) == [("b",)]
 
 
@@ -153,6 +154,57 @@ def test_a_repeated_id_needs_an_order(spark, index):
         index.upsert(writes(spark, ("a", 1), ("a", 2)))
 
 
+def test_a_rebuild_with_a_repeated_id_is_refused(spark, index):
+    with pytest.raises(DuplicateIdError, match="'c' comes 2 times"):
+        index.rebuild(records(spark, ("c", [1.0, 0.0]), ("c", [2.0, 0.0])), SPEC)
+    assert content(index) == {"a": 0, "b": 0}
+
+
+def test_a_late_upsert_cannot_revive_a_deleted_record_even_after_compacting(spark, index, either_size):
+    index.upsert(writes(spark, ("a", 9)), order_by="seq")
+    for _ in range(2):
+        index.delete(spark.createDataFrame([("a",)], "id string"))
+    index.table.compact()
+    index.upsert(writes(spark, ("a", 3), ("a", 9)), order_by="seq")
+    assert content(index) == {"b": 0}
+    index.upsert(writes(spark, ("a", 10)), order_by="seq")
+    assert content(index) == {"a": 10, "b": 0}
+
+
+def test_a_delete_wins_a_tie_and_holds_for_an_id_that_comes_later(spark, workspace, either_size):
+    def apply(upserts, deletes):
+        gone = writes(spark, *deletes).selectExpr("id", "seq", "true AS gone")
+        load = writes(spark, *upserts).selectExpr("*", "false AS gone").unionByName(gone, allowMissingColumns=True)
+        index.apply_writes(load, "seq", "gone")
+
+    index = workspace.indexes.create("fresh", SPEC)
+    apply(upserts=[("tied", 5), ("back", 7), ("tied later", 2)], deletes=[("tied", 5), ("back", 6), ("unknown", 8)])
+    assert content(index) == {"back": 7, "tied later": 2}
+    apply(upserts=[("unknown", 8), ("tied", 6)], deletes=[("back", 3), ("tied later", 2)])
+    assert content(index) == {"back": 7, "tied": 6}
+    assert (index.version(), index.read().columns) == (2, ["id", "embedding", "metadata", "last_seq"])
+
+
+def test_loads_after_a_rollback_know_nothing_of_the_undone_writes(spark, index):
+    index.upsert(writes(spark, ("a", 9), ("c", 9)), order_by="seq")
+    with pytest.raises(NotPublishedError):
+        index.roll_back(7)
+    index.roll_back(0)
+    index.upsert(writes(spark, ("a", 1)), order_by="seq")
+    assert (content(index), index.spec()) == ({"a": 1, "b": 0}, SPEC)
+
+
+def test_the_rows_of_a_hot_key_meet_many_changed_keys_in_several_tasks(spark, workspace):
+    table = workspace.table("articles")
+    table.overwrite(spark.range(4000).selectExpr("IF(id % 10 = 0, id, -1) AS url", "id"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        table.replace_keys(spark.range(0, 100, 10).selectExpr("id AS url", "-id AS id"), "url")
+        per_task = [count for _, count in rows(table.read().groupBy(F.spark_partition_id()).count())]
+        assert rows(table.read().where("url = 20")) == [(20, -20)]
+    assert sum(per_task) == 4000
+    assert max(per_task) < 2000
+
+
 def test_rolling_back_publishes_an_old_version_again(spark, index):
     index.upsert(writes(spark, ("a", 1)), order_by="seq")
     opened = index.read()

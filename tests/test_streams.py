@@ -20,6 +20,7 @@ STREAMS = {
     streams.stream_source_files: ("source_fetches", "tables/source_articles"),
     streams.stream_embed_staged: ("staged_articles", "indexes/"),
     streams.stream_vector_upserts: ("vector_upserts", "indexes/"),
+    streams.stream_vector_deletes: ("vector_upserts", "indexes/"),
     streams.stream_search_requests: ("search_requests", "tables/answers"),
     streams.stream_standing_queries: ("vector_upserts", "indexes/"),
     streams.stream_load_counts: ("vector_upserts", "tables/load_counts"),
