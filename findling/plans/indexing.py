@@ -23,6 +23,7 @@ from findling.sources.csv_files import CsvFiles, list_files
 from findling.sources.index import IndexSpec, IndexStore
 from findling.sources.staging import STAGED_COLUMNS, split_staged, staged_rows
 from findling.sources.tables import read_table
+from findling.sources.upsert_requests import parse_requests, write_requests
 from findling.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,12 @@ def load_staged_files(
 
 @job
 def build_article_index(
-    spark: SparkSession, data_dir: str, *, encoder: Encoder = HashEncoder(), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    encoder: Encoder = HashEncoder(),
+    batch_size: int = BATCH_SIZE,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Prepare, embed, validate and publish the articles as an index, and list what it holds.
 
@@ -62,11 +68,31 @@ def build_article_index(
     records loaded is logged and recorded with the index's version.
     """
     index = Workspace(spark, work_dir).index()
-    build_index(index, prepared_articles(spark, data_dir), encoder)
+    build_index(index, prepared_articles(spark, data_dir), encoder, batch_size)
     records = index.read().withColumn("dimension", F.array_size("embedding"))
     return listing(records).select("id", "title", "dimension", "checksum")
 
 
+@job
+def export_upsert_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    encoder: Encoder = HashEncoder(),
+    batch_size: int = BATCH_SIZE,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Embed the articles for an external vector service, as one JSON upsert request per batch.
+
+    Overwrites the table ``upsert_requests`` and logs its size. One row per record, as parsed from the stored
+    requests, with its place in its batch and a checksum of its values.
+    """
+    table = Workspace(spark, work_dir).table("upsert_requests")
+    write_requests(table, prepared_articles(spark, data_dir), encoder, batch_size)
+    records = parse_requests(table.read()).withColumn("dimension", F.array_size("embedding"))
+    return listing(records).select("batch_no", "record_no", "id", "title", "dimension", "checksum")
+
+
 @job
 def embed_and_load_staged(
     spark: SparkSession,

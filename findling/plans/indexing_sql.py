@@ -6,6 +6,11 @@ _INDEXED = with_checksums(articles())
 
 ARTICLE_INDEX = f"SELECT id, text AS title, 384 AS dimension, checksum FROM {_INDEXED}"
 
+REQUESTED_RECORDS = f"""
+    SELECT position // 100 + 1 AS batch_no, (position % 100)::INTEGER AS record_no, id, text AS title,
+           384 AS dimension, checksum
+    FROM {_INDEXED}"""
+
 IMPORTED_VECTORS = f"""
     SELECT vec_id::VARCHAR AS id, label::VARCHAR AS title, 64 AS dimension, {CHECKSUM} AS checksum
     FROM embeddings WHERE {is_valid(dimension=64)}"""

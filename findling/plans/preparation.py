@@ -31,12 +31,12 @@ def prepare_articles(spark: SparkSession, data_dir: str, *, filler: str = "") ->
 def export_staged_csv(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Write the prepared articles as CSV for tools that cannot read Parquet, and return what reads back.
 
-    The export under ``staged_csv`` holds every article column, the ``id``, and ``metadata`` as a dictionary
+    The export in ``staged_csv/current`` holds every article column, the ``id``, and ``metadata`` as a dictionary
     literal; it replaces any earlier export. One row per article, with every cell as text.
     """
     export = CsvExport(spark, Workspace(spark, work_dir).folder("staged_csv"))
     n_rows = export.overwrite(flatten_metadata(prepared_articles(spark, data_dir).drop("position")))
-    log.info("exported %d articles to %s", n_rows, *export.folders())
+    log.info("exported %d articles to %s", n_rows, export.folder)
     return export.read().select("id", "title", "subtitle", "metadata")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from findling.plans.common import job
 from findling.sources.csv_files import CsvFiles, landed_files
 from findling.sources.landing import land_bodies, land_fetches, successful
-from findling.sources.staging import stage_records
+from findling.sources.staging import CsvExport, flatten_metadata, stage_records
 from findling.sources.tables import read_table
+from findling.sources.typed_staging import infer_columns, stage_typed, typed_cells
 from findling.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -98,5 +99,21 @@ def preprocess_source_files(spark: SparkSession, data_dir: str, *, work_dir: str
     return staged.selectExpr("id", "url", "record_no", "metadata.title AS text", "source.publication")
 
 
+@job
+def stage_typed_articles(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Stage the source files with an inferred type for every column, and hand them to other tools as CSV.
+
+    Overwrites the table ``typed_articles``, whose properties say which header each column stands for, and its
+    copy in ``typed_csv/current``. One row per record and source column, as read back from the table.
+    """
+    workspace = Workspace(spark, work_dir)
+    files = CsvFiles(landed_files(_land(workspace, data_dir), "url"))
+    workspace.set_aside("source_files", files.unusable())
+    columns = infer_columns(files)
+    staged = workspace.store("typed_articles", stage_typed(files, columns), columns=columns)
+    CsvExport(spark, workspace.folder("typed_csv")).overwrite(flatten_metadata(staged))
+    return typed_cells(staged, columns)
+
+
 def _land(workspace: Workspace, data_dir: str) -> DataFrame:
     return land_fetches(read_table(workspace.spark, data_dir, "source_fetches"), workspace.folder("landing"))

@@ -86,3 +86,22 @@ STAGED_RECORDS = f"""
     FROM file_records"""
 
 CURRENT_SOURCE_TEXTS = f"WITH {_FILES} SELECT url, record_no, fetch_id, {_TEXT} AS text FROM file_records"
+
+TYPED_CELLS = rf"""
+    WITH {_FILES},
+    numbered AS (SELECT *, (row_number() OVER (ORDER BY url, record_no) - 1)::VARCHAR AS id FROM file_records),
+    named AS (
+        SELECT id, column_name, cells[list_position(header, column_name)] AS cell
+        FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM numbered)),
+    types AS (
+        SELECT column_name,
+               CASE WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) = count(*)
+                    THEN IF(count(try_cast(cell AS BIGINT)) = count(*), 'integer', 'string')
+                    WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+                         = count(cell) THEN 'float'
+                    ELSE 'string' END AS column_type
+        FROM named GROUP BY column_name)
+    SELECT id, column_name, column_type, IF(column_type = 'integer', cell, NULL)::BIGINT AS integer_value,
+           IF(column_type = 'float', cell, NULL)::DOUBLE AS float_value,
+           IF(column_type = 'string', cell, NULL) AS string_value
+    FROM numbered JOIN types ON true LEFT JOIN named USING (id, column_name)"""

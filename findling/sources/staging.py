@@ -1,17 +1,17 @@
 """Staged articles: prepared rows on their way from the source files to the encoder."""
 
-from collections.abc import Iterable
+import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from findling.defaults import MISSING_TEXT
 from findling.functions.literals import decode_metadata, encode_metadata
 from findling.operators.prepare import with_metadata
 from findling.runtime import materialize
+from findling.sources import storage
 from findling.sources.csv_files import CsvFiles, cell, named_cells
-from findling.sources.versioned import VersionedTable
 
 STAGED_COLUMNS = ("id", "metadata")
 
@@ -20,24 +20,32 @@ _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-class CsvExport(VersionedTable):
-    """A folder of CSV files with headers, for tools that cannot read Parquet.
+class CsvExport:
+    """CSV files with headers at one fixed ``folder``, for tools that cannot read Parquet."""
 
-    Like any table here it is overwritten by publishing a new folder, so a failed export leaves
-    the last one whole. Every cell reads back as text, and a null as the empty string.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.folder = f"{path}/current"
 
-    def folders(self) -> list[str]:
-        """Where the files of the latest export lie."""
-        return [f"{self.path}/{folder}" for folder in self.snapshot().base]
+    def overwrite(self, rows: DataFrame) -> int:
+        """Make ``rows`` all that the folder holds, and return their number.
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.csv(path, quoteAll=True, **_UNTRIMMED, **_CSV_DIALECT)
+        They are written elsewhere and then moved into place, so a failed write leaves the last export whole.
+        That one is kept under ``earlier``; between the two moves there is briefly no folder.
+        """
+        name, seen = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}", Observation()
+        counted = rows.observe(seen, F.expr("count(*) AS n_rows"))
+        counted.write.csv(f"{self.path}/drafts/{name}", quoteAll=True, **_UNTRIMMED, **_CSV_DIALECT)
+        if storage.exists(self.spark, self.folder):
+            storage.move(self.spark, self.folder, f"{self.path}/earlier/until-{name}")
+        storage.move(self.spark, f"{self.path}/drafts/{name}", self.folder)
+        return seen.get["n_rows"]
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        as_text = StructType([StructField(column, StringType()) for column in schema.names])
+    def read(self) -> DataFrame:
+        """The latest export with every cell as text, and a null as the empty string."""
         reader = self.spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT)
-        return reader.csv([f"{self.path}/{folder}" for folder in folders], as_text).fillna("")
+        return reader.csv(self.folder).fillna("")
 
 
 def stage_records(files: CsvFiles, order_by: str = "url", filler: str = MISSING_TEXT) -> DataFrame:

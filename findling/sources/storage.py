@@ -63,6 +63,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise WriteConflictError(f"{path} exists already")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, at which nothing may be yet."""
+    (files, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise WriteConflictError(f"cannot move {path} to {new_path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value stored by :func:`write_json`."""
     return json.loads(read_bytes(spark, path))

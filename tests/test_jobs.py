@@ -39,6 +39,7 @@ STATEMENTS = {
     embedding.embed_search_texts: embedding_sql.SEARCH_TEXT_VECTORS,
     embedding.embed_with_supplied_model: embedding_sql.WORD_MODEL_COVERAGE,
     indexing.build_article_index: indexing_sql.ARTICLE_INDEX,
+    indexing.export_upsert_requests: indexing_sql.REQUESTED_RECORDS,
     indexing.failed_rebuild_keeps_index: indexing_sql.REBUILD_ATTEMPTS,
     indexing.import_precomputed_vectors: indexing_sql.IMPORTED_VECTORS,
     indexing.incremental_refresh: indexing_sql.REUSED_VECTORS,
@@ -51,6 +52,7 @@ STATEMENTS = {
     maintenance.describe_index: maintenance_sql.INDEX_HEALTH,
     maintenance.prune_withdrawn_records: maintenance_sql.RECORDS_AFTER_PRUNING,
     maintenance.reconcile_index_with_export: maintenance_sql.TEXT_MISMATCHES,
+    maintenance.roll_back_index: maintenance_sql.RECORDS_AROUND_ROLLBACK,
     maintenance.upsert_change_report: maintenance_sql.MERGE_PREVIEW,
     maintenance.upsert_vector_records: maintenance_sql.MERGED_RECORDS,
     maintenance.validate_vector_records: maintenance_sql.UPSERT_VERDICTS,
@@ -69,11 +71,13 @@ STATEMENTS = {
     source_files.land_source_files: source_files_sql.LANDED_SOURCES,
     source_files.preprocess_source_files: source_files_sql.STAGED_RECORDS,
     source_files.scan_article_csv: source_files_sql.SCANNED_ARTICLES,
+    source_files.stage_typed_articles: source_files_sql.TYPED_CELLS,
     source_files.validate_source_files: source_files_sql.FILE_VERDICTS,
     streams.stream_load_counts: streams_sql.HOURLY_LOAD_COUNTS,
     streams.stream_search_requests: streams_sql.STORED_ANSWERS,
     streams.stream_source_files: source_files_sql.CURRENT_SOURCE_TEXTS,
     streams.stream_standing_queries: streams_sql.STANDING_MATCHES,
+    streams.stream_vector_deletes: streams_sql.RECORDS_AFTER_DELETES,
     streams.stream_vector_upserts: streams_sql.FINAL_RECORDS,
     text_search.answer_search_requests: text_search_sql.REQUEST_ANSWERS,
     text_search.article_exposure: text_search_sql.ARTICLE_EXPOSURE,
