@@ -6,7 +6,7 @@ def _words(text: str) -> str:
 
 
 def _windows(words: str, width: int) -> str:
-    return f"[array_to_string({words}[start:start + {width - 1}], ' ') FOR start IN range(1, len({words}) - {width - 2})]"
+    return f"[array_to_string({words}[i:i + {width - 1}], ' ') FOR i IN range(1, len({words}) - {width - 2})]"
 
 
 PASSAGES_REMOVED = f"""
@@ -50,8 +50,8 @@ QUALITY_VERDICTS = f"""
         WHERE n_words > 0),
     hosts AS (SELECT source, count(DISTINCT [text]) AS n_documents FROM documents GROUP BY source),
     judged AS (
-        SELECT lines.*,
-               count(DISTINCT content) OVER (PARTITION BY lines.source, plain) > greatest(5, 0.002 * n_documents) AS goes
+        SELECT lines.*, count(DISTINCT content) OVER (PARTITION BY lines.source, plain)
+                        > greatest(5, 0.002 * n_documents) AS goes
         FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source),
     by_line AS (
         SELECT doc_id, count(*) - count(DISTINCT line) AS n_twice, count(*) FILTER (goes) AS n_gone,

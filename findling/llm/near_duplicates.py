@@ -84,7 +84,7 @@ def _stars(signed: DataFrame) -> DataFrame:
     """The distinct pairs of a bucket's most typical member, ``first``, and another member, ``second``.
 
     A set is the more typical the more often its half-keys occur. The original of many edited copies therefore
-    leads nearly all their buckets, and one comparison per copy settles them.
+    leads most of their buckets, and a few comparisons per copy settle them.
     """
     halves = signed.select("doc_id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")

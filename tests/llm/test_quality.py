@@ -36,7 +36,8 @@ def test_lines_go_only_where_their_own_host_repeats_them_across_documents(spark,
         return number, f"{prose(number, n_words)}\n\n{footer}\nend {number}", "en", source
 
     respelled = f" {FOOTER.upper().replace(' ', '  ')}\r"
-    frequent = [page(n, "busy", respelled if n % 2 else FOOTER) for n in range(5)] + [page(n, None) for n in range(5, 11)]
+    frequent = [page(n, "busy", respelled if n % 2 else FOOTER) for n in range(5)]
+    frequent += [page(n, None) for n in range(5, 11)]
     depleted = [page(20, "busy", n_words=4)]
     at_the_limit = [page(n, "quiet") for n in range(30, 34)] + [page(34, "quiet", f"{FOOTER}\n{FOOTER}", 90)]
     copies = [(n, prose("copied", 30), "en", "busy") for n in range(40, 60)]
@@ -49,8 +50,8 @@ def test_lines_go_only_where_their_own_host_repeats_them_across_documents(spark,
 
 
 def test_a_large_host_has_a_higher_limit_and_a_mostly_removed_text_is_depleted(spark):
-    notice = prose("notice", 90)
-    documents = [(n, f"{prose(n, 12)}\n{notice if n < 30 else FOOTER if n < 40 else ''}", "en", "a") for n in range(100)]
+    endings = [prose("notice", 90)] * 30 + [FOOTER] * 10 + [""] * 60
+    documents = [(n, f"{prose(n, 12)}\n{ending}", "en", "a") for n, ending in enumerate(endings)]
     judged = apply_quality_rules(table(spark, documents), limits=QualityLimits(max_line_share=0.2))
     assert rows(judged.groupBy("n_lines_removed", "kept").count()) == [(0, True, 70), (1, False, 30)]
 

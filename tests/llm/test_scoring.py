@@ -68,7 +68,8 @@ def test_scores_follow_the_definition_of_the_weighted_tree(spark, depth):
     texts = ["abba néab ba", "Unseen 語\x00", "", None, "ab"]
     model = ContextTreeModel(table(spark, list(enumerate(training))), depth)
     scored = model.score(table(spark, list(enumerate(texts))), block_bytes=400)
-    assert_close(rows(scored.select("doc_id", "score")), [(n, plain_score(training, t, depth)) for n, t in enumerate(texts)])
+    expected = [(number, plain_score(training, text, depth)) for number, text in enumerate(texts)]
+    assert_close(rows(scored.select("doc_id", "score")), expected)
 
 
 def test_a_model_of_nothing_spends_eight_bits_on_every_byte_of_odd_documents(no_docs, odd_docs):

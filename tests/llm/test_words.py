@@ -42,7 +42,7 @@ def test_bytes_that_are_not_utf8_can_be_lower_cased():
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300), min_size=1).map(sorted)))
 def test_ascending_numbers_read_back(segments):
     values, offsets = np.array(sum(segments, []), np.int64), offsets_of(np.array(list(map(len, segments))))
-    assert [part.tolist() for part in unpack_ascending(pack_ascending(values, offsets))] == [list(values), list(offsets)]
+    assert list(map(list, unpack_ascending(pack_ascending(values, offsets)))) == [list(values), list(offsets)]
 
 
 @REPEATABLE
