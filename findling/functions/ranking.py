@@ -20,6 +20,8 @@ _MAX_FLOAT32_LENGTH = 1e15
 # Scoring a whole row in double is cheaper than scoring this share of its pairs one by one.
 _MAX_SCREENED_SHARE = 1 / 32
 _MIN_SCREENED_RECORDS = 128
+# Posting lists beat a matrix product while a pair has fewer non-zero elements in common than this, on average.
+_MAX_SHARED_ELEMENTS = 0.5
 
 EVERY_ROW = slice(None)
 # Which queries are compared with which records of a block, as row numbers.
@@ -42,7 +44,7 @@ class Leaderboard:
         self._limits = np.broadcast_to(limits, len(queries)).astype(np.int64)
         self._distinct_by = distinct_by
         # Once a query's list is full, nothing below its last score needs a second look.
-        self._floors = np.full(len(queries), -np.inf)
+        self.floors = np.full(len(queries), -np.inf)
         self._best: list[pa.Table] = []
 
     def add(self, records: pa.Table, vectors: np.ndarray, meetings: Iterable[Meeting] | None = None) -> None:
@@ -51,7 +53,7 @@ class Leaderboard:
         found = []
         for asking, offered in [(EVERY_ROW, EVERY_ROW)] if meetings is None else meetings:
             query_rows, record_rows = np.arange(len(self._queries))[asking], np.arange(len(vectors))[offered]
-            limits, floors = self._limits[asking], self._floors[asking]
+            limits, floors = self._limits[asking], self.floors[asking]
             offered_groups = None if groups is None else groups[offered]
             for pairs in candidate_pairs(self._queries[asking], vectors[offered], limits, floors, offered_groups):
                 found.append(Pairs(query_rows[pairs.query_rows], record_rows[pairs.record_rows], pairs.scores))
@@ -76,7 +78,7 @@ class Leaderboard:
         query_rows = query_rows[order]
         ranks = np.arange(1, len(order) + 1) - np.searchsorted(query_rows, query_rows)
         is_last = ranks == self._limits[query_rows]
-        self._floors[query_rows[is_last]] = matches["score"].to_numpy()[order[is_last]]
+        self.floors[query_rows[is_last]] = matches["score"].to_numpy()[order[is_last]]
         self._best = [matches.take(order[ranks <= self._limits[query_rows]])]
 
 
@@ -87,20 +89,22 @@ def candidate_pairs(
 
     Earlier rows of ``vectors`` win ties. With ``groups``, only the best row of each group competes.
 
-    A float32 product, which is several times cheaper, first rules out the hopeless pairs, and only
-    the others are scored in double. A query that has too many left, as with masses of ties, is
-    scored in double against the whole block.
+    Sparse vectors meet through posting lists. For the queries that this leaves open, a float32 product,
+    which is several times cheaper, rules out the hopeless pairs, and only the others are scored in double.
+    A query that has too many left, as with masses of ties, is scored in double against the whole block.
     """
     if not len(vectors) or not len(queries):
         return
     query_lengths, longest = row_lengths(queries), row_lengths(vectors).max()
     is_done = np.zeros(len(queries), bool)
+    if groups is None and _are_sparse(queries, vectors):
+        yield from _by_postings(queries, vectors, limits, floors, is_done)
 
     fits_float32 = max(query_lengths.max(), longest) < _MAX_FLOAT32_LENGTH
-    if groups is None and fits_float32 and len(vectors) >= _MIN_SCREENED_RECORDS:
+    if groups is None and fits_float32 and len(vectors) >= _MIN_SCREENED_RECORDS and not is_done.all():
         columns = vectors.astype(np.float32, copy=False).T
         max_errors = (queries.shape[1] + 4) * _FLOAT32_PRECISION * query_lengths * longest + 10.0**-SCORE_DECIMALS
-        for rows in _in_steps(np.arange(len(queries)), len(vectors)):
+        for rows in _in_steps(np.flatnonzero(~is_done), len(vectors)):
             rough = queries[rows].astype(np.float32, copy=False) @ columns
             places, record_rows = _marked(_may_qualify(rough, max_errors[rows], limits[rows], floors[rows]))
             is_done[rows] = np.bincount(places, minlength=len(rows)) <= _MAX_SCREENED_SHARE * len(vectors)
@@ -120,6 +124,35 @@ def candidate_pairs(
             yield Pairs(rows[places], record_rows, scores[places, record_rows])
 
 
+def _are_sparse(queries: np.ndarray, vectors: np.ndarray) -> bool:
+    n_products = np.count_nonzero(queries, axis=0) @ np.count_nonzero(vectors, axis=0)
+    return n_products < _MAX_SHARED_ELEMENTS * len(queries) * len(vectors)
+
+
+def _by_postings(
+    queries: np.ndarray, vectors: np.ndarray, limits: np.ndarray, floors: np.ndarray, is_done: np.ndarray
+) -> Iterator[Pairs]:
+    """Score only the pairs that share an element, and mark as done the queries that no score of zero can serve."""
+    elements, holders = _marked(np.ascontiguousarray(vectors.T != 0))
+    values = vectors[holders, elements].astype(np.float64)
+    list_starts = np.searchsorted(elements, np.arange(vectors.shape[1] + 1))
+    for rows in _in_steps(np.arange(len(queries)), len(vectors)):
+        askers, asked = _marked(queries[rows] != 0)
+        lengths = np.diff(list_starts)[asked]
+        postings = np.arange(lengths.sum()) + np.repeat(list_starts[asked] - (lengths.cumsum() - lengths), lengths)
+        cells = np.repeat(askers * len(vectors), lengths) + holders[postings]
+        products = np.repeat(queries[rows[askers], asked], lengths) * values[postings]
+        scores = np.bincount(cells, products, len(rows) * len(vectors)).reshape(len(rows), -1)
+        needed = np.maximum(floors[rows], _kth_highest_or_less(scores, limits[rows])) - 10.0**-SCORE_DECIMALS
+        is_done[rows] = needed > 0
+        places, record_rows = _marked(scores >= np.where(needed > 0, needed, np.inf)[:, None])
+        found = round_scores(scores[places, record_rows])
+        order = np.lexsort((-found, places))
+        ranks = np.arange(len(order)) - np.searchsorted(places, places)
+        best = order[(ranks < limits[rows[places]]) & (found[order] >= floors[rows[places]])]
+        yield Pairs(rows[places[best]], record_rows[best], found[best])
+
+
 def _in_steps(query_rows: np.ndarray, n_records: int) -> list[np.ndarray]:
     """As many queries at a time as keep their scores small."""
     step = max(1, _SCORES_PER_STEP // n_records)
@@ -128,14 +161,19 @@ def _in_steps(query_rows: np.ndarray, n_records: int) -> list[np.ndarray]:
 
 def _may_qualify(rough: np.ndarray, max_errors: np.ndarray, limits: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """Mark all that :func:`_qualify` would, given scores that are off by up to each row's ``max_errors``."""
-    # The k-th highest of a few hundred maxima is cheap to find, and never above the k-th highest score.
-    n_sets = max(256, 8 * min(limits.max(), rough.shape[1]))
-    per_set = rough.shape[1] // n_sets
-    maxima = rough[:, : per_set * n_sets].reshape(len(rough), per_set, n_sets).max(axis=1) if per_set > 1 else rough
-    needed = np.maximum(floors, _kth_highest(maxima, limits) - max_errors)
+    needed = np.maximum(floors, _kth_highest_or_less(rough, limits) - max_errors)
     return rough >= (needed - max_errors).astype(np.float32)[:, None]
 
 
+def _kth_highest_or_less(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
+    """The k-th highest of a few hundred maxima, which is cheap to find and never above the k-th highest score."""
+    n_sets = max(256, 8 * min(ks.max(), scores.shape[1]))
+    per_set = scores.shape[1] // n_sets
+    if per_set > 1:
+        scores = scores[:, : per_set * n_sets].reshape(len(scores), per_set, n_sets).max(axis=1)
+    return _kth_highest(scores, ks)
+
+
 def _qualify(scores: np.ndarray, limits: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """Mark each row's best ``limit`` scores from its floor up; of those tied for the last places, the first."""
     needed = np.maximum(_kth_highest(scores, limits), floors)[:, None]

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +36,7 @@ RECORDS_PER_BLOCK = 8192
 _MIN_TILE_SIDE = 1024
 _TILES_PER_CORE = 4
 _MAX_PUSHED_SCOPES = 1 << 15
+_MAX_PUSHED_RANGES = 256
 
 
 def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
@@ -44,7 +45,7 @@ def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: Stru
     The first column of either side must identify its rows.
     """
     spark = records.sparkSession
-    max_queries = _max_block_rows(records)
+    max_queries = max_block_rows(records)
     held = queries.limit(max_queries + 1).toArrow()
     if len(held) > max_queries or held.nbytes > broadcast_budget(spark):
         return compare_in_tiles(records, materialize(queries), kernel, schema)
@@ -52,9 +53,11 @@ def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: Stru
         return spark.createDataFrame([], schema).limit(0)
 
     if "_scopes" in queries.columns and not held["_scopes"].null_count:
-        wanted = pc.list_flatten(held["_scopes"]).unique()
+        wanted = pc.list_flatten(held["_scopes"]).unique().drop_null()
         if len(wanted) <= _MAX_PUSHED_SCOPES:
             records = records.where(F.col("_scope").isin(wanted.to_pylist()))
+        if len(wanted) and pa.types.is_integer(wanted.type):
+            records = records.where(_covering_ranges(wanted.to_numpy()))
     shared = spark.sparkContext.broadcast(held.combine_chunks())
     result_schema = to_arrow_schema(schema)
 
@@ -76,17 +79,12 @@ def compare_in_tiles(records: DataFrame, queries: DataFrame, kernel: Kernel, sch
 
 
 def compare_mutually(records: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
-    """:func:`compare_in_tiles` where the records of each ``_scope`` are also its queries.
+    """Let each ``block`` of a ``_scope`` ask the blocks in its records' array ``facing``, which must be mutual.
 
     One tile serves a pair of blocks in both directions, which halves the shuffle.
     """
-    sizes = records.groupBy("_scope").agg(F.expr("count(*) AS n_queries"), F.expr("count(*) AS n_records"))
-    n_blocks = F.coalesce("record_blocks", F.lit(1))
-    placed = (
-        lookup_join(records, _grid(sizes), "_scope", spread_by=records.columns[0], how="left")
-        .withColumn("block", F.pmod(F.xxhash64(records.columns[0]), n_blocks))
-        .select(*records.columns, "block", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("facing"))
-        .withColumns({"lower_block": F.least("block", "facing"), "upper_block": F.greatest("block", "facing")})
+    placed = records.withColumn("facing", F.explode("facing")).withColumns(
+        {"lower_block": F.least("block", "facing"), "upper_block": F.greatest("block", "facing")}
     )
     result_schema = to_arrow_schema(schema)
 
@@ -99,6 +97,22 @@ def compare_mutually(records: DataFrame, kernel: Kernel, schema: StructType) ->
     return placed.groupBy("_scope", "lower_block", "upper_block").applyInArrow(score_tile, schema)
 
 
+def max_block_rows(rows: DataFrame) -> int:
+    """The most vectors of either side that one task may hold."""
+    return int(rows.sparkSession.conf.get(BLOCK_VECTORS_SETTING, str(DEFAULT_BLOCK_VECTORS)))
+
+
+def tile_side(sizes: DataFrame) -> Column:
+    """The most queries, and the most records, for one tile, given ``n_queries`` and ``n_records`` of every scope.
+
+    Each further block copies the other side once more, so tiles are as large as memory allows
+    unless that would leave cores idle.
+    """
+    n_tiles = _TILES_PER_CORE * parallelism(sizes.sparkSession)
+    even_side = f"sqrt(sum(double(n_queries) * n_records) / {n_tiles})"
+    return sizes.selectExpr(f"least({max_block_rows(sizes)}, greatest({_MIN_TILE_SIDE}, {even_side}))").scalar()
+
+
 class ScopeRouter:
     """Tells a kernel which of its queries meet which records of a block."""
 
@@ -154,16 +168,9 @@ def _as_side(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _grid(sizes: DataFrame) -> DataFrame:
-    """How many blocks of queries and of records each scope needs, if it needs more than one tile.
-
-    Each further block copies the other side once more, so tiles are as large as memory allows
-    unless that would leave cores idle.
-    """
-    n_tiles = _TILES_PER_CORE * parallelism(sizes.sparkSession)
-    even_side = f"sqrt(sum(double(n_queries) * n_records) / {n_tiles})"
-    side = sizes.selectExpr(f"least({_max_block_rows(sizes)}, greatest({_MIN_TILE_SIDE}, {even_side}))").scalar()
+    """How many blocks of queries and of records each scope needs, if it needs more than one tile."""
     return (
-        sizes.withColumn("side", side)
+        sizes.withColumn("side", tile_side(sizes))
         .where("greatest(n_queries, n_records) > side")
         .selectExpr(
             "_scope",
@@ -173,12 +180,19 @@ def _grid(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(records: pa.Table) -> list[pa.Table]:
-    return [records.slice(start, RECORDS_PER_BLOCK) for start in range(0, len(records), RECORDS_PER_BLOCK)]
+def _covering_ranges(scopes: np.ndarray) -> str:
+    """A condition of few ranges that leaves out the widest gaps between these scopes.
 
+    Of a long list of values, Parquet compares only the least and the greatest with its statistics.
+    """
+    scopes = np.sort(scopes)
+    gaps = np.diff(scopes)
+    widest = np.argsort(-gaps)[: min(_MAX_PUSHED_RANGES - 1, np.count_nonzero(gaps > 1))]
+    return " OR ".join(f"_scope BETWEEN {run[0]} AND {run[-1]}" for run in np.split(scopes, np.sort(widest) + 1))
 
-def _max_block_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BLOCK_VECTORS_SETTING, str(DEFAULT_BLOCK_VECTORS)))
+
+def _in_blocks(records: pa.Table) -> list[pa.Table]:
+    return [records.slice(start, RECORDS_PER_BLOCK) for start in range(0, len(records), RECORDS_PER_BLOCK)]
 
 
 def _rows_by_value(values: pa.Array | pa.ChunkedArray, rows: pa.Array | np.ndarray) -> dict[object, np.ndarray]:

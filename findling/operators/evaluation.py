@@ -20,7 +20,7 @@ MAX_GRADE = 3
 RELEVANT_GRADE = 2
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUERIES_PER_STEP = 64
-_BLOCKS_PER_SUMMARY = 4
+_SCORES_IN_MEMORY = 1 << 23
 
 
 def current_grades(labels: DataFrame) -> DataFrame:
@@ -159,26 +159,27 @@ def score_quantiles(
 ) -> DataFrame:
     """Per query, estimated quantiles of its scores over all records, with their exact number and maximum.
 
-    Each block sorts its scores and lets the middle one of every run stand for the run. A run's
-    half-width is ``rank_error`` of its block, so an estimate is never further than that share of
-    all records from its true place, whatever the data.
+    Each block sorts its scores and lets the middle one of every run stand for the run. A task then merges
+    its blocks' summaries in the same way, as many at a time as fit its memory. Either step is off by at most
+    half of ``rank_error``, so an estimate is never further than that share of all records from its true place.
     """
 
     def summarise(block_of_queries: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
-        for block in map(pa.concat_tables, itertools.batched(blocks, _BLOCKS_PER_SUMMARY)):
+        steps = block_of_queries.combine_chunks().to_batches(_QUERIES_PER_STEP)
+
+        def of_block(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             vectors = to_matrix(block["embedding"]).astype(np.float64)
-            # The highest score is a run of its own, which keeps the maximum exact.
-            run_starts = np.append(np.arange(0, len(block) - 1, 2 * int(rank_error * len(block)) + 1), len(block) - 1)
-            weights = np.diff(run_starts, append=len(block))
-            for asking in block_of_queries.combine_chunks().to_batches(_QUERIES_PER_STEP):
-                scores = np.sort(to_matrix(asking["embedding"]) @ vectors.T, axis=1)[:, run_starts + weights // 2]
-                yield pa.table(
-                    {
-                        "query_id": asking["query_id"].take(np.repeat(np.arange(len(asking)), len(weights))),
-                        "score": round_scores(scores).ravel(),
-                        "weight": np.tile(weights, len(asking)),
-                    }
-                )
+            middles, weights = _runs(len(block), rank_error / 2)
+            return np.vstack([np.sort(to_matrix(own["embedding"]) @ vectors.T)[:, middles] for own in steps]), weights
+
+        n_held = max(1, int(_SCORES_IN_MEMORY * rank_error / len(block_of_queries)))
+        for summaries in itertools.batched(map(of_block, blocks), n_held):
+            scores, weights = map(np.hstack, zip(*summaries))
+            middles, sizes = _runs(weights.sum(), rank_error / 2)
+            for query_id, own in zip(block_of_queries["query_id"], scores):
+                order = np.argsort(own)
+                merged = round_scores(own[order[np.searchsorted(weights[order].cumsum(), middles, side="right")]])
+                yield pa.table({"query_id": pa.repeat(query_id, len(merged)), "score": merged, "weight": sizes})
 
     schema = scored_schema(queries.select("query_id")).add("weight", "long")
     runs = compare(records.select("id", "embedding"), queries.select("query_id", "embedding"), summarise, schema)
@@ -194,3 +195,10 @@ def score_quantiles(
             F.expr("max(score) AS max_score"),
         )
     )
+
+
+def _runs(n_scores: int, half_width: float) -> tuple[np.ndarray, np.ndarray]:
+    """The middle and the size of each run of sorted scores. The highest is a run of its own, and so stays exact."""
+    starts = np.append(np.arange(0, n_scores - 1, 2 * int(half_width * n_scores) + 1), n_scores - 1)
+    sizes = np.diff(starts, append=n_scores)
+    return starts + sizes // 2, sizes

@@ -4,11 +4,11 @@ import json
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
-from findling.runtime import task_count
+from findling.runtime import in_fewer_tasks, task_count
 
 MAX_RANGES = 1 << 15
 _SAMPLES_PER_RANGE = 32
@@ -44,17 +44,20 @@ def with_positions(
 
 def _cut_points(keys: DataFrame) -> list[str]:
     """Ascending keys, as JSON, that divide all keys into one range per task."""
-    n_rows = keys.count()
-    n_ranges = min(MAX_RANGES, task_count(keys.sparkSession, n_rows))
-    n_samples = max(_MIN_SAMPLES, n_ranges * _SAMPLES_PER_RANGE)
-    sample = (
-        keys.sample(min(1.0, n_samples / max(n_rows, 1)), seed=0)
-        .orderBy(*keys.columns)
-        .select(F.to_json(F.struct("*")))
-        .limit(2 * n_samples)
-        .collect()
-    )
-    return [sample[len(sample) * number // n_ranges][0] for number in range(1, n_ranges)] if sample else []
+    seen = Observation()
+    sample = _sample(keys.observe(seen, F.expr("count(*) AS n_rows")), _MIN_SAMPLES)
+    if not sample:
+        return []
+    n_ranges = min(MAX_RANGES, task_count(keys.sparkSession, seen.get["n_rows"]))
+    if (n_samples := n_ranges * _SAMPLES_PER_RANGE) > _MIN_SAMPLES:
+        sample = _sample(keys.sample(min(1.0, 2 * n_samples / seen.get["n_rows"]), seed=0), n_samples)
+    return [sample[len(sample) * number // n_ranges][0] for number in range(1, n_ranges)]
+
+
+def _sample(keys: DataFrame, n_samples: int) -> list[Row]:
+    """The keys with the least hashes, ascending and as JSON."""
+    drawn = in_fewer_tasks(keys).orderBy(F.xxhash64(*keys.columns)).limit(n_samples)
+    return drawn.orderBy(*keys.columns).select(F.to_json(F.struct("*"))).collect()
 
 
 def _count_at_or_below(key: Column, ascending: Column, length: int) -> Column:

@@ -11,8 +11,7 @@ from findling.defaults import DIMENSION, TOP_K
 from findling.functions.matrices import round_scores, to_matrix
 from findling.functions.vectors import is_valid_vector, pair_score
 from findling.operators.joins import lookup_join
-from findling.operators.positions import with_positions
-from findling.operators.search import top_k, valid_queries, with_rank
+from findling.operators.search import top_k, valid_queries, with_rank, with_rank_by_ranges
 from findling.runtime import materialize
 
 FUSION_OFFSET = 60
@@ -116,9 +115,7 @@ def best_of_shortlist(shortlist: DataFrame, records: DataFrame, queries: DataFra
 def rescore(candidates: DataFrame, records: DataFrame, queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Score and rank each query's whole list of candidate ids; a pair without two valid vectors gets nulls.
 
-    Records stay where they are if the candidates are few. One query may have most of them, so
-    all pairs are numbered in one range-partitioned order, and a rank is the distance from the
-    first pair of the same query.
+    Records stay where they are if the candidates are few. One query may have most of them.
     """
     pairs = candidates.select("query_id", "id").distinct()
     vector = F.when(is_valid_vector("embedding", dimension), F.col("embedding"))
@@ -127,12 +124,9 @@ def rescore(candidates: DataFrame, records: DataFrame, queries: DataFrame, dimen
     with_query = lookup_join(fetched, asking, "query_id", spread_by="id", how="left")
     found = materialize(with_query.select("query_id", "id", pair_score("embedding", "vector").alias("score"), "title"))
 
-    best_first = found.where("score IS NOT NULL").withColumn("negated_score", 0.0 - F.col("score"))
-    numbered = with_positions(best_first, ["query_id", "negated_score", "id"])
-    firsts = numbered.groupBy("query_id").agg(F.expr("min(position) AS first_position"))
     return (
-        lookup_join(numbered, firsts, "query_id", spread_by="id")
-        .selectExpr("query_id", "id", "score", "position - first_position + 1 AS rank", "title")
+        with_rank_by_ranges(found.where("score IS NOT NULL"), "query_id")
+        .select("query_id", "id", "score", "rank", "title")
         .unionByName(found.where("score IS NULL"), allowMissingColumns=True)
         .unionByName(pairs.join(found, ["query_id", "id"], "left_anti"), allowMissingColumns=True)
     )

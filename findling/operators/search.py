@@ -18,7 +18,13 @@ from findling.functions.matrices import Decode, to_matrix
 from findling.functions.ranking import Leaderboard, candidate_pairs
 from findling.functions.text import preview
 from findling.functions.vectors import is_valid_vector
-from findling.operators.blocks import ScopeRouter, compare, compare_in_tiles
+from findling.operators.blocks import ScopeRouter, compare, compare_in_tiles, max_block_rows
+from findling.operators.joins import lookup_join
+from findling.operators.positions import with_positions
+from findling.runtime import materialize
+
+# The longest list that one task ranks. It receives up to that many candidates from every scoring task.
+MAX_SHALLOW_MATCHES = 1000
 
 
 def valid_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -41,7 +47,7 @@ def top_k(
     """Each query's best ``k`` records, as ``key``, ``rank`` (from 1), ``id``, ``score`` and the carried columns.
 
     Every task keeps only its own best ``k`` per query, so what is shuffled for the final ranking
-    does not grow with the size of a partition.
+    does not grow with the size of a partition. A very long list is ranked by many tasks.
 
     Args:
         k: A number, or an expression over the queries. Zero or less gives no rows.
@@ -73,8 +79,12 @@ def top_k(
     schema = scored_schema(asking.select(key, "_k"), offered.select(returned))
     candidates = (compare_in_tiles if tiled else compare)(offered, asking.where("_k > 0"), best_matches, schema)
     if distinct_by:
-        candidates = with_rank(candidates.repartition(key), key, "_group", limit=1)
-    ranked = with_rank(candidates, key, limit=k if isinstance(k, int) else F.col("_k"))
+        candidates = with_rank(candidates, key, "_group", limit=1).drop("rank")
+    deepest = k if isinstance(k, int) else asking.select(F.max("_k")).first()[0] or 0
+    if deepest > min(MAX_SHALLOW_MATCHES, max_block_rows(records)):
+        ranked = with_rank_by_ranges(materialize(candidates), key).where("rank <= _k")
+    else:
+        ranked = with_rank(candidates, key, limit=deepest).where("rank <= _k")
     return ranked.select(key, "rank", "id", "score", *carry)
 
 
@@ -105,6 +115,18 @@ def with_rank(matches: DataFrame, *keys: str, limit: Column | int, score: str =
     return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("long"))
 
 
+def with_rank_by_ranges(matches: DataFrame, key: str) -> DataFrame:
+    """:func:`with_rank` for stored matches of which one key may have most.
+
+    All matches are numbered in one range-partitioned order, and a rank is the distance from the key's first.
+    """
+    best_first = matches.withColumn("_negated", 0.0 - F.col("score"))
+    numbered = with_positions(best_first, [key, "_negated", "id"], "_position")
+    firsts = numbered.groupBy(key).agg(F.expr("min(_position) AS _first"))
+    ranked = lookup_join(numbered, firsts, key, spread_by="id")
+    return ranked.select(*matches.columns, F.expr("_position - _first + 1 AS rank"))
+
+
 def wanted_matches() -> Column:
     """How many matches a search asks for: its ``top_k``, or the default if that is null."""
     return F.coalesce("top_k", F.lit(TOP_K))

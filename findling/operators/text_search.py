@@ -7,17 +7,25 @@ A corpus is either the records of an index, or prepared rows of ``id`` and ``met
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from findling.defaults import TOP_K
 from findling.encoders.base import Encoder
+from findling.functions.matrices import round_scores, to_matrix
 from findling.functions.text import search_key, text_digest
-from findling.operators.joins import salted_join
-from findling.operators.search import top_k, wanted_matches
-from findling.runtime import materialize
+from findling.functions.vectors import fingerprint
+from findling.operators.blocks import max_block_rows
+from findling.operators.joins import lookup_join, salted_join
+from findling.operators.prepare import assign_ids, with_metadata
+from findling.operators.search import top_k, wanted_matches, with_rank
+from findling.runtime import broadcast_budget, materialize
 from findling.sources.index import VectorIndex
 
+_FLOAT_BYTES = 4
+
 
 def search_texts(
     corpus: DataFrame,
@@ -30,7 +38,8 @@ def search_texts(
 ) -> DataFrame:
     """The best ``k`` records for each question with a non-null ``query_text``, which is embedded as it is."""
     carry = ["metadata"] if include_metadata else []
-    return _best_matches(corpus, questions.where("query_text IS NOT NULL"), encoder, k, key, carry)
+    queries = encoder.embed(questions.where("query_text IS NOT NULL"), "query_text")
+    return _best_matches(corpus, queries, encoder, k, key, carry)
 
 
 def search_index(
@@ -48,8 +57,26 @@ def search_index(
 
 def ask(corpus: DataFrame, question: str, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """The best ``k`` records for a single question, as ``rank``, ``id``, ``score`` and ``metadata``."""
-    questions = corpus.sparkSession.sql("SELECT 0L AS question_id").withColumn("query_text", F.lit(question))
-    return search_texts(corpus, questions, encoder, k).drop("question_id")
+    return search_texts(corpus, _one_question(corpus.sparkSession, question), encoder, k).drop("question_id")
+
+
+def ask_articles(articles: DataFrame, key: str, question: str, encoder: Encoder, k: int = TOP_K) -> DataFrame:
+    """:func:`ask` for articles that have no ids yet, only a unique ``key`` that gives their order.
+
+    They are scored where they lie. Only keys and scores are shuffled to number them, and only the winners'
+    texts are fetched afterwards.
+    """
+    texts = with_metadata(articles).select(key, "metadata")
+    query = encoder.embed(_one_question(articles.sparkSession, question), "query_text").toArrow()["embedding"]
+    records, decode = encoder.embed_for_search(texts, "metadata.title")
+
+    @F.arrow_udf("double")
+    def score(vectors: pa.Array) -> pa.Array:
+        return pa.array(round_scores(decode(pa.chunked_array([vectors])) @ to_matrix(query)[0].astype(np.float64)))
+
+    scores = materialize(records.select(key, score("embedding").alias("score")))
+    best = with_rank(assign_ids(scores, [key]), limit=k)
+    return lookup_join(texts, best, key).select("rank", "id", "score", "metadata")
 
 
 def answer_requests(corpus: DataFrame, requests: DataFrame, encoder: Encoder, carry: Sequence[str] = ()) -> DataFrame:
@@ -60,8 +87,7 @@ def answer_requests(corpus: DataFrame, requests: DataFrame, encoder: Encoder, ca
     """
     asked = _answerable(requests)
     matches = _search_each_text_once(corpus, asked, encoder, carry)
-    answered = salted_join(asked.drop("query_text"), matches, "_text", spread_by="request_id")
-    return answered.where("rank <= _wanted").drop("_text", "_wanted")
+    return _hand_back(asked.drop("query_text"), matches, spread_by="request_id").drop("_wanted")
 
 
 def exposure(corpus: DataFrame, requests: DataFrame, encoder: Encoder) -> DataFrame:
@@ -69,8 +95,7 @@ def exposure(corpus: DataFrame, requests: DataFrame, encoder: Encoder) -> DataFr
     asked = _answerable(requests)
     demand = asked.groupBy("_text", "_wanted").agg(F.expr("count(*) AS n_requests"))
     shown = (
-        demand.join(_search_each_text_once(corpus, asked, encoder), "_text")
-        .where("rank <= _wanted")
+        _hand_back(demand, _search_each_text_once(corpus, asked, encoder), spread_by="_wanted")
         .groupBy("id")
         .agg(
             F.expr("sum(n_requests) AS n_shown"),
@@ -85,7 +110,7 @@ def weak_answers(corpus: DataFrame, requests: DataFrame, encoder: Encoder, min_s
     """The texts of the distinct requests for which no record reaches ``min_score``, with the best there is."""
     demand = requests.where("query_text IS NOT NULL").groupBy("query_text").agg(F.expr("count(*) AS n_requests"))
     texts = materialize(demand.withColumn("_text", text_digest("query_text")))
-    best = search_texts(corpus, texts, encoder, 1, key="_text", include_metadata=False)
+    best = _search_each_text_once(corpus, texts.withColumn("_wanted", F.lit(1)), encoder)
     return (
         texts.join(best, "_text", "left")
         .where(F.isnull("score") | (F.col("score") < min_score))
@@ -110,6 +135,10 @@ def frequent_searches(requests: DataFrame, min_share: float) -> DataFrame:
     return counts.where(F.col("n_requests") >= threshold)
 
 
+def _one_question(spark: SparkSession, question: str) -> DataFrame:
+    return spark.sql("SELECT 0L AS question_id").withColumn("query_text", F.lit(question))
+
+
 def _answerable(requests: DataFrame) -> DataFrame:
     keyed = requests.withColumns({"_text": text_digest("query_text"), "_wanted": wanted_matches()})
     return keyed.where("query_text IS NOT NULL AND _wanted > 0")
@@ -118,15 +147,41 @@ def _answerable(requests: DataFrame) -> DataFrame:
 def _search_each_text_once(
     corpus: DataFrame, asked: DataFrame, encoder: Encoder, carry: Sequence[str] = ()
 ) -> DataFrame:
-    texts = asked.groupBy("query_text").agg(F.expr("max(_wanted) AS _deepest"))
-    keyed = texts.withColumn("_text", text_digest("query_text"))
-    return _best_matches(corpus, keyed, encoder, F.col("_deepest"), "_text", carry)
+    """The matches of each ``_text``, as deep as any request wants them. Texts with equal vectors share one search."""
+    texts, seen = asked.groupBy("query_text").agg(F.expr("max(_wanted) AS _wanted")), Observation()
+    keys = {"_text": text_digest("query_text"), "_vector": fingerprint("embedding")}
+    embedded = encoder.embed(texts, "query_text").withColumns(keys).drop("query_text")
+    vectors = materialize(embedded.observe(seen, F.expr("count(*) AS n_texts")))
+    queries = vectors.groupBy("_vector").agg(F.expr("first(embedding) AS embedding"), F.expr("max(_wanted) AS _depth"))
+    n_texts = seen.get["n_texts"]
+    n_bytes = n_texts * encoder.dimension * _FLOAT_BYTES
+    if n_texts > max_block_rows(corpus) or n_bytes > broadcast_budget(corpus.sparkSession):
+        # A record will lie in one tile per block of queries, and must not be encoded in each of them.
+        if "embedding" not in corpus.columns:
+            corpus = materialize(encoder.embed(corpus, "metadata.title").select("id", "embedding", *carry))
+        matches = top_k(corpus, queries, F.col("_depth"), key="_vector", carry=carry, tiled=True)
+    else:
+        matches = _best_matches(corpus, queries, encoder, F.col("_depth"), "_vector", carry)
+    return _hand_back(vectors.drop("embedding"), matches, "_vector", spread_by="_text").drop("_wanted")
+
+
+def _hand_back(askers: DataFrame, matches: DataFrame, key: str = "_text", *, spread_by: str) -> DataFrame:
+    """Join each asker to the matches of its ``key``, up to the rank that it has ``_wanted``.
+
+    Lists are cut into pages by the number of digits in the rank, and an asker meets only the pages that it needs.
+    So one deep search does not make the many shallow ones of the same key go through its whole list.
+    """
+    n_digits = F.length(F.col("_wanted").cast("string"))
+    paged = askers.withColumn("_page", F.explode(F.sequence(F.lit(1), n_digits)))
+    lists = matches.withColumn("_page", F.length(F.col("rank").cast("string")))
+    page = F.expr(f"binary({key}) || binary(string(_page))")
+    paged, lists = (rows.withColumn("_page", page).drop(key) for rows in (paged, lists))
+    return salted_join(paged, lists, "_page", spread_by=spread_by).where("rank <= _wanted").drop("_page")
 
 
 def _best_matches(
-    corpus: DataFrame, questions: DataFrame, encoder: Encoder, k: Column | int, key: str, carry: Sequence[str]
+    corpus: DataFrame, queries: DataFrame, encoder: Encoder, k: Column | int, key: str, carry: Sequence[str]
 ) -> DataFrame:
-    queries = encoder.embed(questions, "query_text")
     if "embedding" in corpus.columns:
         return top_k(corpus, queries, k, key=key, carry=carry)
     records, decode = encoder.embed_for_search(corpus, "metadata.title")

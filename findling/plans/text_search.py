@@ -9,12 +9,11 @@ from findling.encoders.hashing import HashEncoder
 from findling.encoders.sentence import SentenceEncoder
 from findling.errors import MissingModelError
 from findling.operators.loading import build_index
-from findling.operators.prepare import prepare
 from findling.operators.reranking import fuse_rankings
 from findling.operators.search import format_matches, shown_title
 from findling.operators.text_search import (
     answer_requests,
-    ask,
+    ask_articles,
     exposure,
     frequent_searches,
     search_index,
@@ -45,7 +44,7 @@ def search_sample_question(
 
     Nothing is stored: ``articles`` are embedded and scored in one pass. One row per match, ranked from 1.
     """
-    matches = ask(prepared_articles(spark, data_dir), question, encoder, k)
+    matches = ask_articles(read_table(spark, data_dir, "articles"), "row_key", question, encoder, k)
     return format_matches(matches, preview_width).select("rank", "id", "score", "line")
 
 
@@ -63,7 +62,7 @@ def search_document_headings(
         r"nullif(split_part(text, '\n', 1), '') AS title",
         r"nullif(split_part(text, '\n', 2), '') AS subtitle",
     )
-    matches = ask(prepare(headings, ["doc_id"]), question, encoder)
+    matches = ask_articles(headings, "doc_id", question, encoder)
     return format_matches(matches).select("rank", "id", "score", "preview")
 
 

@@ -64,6 +64,24 @@ def shuffled_columns(frame: DataFrame) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame, "formatted"))
 
 
+def rows_scanned(frame: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that its file scans of that column could not skip."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("numOutputRows").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """An input table, read without Spark."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()

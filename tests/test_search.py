@@ -1,5 +1,7 @@
 """Exact ranking inside a task and across tasks, and the joins around it."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,11 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from findling.encoders.hashing import HashEncoder
+from findling.functions.matrices import to_vectors
 from findling.functions.ranking import Leaderboard
 from findling.operators.blocks import BLOCK_VECTORS_SETTING, compare_mutually
+from findling.operators.evaluation import score_quantiles
 from findling.operators.joins import lookup_join, salted_join
+from findling.operators.nearness import place_in_blocks
 from findling.operators.neighbours import related_within
 from findling.operators.search import format_matches, top_k
+from findling.operators.text_search import answer_requests
 from tests import support
 from tests.support import plan_of, ranking, rows, shuffled_columns
 
@@ -89,17 +96,73 @@ def test_vectors_of_different_lengths_fail_loudly(spark, records, query):
         top_k(ragged, query).collect()
 
 
-def test_a_hot_group_is_compared_in_small_tiles_that_cover_each_pair_once(spark):
+def tile_sizes(members, k):
     def count_pairs(asking, blocks):
         yield pa.table({"n_asking": [len(asking)], "n_offered": [sum(map(len, blocks))]})
 
-    members = spark.range(900).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 3) AS _scope")
+    schema = StructType.fromDDL("n_asking long, n_offered long")
+    return rows(compare_mutually(place_in_blocks(members, k), count_pairs, schema))
+
+
+def test_a_hot_group_of_ties_is_compared_in_small_tiles_that_cover_each_pair_once(spark):
+    members = spark.range(900).selectExpr("id", "array(1F) AS embedding", "IF(id % 3 = 0, -1, id DIV 3) AS _scope")
     with support.settings(spark, {BLOCK_VECTORS_SETTING: "50"}):
-        tiles = rows(compare_mutually(members, count_pairs, StructType.fromDDL("n_asking long, n_offered long")))
+        tiles = tile_sizes(members, k=2)
     assert sum(n_asking * n_offered for n_asking, n_offered in tiles) == 300**2 + 300 * 2**2
     assert max(map(max, tiles)) < 75
 
 
+def test_tiles_between_distant_subjects_are_skipped_without_changing_a_match(spark):
+    numbers = np.random.default_rng(0)
+    vectors = np.float32(np.eye(8)[numbers.integers(8, size=800)] + numbers.integers(-1, 2, (800, 8)) / 32)
+    by_id = {str(number): vector for number, vector in enumerate(vectors)}
+    members = spark.createDataFrame(pa.table({"id": list(by_id), "embedding": to_vectors(vectors)}))
+    members = members.withColumn("_scope", F.lit("all"))
+    with support.settings(spark, {BLOCK_VECTORS_SETTING: "20"}):
+        assert len(tile_sizes(members, k=4)) < 0.7 * 40**2
+        related = rows(related_within(members, "_scope", k=3))
+    assert related == [
+        (key, rank, *match)
+        for key in sorted(by_id)
+        for rank, match in enumerate([m for m in ranking(by_id[key], by_id) if m[0] != key][:3], start=1)
+    ]
+
+
+def test_a_list_longer_than_the_index_is_ranked_by_several_tasks(spark, query):
+    records = spark.range(3000).selectExpr("string(id) AS id", "array(float(id % 7 - 3), 0F, 0F) AS embedding")
+    matches = top_k(records, query, F.lit(10**9)).withColumn("task", F.spark_partition_id()).collect()
+    expected = ranking([1], {str(number): [number % 7 - 3] for number in range(3000)})
+    assert sorted((match.rank, (match.id, match.score)) for match in matches) == list(enumerate(expected, start=1))
+    assert max(Counter(match.task for match in matches).values()) < 1200
+
+
+def test_a_log_of_many_blocks_encodes_each_article_once_and_gives_the_same_answers(spark):
+    n_encoded = spark.sparkContext.accumulator(0)
+
+    class CountingEncoder(HashEncoder):
+        def load(self):
+            encode = super().load()
+            return lambda texts: n_encoded.add(sum(text.startswith("article") for text in texts)) or encode(texts)
+
+    corpus = spark.range(60).selectExpr("string(id) AS id", "named_struct('title', 'article ' || id) AS metadata")
+    requests = spark.range(300).selectExpr(
+        "id AS request_id", "IF(id % 2 = 0, 'ABOUT ', 'about ') || id % 75 AS query_text", "IF(id = 0, 99, 2) AS top_k"
+    )
+    with support.settings(spark, {BLOCK_VECTORS_SETTING: "16"}):
+        answers = rows(answer_requests(corpus, requests, CountingEncoder()))
+    assert (n_encoded.value, len(answers)) == (60, 60 + 299 * 2)
+    assert answers == rows(answer_requests(corpus, requests, HashEncoder()))
+
+
+def test_quantile_summaries_of_many_blocks_merge_within_their_error(spark, query):
+    shuffled_scores = "array(float(id * 7919 % 50000), 0F, 0F) AS embedding"
+    records = spark.range(0, 50_000, numPartitions=3).selectExpr("id", shuffled_scores)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2500"}):
+        ((_, n_records, *estimates, highest),) = rows(score_quantiles(records, query))
+    assert (n_records, highest) == (50_000, 49_999)
+    assert estimates == pytest.approx([25_000, 45_000, 49_500], abs=0.0018 * 50_000 + 1)
+
+
 def test_copies_of_one_vector_are_each_related_to_the_first_of_the_others(spark, either_size):
     copies = spark.range(10, 400).selectExpr("string(id) AS id", "array(1F, 0F) AS embedding", "'a' AS publication")
     firsts = ["10", "100", "101"]
