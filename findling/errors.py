@@ -44,3 +44,7 @@ class DownloadError(FindlingError):
 
 class TooFewRecordsError(FindlingError):
     """A refresh was refused because it would have replaced the index by a nearly empty one."""
+
+
+class NotSettledError(FindlingError):
+    """Training was still changing its model when it ran out of passes."""

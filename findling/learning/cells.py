@@ -1,89 +1,67 @@
-"""Dividing the vector space into cells, and learning how many of them a search has to look at."""
+"""Dividing the vector space into cells, so that a search can look at a few of them."""
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from findling.functions.matrices import row_dots, to_matrix, to_vectors
+from findling.functions.matrices import row_dots, to_vectors
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import TrainingSet, nearest_centres, train
-from findling.operators.joins import salt
-from findling.operators.search import top_k
+from findling.learning.kmeans import nearest_centres, train
 from findling.runtime import task_count
 
 log = logging.getLogger(__name__)
 
-MAX_CENTRES = 4096
-_MIN_TRAINING_GAIN = 0.05
-_TRIAL_QUERIES = 400
+_MIN_TRAINING_GAIN = 0.1
 _SCORES_PER_STEP = 1 << 21
 _SPARE_CENTRES = 3
-# A cell is crowded if it holds this many times the average of a centre.
-_CROWDING = 8
 
 
 @dataclass(frozen=True)
 class CellRouter:
-    """The cells, and the number of nearest ones in which a vector's matches are sought.
+    """Every sum of one of the ``centres`` and one of the ``offsets`` is the direction of a cell.
 
-    Every sum of one of the ``centres`` and one of the ``offsets`` is the direction of a cell
-    (Babenko and Lempitsky, 2016). Up to 16 million records there is just one offset, zero. Beyond
-    that the offsets multiply the cells, so that 12 MB of model keep cells at about 4,000 records
-    each up to 68 billion records. No cell can divide the copies of one vector; the cells that are
-    far larger than the rest are listed as ``crowded``.
+    This follows Babenko and Lempitsky (2016). For n records there are n^0.4 centres and n^0.2 offsets,
+    so a cell holds about n^0.4 records, and the model of 68 billion records still has only 33 MB.
     """
 
     centres: np.ndarray
     offsets: np.ndarray
-    n_probes: int = 1
-    crowded: Sequence[int] = ()
 
     @classmethod
-    def fit(
-        cls, records: DataFrame, n_records: int, dimension: int, k: int, recall: float, max_centres: int = MAX_CENTRES
-    ) -> "CellRouter":
-        """Learn the cells, and measure the probes needed to find the share ``recall`` of the best ``k``."""
-        n_centres = min(max_centres, max(1, math.isqrt(n_records)))
-        n_offsets = min(max_centres, math.ceil(n_records / max_centres**2))
-        training = TrainingSet.draw(records, n_records, dimension, n_centres)
-        centres = _learn_points(training, n_centres)
-        offsets = np.zeros((1, dimension), np.float32)
-        if n_offsets > 1:
-            offsets = _learn_points(_residuals(training, centres), n_offsets)
-
-        router = cls(centres, offsets)
-        cells, n_seeds = np.unique(router._nearest(training.seeds, 1), return_counts=True)
-        crowded = cells[n_seeds > _CROWDING * len(training.seeds) / n_centres].tolist()
-        # Every record matches a zero vector equally well, so its first matches say nothing about the cells.
-        trials = training.seeds[training.seeds.any(axis=1)][:_TRIAL_QUERIES]
-        n_probes = router._probes_needed(records, trials, k, recall) if len(trials) else 1
-        log.info("%d records in %d cells; a search probes %d", n_records, router.n_cells, n_probes)
-        return replace(router, n_probes=n_probes, crowded=crowded)
+    def fit(cls, records: DataFrame, n_records: int, dimension: int) -> "CellRouter":
+        """Learn the centres from all records, and the offsets from what is left of each after its centre."""
+        centres = _learn_points(records, dimension, n_records**0.4)
+
+        def residuals(vectors: np.ndarray) -> pa.Array:
+            return to_vectors(vectors - centres[nearest_centres(vectors, centres[None])[:, 0]])
+
+        remainders = records.withColumn("embedding", map_vectors(residuals, "array<float>"))
+        router = cls(centres, _learn_points(remainders, dimension, n_records**0.2))
+        log.info("%d records in %d cells", n_records, router.n_cells)
+        return router
 
     @property
     def n_cells(self) -> int:
         """How many cells there are."""
         return len(self.centres) * len(self.offsets)
 
-    def nearest_cells(self, n_cells: int | None = None) -> Column:
+    def nearest_cells(self, n_cells: int) -> Column:
         """The numbers of the cells nearest to each row's ``embedding``, nearest first."""
-        depth = min(n_cells or self.n_probes, self.n_cells)
+        depth = min(n_cells, self.n_cells)
         return map_vectors(lambda vectors: to_vectors(self._nearest(vectors, depth)), "array<int>")
 
     def file_by_cell(self, records: DataFrame, n_records: int) -> DataFrame:
-        """Add each record's ``cell`` and bring the records of a cell together, sharing out the crowded cells."""
-        spark = records.sparkSession
-        share = F.when(F.col("cell").isin(*self.crowded), salt(spark, "id"))
-        placed = records.withColumn("cell", self.nearest_cells(1)[0]).withColumn("_share", share)
-        # Unlike a repartition, a rebalance splits whatever is still too large for one task.
-        grouped = placed.hint("rebalance", task_count(spark, n_records), "cell", "_share")
-        return grouped.drop("_share").sortWithinPartitions("cell")
+        """Add each record's ``cell`` and give every task one range of cells, so that readers can skip its file.
+
+        Ranges are cut by the records that the cells really hold, and a crowded cell is divided by id.
+        """
+        placed = records.withColumn("cell", self.nearest_cells(1)[0])
+        ranges = placed.repartitionByRange(task_count(records.sparkSession, n_records), "cell", "id")
+        return ranges.sortWithinPartitions("cell")
 
     def _nearest(self, vectors: np.ndarray, depth: int) -> np.ndarray:
         """Rank the cells around each vector's nearest centres by the angle between cell and vector."""
@@ -110,37 +88,10 @@ class CellRouter:
         squares += row_dots(self.offsets, self.offsets)
         return squares
 
-    def _probes_needed(self, records: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
-        """Search exactly for a few records' vectors, and see how far down their cells the true matches lie."""
-        queries = pa.table({"query_id": np.arange(len(trials)), "embedding": to_vectors(trials)})
-        matches = top_k(records, records.sparkSession.createDataFrame(queries), k + 1, carry=["embedding"]).toArrow()
-        trial_nos, found = matches["query_id"].to_numpy(), to_matrix(matches["embedding"]).reshape(-1, trials.shape[1])
-        # A vector always finds itself and its copies, which says nothing about other searches.
-        differs = (trials[trial_nos] != found).any(axis=1)
-        if not differs.any():
-            return 1
-        home_cells, n_wanted, depth = self._nearest(found[differs], 1), recall * differs.sum(), 1
-        while True:
-            depth = min(8 * depth, self.n_cells)
-            probed = self._nearest(trials, depth)[trial_nos[differs]]
-            n_found = (probed == home_cells).sum(axis=0).cumsum()
-            if n_found[-1] >= n_wanted or depth == self.n_cells:
-                return 1 + int(np.searchsorted(n_found, n_wanted))
-
-
-def _learn_points(training: TrainingSet, n_points: int) -> np.ndarray:
-    points = train(training, n_points, _MIN_TRAINING_GAIN).means[0]
-    return points[~np.isnan(points[:, 0])].astype(np.float32)
-
-
-def _residuals(training: TrainingSet, centres: np.ndarray) -> TrainingSet:
-    """What is left of each training vector after subtracting its nearest centre."""
 
-    def subtract(vectors: np.ndarray) -> np.ndarray:
-        return vectors - centres[nearest_centres(vectors, centres[None])[:, 0]]
-
-    residual = map_vectors(lambda vectors: to_vectors(subtract(vectors)), "array<float>")
-    return TrainingSet(training.records.withColumn("embedding", residual), subtract(training.seeds))
+def _learn_points(records: DataFrame, dimension: int, n_points: float) -> np.ndarray:
+    points = train(records, dimension, max(1, math.ceil(n_points)), _MIN_TRAINING_GAIN).means[0]
+    return points[~np.isnan(points[:, 0])].astype(np.float32)
 
 
 def _lengths(squares: np.ndarray) -> np.ndarray:

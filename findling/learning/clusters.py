@@ -1,6 +1,5 @@
 """Grouping records by subject."""
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.defaults import DIMENSION
+from findling.errors import NotSettledError
 from findling.functions.matrices import round_scores, row_dots, to_vectors
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import TrainingSet, nearest_centres, run_pass, squared_errors, train
-
-log = logging.getLogger(__name__)
+from findling.learning.kmeans import MAX_PASSES, nearest_centres, run_pass, squared_errors, train
 
 _FINE_PER_CLUSTER = 3
 _MIN_TRAINING_GAIN = 0.1
@@ -35,25 +33,22 @@ class Clustering:
         n_clusters: int,
         dimension: int = DIMENSION,
         max_unsettled: float = 0.015,
-        max_passes: int = 100,
+        max_passes: int = MAX_PASSES,
     ) -> "Clustering":
         """Pass over all records until at most the share ``max_unsettled`` are nearer to another cluster's centre.
 
         The passes start from many fine clusters merged down to ``n_clusters``. From plain seeds,
         k-means often splits one subject while it lumps two others together, and cannot recover.
         """
-        n_records, n_fine = records.count(), _FINE_PER_CLUSTER * n_clusters
-        fine = train(TrainingSet.draw(records, n_records, dimension, n_fine), n_fine, _MIN_TRAINING_GAIN)
+        fine = train(records, dimension, _FINE_PER_CLUSTER * n_clusters, _MIN_TRAINING_GAIN)
         anchors = _merge_closest(fine.means[0], fine.sizes[0], n_clusters)[None]
         centres = run_pass(records, anchors).means
         for _ in range(max_passes):
             outcome = run_pass(records, centres, previous=anchors)
-            if outcome.n_moved <= max_unsettled * n_records:
-                break
+            if outcome.n_moved <= max_unsettled * outcome.sizes.sum():
+                return cls(anchors, centres)
             anchors, centres = centres, outcome.means
-        else:
-            log.warning("the clusters had not settled after %d passes", max_passes)
-        return cls(anchors, centres)
+        raise NotSettledError(f"the clusters had not settled after {max_passes} passes")
 
     def assign(self, records: DataFrame) -> DataFrame:
         """Add each record's ``cluster_no`` and its squared ``distance`` to that cluster's centre."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from findling.defaults import DIMENSION
 from findling.functions.matrices import from_binary, round_scores, to_binary
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import TrainingSet, nearest_centres, run_pass, squared_errors, train
+from findling.learning.kmeans import nearest_centres, run_pass, squared_errors, train
 from findling.sources.versioned import VersionedTable
 
 ENTRIES_PER_CODEBOOK = 256
@@ -30,11 +30,10 @@ class ProductQuantizer:
     def fit(
         cls, records: DataFrame, n_slices: int, dimension: int = DIMENSION, min_gain: float = 0.02
     ) -> "ProductQuantizer":
-        """Train until a pass lowers the error by less than the share ``min_gain``, then average over all records."""
+        """Pass over all records until a pass lowers the error by less than the share ``min_gain``."""
         if dimension % n_slices:
             raise ValueError(f"{dimension} elements cannot be cut into {n_slices} equal slices")
-        training = TrainingSet.draw(records, records.count(), dimension, ENTRIES_PER_CODEBOOK)
-        anchors = train(training, ENTRIES_PER_CODEBOOK, min_gain, n_slices).means
+        anchors = train(records, dimension, ENTRIES_PER_CODEBOOK, min_gain, n_slices).means
         return cls(anchors, run_pass(records, anchors).means)
 
     def encode(self, records: DataFrame) -> DataFrame:

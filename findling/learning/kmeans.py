@@ -9,18 +9,19 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from findling.errors import NotSettledError
 from findling.functions.matrices import row_dots, to_matrix
+from findling.functions.vectors import map_vectors
 from findling.learning.totals import sum_over_vectors
-from findling.runtime import even_out, materialize
+from findling.runtime import in_fewer_tasks
 
-MIN_TRAINING_VECTORS = 1 << 16
-TRAINING_VECTORS_PER_CENTRE = 256
-MAX_TRAINING_PASSES = 25
-_MIN_SEEDS = 512
-_SEEDS_PER_CENTRE = 3
+MAX_PASSES = 100
+_SEEDING_ROUNDS = 2
+_MIN_SEEDS_PER_ROUND = 256
 _VECTORS_PER_STEP = 512
 _ROUNDING_ERROR = 1e-9
 
@@ -34,45 +35,23 @@ class Pass(NamedTuple):
     n_moved: int
 
 
-class TrainingSet(NamedTuple):
-    """Enough ``records`` to place the centres, and a few of their vectors as ``seeds`` to start from.
-
-    More than a few hundred vectors per centre hardly move it, so a large table is not scanned once
-    per iteration. Records are drawn by a hash of their ids, which any retry repeats.
-    """
-
-    records: DataFrame
-    seeds: np.ndarray
-
-    @classmethod
-    def draw(cls, records: DataFrame, n_records: int, dimension: int, n_centres: int) -> "TrainingSet":
-        """Draw from valid records. An empty table gives one seed of zeros."""
-        n_training = max(MIN_TRAINING_VECTORS, TRAINING_VECTORS_PER_CENTRE * n_centres)
-        n_seeds = max(_MIN_SEEDS, _SEEDS_PER_CENTRE * n_centres)
-        # About the place that a record would have if the table were shuffled.
-        place = (F.xxhash64("id") / 2.0**64 + 0.5) * n_records
-        training = records.select("id", "embedding", place.alias("place"))
-        if n_records > n_training:
-            training = materialize(even_out(training.where(F.col("place") <= n_training), "id", n_training))
-        seeds = training.where(F.col("place") <= n_seeds).limit(2 * n_seeds).toArrow().sort_by("place")
-        return cls(training, to_matrix(seeds["embedding"]) if len(seeds) else np.zeros((1, dimension), np.float32))
-
-
-def train(training: TrainingSet, n_centres: int, min_gain: float, n_slices: int = 1) -> Pass:
-    """Iterate until a pass lowers the error by less than the share ``min_gain``, and return that pass.
+def train(
+    records: DataFrame, dimension: int, n_centres: int, min_gain: float, n_slices: int = 1, max_passes: int = MAX_PASSES
+) -> Pass:
+    """Pass over all valid records until the error falls by less than the share ``min_gain``, and return that pass.
 
     Centres for which there was no distinct seed are NaN, and no vector is ever assigned to them.
     """
-    random = np.random.default_rng(0)
-    centres = np.stack([_spread_out(part, n_centres, random) for part in np.split(training.seeds, n_slices, axis=1)])
+    random, seeds = np.random.default_rng(0), _draw_seeds(records, dimension, n_centres)
+    centres = np.stack([_spread_out(part, n_centres, random) for part in np.split(seeds, n_slices, axis=1)])
     error_before = math.inf
-    for _ in range(MAX_TRAINING_PASSES):
-        outcome = run_pass(training.records, centres)
+    for _ in range(max_passes):
+        outcome = run_pass(records, centres)
         centres, error = outcome.means, outcome.squared_error
         if min(error, error_before - error) <= min_gain * error + _ROUNDING_ERROR:
-            break
+            return outcome
         error_before = error
-    return outcome
+    raise NotSettledError(f"k-means was still gaining more than {min_gain:.0%} a pass after {max_passes} passes")
 
 
 def run_pass(records: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None) -> Pass:
@@ -129,6 +108,29 @@ def _totals(vectors: np.ndarray, codes: np.ndarray, n_centres: int) -> np.ndarra
     return totals.reshape(n_slices, n_centres, width)
 
 
+def _draw_seeds(records: DataFrame, dimension: int, n_centres: int) -> np.ndarray:
+    """Several candidates per centre, drawn from all records in rounds as in k-means|| (Bahmani et al., 2012).
+
+    A record's chance is in proportion to its squared distance from the candidates so far, so a small far-off
+    group is found even beside a mass of copies. Chance comes from a hash of the id, which any retry repeats.
+    An empty table gives one seed of zeros.
+    """
+    seeds = np.empty((0, dimension), np.float32)
+    for round_no in range(_SEEDING_ROUNDS):
+
+        def distances(vectors: np.ndarray, known: np.ndarray = seeds[None]) -> pa.Array:
+            return pa.array(squared_errors(vectors, nearest_centres(vectors, known), known))
+
+        weight = map_vectors(distances, "double") if len(seeds) else F.lit(1.0)
+        luck = -F.log(F.xxhash64("id", F.lit(round_no)) / 2.0**64 + 0.5)
+        entrants = in_fewer_tasks(records).select("embedding", F.try_divide(weight, luck).alias("priority"))
+        drawn = entrants.orderBy(F.desc("priority")).limit(max(_MIN_SEEDS_PER_ROUND, 2 * n_centres)).toArrow()
+        if not len(drawn):
+            return np.zeros((1, dimension), np.float32)
+        seeds = np.vstack([seeds, to_matrix(drawn["embedding"])])
+    return seeds
+
+
 def _spread_out(seeds: np.ndarray, n_centres: int, random: np.random.Generator) -> np.ndarray:
     """k-means++ seeding in growing batches: far from all chosen centres means likely to be chosen next."""
     chosen = newest = seeds[:1].astype(np.float64)

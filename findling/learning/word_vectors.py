@@ -1,5 +1,7 @@
 """Word vectors learned from a corpus by random indexing (Kanerva et al., 2000; Sahlgren, 2005)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,10 +9,9 @@ from pyspark.sql import functions as F
 
 from findling.defaults import DIMENSION
 from findling.encoders.base import Encoder
-from findling.encoders.hashing import HashEncoder
-from findling.functions.matrices import to_vectors, unit_rows
-from findling.functions.text import tokens
-from findling.functions.vectors import nonzero_elements, pair_score
+from findling.encoders.hashing import HashEncoder, TokenBatch
+from findling.functions.matrices import to_matrix, to_vectors, unit_rows
+from findling.functions.vectors import pair_score
 from findling.learning.totals import moments
 from findling.operators.positions import with_positions
 
@@ -40,14 +41,10 @@ def learn_word_vectors(texts: DataFrame, dimension: int = DIMENSION) -> DataFram
         rarity = np.log((1 + n_texts) / (1 + counts))
         return to_vectors((unit_rows((profiles / counts - mean) @ whitening) * rarity**2).astype(np.float32))
 
-    # Element -1 is present in every text, so its total counts the texts that hold the word.
-    counted = F.array_append(nonzero_elements(), F.expr("named_struct('element_no', -1, 'element', 1F)"))
+    sums = contexts.select("text", "embedding").mapInArrow(_add_contexts, "token string, element_no long, total double")
     return (
-        contexts.select("text", counted.alias("context"))
-        .select(F.explode(F.array_distinct(tokens("text"))).alias("token"), "context")
-        .select("token", F.inline_outer("context"))
-        .groupBy("token", "element_no")
-        .agg(F.expr("sum(element) AS total"))
+        sums.groupBy("token", "element_no")
+        .agg(F.expr("sum(total) AS total"))
         .groupBy("token")
         .agg(
             F.expr("collect_list(IF(element_no >= 0, struct(element_no, total), NULL)) AS sums"),
@@ -77,3 +74,19 @@ def pairing_scores(articles: DataFrame, encoder: Encoder) -> DataFrame:
         pair_score("title_vector", "subtitle_vector").alias("own_score"),
         pair_score("title_vector", "other_subtitle_vector").alias("other_score"),
     )
+
+
+def _add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and token, the non-zero totals of the vectors of the texts that hold it; element -1 counts them."""
+    for batch in batches:
+        found, vectors = TokenBatch.of(batch["text"].to_pylist()), to_matrix(batch["embedding"])
+        tokens = pa.array(found.tokens, pa.string()).dictionary_encode()
+        n_tokens = max(len(tokens.dictionary), 1)
+        text_nos, token_nos = np.divmod(np.unique(found.text_nos * n_tokens + tokens.indices.to_numpy()), n_tokens)
+        parts = []
+        for element_no, column in enumerate([np.ones(len(batch)), *vectors.T], start=-1):
+            totals = np.bincount(token_nos, np.ascontiguousarray(column)[text_nos]).astype(np.float64)
+            held = np.flatnonzero(totals)
+            parts.append((held, np.full(len(held), element_no), totals[held]))
+        held, element_nos, totals = map(np.concatenate, zip(*parts))
+        yield pa.record_batch({"token": tokens.dictionary.take(held), "element_no": element_nos, "total": totals})

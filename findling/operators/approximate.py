@@ -1,5 +1,6 @@
 """Approximate search: records are stored by cell, and a query reads only the cells near it."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -13,34 +14,31 @@ from findling.operators.search import top_k
 from findling.runtime import materialize
 from findling.sources.index import IndexSpec, VectorIndex
 
+# Added to every default number of probes, so that an index too small to have clear cells is read whole.
+SPARE_PROBES = 16
+_WIDENING = 4
+
 
 class CellIndex:
     """An inverted-file index (Sivic and Zisserman, 2003) kept as an ordinary vector index.
 
-    Each record has a ``cell``, and files are clustered by it, so that Parquet skips the row groups
-    of the cells that no query probes. Scores are true; only the choice of records is approximate.
+    Each record has a ``cell``, and every file holds one range of cells in order, so that Parquet skips
+    the row groups that no query probes. Scores are true; only the choice of records is approximate.
     """
 
     def __init__(self, index: VectorIndex):
         self.index = index
         model = index.spec().model
-        centres, offsets = np.split(index.table.attached_matrix(model["cells"]), [model["n_centres"]])
-        self.router = CellRouter(centres, offsets, model["n_probes"], model["crowded"])
+        self.router = CellRouter(*np.split(index.table.attached_matrix(model["cells"]), [model["n_centres"]]))
+        self.default_probes = min(self.router.n_cells, math.ceil(1.5 * math.sqrt(self.router.n_cells)) + SPARE_PROBES)
 
     @classmethod
-    def build(
-        cls, index: VectorIndex, records: DataFrame, spec: IndexSpec, k: int = TOP_K, recall: float = 0.985
-    ) -> "CellIndex":
-        """Learn cells from valid records alone, aiming for ``recall`` among the best ``k``, and store both."""
+    def build(cls, index: VectorIndex, records: DataFrame, spec: IndexSpec) -> "CellIndex":
+        """Learn cells from valid records alone, and store both."""
         n_records = records.count()
-        router = CellRouter.fit(records, n_records, spec.dimension, k, recall)
-        model = {
-            **spec.model,
-            "cells": index.table.attach_matrix(np.vstack([router.centres, router.offsets])),
-            "n_centres": len(router.centres),
-            "n_probes": router.n_probes,
-            "crowded": router.crowded,
-        }
+        router = CellRouter.fit(records, n_records, spec.dimension)
+        cells = index.table.attach_matrix(np.vstack([router.centres, router.offsets]))
+        model = {**spec.model, "cells": cells, "n_centres": len(router.centres)}
         index.rebuild(router.file_by_cell(records, n_records), replace(spec, model=model), cluster_by="cell")
         return cls(index)
 
@@ -50,10 +48,13 @@ class CellIndex:
         return self.index.put(self.router.file_by_cell(winners, updates.count()))
 
     def search(self, queries: DataFrame, k: int = TOP_K, n_probes: int | None = None) -> DataFrame:
-        """The best ``k`` records in each query's nearest cells. More probes find more and read more."""
-        return search_cells(self.index.read(), queries.withColumn("cell", self.router.nearest_cells(n_probes)), k)
+        """The best ``k`` records in each query's ``n_probes`` nearest cells. More probes find more and read more.
+
+        The default grows with the square root of the number of cells; :meth:`recall_by_probes` shows what it finds.
+        """
+        return search_cells(self.index.read(), queries, self.router, k, n_probes or self.default_probes)
 
-    def recall_by_probes(self, queries: DataFrame, k: int = TOP_K, max_probes: int = 32) -> DataFrame:
+    def recall_by_probes(self, queries: DataFrame, k: int = TOP_K, max_probes: int = 64) -> DataFrame:
         """For 1 to ``max_probes`` probes, the share of the queries' true best ``k`` found, and of the index read.
 
         One exact search tells which cells the true matches lie in, so no setting has to be tried out.
@@ -81,18 +82,29 @@ class CellIndex:
                 "n_probes",
                 F.try_divide("n_found", n_true).alias("recall"),
                 F.try_divide("n_read", F.lit(float(n_pairs))).alias("share_read"),
-                (F.col("n_probes") == self.router.n_probes).alias("is_default"),
+                (F.col("n_probes") == self.default_probes).alias("is_default"),
             )
         )
 
 
 def search_cells(
-    records: DataFrame, queries: DataFrame, k: int, *, key: str = "query_id", tiled: bool = False
+    records: DataFrame,
+    queries: DataFrame,
+    router: CellRouter,
+    k: int,
+    n_probes: int,
+    *,
+    key: str = "query_id",
+    tiled: bool = False,
 ) -> DataFrame:
-    """Search the cells in each query's ``cell`` array, and everything for a query whose cells hold too little."""
-    matches = materialize(top_k(records, queries, k, key=key, within="cell", tiled=tiled))
+    """Search each query's nearest cells, and ever more of them for a query whose cells hold fewer than ``k``."""
+    routed = queries.withColumn("cell", router.nearest_cells(n_probes))
+    matches = top_k(records, materialize(routed) if tiled else routed, k, key=key, within="cell", tiled=tiled)
+    if n_probes >= router.n_cells:
+        return matches
+    matches = materialize(matches)
     short = queries.select(key).join(matches.where(F.col("rank") == k), key, "left_anti")
     if short.isEmpty():
         return matches
-    exact = top_k(records, queries.join(short, key, "left_semi"), k, key=key)
-    return matches.join(short, key, "left_anti").unionByName(exact)
+    wider = search_cells(records, queries.join(short, key, "left_semi"), router, k, _WIDENING * n_probes, key=key)
+    return matches.join(short, key, "left_anti").unionByName(wider)

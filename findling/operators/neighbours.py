@@ -11,9 +11,10 @@ from findling.functions.matrices import to_matrix
 from findling.functions.ranking import Leaderboard
 from findling.functions.vectors import fingerprint
 from findling.learning.cells import CellRouter
-from findling.operators.approximate import search_cells
+from findling.operators.approximate import SPARE_PROBES, search_cells
 from findling.operators.blocks import compare_mutually
 from findling.operators.joins import lookup_join, salted_join
+from findling.operators.nearness import place_in_blocks
 from findling.operators.search import scored_schema, with_rank
 from findling.runtime import materialize
 
@@ -21,8 +22,8 @@ from findling.runtime import materialize
 def related_within(records: DataFrame, group: str, k: int = TOP_K) -> DataFrame:
     """Each record's best ``k`` other records with the same non-null ``group``, exactly.
 
-    Exactness means scoring all of a group's pairs. They are scored tile by tile across the
-    cluster, however large the group, and only each tile's best become rows.
+    A large group is scored tile by tile across the cluster, and only each tile's best become rows.
+    Tiles that provably hold no match are skipped; without clear subjects, that may be none of them.
     """
 
     def best_in_tile(asking: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -34,22 +35,23 @@ def related_within(records: DataFrame, group: str, k: int = TOP_K) -> DataFrame:
 
     members = records.select("id", "embedding", F.col(group).alias("_scope")).dropna(subset="_scope")
     marked = materialize(_with_stand_ins(members, ["_scope"], k))
-    distinct = marked.where("id = stand_in").drop("stand_in")
-    candidates = compare_mutually(distinct, best_in_tile, scored_schema(marked.select("stand_in", "id")))
+    placed = place_in_blocks(marked.where("id = stand_in").drop("stand_in"), k + 1)
+    candidates = compare_mutually(placed, best_in_tile, scored_schema(marked.select("stand_in", "id")))
     return _hand_out(marked, with_rank(candidates, "stand_in", limit=k + 1), k)
 
 
-def related_anywhere(records: DataFrame, k: int = TOP_K, recall: float = 0.95, dimension: int = DIMENSION) -> DataFrame:
-    """Each record's best ``k`` other records among those in nearby cells, with true scores.
+def related_anywhere(
+    records: DataFrame, k: int = TOP_K, n_probes: int | None = None, dimension: int = DIMENSION
+) -> DataFrame:
+    """Each record's best ``k`` other records among those in its ``n_probes`` nearest cells, with true scores.
 
-    ``recall`` is the share of the true best ``k`` to aim for.
+    A vector is shuffled once per probe, so the default grows only with the number of cells around one centre.
     """
-    router = CellRouter.fit(records, records.count(), dimension, k, recall)
+    router = CellRouter.fit(records, records.count(), dimension)
     marked = _with_stand_ins(records.select("id", "embedding"), [], k)
-    routed = materialize(marked.withColumn("cell", router.nearest_cells()))
-    distinct = routed.where("id = stand_in")
-    at_home = distinct.withColumn("cell", F.expr("cell[0]"))
-    return _hand_out(routed, search_cells(at_home, distinct, k + 1, key="stand_in", tiled=True), k)
+    at_home = materialize(marked.withColumn("cell", router.nearest_cells(1)[0]))
+    distinct, n_probes = at_home.where("id = stand_in"), n_probes or len(router.offsets) + SPARE_PROBES
+    return _hand_out(at_home, search_cells(distinct, distinct, router, k + 1, n_probes, key="stand_in", tiled=True), k)
 
 
 def _with_stand_ins(records: DataFrame, alike_in: Sequence[str], k: int) -> DataFrame:

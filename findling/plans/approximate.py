@@ -3,6 +3,8 @@
 They search ``vector_records`` with ``vector_queries``, leaving out damaged vectors.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.defaults import TOP_K
@@ -26,23 +28,26 @@ from findling.sources.index import IndexSpec
 from findling.sources.workspace import Workspace
 
 CELL_INDEX_NAME = "cells"
+MIN_SHORTLIST = 200
 
 
 @job
-def approximate_top_k(spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
+def approximate_top_k(
+    spark: SparkSession, data_dir: str, *, k: int = TOP_K, n_probes: int | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Store the records by cell, then answer the query vectors from their nearest cells only.
 
-    The cells, and how many to probe, are learned from ``vector_records`` without seeing the queries. One
-    row per query and match; scores are true, but a better record may have been missed.
+    The cells are learned from all of ``vector_records`` without seeing the queries. One row per query and
+    match; scores are true, but a better record may lie outside the ``n_probes`` cells that are read.
     """
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
-    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
-    return cells.search(sound_queries(spark, data_dir), k)
+    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec())
+    return cells.search(sound_queries(spark, data_dir), k, n_probes)
 
 
 @job
 def approximate_search_after_upserts(
-    spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, k: int = TOP_K, n_probes: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Store the records by cell, file the pending upserts into those cells without relearning them, and search.
 
@@ -50,35 +55,35 @@ def approximate_search_after_upserts(
     never matches.
     """
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
-    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
+    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec())
     cells.upsert(sound_upserts(spark, data_dir).select(*UPSERT_COLUMNS), "seq")
-    return cells.search(sound_queries(spark, data_dir), k)
+    return cells.search(sound_queries(spark, data_dir), k, n_probes)
 
 
 @job
 def approximate_recall_by_probes(
-    spark: SparkSession, data_dir: str, *, k: int = TOP_K, max_probes: int = 32, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, k: int = TOP_K, max_probes: int = 64, work_dir: str | None = None
 ) -> DataFrame:
     """Show what each further probed cell gains in recall and costs in records read, to choose that setting.
 
     One row per number of probes, with the share of the true matches of ``vector_queries`` that it finds and
-    the share of the index that it reads. ``is_default`` marks the number that the index chose.
+    the share of the index that it reads. ``is_default`` marks the number that searches use.
     """
     index = Workspace(spark, work_dir).index(CELL_INDEX_NAME)
-    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec(), k)
+    cells = CellIndex.build(index, records_to_reread(spark, data_dir), IndexSpec())
     return cells.recall_by_probes(sound_queries(spark, data_dir), k, max_probes)
 
 
 @job
 def approximate_related_records(
-    spark: SparkSession, data_dir: str, *, k: int = TOP_K, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, k: int = TOP_K, n_probes: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Store related records for every record of the index, without comparing all pairs.
 
     Writes and returns the table ``related_records``: one row per record, named by ``from_id``, and match in
-    a nearby cell. Scores are true, and about 95% of the matches are among the true best.
+    one of its ``n_probes`` nearest cells. Scores are true, but a better record may lie further off.
     """
-    related = related_anywhere(records_to_reread(spark, data_dir), k)
+    related = related_anywhere(records_to_reread(spark, data_dir), k, n_probes)
     return Workspace(spark, work_dir).store("related_records", related)
 
 
@@ -103,18 +108,18 @@ def reduced_index_search(
     *,
     k: int = TOP_K,
     n_dimensions: int = 64,
-    shortlist: int = 200,
+    shortlist: int | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Draw up a shortlist per query from an index of fewer dimensions, and rank it by the full vectors.
 
     For many queries, whose scoring costs more than reading the records twice. One row per query and match,
-    with true scores; a longer ``shortlist`` misses fewer.
+    with true scores; a longer ``shortlist`` misses fewer, and by default it grows with the index.
     """
     index = Workspace(spark, work_dir).index("reduced")
     records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
     Projection.fit(records, n_dimensions).save(index, records)
-    listed = top_k(index.read(), Projection.load(index).reduce_queries(queries), max(k, shortlist))
+    listed = top_k(index.read(), Projection.load(index).reduce_queries(queries), _depth(records, k, shortlist))
     return best_of_shortlist(listed, records, queries, k)
 
 
@@ -125,19 +130,19 @@ def coded_index_search(
     *,
     k: int = TOP_K,
     n_bytes: int = 48,
-    shortlist: int = 200,
+    shortlist: int | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Draw up a shortlist per query from an index of short codes, and rank it by the full vectors.
 
     Shows how well the codes of ``learn_vector_codes`` serve a search. One row per query and match, with
-    true scores; a longer ``shortlist`` misses fewer.
+    true scores; a longer ``shortlist`` misses fewer, and by default it grows with the index.
     """
     table = Workspace(spark, work_dir).table("coded_index")
     records, queries = records_to_reread(spark, data_dir), sound_queries(spark, data_dir)
     ProductQuantizer.fit(records, n_bytes).save(table, records)
     codes = table.read().withColumnRenamed("code", "embedding")
-    listed = top_k(codes, queries, max(k, shortlist), decode=ProductQuantizer.load(table).decode)
+    listed = top_k(codes, queries, _depth(records, k, shortlist), decode=ProductQuantizer.load(table).decode)
     return best_of_shortlist(listed, records, queries, k)
 
 
@@ -149,3 +154,8 @@ def approximate_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     place; ``n_records`` and ``max_score`` are exact.
     """
     return score_quantiles(sound_records(spark, data_dir), sound_queries(spark, data_dir))
+
+
+def _depth(records: DataFrame, k: int, shortlist: int | None) -> int:
+    """The more records there are, the more of them a rough score can put ahead of the true matches."""
+    return max(k, shortlist or MIN_SHORTLIST + math.ceil(math.cbrt(records.count())))

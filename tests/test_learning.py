@@ -5,19 +5,22 @@ import pyarrow as pa
 import pytest
 
 from findling.encoders.vocabulary import WordModelEncoder
-from findling.functions.matrices import to_vectors
+from findling.errors import NotSettledError
+from findling.functions.matrices import to_vectors, unit_rows
 from findling.learning import kmeans
-from findling.learning.cells import CellRouter
-from findling.operators.approximate import CellIndex, search_cells
+from findling.learning.clusters import Clustering
+from findling.learning.codes import ProductQuantizer
+from findling.operators.approximate import CellIndex
 from findling.operators.compression import CompressedIndex
 from findling.operators.search import top_k
-from findling.plans.common import sound_queries, sound_records
-from findling.plans.learning import cluster_index_vectors, learn_relevance_model, learn_text_encoder
+from findling.plans.approximate import coded_index_search, reduced_index_search
+from findling.plans.learning import learn_relevance_model, learn_text_encoder
+from findling.runtime import ROWS_PER_TASK_SETTING, materialize
 from findling.sources.index import IndexSpec
 from findling.sources.workspace import Workspace
 from tests import brute_force
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import AS_IF_LARGE, plan_of, rows, settings
+from tests.support import AS_IF_LARGE, rows, rows_scanned, settings
 
 
 def vector_table(spark, key, matrix):
@@ -25,51 +28,87 @@ def vector_table(spark, key, matrix):
     return spark.createDataFrame(pa.table({key: keys, "embedding": to_vectors(np.float32(matrix))}))
 
 
-def test_offsets_multiply_the_cells_of_a_large_index_and_keep_its_recall(spark, data_dir):
-    records, queries = sound_records(spark, data_dir), sound_queries(spark, data_dir)
-    router = CellRouter.fit(records, records.count(), 384, k=5, recall=0.985, max_centres=12)
-    assert router.n_cells > 5 * len(router.centres)
-    assert router.n_probes < router.n_cells / 2
-    placed = records.withColumn("cell", router.nearest_cells(1)[0])
-    matches = search_cells(placed, queries.withColumn("cell", router.nearest_cells()), 5)
-    brute_force.approximate_matches(rows(matches), data_dir)
+def subjects(n_vectors, n_subjects, dimension, spread, seed=0):
+    """Unit vectors around the same random directions, whatever the seed."""
+    directions, numbers = np.random.default_rng(0).normal(size=(n_subjects, dimension)), np.random.default_rng(seed + 1)
+    noise = spread * numbers.normal(size=(n_vectors, dimension))
+    return np.float32(unit_rows(directions[numbers.integers(n_subjects, size=n_vectors)] + noise))
 
 
-def test_clusters_trained_on_part_of_a_large_table_settle_on_all_of_it(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(kmeans, "MIN_TRAINING_VECTORS", 400)
-    monkeypatch.setattr(kmeans, "TRAINING_VECTORS_PER_CENTRE", 1)
-    records = sound_records(spark, data_dir)
-    assert 300 < kmeans.TrainingSet.draw(records, records.count(), 384, 32).records.count() < 500
-    brute_force.clusters(rows(cluster_index_vectors(spark, data_dir)), data_dir)
+def recall(matches, queries, vectors):
+    fifth_best = np.sort(queries.astype(np.float64) @ vectors.T)[:, -5]
+    assert len(matches) == 5 * len(queries)
+    return np.mean([score >= fifth_best[int(query_id)] - 1e-6 for query_id, _, _, score in matches])
 
 
-def test_a_search_reads_only_probed_cells_but_always_fills_its_list(spark, workspace):
+@pytest.fixture(scope="module")
+def large(spark):
+    vectors = subjects(70_000, 60, 16, 0.3)
+    return vectors, materialize(vector_table(spark, "id", vectors))
+
+
+def test_every_record_of_a_large_table_trains_and_can_seed(spark, large):
+    vectors, records = large
+    with_outlier = records.union(spark.sql("SELECT 'far', array_repeat(500F, 16)"))
+    outcome = kmeans.train(with_outlier, 16, 2, min_gain=0.01)
+    assert sorted(outcome.sizes[0]) == [1, 70_000]
+    assert outcome.means[0, outcome.sizes.argmax()] == pytest.approx(vectors.mean(axis=0, dtype=np.float64), abs=1e-12)
+
+
+def test_clusters_and_codes_of_a_large_table_keep_their_bounds(large):
+    vectors, records = large
+    clustering = Clustering.fit(records, 32, 16)
+    assigned = clustering.assign(records).selectExpr("int(id)", "cluster_no", "distance").toArrow().sort_by("id")
+    assert (kmeans.nearest_centres(vectors, clustering.centres)[:, 0] == assigned["cluster_no"]).mean() >= 0.98
+    assert np.sum(assigned["distance"].to_numpy()) <= 0.75 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+    ((error,),) = rows(ProductQuantizer.fit(records, 2, 16).encode(records).selectExpr("sum(squared_error)"))
+    assert error <= 0.3 * len(vectors)
+
+
+def test_the_cells_of_a_large_table_keep_its_recall_while_little_is_read(spark, workspace, large):
+    (vectors, records), queries = large, subjects(100, 60, 16, 0.3, seed=1)
+    cells = CellIndex.build(workspace.index(), records, IndexSpec(16))
+    assert cells.default_probes < cells.router.n_cells / 10
+    assert recall(rows(cells.search(vector_table(spark, "query_id", queries))), queries, vectors) >= 0.9
+
+
+def test_training_that_does_not_settle_is_an_error(spark):
+    records = vector_table(spark, "id", subjects(500, 9, 8, 1.0))
+    with pytest.raises(NotSettledError):
+        kmeans.train(records, 8, 20, min_gain=0.0001, max_passes=2)
+    with pytest.raises(NotSettledError):
+        Clustering.fit(records, 20, 8, max_unsettled=0, max_passes=1)
+
+
+@pytest.mark.parametrize("job", [reduced_index_search, coded_index_search], ids=lambda job: job.__name__)
+def test_a_shortlist_of_a_fortieth_of_the_index_keeps_the_true_matches(spark, data_root, job):
+    brute_force.shortlisted_matches(rows(job(spark, f"{data_root}/sf0.1")), f"{data_root}/sf0.1")
+
+
+def test_a_search_skips_the_files_of_other_cells_before_and_after_upserts(spark, workspace):
+    vectors = subjects(3000, 30, 16, 0.1)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        cells = CellIndex.build(workspace.index(), vector_table(spark, "id", vectors), IndexSpec(16))
+        cells.upsert(vector_table(spark, "id", vectors[:1999:-1]).selectExpr("*", "1L AS seq"), "seq")
+    routed = vector_table(spark, "query_id", vectors[:2]).withColumn("cell", cells.router.nearest_cells(6))
+    for version, n_stored in enumerate([3000, 4000]):
+        assert 0 < rows_scanned(top_k(cells.index.read(version), routed, within="cell"), "embedding") < n_stored / 3
+
+
+def test_a_search_widens_its_probes_until_its_list_is_full(spark, workspace):
     vectors = np.random.default_rng(0).normal(size=(100, 8))
     CellIndex.build(workspace.index(), vector_table(spark, "id", vectors), IndexSpec(8))
     cells, queries = CellIndex(workspace.index()), vector_table(spark, "query_id", vectors[:1])
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        routed = queries.withColumn("cell", cells.router.nearest_cells(2))
-        assert "PushedFilters: [In(cell" in plan_of(top_k(cells.index.read(), routed, within="cell"))
-    assert rows(cells.search(queries, k=60, n_probes=1)) == rows(top_k(cells.index.read(), queries, 60))
-
-
-def test_a_mass_of_zero_vectors_does_not_make_every_search_probe_more_cells(spark):
-    numbers = np.random.default_rng(0)
-    vectors = numbers.normal(size=(30, 64))[numbers.integers(30, size=2500)] + 0.1 * numbers.normal(size=(2500, 64))
-    vectors[2::3] = 0
-    router = CellRouter.fit(vector_table(spark, "id", vectors), len(vectors), 64, k=5, recall=0.95)
-    assert router.n_probes < router.n_cells / 5
+    assert cells.search(queries, k=12, n_probes=1).count() == 12
+    assert rows(cells.search(queries, k=100, n_probes=1)) == rows(top_k(cells.index.read(), queries, 100))
 
 
 def test_the_copies_of_one_vector_are_written_by_many_tasks(spark, workspace):
     vectors = np.random.default_rng(0).normal(size=(3000, 8))
     vectors[::3] = vectors[0]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        cells = CellIndex.build(workspace.index(), vector_table(spark, "id", vectors), IndexSpec(8))
-    (crowded,) = cells.router.crowded
-    per_file = rows(cells.index.read().groupBy("cell", "_metadata.file_name").count())
-    assert len([cell for cell, _, _ in per_file if cell == crowded]) > 1
-    assert len([cell for cell, _, _ in per_file if cell != crowded]) < cells.router.n_cells
+    cells = CellIndex.build(workspace.index(), vector_table(spark, "id", vectors), IndexSpec(8))
+    assert max(count for _, count in rows(cells.index.read().groupBy("cell").count())) >= 1000
+    assert max(count for _, count in rows(cells.index.read().groupBy("_metadata.file_name").count())) < 1000
 
 
 def test_a_load_that_rewrites_the_index_keeps_its_cells_together(spark, workspace):
