@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from findling.errors import DownloadError
+from findling.operators.joins import measured, never_broadcast
 from findling.runtime import materialize, parallelism
 from findling.sources import storage, task_files
 from findling.sources.csv_pieces import count_lines
@@ -41,7 +42,7 @@ def land_fetches(fetches: DataFrame, folder: str) -> DataFrame:
 
     ``outcome`` is fresh if the last attempt succeeded, stale if only an earlier one did, and
     failed otherwise. ``path``, ``n_bytes``, ``md5`` and ``n_lines`` belong to the landed file.
-    Bodies that a later success would overwrite are never written.
+    Attempts are chosen without their bodies, and those that a later success would overwrite are never written.
     """
     sources = fetches.groupBy("url").agg(
         F.expr("count(*) AS n_attempts"),
@@ -51,9 +52,13 @@ def land_fetches(fetches: DataFrame, folder: str) -> DataFrame:
                      WHEN bool_or({_SUCCEEDED}) THEN 'stale'
                      ELSE 'failed' END AS outcome"""
         ),
-        F.expr(f"max_by(body, IF({_SUCCEEDED}, fetch_id, NULL)) AS body"),
+        F.expr(f"max(IF({_SUCCEEDED}, fetch_id, NULL)) AS fetch_id"),
     )
-    return land_bodies(sources, folder, "url")
+    sources, fits = measured(sources)
+    bodies = successful(fetches).select("fetch_id", "body")
+    chosen = bodies.join(F.broadcast(sources) if fits else never_broadcast(sources), "fetch_id")
+    every_url = sources.where("fetch_id IS NULL").unionByName(chosen, allowMissingColumns=True)
+    return land_bodies(every_url.drop("fetch_id"), folder, "url")
 
 
 def land_bodies(rows: DataFrame, folder: str, key: str) -> DataFrame:

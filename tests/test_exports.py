@@ -39,7 +39,10 @@ def plain_csv(folder):
 
 
 def fetches(*bodies):
-    return [{"fetch_id": n, "url": f"https://files.test/{n}", "http_status": 200, "body": b} for n, b in enumerate(bodies)]
+    return [
+        {"fetch_id": number, "url": f"https://files.test/{number}", "http_status": 200, "body": body}
+        for number, body in enumerate(bodies)
+    ]
 
 
 def test_a_plain_reader_sees_only_the_last_export_that_succeeded(spark, workspace):
