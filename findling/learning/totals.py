@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from findling.functions.matrices import to_matrix
-from findling.runtime import in_fewer_tasks
+from findling.runtime import broadcast_budget, in_fewer_tasks
 
 _NUMBERS_PER_CHUNK = 1 << 12
 
@@ -24,8 +24,8 @@ class Moments(NamedTuple):
 def sum_over_vectors(records: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Add up ``statistic``, which maps a matrix of embeddings to ``size`` numbers, over all records.
 
-    Each task sends one total, cut into chunks that different reducers add up, so only ``size``
-    numbers are collected however many tasks there are.
+    Each task sends one total. Unless they all fit the broadcast budget, they are cut into chunks that
+    different reducers add up, so that only ``size`` numbers are collected however many tasks there are.
     """
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +45,10 @@ def sum_over_vectors(records: DataFrame, statistic: Callable[[np.ndarray], np.nd
     schema = "start bigint, numbers binary"
     partial = in_fewer_tasks(records.select("embedding")).mapInArrow(task_total, schema)
     total = np.zeros(size)
-    for start, numbers in partial.repartition("start").mapInArrow(add_chunks, schema).collect():
-        total[start : start + _NUMBERS_PER_CHUNK] = np.frombuffer(numbers)
+    if partial.rdd.getNumPartitions() * total.nbytes > broadcast_budget(records.sparkSession):
+        partial = partial.repartition("start").mapInArrow(add_chunks, schema)
+    for start, numbers in partial.collect():
+        total[start : start + _NUMBERS_PER_CHUNK] += np.frombuffer(numbers)
     return total
 
 

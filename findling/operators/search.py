@@ -43,6 +43,7 @@ def top_k(
     distinct_by: str | None = None,
     decode: Decode = to_matrix,
     tiled: bool = False,
+    max_k: int | None = None,
 ) -> DataFrame:
     """Each query's best ``k`` records, as ``key``, ``rank`` (from 1), ``id``, ``score`` and the carried columns.
 
@@ -57,6 +58,7 @@ def top_k(
         distinct_by: A text column. Only the best record of each non-null value is returned.
         decode: Turns the records' ``embedding`` into a matrix, if it is stored in another form.
         tiled: Skip the attempt to broadcast, when the queries are known to grow with the data.
+        max_k: The largest value of an expression ``k``, if it is known; this saves a pass over the queries.
     """
     asking = queries.select(key, F.lit(k).cast("long").alias("_k"), "embedding", *_scopes(queries, within))
     helpers = [F.col(within).alias("_scope")] if within else []
@@ -80,7 +82,7 @@ def top_k(
     candidates = (compare_in_tiles if tiled else compare)(offered, asking.where("_k > 0"), best_matches, schema)
     if distinct_by:
         candidates = with_rank(candidates, key, "_group", limit=1).drop("rank")
-    deepest = k if isinstance(k, int) else asking.select(F.max("_k")).first()[0] or 0
+    deepest = k if isinstance(k, int) else max_k or asking.select(F.max("_k")).first()[0] or 0
     if deepest > min(MAX_SHALLOW_MATCHES, max_block_rows(records)):
         ranked = with_rank_by_ranges(materialize(candidates), key).where("rank <= _k")
     else:

@@ -6,10 +6,11 @@ A corpus is either the records of an index, or prepared rows of ``id`` and ``met
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from findling.defaults import TOP_K
@@ -39,7 +40,7 @@ def search_texts(
     """The best ``k`` records for each question with a non-null ``query_text``, which is embedded as it is."""
     carry = ["metadata"] if include_metadata else []
     queries = encoder.embed(questions.where("query_text IS NOT NULL"), "query_text")
-    return _best_matches(corpus, queries, encoder, k, key, carry)
+    return _best_matches(corpus, queries, encoder, k=k, key=key, carry=carry)
 
 
 def search_index(
@@ -151,17 +152,17 @@ def _search_each_text_once(
     texts, seen = asked.groupBy("query_text").agg(F.expr("max(_wanted) AS _wanted")), Observation()
     keys = {"_text": text_digest("query_text"), "_vector": fingerprint("embedding")}
     embedded = encoder.embed(texts, "query_text").withColumns(keys).drop("query_text")
-    vectors = materialize(embedded.observe(seen, F.expr("count(*) AS n_texts")))
+    vectors = materialize(embedded.observe(seen, F.expr("count(*) AS n_texts"), F.expr("max(_wanted) AS max_k")))
     queries = vectors.groupBy("_vector").agg(F.expr("first(embedding) AS embedding"), F.expr("max(_wanted) AS _depth"))
+    options = {"k": F.col("_depth"), "max_k": seen.get["max_k"], "key": "_vector", "carry": carry}
     n_texts = seen.get["n_texts"]
     n_bytes = n_texts * encoder.dimension * _FLOAT_BYTES
     if n_texts > max_block_rows(corpus) or n_bytes > broadcast_budget(corpus.sparkSession):
+        options["tiled"] = True
         # A record will lie in one tile per block of queries, and must not be encoded in each of them.
         if "embedding" not in corpus.columns:
             corpus = materialize(encoder.embed(corpus, "metadata.title").select("id", "embedding", *carry))
-        matches = top_k(corpus, queries, F.col("_depth"), key="_vector", carry=carry, tiled=True)
-    else:
-        matches = _best_matches(corpus, queries, encoder, F.col("_depth"), "_vector", carry)
+    matches = _best_matches(corpus, queries, encoder, **options)
     return _hand_back(vectors.drop("embedding"), matches, "_vector", spread_by="_text").drop("_wanted")
 
 
@@ -179,10 +180,8 @@ def _hand_back(askers: DataFrame, matches: DataFrame, key: str = "_text", *, spr
     return salted_join(paged, lists, "_page", spread_by=spread_by).where("rank <= _wanted").drop("_page")
 
 
-def _best_matches(
-    corpus: DataFrame, queries: DataFrame, encoder: Encoder, k: Column | int, key: str, carry: Sequence[str]
-) -> DataFrame:
+def _best_matches(corpus: DataFrame, queries: DataFrame, encoder: Encoder, **options: Any) -> DataFrame:
     if "embedding" in corpus.columns:
-        return top_k(corpus, queries, k, key=key, carry=carry)
+        return top_k(corpus, queries, **options)
     records, decode = encoder.embed_for_search(corpus, "metadata.title")
-    return top_k(records, queries, k, key=key, carry=carry, decode=decode)
+    return top_k(records, queries, decode=decode, **options)

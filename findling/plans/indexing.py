@@ -18,7 +18,7 @@ from findling.operators.prepare import batch_number
 from findling.operators.records import latest_by_key, split_records, to_records, valid_records
 from findling.plans.common import UPSERT_COLUMNS, job, listing, prepared_articles, records_to_reread, records_to_store
 from findling.plans.embedding import supplied_model
-from findling.runtime import spread
+from findling.runtime import alongside, spread
 from findling.sources.csv_files import CsvFiles, list_files
 from findling.sources.index import IndexSpec, IndexStore
 from findling.sources.staging import STAGED_COLUMNS, split_staged, staged_rows
@@ -109,9 +109,9 @@ def embed_and_load_staged(
     """
     workspace = Workspace(spark, work_dir)
     good, rejected = split_staged(read_table(spark, data_dir, "staged_articles"))
-    workspace.set_aside("staged_articles", rejected)
     index = workspace.indexes.create(INDEX_NAME, IndexSpec.of(encoder))
-    load_staged(index, good, encoder, batch_size)
+    with alongside(spark, workspace.set_aside, "staged_articles", rejected):
+        load_staged(index, good, encoder, batch_size)
     return listing(index.read()).select("id", "title", "checksum")
 
 

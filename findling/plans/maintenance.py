@@ -11,7 +11,7 @@ from findling.functions.times import in_utc_week, utc_week
 from findling.operators.audits import index_health, load_audit, merge_preview, text_mismatches, withdrawn_records
 from findling.operators.records import split_records
 from findling.plans.common import UPSERT_COLUMNS, job, listing, records_to_store, sound_records, sound_upserts
-from findling.runtime import spread
+from findling.runtime import alongside, spread
 from findling.sources.index import IndexSpec
 from findling.sources.tables import read_table
 from findling.sources.workspace import Workspace
@@ -27,9 +27,9 @@ def upsert_vector_records(spark: SparkSession, data_dir: str, *, work_dir: str |
     workspace = Workspace(spark, work_dir)
     records, damaged = split_records(read_table(spark, data_dir, "vector_records"))
     upserts, rejected = split_records(read_table(spark, data_dir, "vector_upserts"))
-    workspace.set_aside("records", rejected.unionByName(damaged, allowMissingColumns=True))
     index = workspace.index()
-    index.rebuild(spread(records, "id"), IndexSpec())
+    with alongside(spark, workspace.set_aside, "records", rejected.unionByName(damaged, allowMissingColumns=True)):
+        index.rebuild(spread(records, "id"), IndexSpec())
     index.upsert(upserts.select(*UPSERT_COLUMNS), order_by="seq")
     return listing(index.read()).select("id", "title", "publication", "checksum", "last_seq")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findling.plans.common import job
+from findling.runtime import alongside
 from findling.sources.csv_files import CsvFiles, landed_files
 from findling.sources.landing import land_bodies, land_fetches, successful
 from findling.sources.staging import CsvExport, flatten_metadata, stage_records
@@ -31,8 +32,8 @@ def record_landing(workspace: Workspace, sources: DataFrame) -> None:
 def stage_landing(workspace: Workspace, sources: DataFrame) -> int:
     """Overwrite the table ``staged`` from the landed files, quarantining unusable ones; returns its size."""
     files = CsvFiles(landed_files(sources, "url"))
-    workspace.set_aside("source_files", files.unusable())
-    return workspace.table("staged").overwrite(stage_records(files))
+    with alongside(workspace.spark, workspace.set_aside, "source_files", files.unusable()):
+        return workspace.table("staged").overwrite(stage_records(files))
 
 
 @job

@@ -1,13 +1,16 @@
 """What the jobs need from a Spark session: shared storage, checkpoints and this package on workers."""
 
+import contextlib
 import io
 import math
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +68,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextlib.contextmanager
+def alongside(spark: SparkSession, action: Callable[..., object], *arguments: object) -> Iterator[None]:
+    """Run an independent action while the block runs, so that neither leaves the cluster idle for the other.
+
+    Leaving the block waits for the action, and raises its error if it failed.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action), *arguments)
+        yield
+        outcome.result()
+
+
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that any step may send to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -8,6 +8,7 @@ from findling.defaults import BATCH_SIZE
 from findling.encoders.base import Encoder
 from findling.operators.loading import load_staged
 from findling.operators.records import record_problem, split_records
+from findling.runtime import alongside
 from findling.sources.index import VectorIndex
 from findling.sources.staging import split_staged
 from findling.sources.workspace import Workspace
@@ -25,8 +26,8 @@ def follow_upserts(
 
     def apply_upserts(batch: DataFrame, batch_id: int) -> None:
         valid, rejected = split_records(batch, dimension)
-        workspace.quarantine("upserts").append_batch(rejected, batch_id)
-        index.upsert(valid, order_by="seq")
+        with alongside(batch.sparkSession, workspace.quarantine("upserts").append_batch, rejected, batch_id):
+            index.upsert(valid, order_by="seq")
 
     return start_batches(upserts, workspace, "upserts", apply_upserts, every)
 

@@ -15,7 +15,7 @@ from findling.operators.loading import ResumableLoad, build_index, embed_records
 from findling.operators.prepare import prepare
 from findling.plans.quality import upsert_if_quality_holds
 from findling.plans.weekly import refresh_and_search, refresh_index
-from findling.runtime import ROWS_PER_TASK_SETTING, SHARED_FOLDER_SETTING, parallelism, shared_folder
+from findling.runtime import ROWS_PER_TASK_SETTING, SHARED_FOLDER_SETTING, alongside, parallelism, shared_folder
 from findling.sources.landing import fetch_sources, land_fetches
 from findling.sources.workspace import Workspace
 from tests.odd_tables import write_tables
@@ -193,3 +193,8 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default: default)
     with pytest.raises(FindlingError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)
+
+
+def test_a_failure_of_the_action_alongside_fails_the_step(spark):
+    with pytest.raises(ZeroDivisionError), alongside(spark, divmod, 1, 0):
+        pass
