@@ -4,6 +4,7 @@ import functools
 import itertools
 import json
 import os
+import re
 import uuid
 
 import numpy as np
@@ -32,6 +33,8 @@ _WORDWISE_PRETOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# An added token of this form lies within one word, and is no part of a plain one.
+_MARKER = re.compile(r"[<\[]\S+")
 # No combining mark starts with a lower byte in UTF-8.
 _FIRST_COMBINING_BYTE = 0xCC
 
@@ -70,13 +73,11 @@ class WholeTextEncoder:
 
     def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids and their offsets."""
-        return self._ask_library(as_bytes(texts))
+        return _end_to_end(self._ask_library(as_bytes(texts)))
 
-    def _ask_library(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _ask_library(self, texts: list[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return np.fromiter(itertools.chain.from_iterable(ids), "<u4", offsets[-1]), offsets
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
 
 class WordwiseEncoder(WholeTextEncoder):
@@ -150,7 +151,14 @@ class WordwiseEncoder(WholeTextEncoder):
         return entries
 
     def _remember(self, first_entry: int, words: list[bytes]) -> None:
-        ids, offsets = self._ask_library(words)
+        # No step before the model changes or splits a word of a-z, and those steps cost twice as much as the model.
+        is_plain, tokenize = [word.isalpha() and word.islower() for word in words], self.tokenizer.model.tokenize
+        others = iter(self._ask_library([word for word, plain in zip(words, is_plain) if not plain]))
+        found = [
+            [token.id for token in tokenize(word.decode())] if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+        ids, offsets = _end_to_end(found)
         offsets += self._offsets[first_entry]
         if offsets[-1] > len(self._ids):
             self._ids = np.resize(self._ids, offsets[-1])
@@ -165,12 +173,16 @@ def encoder_for(definition: str) -> WholeTextEncoder:
         (steps["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRETOKENIZERS
         and not steps["model"].get("dropout")
-        and all(added["content"].split() == [added["content"]] for added in steps["added_tokens"])
-        and not any(added["normalized"] for added in steps["added_tokens"])
+        and all(_MARKER.fullmatch(added["content"]) and not added["normalized"] for added in steps["added_tokens"])
     )
     return WordwiseEncoder(definition) if wordwise else WholeTextEncoder(definition)
 
 
+def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+    return np.fromiter(itertools.chain.from_iterable(lists), "<u4", offsets[-1]), offsets
+
+
 @functools.lru_cache(maxsize=1)
 def _worker_encoder(owner: str, definition: str) -> WholeTextEncoder:
     """One encoder per worker, kept from task to task of the job that ``owner`` stands for."""
