@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from findling.llm.words import chunks
@@ -36,6 +36,12 @@ def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def deal_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a ``number`` below ``count``. Hashing would give some tasks several times their share of the groups."""
+    n_tasks = max(2, min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def text_bytes() -> Column:
     """The size of ``text`` in UTF-8."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

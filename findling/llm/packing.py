@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from findling.llm.arrays import from_binary, mix, offsets_of, reduce_segments, to_binary
 from findling.llm.bm25 import N_BUCKETS, Bm25Index, buckets_of, inverse_frequencies, postings_of
-from findling.llm.corpus import ROW_BYTES, per_text, texts_of
+from findling.llm.corpus import ROW_BYTES, deal_evenly, per_text, texts_of
 from findling.llm.tokenizer import DocumentTokenizer
 from findling.llm.words import LETTERS_AND_DIGITS, Words, chunks
 from findling.runtime import in_fewer_tasks
@@ -55,8 +55,8 @@ def pack_by_retrieval(
         stream = np.concatenate([by_document[place] for place in order])
         return _cut(stream, shard["doc_id"].to_numpy()[order], lengths[order], sequence_tokens, key[0].as_py() << 32)
 
-    sharded = texts.withColumn("shard", per_text(lambda *row: corpus.value.shards(*row), "long", "text", "doc_id"))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    sharded = texts.withColumn("shard", per_text(lambda *row: corpus.value.shards(*row), "int", "text", "doc_id"))
+    return deal_evenly(sharded, "shard", corpus.value.n_shards).applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ class _Corpus:
         topics = _topics(words, words.hashes())
         starts, ends = self.topic_offsets[topics], self.topic_offsets[topics + 1]
         positions = starts + (ends - starts) * (mix(doc_ids.to_numpy().view(np.uint64)) / 2.0**64)
-        return pa.array((positions / self.topic_offsets[-1] * self.n_shards).astype(np.int64))
+        return pa.array((positions / self.topic_offsets[-1] * self.n_shards).astype(np.int32))
 
 
 def _topics(words: Words, hashes: np.ndarray) -> np.ndarray:
