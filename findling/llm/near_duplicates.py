@@ -30,7 +30,8 @@ def find_near_duplicates(
     4. Where a bucket still spans several groups, a prefix filter finds every link between them.
 
     So the only link that can be lost is one that shares no table, which happens at most ``max_miss`` of the time
-    at the threshold, and far more rarely above it. Cost is linear in the size of a group of copies.
+    at the threshold, and far more rarely above it. Cost is linear in the size of a group of copies; only the last
+    step grows faster, and only for masses of variants that lie right around the threshold.
 
     Returns per input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it can reach) and ``kept``.
     A text without words has an empty set and links to nothing. Repeated rows get the same result, and a

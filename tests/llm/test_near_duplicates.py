@@ -46,7 +46,7 @@ def cloud(n_documents):
     """Variants of one text, without that text itself, whose similarities lie all around the threshold."""
     chance, original = random.Random(1), prose("cloud", 120)
     spots = range(4, 120, 8)
-    return [(n, edited(original, chance.sample(spots, chance.randint(2, 4)), n % 2)) for n in range(n_documents)]
+    return [(n, edited(original, chance.sample(spots, chance.randint(2, 5)), n % 2)) for n in range(n_documents)]
 
 
 def test_odd_documents_are_grouped_as_by_comparing_all_pairs(odd_docs, either_size):
