@@ -12,10 +12,15 @@ from findling.runtime import ship_package
 # What a row is taken to weigh besides its text, so that a mass of empty texts is shared out too.
 ROW_BYTES = 256
 
+# Spark's default of 10,000 rows makes batches of documents so large that their copies crowd a small executor.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def texts_of(docs: DataFrame, **more: Column) -> DataFrame:
     """The ``doc_id`` and ``text`` of the rows that have an id, and ``more`` columns under the given names."""
     ship_package(docs.sparkSession)
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),

@@ -5,7 +5,6 @@ import itertools
 import json
 import os
 import re
-import uuid
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -49,12 +48,11 @@ class DocumentTokenizer:
             raise MissingModelError(f"there is no tokenizer at {path}") from error
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._definition = spark.sparkContext.broadcast(definition)
-        self._name = uuid.uuid4().hex
+        self._shared = spark.sparkContext.broadcast(_SharedDefinition(definition))
 
     def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts laid end to end, and how many each text has."""
-        encoder = _worker_encoder(self._name, self._definition.value)
+        encoder = self._shared.value.encoder
         all_ids, lengths = [], []
         for chunk in chunks(texts):
             ids, offsets = encoder.encode(chunk)
@@ -183,9 +181,14 @@ def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(itertools.chain.from_iterable(lists), "<u4", offsets[-1]), offsets
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_encoder(owner: str, definition: str) -> WholeTextEncoder:
-    """One encoder per worker, kept from task to task of the job that ``owner`` stands for."""
-    # Spark has given this task one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return encoder_for(definition)
+class _SharedDefinition:
+    """A worker keeps a broadcast from task to task until it turns to other work, and the encoder with it."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @functools.cached_property
+    def encoder(self) -> WholeTextEncoder:
+        # Spark has given this task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return encoder_for(self._definition)
