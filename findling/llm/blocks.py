@@ -10,12 +10,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findling.llm.arrays import ArrowColumn, from_binary, offsets_of, ranges, to_binary
-from findling.llm.corpus import ROW_BYTES, text_bytes, wrap
+from findling.llm.corpus import ROW_BYTES, deal_evenly, text_bytes, wrap
 
 BLOCK_BYTES = 8 << 20
 
@@ -27,23 +27,26 @@ class Blocks:
         rows = wrap(docs)
         self.n_bytes = rows.agg(F.sum(text_bytes() + ROW_BYTES)).first()[0] or 1
         self.count = math.ceil(self.n_bytes / block_bytes)
-        self._rows = rows.select(F.pmod(F.xxhash64("doc_id"), self.count).alias("block"), "*")
+        self._rows = rows.select(F.pmod(F.xxhash64("doc_id"), self.count).cast("int").alias("block"), "*")
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block."""
-        return self._rows.groupBy("block").applyInArrow(lambda block: function(_in_order(block)), schema)
+        return self._by_block(self._rows).applyInArrow(lambda block: function(_in_order(block)), schema)
 
     def meet(
         self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
     ) -> DataFrame:
         """The rows that ``function`` makes of each block and the answers addressed to it."""
-        together = self._rows.groupBy("block").cogroup(answers.groupBy("block"))
+        together = self._by_block(self._rows).cogroup(self._by_block(answers))
         return together.applyInArrow(lambda block, own: function(_in_order(block), own), schema)
 
     def result_schema(self, columns: str) -> StructType:
         """The schema of a last pass, which hands back the caller's ``row`` and these columns."""
         return StructType([self._rows.schema["row"], *StructType.fromDDL(columns)])
 
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return deal_evenly(rows, "block", self.count)
+
 
 def messages(block: pa.Table, slices: np.ndarray, **cells: pa.Array) -> pa.Table:
     """One row from a block to each of these slices."""

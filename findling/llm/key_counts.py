@@ -59,7 +59,7 @@ class KeyLookup:
             offsets = run_offsets(slices[order])
             return messages(block, slices[order[offsets[:-1]]], keys=pack_ascending(keys[order], offsets))
 
-        self._questions = self._blocks.apply(ask, "block long, slice long, keys binary")
+        self._questions = self._blocks.apply(ask, "block int, slice long, keys binary")
 
     def keys(self) -> DataFrame:
         """Each ``key`` that some text has, once."""
@@ -95,7 +95,7 @@ class KeyLookup:
 
         sliced = weights.select(self._slice.alias("slice"), "key", "weight")
         together = self._questions.groupBy("slice").cogroup(sliced.groupBy("slice"))
-        answers = together.applyInArrow(answer, "block long, keys binary, weights binary")
+        answers = together.applyInArrow(answer, "block int, keys binary, weights binary")
         return self._blocks.meet(answers, total, self._blocks.result_schema("n_keys long, n_found long, total double"))
 
 

@@ -25,10 +25,10 @@ from findling.llm.words import Words, chunks
 
 WINDOW_WORDS = 20
 
-_SKETCHES = "block long, slice long, counters binary"
-_ESTIMATES = "block long, slice long, n_flags long, flags binary"
-_CANDIDATES = "block long, slice long, positions binary, doc_ids binary, upper binary, lower binary"
-_REPEATS = "block long, positions binary"
+_SKETCHES = "block int, slice long, counters binary"
+_ESTIMATES = "block int, slice long, n_flags long, flags binary"
+_CANDIDATES = "block int, slice long, positions binary, doc_ids binary, upper binary, lower binary"
+_REPEATS = "block int, positions binary"
 _RESULTS = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
 
 
