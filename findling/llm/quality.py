@@ -9,18 +9,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling.llm.arrays import mix, offsets_of, owners, ranges, reduce_segments
+from findling.llm.arrays import distinct, mix, offsets_of, owners, ranges, reduce_segments
 from findling.llm.corpus import per_text, struct_array, unwrap, wrap
 from findling.llm.words import Words, as_bytes, lower_case
-from findling.operators.joins import lookup_join
-from findling.runtime import materialize
+from findling.operators.joins import lookup_join, salted_join
+from findling.runtime import broadcast_budget, materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
 
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_REMAINDER = "text string, n_lines_removed long, n_words_left long"
+_FOUND = f"{_MEASURES}, text string, n_lines_removed long, n_words_left long"
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
+_KEY_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     - ``kept``: it has not failed, and it is not depleted. A null or empty text has no words and so fails.
     """
     rows = wrap(docs, host=F.xxhash64(F.col(host)))
-    marked = lookup_join(rows, _frequent_lines_by_document(rows, limits), "doc_id", how="left")
-    judged = marked.select(
-        "row",
-        per_text(_measure, _MEASURES, "text").alias("measures"),
-        per_text(_remove_lines, _REMAINDER, "text", "host", "frequent").alias("remainder"),
-    ).select("row", "measures.*", "remainder.*")
+    judged = _judge_texts(rows, limits).select("row", "found.*")
 
     n_words, n_left = F.col("n_words"), F.col("n_words_left")
     failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
@@ -68,21 +64,43 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     return unwrap(judged, **found, base_failed=failed, kept=~failed & ~depleted)
 
 
-def _frequent_lines_by_document(rows: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each ``doc_id`` that has any, the keys of its ``frequent`` lines. Only hashes are shuffled."""
-    keys = per_text(_worded_line_keys, "array<long>", "text", "host")
+def _judge_texts(rows: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Add ``found``: the measures of each text, and what is left of it without the frequent lines.
+
+    Those lines are far fewer than the documents that hold them. If their keys fit a broadcast, the texts are
+    judged where they lie. Otherwise each document is joined to the keys of its own frequent lines.
+    """
+    spark, keys = rows.sparkSession, per_text(_worded_line_keys, "array<long>", "text", "host")
     hashed = materialize(rows.select("doc_id", "host", F.xxhash64("text").alias("content"), keys.alias("lines")))
     lines = hashed.select("doc_id", "host", "content", F.explode(F.array_distinct("lines")).alias("line"))
+    frequent = materialize(_frequent_lines(hashed, lines, limits))
+
+    if _KEY_BYTES * frequent.count() <= broadcast_budget(spark):
+        shared = spark.sparkContext.broadcast(distinct(frequent.toArrow()["line"].to_numpy()))
+
+        def judge_by_all(texts: pa.Array, hosts: pa.Array) -> pa.StructArray:
+            return _judge(texts, hosts, shared.value)
+
+        return rows.withColumn("found", per_text(judge_by_all, _FOUND, "text", "host"))
+
+    def judge_by_own(texts: pa.Array, hosts: pa.Array, own: pa.Array) -> pa.StructArray:
+        return _judge(texts, hosts, distinct(own.flatten().to_numpy()))
+
+    held = salted_join(lines.select("doc_id", "line"), frequent, "line", spread_by="doc_id")
+    marked = lookup_join(rows, held.groupBy("doc_id").agg(F.collect_set("line").alias("own")), "doc_id", how="left")
+    return marked.withColumn("found", per_text(judge_by_own, _FOUND, "text", "host", "own"))
+
+
+def _frequent_lines(documents: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The key of each ``line`` that is above both limits for its host. Only hashes are shuffled."""
 
     def crowded(table: DataFrame, name: str, *keys: str) -> DataFrame:
         counts = table.groupBy(*keys).agg(F.count_distinct("content").alias(name))
         return counts.where(F.col(name) > limits.max_line_documents)
 
-    common, hosts = crowded(lines, "n_holders", "host", "line"), crowded(hashed, "n_documents", "host")
+    common, hosts = crowded(lines, "n_holders", "host", "line"), crowded(documents, "n_documents", "host")
     weighed = lookup_join(common, hosts, "host", spread_by="line")
-    frequent = weighed.where(F.col("n_holders") > limits.max_line_share * F.col("n_documents")).select("line")
-    held = lookup_join(lines.select("doc_id", "line"), frequent, "line", spread_by="doc_id")
-    return held.groupBy("doc_id").agg(F.collect_set("line").alias("frequent"))
+    return weighed.where(F.col("n_holders") > limits.max_line_share * F.col("n_documents")).select("line")
 
 
 def _lines(texts: pa.Array, hosts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,21 +119,26 @@ def _worded_line_keys(texts: pa.Array, hosts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(n_words > 0)[offsets], keys[n_words > 0])
 
 
-def _remove_lines(texts: pa.Array, hosts: pa.Array, frequent: pa.Array) -> pa.StructArray:
+def _judge(texts: pa.Array, hosts: pa.Array, frequent: np.ndarray) -> pa.StructArray:
+    return struct_array(**_measure(texts), **_remove_lines(texts, hosts, frequent))
+
+
+def _remove_lines(texts: pa.Array, hosts: pa.Array, frequent: np.ndarray) -> dict[str, object]:
+    """What is left of each text without the lines whose keys are among the ascending ``frequent`` ones."""
     keys, n_words, offsets = _lines(texts, hosts)
-    stays = ~pc.is_in(keys, frequent.flatten()).to_numpy(zero_copy_only=False)
+    stays = np.searchsorted(frequent, keys) == np.searchsorted(frequent, keys, side="right")
     n_removed, left = reduce_segments(np.add, ~stays, offsets, np.int64), texts.cast(pa.binary()).to_pylist()
     for place in np.flatnonzero(n_removed):
         own = stays[offsets[place] : offsets[place + 1]]
         left[place] = b"\n".join(itertools.compress(left[place].split(b"\n"), own))
-    return struct_array(
+    return dict(
         text=pa.array(left, pa.binary()).view(pa.string()),
         n_lines_removed=n_removed,
         n_words_left=reduce_segments(np.add, n_words * stays, offsets, np.int64),
     )
 
 
-def _measure(texts: pa.Array) -> pa.StructArray:
+def _measure(texts: pa.Array) -> dict[str, object]:
     words = Words(texts)
 
     def per_text_count(is_wanted: np.ndarray) -> np.ndarray:
@@ -123,7 +146,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
     word_bytes = reduce_segments(np.add, words.ends - words.starts, words.offsets, np.int64)
     worded_lines = ([line for line in text.split(b"\n") if line.strip()] for text in as_bytes(texts))
-    return struct_array(
+    return dict(
         n_words=words.counts,
         # In UTF-8, all bytes of a code point but its first begin with the bits 10.
         word_chars=word_bytes - per_text_count(words.data & 0xC0 == 0x80),

@@ -5,8 +5,9 @@ from collections import Counter
 from findling.llm.jobs import judge_quality
 from findling.llm.jobs_sql import QUALITY_VERDICTS
 from findling.llm.quality import QualityLimits, apply_quality_rules
+from findling.runtime import BROADCAST_BYTES_SETTING
 from tests.llm.corpora import ODD_DOCUMENTS, in_id_order, prose, table, words_of
-from tests.support import assert_same_table, in_order, rows, run_sql
+from tests.support import assert_same_table, in_order, plan_of, rows, run_sql, settings
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 FOOTER = "Écrivez-nous and follow us for more"
@@ -56,6 +57,14 @@ def test_a_large_host_has_a_higher_limit_and_a_mostly_removed_text_is_depleted(s
     assert rows(judged.groupBy("n_lines_removed", "kept").count()) == [(0, True, 70), (1, False, 30)]
 
 
+def test_texts_are_not_joined_however_many_of_them_hold_the_few_frequent_lines(spark):
+    docs = table(spark, [(n, f"{prose(n, 30)}\n{FOOTER}", "en", "a") for n in range(200)])
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        judged = apply_quality_rules(docs)
+    assert "Join" not in plan_of(judged)
+    assert rows(judged.select("doc_id", "text", "kept")) == [(n, prose(n, 30), True) for n in range(200)]
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert rows(apply_quality_rules(no_docs)) == []
 
