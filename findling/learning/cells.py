@@ -5,12 +5,11 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from findling.functions.matrices import row_dots, to_vectors
 from findling.functions.vectors import map_vectors
-from findling.learning.kmeans import nearest_centres, train
+from findling.learning.kmeans import View, nearest_centres, train
 from findling.runtime import task_count
 
 log = logging.getLogger(__name__)
@@ -36,11 +35,10 @@ class CellRouter:
         """Learn the centres from all records, and the offsets from what is left of each after its centre."""
         centres = _learn_points(records, dimension, n_records**0.4)
 
-        def residuals(vectors: np.ndarray) -> pa.Array:
-            return to_vectors(vectors - centres[nearest_centres(vectors, centres[None])[:, 0]])
+        def residuals(vectors: np.ndarray) -> np.ndarray:
+            return vectors - centres[nearest_centres(vectors, centres[None])[:, 0]]
 
-        remainders = records.withColumn("embedding", map_vectors(residuals, "array<float>"))
-        router = cls(centres, _learn_points(remainders, dimension, n_records**0.2))
+        router = cls(centres, _learn_points(records, dimension, n_records**0.2, residuals))
         log.info("%d records in %d cells", n_records, router.n_cells)
         return router
 
@@ -89,8 +87,8 @@ class CellRouter:
         return squares
 
 
-def _learn_points(records: DataFrame, dimension: int, n_points: float) -> np.ndarray:
-    points = train(records, dimension, max(1, math.ceil(n_points)), _MIN_TRAINING_GAIN).means[0]
+def _learn_points(records: DataFrame, dimension: int, n_points: float, view: View = np.asarray) -> np.ndarray:
+    points = train(records, dimension, max(1, math.ceil(n_points)), _MIN_TRAINING_GAIN, view=view).means[0]
     return points[~np.isnan(points[:, 0])].astype(np.float32)
 
 

@@ -6,10 +6,12 @@ returns only the sum and the size of each cluster.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,17 @@ from findling.errors import NotSettledError
 from findling.functions.matrices import row_dots, to_matrix
 from findling.functions.vectors import map_vectors
 from findling.learning.totals import sum_over_vectors
-from findling.runtime import in_fewer_tasks
+from findling.runtime import broadcast_budget, in_fewer_tasks
+
+# From stored vectors to the points that are clustered in their place, which have the same shape.
+View = Callable[[np.ndarray], np.ndarray]
 
 MAX_PASSES = 100
 _SEEDING_ROUNDS = 2
 _MIN_SEEDS_PER_ROUND = 256
 _VECTORS_PER_STEP = 512
 _ROUNDING_ERROR = 1e-9
+_FLOAT_BYTES = 4
 
 
 class Pass(NamedTuple):
@@ -36,17 +42,24 @@ class Pass(NamedTuple):
 
 
 def train(
-    records: DataFrame, dimension: int, n_centres: int, min_gain: float, n_slices: int = 1, max_passes: int = MAX_PASSES
+    records: DataFrame,
+    dimension: int,
+    n_centres: int,
+    min_gain: float,
+    n_slices: int = 1,
+    max_passes: int = MAX_PASSES,
+    view: View = np.asarray,
 ) -> Pass:
     """Pass over all valid records until the error falls by less than the share ``min_gain``, and return that pass.
 
     Centres for which there was no distinct seed are NaN, and no vector is ever assigned to them.
+    A ``view`` is applied within each pass, so its points are neither stored nor sent back to Spark.
     """
-    random, seeds = np.random.default_rng(0), _draw_seeds(records, dimension, n_centres)
+    random, seeds = np.random.default_rng(0), _draw_seeds(records, dimension, n_centres, view)
     centres = np.stack([_spread_out(part, n_centres, random) for part in np.split(seeds, n_slices, axis=1)])
     error_before = math.inf
     for _ in range(max_passes):
-        outcome = run_pass(records, centres)
+        outcome = run_pass(records, centres, view=view)
         centres, error = outcome.means, outcome.squared_error
         if min(error, error_before - error) <= min_gain * error + _ROUNDING_ERROR:
             return outcome
@@ -54,11 +67,14 @@ def train(
     raise NotSettledError(f"k-means was still gaining more than {min_gain:.0%} a pass after {max_passes} passes")
 
 
-def run_pass(records: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None) -> Pass:
+def run_pass(
+    records: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None, view: View = np.asarray
+) -> Pass:
     """Scan the records once. With ``previous`` centres, also count the records whose assignment differs."""
     n_slices, n_centres, width = centres.shape
 
-    def statistic(vectors: np.ndarray) -> np.ndarray:
+    def statistic(stored: np.ndarray) -> np.ndarray:
+        vectors = view(stored)
         codes = nearest_centres(vectors, centres)
         n_moved = 0 if previous is None else (codes != nearest_centres(vectors, previous)).any(axis=1).sum()
         return np.append(_totals(vectors, codes, n_centres), [row_dots(vectors, vectors).sum(), n_moved])
@@ -108,27 +124,47 @@ def _totals(vectors: np.ndarray, codes: np.ndarray, n_centres: int) -> np.ndarra
     return totals.reshape(n_slices, n_centres, width)
 
 
-def _draw_seeds(records: DataFrame, dimension: int, n_centres: int) -> np.ndarray:
+def _draw_seeds(records: DataFrame, dimension: int, n_centres: int, view: View) -> np.ndarray:
     """Several candidates per centre, drawn from all records in rounds as in k-means|| (Bahmani et al., 2012).
 
     A record's chance is in proportion to its squared distance from the candidates so far, so a small far-off
     group is found even beside a mass of copies. Chance comes from a hash of the id, which any retry repeats.
     An empty table gives one seed of zeros.
     """
+    records, n_wanted = in_fewer_tasks(records), max(_MIN_SEEDS_PER_ROUND, 2 * n_centres)
+    offered_bytes = records.rdd.getNumPartitions() * n_wanted * dimension * _FLOAT_BYTES
     seeds = np.empty((0, dimension), np.float32)
     for round_no in range(_SEEDING_ROUNDS):
 
-        def distances(vectors: np.ndarray, known: np.ndarray = seeds[None]) -> pa.Array:
+        def distances(stored: np.ndarray, known: np.ndarray = seeds[None]) -> pa.Array:
+            vectors = view(stored)
             return pa.array(squared_errors(vectors, nearest_centres(vectors, known), known))
 
         weight = map_vectors(distances, "double") if len(seeds) else F.lit(1.0)
         luck = -F.log(F.xxhash64("id", F.lit(round_no)) / 2.0**64 + 0.5)
-        entrants = in_fewer_tasks(records).select("embedding", F.try_divide(weight, luck).alias("priority"))
-        drawn = entrants.orderBy(F.desc("priority")).limit(max(_MIN_SEEDS_PER_ROUND, 2 * n_centres)).toArrow()
+        entrants = records.select("embedding", F.try_divide(weight, luck).alias("priority"))
+        # Without a floor, every task sends its own best vectors to the one task that picks the winners.
+        if offered_bytes > broadcast_budget(records.sparkSession):
+            entrants = _contenders(entrants, n_wanted)
+        drawn = entrants.orderBy(F.desc("priority")).limit(n_wanted).toArrow().filter(pc.field("priority") > 0)
         if not len(drawn):
-            return np.zeros((1, dimension), np.float32)
-        seeds = np.vstack([seeds, to_matrix(drawn["embedding"])])
-    return seeds
+            break
+        seeds = np.vstack([seeds, view(to_matrix(drawn["embedding"]))])
+    return seeds if len(seeds) else np.zeros((1, dimension), np.float32)
+
+
+def _contenders(entrants: DataFrame, n_wanted: int) -> DataFrame:
+    """The entrants whose ``priority`` reaches the highest power of two that leaves ``n_wanted`` of them.
+
+    Halving a floor at most doubles a record's chance to pass it, so about twice that many are left at most.
+    """
+    exponent, floor, n_above = F.floor(F.log2("priority")), 0, 0
+    counts = dict(entrants.groupBy(exponent).count().collect())
+    for floor in sorted(counts.keys() - {None}, reverse=True):
+        n_above += counts[floor]
+        if n_above >= n_wanted:
+            break
+    return entrants.where(exponent >= floor)
 
 
 def _spread_out(seeds: np.ndarray, n_centres: int, random: np.random.Generator) -> np.ndarray:

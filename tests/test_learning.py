@@ -15,7 +15,7 @@ from findling.operators.compression import CompressedIndex
 from findling.operators.search import top_k
 from findling.plans.approximate import coded_index_search, reduced_index_search
 from findling.plans.learning import learn_relevance_model, learn_text_encoder
-from findling.runtime import ROWS_PER_TASK_SETTING, materialize
+from findling.runtime import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, materialize
 from findling.sources.index import IndexSpec
 from findling.sources.workspace import Workspace
 from tests import brute_force
@@ -72,6 +72,15 @@ def test_the_cells_of_a_large_table_keep_its_recall_while_little_is_read(spark,
     assert recall(rows(cells.search(vector_table(spark, "query_id", queries))), queries, vectors) >= 0.9
 
 
+def test_a_floor_keeps_most_vectors_out_of_the_draw_and_changes_no_centre(spark, large):
+    _, records = large
+    entrants = records.selectExpr("-1 / ln(xxhash64(id) / pow(2, 64) + 0.5) AS priority")
+    assert 256 <= kmeans._contenders(entrants, 256).count() < 600
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        with_floor = kmeans.train(records, 16, 8, min_gain=0.5)
+    assert with_floor.means == pytest.approx(kmeans.train(records, 16, 8, min_gain=0.5).means)
+
+
 def test_training_that_does_not_settle_is_an_error(spark):
     records = vector_table(spark, "id", subjects(500, 9, 8, 1.0))
     with pytest.raises(NotSettledError):
