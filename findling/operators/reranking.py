@@ -64,7 +64,7 @@ def diversify(records: DataFrame, queries: DataFrame, k: int = TOP_K, pool: int
         picked = picked.add_column(1, "rank", [np.arange(1, len(picks) + 1)])
         return picked.append_column("gain", [np.array(gains_when_picked)])
 
-    pooled = top_k(records, queries, pool, carry=["embedding"])
+    pooled = _with_vectors(top_k(records, queries, pool), records)
     schema = pooled.selectExpr("query_id", "rank", "id", "score", "score AS gain").schema.toNullable()
     return pooled.drop("rank").groupBy("query_id").applyInArrow(pick, schema)
 
@@ -74,8 +74,8 @@ def refine_by_feedback(
 ) -> DataFrame:
     """Pseudo-relevance feedback (Rocchio, 1971): search again from the query plus the mean of its matches.
 
-    Each refinement scans the records once. ``is_new`` marks the final matches that were not among
-    the first search's best ``k``.
+    Each refinement scans the records twice, to rank them and to fetch the matches' vectors. ``is_new`` marks
+    the final matches that were not among the first search's best ``k``.
     """
     originals = queries.selectExpr("query_id", "CAST(embedding AS array<double>) AS original")
     working = originals.selectExpr("*", "original AS embedding", "CAST(NULL AS array<string>) AS first_ids")
@@ -83,7 +83,7 @@ def refine_by_feedback(
                          (sums, match) -> zip_with(sums, match.embedding, (a, b) -> a + b))"""
     for _ in range(n_refinements):
         found = (
-            top_k(records, working, max(depth, k), carry=["embedding"])
+            _with_vectors(top_k(records, working, max(depth, k)), records)
             .groupBy("query_id")
             .agg(
                 F.expr(f"sort_array(collect_list(IF(rank <= {depth}, struct(rank, embedding), NULL))) AS feedback"),
@@ -130,3 +130,8 @@ def rescore(candidates: DataFrame, records: DataFrame, queries: DataFrame, dimen
         .unionByName(found.where("score IS NULL"), allowMissingColumns=True)
         .unionByName(pairs.join(found, ["query_id", "id"], "left_anti"), allowMissingColumns=True)
     )
+
+
+def _with_vectors(matches: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each match's ``embedding``. Carrying it through the search would shuffle that of every task's candidates."""
+    return lookup_join(records.select("id", "embedding"), matches, "id").select(*matches.columns, "embedding")

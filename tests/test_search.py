@@ -18,6 +18,7 @@ from findling.operators.evaluation import score_quantiles
 from findling.operators.joins import lookup_join, salted_join
 from findling.operators.nearness import place_in_blocks
 from findling.operators.neighbours import related_within
+from findling.operators.reranking import diversify
 from findling.operators.search import format_matches, top_k
 from findling.operators.text_search import answer_requests
 from tests import support
@@ -154,6 +155,14 @@ def test_a_log_of_many_blocks_encodes_each_article_once_and_gives_the_same_answe
     assert answers == rows(answer_requests(corpus, requests, HashEncoder()))
 
 
+def test_diversifying_ranks_without_vectors_and_shuffles_only_those_of_the_pool(spark, query):
+    records = spark.range(400).selectExpr("string(id) AS id", "array(float(id), 0F, 0F) AS embedding")
+    picks = diversify(records, query, k=1, pool=10)
+    assert sum("embedding" in columns for columns in shuffled_columns(picks)) == 1
+    assert "Window" not in plan_of(picks)
+    assert rows(picks.select("rank", "id", "score")) == [(1, "399", 399.0)]
+
+
 def test_quantile_summaries_of_many_blocks_merge_within_their_error(spark, query):
     shuffled_scores = "array(float(id * 7919 % 50000), 0F, 0F) AS embedding"
     records = spark.range(0, 50_000, numPartitions=3).selectExpr("id", shuffled_scores)
