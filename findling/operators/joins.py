@@ -16,7 +16,7 @@ _SALTS_PER_CORE = 4
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str | None = None, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str | Sequence[str] | None = None, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table of unknown size, broadcasting it if it measures small enough.
 

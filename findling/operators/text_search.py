@@ -5,12 +5,13 @@ A corpus is either the records of an index, or prepared rows of ``id`` and ``met
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from findling.defaults import TOP_K
@@ -19,7 +20,7 @@ from findling.functions.matrices import round_scores, to_matrix
 from findling.functions.text import search_key, text_digest
 from findling.functions.vectors import fingerprint
 from findling.operators.blocks import max_block_rows
-from findling.operators.joins import lookup_join, salted_join
+from findling.operators.joins import lookup_join
 from findling.operators.prepare import assign_ids, with_metadata
 from findling.operators.search import top_k, wanted_matches, with_rank
 from findling.runtime import broadcast_budget, materialize
@@ -84,11 +85,11 @@ def answer_requests(corpus: DataFrame, requests: DataFrame, encoder: Encoder, ca
     """Each request's columns with each of its matches, up to its own ``top_k``.
 
     Requests must have distinct ``request_id``. A text is searched once, however often it was asked,
-    and the join that hands its matches back is salted, because a few texts fill much of any log.
+    and its matches come back by a broadcast or a salted join, because a few texts fill much of any log.
     """
     asked = _answerable(requests)
-    matches = _search_each_text_once(corpus, asked, encoder, carry)
-    return _hand_back(asked.drop("query_text"), matches, spread_by="request_id").drop("_wanted")
+    lists = _search_each_text_once(corpus, asked, encoder, carry)
+    return lists.hand_to(asked.drop("query_text"), spread_by=["request_id"]).drop("_text", "_wanted")
 
 
 def exposure(corpus: DataFrame, requests: DataFrame, encoder: Encoder) -> DataFrame:
@@ -96,7 +97,8 @@ def exposure(corpus: DataFrame, requests: DataFrame, encoder: Encoder) -> DataFr
     asked = _answerable(requests)
     demand = asked.groupBy("_text", "_wanted").agg(F.expr("count(*) AS n_requests"))
     shown = (
-        _hand_back(demand, _search_each_text_once(corpus, asked, encoder), spread_by="_wanted")
+        _search_each_text_once(corpus, asked, encoder)
+        .hand_to(demand, spread_by=["_text", "_wanted"])
         .groupBy("id")
         .agg(
             F.expr("sum(n_requests) AS n_shown"),
@@ -110,8 +112,8 @@ def exposure(corpus: DataFrame, requests: DataFrame, encoder: Encoder) -> DataFr
 def weak_answers(corpus: DataFrame, requests: DataFrame, encoder: Encoder, min_score: float) -> DataFrame:
     """The texts of the distinct requests for which no record reaches ``min_score``, with the best there is."""
     demand = requests.where("query_text IS NOT NULL").groupBy("query_text").agg(F.expr("count(*) AS n_requests"))
-    texts = materialize(demand.withColumn("_text", text_digest("query_text")))
-    best = _search_each_text_once(corpus, texts.withColumn("_wanted", F.lit(1)), encoder)
+    texts = materialize(demand.withColumns({"_text": text_digest("query_text"), "_wanted": F.lit(1)}))
+    best = _search_each_text_once(corpus, texts, encoder).hand_to(texts.select("_text", "_wanted"), spread_by=["_text"])
     return (
         texts.join(best, "_text", "left")
         .where(F.isnull("score") | (F.col("score") < min_score))
@@ -145,9 +147,36 @@ def _answerable(requests: DataFrame) -> DataFrame:
     return keyed.where("query_text IS NOT NULL AND _wanted > 0")
 
 
-def _search_each_text_once(
-    corpus: DataFrame, asked: DataFrame, encoder: Encoder, carry: Sequence[str] = ()
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Lists:
+    """The ``_vector`` of each ``_text``, and the matches of each ``_vector``."""
+
+    vectors: DataFrame
+    matches: DataFrame
+
+    def hand_to(self, askers: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Join each asker to the matches of its ``_text``, up to the rank that it has ``_wanted``.
+
+        Lists are cut into pages by the number of digits in the rank, and an asker meets only the pages that it needs.
+        So one deep search does not make the many shallow ones of the same text go through its whole list.
+        """
+
+        def page(number: Column) -> Column:
+            return F.concat_ws(":", "_vector", number)
+
+        def n_digits(rank: str) -> Column:
+            return F.length(F.col(rank).cast("string"))
+
+        wishes = (
+            lookup_join(askers, self.vectors, "_text", spread_by=spread_by)
+            .withColumn("_page", F.explode(F.transform(F.sequence(F.lit(1), n_digits("_wanted")), page)))
+            .drop("_vector")
+        )
+        pages = self.matches.withColumn("_page", page(n_digits("rank"))).drop("_vector")
+        return lookup_join(wishes, pages, "_page", spread_by=spread_by).where("rank <= _wanted").drop("_page")
+
+
+def _search_each_text_once(corpus: DataFrame, asked: DataFrame, encoder: Encoder, carry: Sequence[str] = ()) -> _Lists:
     """The matches of each ``_text``, as deep as any request wants them. Texts with equal vectors share one search."""
     texts, seen = asked.groupBy("query_text").agg(F.expr("max(_wanted) AS _wanted")), Observation()
     keys = {"_text": text_digest("query_text"), "_vector": fingerprint("embedding")}
@@ -162,22 +191,7 @@ def _search_each_text_once(
         # A record will lie in one tile per block of queries, and must not be encoded in each of them.
         if "embedding" not in corpus.columns:
             corpus = materialize(encoder.embed(corpus, "metadata.title").select("id", "embedding", *carry))
-    matches = _best_matches(corpus, queries, encoder, **options)
-    return _hand_back(vectors.drop("embedding"), matches, "_vector", spread_by="_text").drop("_wanted")
-
-
-def _hand_back(askers: DataFrame, matches: DataFrame, key: str = "_text", *, spread_by: str) -> DataFrame:
-    """Join each asker to the matches of its ``key``, up to the rank that it has ``_wanted``.
-
-    Lists are cut into pages by the number of digits in the rank, and an asker meets only the pages that it needs.
-    So one deep search does not make the many shallow ones of the same key go through its whole list.
-    """
-    n_digits = F.length(F.col("_wanted").cast("string"))
-    paged = askers.withColumn("_page", F.explode(F.sequence(F.lit(1), n_digits)))
-    lists = matches.withColumn("_page", F.length(F.col("rank").cast("string")))
-    page = F.expr(f"binary({key}) || binary(string(_page))")
-    paged, lists = (rows.withColumn("_page", page).drop(key) for rows in (paged, lists))
-    return salted_join(paged, lists, "_page", spread_by=spread_by).where("rank <= _wanted").drop("_page")
+    return _Lists(vectors.select("_text", "_vector"), _best_matches(corpus, queries, encoder, **options))
 
 
 def _best_matches(corpus: DataFrame, queries: DataFrame, encoder: Encoder, **options: Any) -> DataFrame:
