@@ -60,13 +60,28 @@ def plan_shards(
     return _with_slots(materialize(placed.select("doc_id", "size", "text_crc32", "shard")))
 
 
-def write_shards(docs: DataFrame, plan: DataFrame, folder: str) -> None:
-    """Store the documents under a new ``folder`` as one Parquet file per planned shard, ordered by ``doc_id``."""
-    keys = ["doc_id", "size", "text_crc32"]
-    shards = plan.groupBy(*keys).agg(F.min("shard").alias("shard"))
-    placed = wrap(docs).select("*", *_digests()).join(never_broadcast(shards), keys)
-    whole = unwrap(placed, text=F.col("text"), shard=F.col("shard"))
-    whole.repartition("shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(folder)
+def write_shards(docs: DataFrame, plan: DataFrame, folder: str, file_bytes: int = TARGET_BYTES) -> None:
+    """Store the documents as Parquet under a new ``folder``, in one subfolder per planned shard.
+
+    A shard of more than ``file_bytes`` is written by several tasks, each of which makes a file of one range of its
+    slots. Every file is ordered by ``doc_id``. Repeated rows all go to the first shard that was planned for them.
+    """
+    keys, plan = ["doc_id", "size", "text_crc32"], materialize(plan)
+    totals = plan.groupBy("shard").agg(F.sum("size").alias("n_bytes")).toArrow().sort_by("shard")
+    n_bytes = totals["n_bytes"].to_numpy()
+    first_files = offsets_of((n_bytes + file_bytes - 1) // file_bytes)
+    starts = pa.table({"shard": totals["shard"], "start": offsets_of(n_bytes)[:-1], "first_file": first_files[:-1]})
+    file_no = F.expr(f"int(first_file + (position - start) div {file_bytes})")
+    homes = (
+        with_positions(plan, ["shard", "slot"], weight="size")
+        .join(F.broadcast(docs.sparkSession.createDataFrame(starts)), "shard")
+        .groupBy(*keys)
+        .agg(F.min("shard").alias("shard"), F.min(file_no).alias("file_no"))
+    )
+    placed = wrap(docs).select("*", *_digests()).join(never_broadcast(homes), keys)
+    by_file = placed.repartitionById(max(2, int(first_files[-1])), "file_no")
+    whole = unwrap(by_file, text=F.col("text"), shard=F.col("shard"))
+    whole.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(folder)
 
 
 def _digests() -> list[Column]:

@@ -4,6 +4,7 @@ import itertools
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,9 +60,21 @@ def test_odd_documents_are_placed_and_written(spark, odd_docs, tmp_path):
     assert rows(stored.select("doc_id", "shard")) == rows(plan.select("doc_id", "shard"))
 
 
-def test_fewer_documents_than_shards_and_none_at_all(spark, no_docs):
+def test_a_large_shard_is_written_as_several_files_of_consecutive_slots(spark, tmp_path):
+    docs = spark.range(200).selectExpr("id AS doc_id", "lpad(id, 9) AS text", "id % 2 AS side")
+    write_shards(docs, plan_shards(docs, ["side"], n_shards=2), str(tmp_path / "shards"), file_bytes=400)
+    for shard in range(2):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        stored = [tuple(pq.ParquetFile(file).read()["doc_id"].to_pylist()) for file in files]
+        assert stored == list(itertools.batched(range(shard, 200, 2), 40))
+
+
+def test_fewer_documents_than_shards_and_none_at_all(spark, no_docs, tmp_path):
     assert shard_sizes(plan_shards(table(spark, [(1, None)]), ["lang"], n_shards=4).collect(), [(1, None)]).total() == 1
-    assert rows(plan_shards(no_docs, ["lang"], n_shards=4)) == []
+    empty_plan = plan_shards(no_docs, ["lang"], n_shards=4)
+    assert rows(empty_plan) == []
+    write_shards(no_docs, empty_plan, str(tmp_path / "shards"))
+    assert not list(tmp_path.rglob("*.parquet"))
     with pytest.raises(ValueError, match="dimension"):
         plan_shards(no_docs, [])
 
