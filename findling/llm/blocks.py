@@ -17,16 +17,33 @@ from pyspark.sql.types import StructType
 from findling.llm.arrays import ArrowColumn, from_binary, offsets_of, ranges, to_binary
 from findling.llm.corpus import ROW_BYTES, deal_evenly, text_bytes, wrap
 
-BLOCK_BYTES = 8 << 20
+MIN_BLOCK_BYTES = 8 << 20
+MAX_BLOCK_BYTES = 128 << 20
+
+# How much of a block's text there should be for each block of the corpus, and so for each message that it sends.
+_TEXT_BYTES_PER_MESSAGE = 256
+
+
+def block_bytes_for(corpus_bytes: int, least: int = MIN_BLOCK_BYTES) -> int:
+    """A block size at which messages still hold dozens of keys. A task needs about fifteen times that much memory.
+
+    Blocks and slices both multiply with the corpus, so blocks of a fixed size would end up sending a row per key.
+    Beyond some 275 GB they therefore grow with its square root. Their size changes no result.
+    """
+    return min(MAX_BLOCK_BYTES, max(least, math.isqrt(_TEXT_BYTES_PER_MESSAGE * corpus_bytes)))
 
 
 class Blocks:
-    """Documents in groups of about ``block_bytes``. Each pass sees a block's rows ordered by ``doc_id`` and text."""
+    """Documents in groups of about ``block_bytes``, by default as :func:`block_bytes_for` advises.
+
+    Each pass sees a block's rows ordered by ``doc_id`` and text.
+    """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None, least_default: int = MIN_BLOCK_BYTES):
         rows = wrap(docs)
         self.n_bytes = rows.agg(F.sum(text_bytes() + ROW_BYTES)).first()[0] or 1
-        self.count = math.ceil(self.n_bytes / block_bytes)
+        self.block_bytes = block_bytes or block_bytes_for(self.n_bytes, least_default)
+        self.count = math.ceil(self.n_bytes / self.block_bytes)
         self._rows = rows.select(F.pmod(F.xxhash64("doc_id"), self.count).cast("int").alias("block"), "*")
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from findling.llm.arrays import ArrowColumn, offsets_of, owners, ranges, run_offsets
 from findling.llm.corpus import unwrap
-from findling.llm.key_counts import BLOCK_BYTES, KeyLookup, count_keys
+from findling.llm.key_counts import KeyLookup, count_keys
 from findling.llm.words import as_bytes, eight_bytes
 from findling.runtime import materialize, parallelism
 
@@ -55,7 +55,7 @@ class ContextTreeModel:
         sums = partial_sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in partial_sums.columns[1:]))
         self._crown = training.sparkSession.sparkContext.broadcast(_Level.all_of_depth_one(sums.toArrow()))
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, block_bytes: int | None = None) -> DataFrame:
         """Each row without its text, with ``score``, the log10 probability of the text, and ``bits_per_byte``.
 
         Every bit is predicted as if it came next after the training data, so a text's score depends on no other

@@ -17,8 +17,7 @@ from findling.llm.words import chunks
 # From texts to their keys, as signed integers laid end to end, and the number of keys of each text.
 KeyFunction = Callable[[ArrowColumn], tuple[np.ndarray, np.ndarray]]
 
-BLOCK_BYTES = 16 << 20
-
+_MIN_BLOCK_BYTES = 16 << 20
 _KEYS_IN_MEMORY = 1 << 20
 _BLOCKS_PER_SLICE = 2
 # A prime, so that keys which differ only in their upper bytes still spread over the slices.
@@ -47,8 +46,8 @@ def count_keys(docs: DataFrame, keys_of: KeyFunction) -> DataFrame:
 class KeyLookup:
     """Asks for the keys of all texts, each once per block, in a table of about ``n_table_rows`` rows."""
 
-    def __init__(self, docs: DataFrame, keys_of: KeyFunction, n_table_rows: int, block_bytes: int = BLOCK_BYTES):
-        self._keys_of, self._blocks = keys_of, Blocks(docs, block_bytes)
+    def __init__(self, docs: DataFrame, keys_of: KeyFunction, n_table_rows: int, block_bytes: int | None = None):
+        self._keys_of, self._blocks = keys_of, Blocks(docs, block_bytes, _MIN_BLOCK_BYTES)
         n_slices = math.ceil(max(self._blocks.count / _BLOCKS_PER_SLICE, n_table_rows / _KEYS_IN_MEMORY))
         self._slice = F.pmod("key", F.lit(_SPREAD)) % n_slices
 

@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.llm.arrays import from_binary, offsets_of, run_offsets, to_binary
-from findling.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    messages,
-    pack_ascending,
-    pack_flags,
-    unpack_ascending,
-    unpack_flags,
-)
+from findling.llm.blocks import Blocks, messages, pack_ascending, pack_flags, unpack_ascending, unpack_flags
 from findling.llm.corpus import struct_array, unwrap
 from findling.llm.words import Words, chunks
 
@@ -37,7 +29,7 @@ def remove_repeated_passages(
     window_words: int = WINDOW_WORDS,
     sketch_depth: int = 2,
     counters_per_byte: float = 0.6,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every word that lies in a window of ``window_words`` words which also starts earlier in the corpus.
 
@@ -51,13 +43,15 @@ def remove_repeated_passages(
        first of each group are repeats. A sketch can only overestimate, so its shape changes the cost and
        never the result. A block sends each window once, however often it holds it.
 
+    By default, ``block_bytes`` follows the size of the corpus, from 8 MiB to 128 MiB.
+
     Returns the input rows with ``text`` shortened, ``n_words`` as before, ``n_removed``, and ``removed_spans`` in
     words. A text that loses nothing, a null or short one included, is returned as it came. Rows that share a
     ``doc_id`` follow each other in the order of their texts, so a repeated row loses what a copy would.
     """
     blocks = Blocks(docs, block_bytes)
     n_counters = math.ceil(blocks.n_bytes * counters_per_byte)
-    n_slices = math.ceil(2 * n_counters / block_bytes)
+    n_slices = math.ceil(2 * n_counters / blocks.block_bytes)
     search = _Search(window_words, sketch_depth, n_slices, math.ceil(n_counters / n_slices), blocks.count)
 
     estimates = blocks.apply(search.sketch, _SKETCHES).groupBy("slice").applyInArrow(_merge_sketches, _ESTIMATES)

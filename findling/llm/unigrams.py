@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from findling.llm.arrays import ArrowColumn
 from findling.llm.corpus import unwrap
-from findling.llm.key_counts import BLOCK_BYTES, KeyLookup, count_keys
+from findling.llm.key_counts import KeyLookup, count_keys
 from findling.llm.words import LOWER_CASE, Words
 from findling.runtime import materialize
 
@@ -26,7 +26,7 @@ class UnigramModel:
         self.counts = materialize(count_keys(training, _token_keys))
         self.n_tokens, self.n_kinds = self.counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, block_bytes: int | None = None) -> DataFrame:
         """Each row without its text, with ``n_tokens``, ``n_known`` and the log10 probability ``base_score``."""
         total = self.n_tokens + 0.5 * (self.n_kinds + 1)
         weights = self.counts.select("key", F.log10((F.col("count") + 0.5) / total).alias("weight"))

@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 import pytest
 
 from findling.llm import substrings
-from findling.llm.blocks import unpack_ascending
+from findling.llm.blocks import MAX_BLOCK_BYTES, MIN_BLOCK_BYTES, block_bytes_for, unpack_ascending
 from findling.llm.jobs import deduplicate_passages
 from findling.llm.jobs_sql import PASSAGES_REMOVED
 from findling.llm.substrings import remove_repeated_passages
@@ -68,6 +68,14 @@ def test_the_sketch_keeps_most_unique_windows_from_the_exact_pass():
     assert 0 < len(suspects) < 700
 
 
+@pytest.mark.parametrize("corpus_bytes", [1, 30 * 10**9, 10**12, 10**13, 10**14])
+def test_blocks_stay_bounded_while_their_messages_stay_long(corpus_bytes):
+    block_bytes = block_bytes_for(corpus_bytes)
+    n_blocks, words_per_block = corpus_bytes / block_bytes, block_bytes / 6
+    assert MIN_BLOCK_BYTES <= block_bytes <= MAX_BLOCK_BYTES
+    assert words_per_block / n_blocks > 24
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert rows(remove_repeated_passages(no_docs)) == []
 
