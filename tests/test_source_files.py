@@ -2,11 +2,10 @@
 
 import hashlib
 import io
+import random
 import urllib.error
 import urllib.request
 import urllib.response
-import io
-import random
 from pathlib import Path
 
 import pandas as pd
