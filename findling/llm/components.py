@@ -1,42 +1,62 @@
 """Connected components of a graph that need not fit any one machine."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from findling.operators.joins import measured, salted_join
 from findling.runtime import materialize
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For pairs of ``first`` and ``second``: each ``node`` that can reach a smaller one, and the least such ``root``.
+@dataclass(frozen=True)
+class Forest:
+    """Each ``node`` that has a smaller ``parent``, stored and measured once however often it is joined."""
 
-    Edges point from the larger node to the smaller. In every step a node hands its other edges to its smallest
-    neighbour, and every edge skips one link ahead, which halves long chains. Stars are what is left.
-    """
-    ends = (F.greatest("first", "second").alias("node"), F.least("first", "second").alias("root"))
-    edges = materialize(links.where("first != second").select(*ends, F.lit(True).alias("moved")))
-    while not edges.where("moved").isEmpty():
-        edges = materialize(_step(edges))
-    return edges.drop("moved")
+    parents: DataFrame
+    fits_broadcast: bool
 
+    def with_parent(self, rows: DataFrame, of: str, spread_by: str | Sequence[str]) -> DataFrame:
+        """Add the ``parent`` of the node in the column ``of``, or null if it has none."""
+        lookup = self.parents.toDF(of, "parent")
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(lookup), of, "left")
+        return salted_join(rows, lookup, of, spread_by=spread_by, how="left")
 
-def _step(edges: DataFrame) -> DataFrame:
-    parents, fits = measured(edges.groupBy("node").agg(F.min("root")))
+    def lift(self, rows: DataFrame, column: str, spread_by: str | Sequence[str]) -> DataFrame:
+        """Replace each node in ``column`` by its parent, if it has one."""
+        return self.with_parent(rows, column, spread_by).withColumn(column, F.coalesce("parent", column)).drop("parent")
 
-    def with_parent(rows: DataFrame, of: str) -> DataFrame:
-        lookup = parents.toDF(of, "parent")
-        if fits:
-            return rows.join(F.broadcast(lookup), of, "left")
-        return salted_join(rows, lookup, of, spread_by=["node", "root"], how="left")
 
-    is_spare = F.col("root") != F.col("parent")
-    handed_on = with_parent(edges, "node").select(
-        F.when(is_spare, F.col("root")).otherwise(F.col("node")).alias("node"),
-        F.col("parent").alias("root"),
-        is_spare.alias("moved"),
-    )
-    return (
-        with_parent(handed_on, "root")
-        .groupBy("node", F.coalesce("parent", "root").alias("root"))
-        .agg(F.bool_or(F.col("moved") | F.col("parent").isNotNull()).alias("moved"))
+def smallest_reachable(links: DataFrame) -> Forest:
+    """For pairs of ``first`` and ``second``: the forest in which a node's parent is the least node it can reach.
+
+    Edges point from the larger node to the smaller. In every step a node hands its other edges to its smallest
+    neighbour, and every edge skips one link ahead, which halves long chains. Stars are what is left.
+    """
+    ends = (F.greatest("first", "second").alias("node"), F.least("first", "second").alias("target"))
+    edges = materialize(links.where("first != second").select(*ends))
+    while True:
+        forest, only_stars = _smallest_neighbours(edges)
+        if only_stars:
+            return forest
+        edges = materialize(_step(edges, forest))
+
+
+def _smallest_neighbours(edges: DataFrame) -> tuple[Forest, bool]:
+    """Each node's least target, and whether every node with a target has only that one and is nobody's target."""
+    both_ends, seen = edges.selectExpr("stack(2, node, target, target, NULL) AS (node, target)"), Observation()
+    unsettled = F.expr("min(target) < max(target) OR count(target) < count(*) AS unsettled")
+    nodes = both_ends.groupBy("node").agg(F.min("target").alias("parent"), unsettled).where("parent IS NOT NULL")
+    forest = Forest(*measured(nodes.observe(seen, F.expr("count_if(unsettled) AS n_unsettled")).drop("unsettled")))
+    return forest, seen.get["n_unsettled"] == 0
+
+
+def _step(edges: DataFrame, forest: Forest) -> DataFrame:
+    """Every edge becomes one edge, so merging equal ones pays only where the edges have to be shuffled."""
+    handed_on = forest.with_parent(edges, "node", edges.columns).selectExpr(
+        "IF(target = parent, node, target) AS node", "parent AS target"
     )
+    skipped = forest.lift(handed_on, "target", edges.columns)
+    return skipped if forest.fits_broadcast else skipped.distinct()

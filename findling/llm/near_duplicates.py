@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.llm import shingles
-from findling.llm.components import smallest_reachable
+from findling.llm.components import Forest, smallest_reachable
 from findling.llm.corpus import per_text, texts_of, unwrap, wrap
 from findling.operators.joins import lookup_join, never_broadcast, salted_join
 from findling.runtime import materialize
@@ -56,13 +56,13 @@ def find_near_duplicates(
     involved = stars.select(F.explode(F.array("first", "second")).alias("doc_id")).distinct()
     candidates = materialize(lookup_join(texts.where("text IS NOT NULL"), involved, "doc_id"))
     roots = smallest_reachable(rule.confirm(stars, candidates))
-    grouped = _relabel(grouped.select("doc_id", "n_shingles", "component_id"), roots)
+    grouped = roots.lift(grouped.select("doc_id", "n_shingles", "component_id"), "component_id", spread_by="doc_id")
 
     unsettled = lookup_join(candidates, _unsettled(stars, roots), "doc_id")
     pairs = materialize(rule.pairs_across_groups(unsettled))
     if not pairs.isEmpty():
         links = rule.confirm(pairs, candidates).selectExpr("first_group AS first", "second_group AS second")
-        grouped = _relabel(grouped, smallest_reachable(links))
+        grouped = smallest_reachable(links).lift(grouped, "component_id", spread_by="doc_id")
     return grouped.select("doc_id", "n_shingles", "component_id", F.expr("doc_id = component_id AS kept"))
 
 
@@ -112,15 +112,10 @@ def _stars(signed: DataFrame) -> DataFrame:
     return met.where("first != second").select("first", "second").distinct()
 
 
-def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Move each row from its ``component_id`` to that component's root."""
-    joined = lookup_join(rows, roots.toDF("component_id", "root"), "component_id", spread_by="doc_id", how="left")
-    return joined.withColumn("component_id", F.coalesce("root", "component_id")).drop("root")
-
-
-def _unsettled(stars: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(stars: DataFrame, roots: Forest) -> DataFrame:
     """The members of the stars whose members have ended up in more than one group."""
-    members = _relabel(stars.selectExpr("first", "second AS doc_id", "second AS component_id"), roots)
+    alone = stars.selectExpr("first", "second AS doc_id", "second AS component_id")
+    members = roots.lift(alone, "component_id", spread_by="doc_id")
     mixed = members.groupBy("first").agg(F.expr("min(component_id) < max(component_id) AS mixed")).where("mixed")
     return lookup_join(members, mixed, "first", spread_by="doc_id").select("doc_id", "component_id").distinct()
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from findling.llm import near_duplicates
+from findling.llm import components, near_duplicates
 from findling.llm.components import smallest_reachable
 from findling.llm.jobs import group_near_duplicates
 from findling.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
@@ -104,7 +104,19 @@ def test_components_of_a_long_path_and_a_random_graph(spark):
     path = chance.sample(range(300), 300)
     links = [*itertools.pairwise(path), *((chance.randrange(300, 700), chance.randrange(300, 700)) for _ in range(250))]
     found = smallest_reachable(spark.createDataFrame(links, "first long, second long"))
-    assert rows(found) == sorted((node, root) for node, root in plain_roots(links).items() if node != root)
+    assert rows(found.parents) == sorted((node, root) for node, root in plain_roots(links).items() if node != root)
+
+
+def test_components_of_a_fork_a_chain_and_repeated_links(spark, either_size):
+    links = [(9, 1), (2, 9), (2, 9), (12, 11), (11, 10), (20, 20)]
+    found = smallest_reachable(spark.createDataFrame(links, "first long, second long"))
+    assert rows(found.parents) == [(2, 1), (9, 1), (11, 10), (12, 10)]
+
+
+def test_stars_are_recognised_without_a_step(spark, monkeypatch):
+    monkeypatch.setattr(components, "_step", lambda *_: pytest.fail("there was nothing to move"))
+    found = smallest_reachable(spark.createDataFrame([(1, 2), (3, 1), (1, 3), (7, 8)], "first long, second long"))
+    assert rows(found.parents) == [(2, 1), (3, 1), (8, 7)]
 
 
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(odd_docs):
