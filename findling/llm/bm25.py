@@ -1,8 +1,11 @@
 """The BM25 inverted index of one shard of documents, held inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
-from findling.llm.arrays import ArrowColumn, offsets_of, owners, ranges, run_offsets
+from findling.llm.arrays import ArrowColumn, offsets_of, owners, ranges, reduce_segments, run_offsets, to_binary
 from findling.llm.words import LETTERS_AND_DIGITS, Words, chunks
 
 # The usual BM25 settings: how fast repeats of a term saturate, and how much a document's length counts.
@@ -12,11 +15,16 @@ K1, B = 1.2, 0.75
 BUCKET_BITS = 18
 N_BUCKETS = 1 << BUCKET_BITS
 
+# The scores of so many queries for one shard stay in the processor's cache.
+QUERIES_AT_ONCE = 128
+
 # A posting is one number: the upper bits of the term's hash, and below them the document's place in its shard.
 _PLACE_BITS = 24
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 # A term in at least this share of a shard's documents has its postings as a dense row.
 _DENSE_SHARE = 1 / 16
+# For many queries at once, a matrix product is faster for a term in this share of the pairs of query and document.
+_DENSE_PAIR_SHARE = 1 / 256
 
 
 def postings_of(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +47,16 @@ def inverse_frequencies(frequencies: np.ndarray, n_documents: int) -> np.ndarray
     return np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
 
 
+def bags_of(texts: pa.Array) -> pa.Array:
+    """Each text's distinct terms, as postings that hold the term's repeats instead of a place."""
+    words = Words(texts, LETTERS_AND_DIGITS)
+    postings, repeats = postings_of(words.hashes(), words.counts)
+    places = postings & _PLACE_MASK
+    bags = postings - places + np.minimum(repeats, _PLACE_MASK).view(np.uint64)
+    counts = np.bincount(places.view(np.int64), minlength=len(texts))
+    return to_binary(bags[np.argsort(_narrow(places), kind="stable")], offsets_of(counts))
+
+
 class Bm25Index:
     """Scores a shard's documents against any one of them, by the ``idf`` and ``mean_length`` of the whole corpus.
 
@@ -53,8 +71,7 @@ class Bm25Index:
         self._starts = run_offsets(postings >> _PLACE_BITS)
         self._counts = np.diff(self._starts)
         self._places = (postings & _PLACE_MASK).view(np.int64)
-        damping = K1 * (1 - B + B * lengths / (mean_length or 1))
-        self._weights = idf[buckets_of(postings)] * repeats * (K1 + 1) / (repeats + damping[self._places])
+        self._weights = _weights(idf[buckets_of(postings)], repeats, lengths[self._places], mean_length)
 
         terms = owners(self._counts)
         self._is_dense = self._counts >= max(2, _DENSE_SHARE * self._size)
@@ -74,3 +91,82 @@ class Bm25Index:
         postings = ranges(self._starts[listed], self._counts[listed])
         from_lists = np.bincount(self._places[postings], self._weights[postings], self._size)
         return from_lists + self._dense[self._rows[terms[is_dense]]].sum(axis=0)
+
+
+class Queries:
+    """Several queries. Query ``q`` has the terms ``vocabulary[terms[offsets[q]:offsets[q + 1]]]``."""
+
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray):
+        self.vocabulary, numbers = np.unique(terms, return_inverse=True)
+        self.terms, self.offsets = _narrow(numbers), offsets
+        self.shares = (np.bincount(numbers) / (len(offsets) - 1)).astype(np.float32)
+
+
+class Postings:
+    """A shard's index in a form small enough to store, which scores its documents for queries from any shard."""
+
+    def __init__(self, bags: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(bags)
+        terms = bags[order] >> _PLACE_BITS << _PLACE_BITS
+        runs = run_offsets(terms)
+        self._vocabulary, self._counts = terms[runs[:-1]], _narrow(np.diff(runs))
+        self._places, self._repeats = _narrow(owners(np.diff(offsets))[order]), _narrow(bags[order] & _PLACE_MASK)
+        self._lengths = reduce_segments(np.add, bags & _PLACE_MASK, offsets, np.uint64)
+
+    def __len__(self) -> int:
+        return len(self._lengths)
+
+    def terms_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms of the documents at these ascending places, and their offsets."""
+        held = np.flatnonzero(np.isin(np.arange(len(self)), places)[self._places])
+        terms = self._vocabulary[np.searchsorted(offsets_of(self._counts), held, side="right") - 1]
+        counts = np.bincount(self._places[held], minlength=len(self))[places]
+        return terms[np.argsort(self._places[held], kind="stable")], offsets_of(counts)
+
+    def scores(
+        self, queries: Queries, is_wanted: np.ndarray, idf: np.ndarray, mean_length: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each block of queries, the number of its first and a matrix of scores by query and wanted document."""
+        size, held = np.count_nonzero(is_wanted), np.flatnonzero(is_wanted[self._places])
+        if not size:
+            return
+        terms, places = owners(self._counts)[held], self._places[held]
+        rarities = idf[buckets_of(self._vocabulary)][terms]
+        weights = _weights(rarities, self._repeats[held], self._lengths[places], mean_length).astype(np.float32)
+        places = (np.cumsum(is_wanted) - 1)[places]
+
+        # One more term, without postings, stands for all that the shard lacks.
+        counts = np.bincount(terms, minlength=len(self._vocabulary) + 1)
+        found = np.searchsorted(queries.vocabulary, self._vocabulary)
+        shared = np.flatnonzero(found < len(queries.vocabulary))
+        shared = shared[queries.vocabulary[found[shared]] == self._vocabulary[shared]]
+        own_terms, shares = np.full(len(queries.vocabulary), len(self._vocabulary)), np.zeros(len(counts))
+        own_terms[found[shared]], shares[shared] = shared, queries.shares[found[shared]]
+
+        starts, is_dense = offsets_of(counts), counts * shares >= _DENSE_PAIR_SHARE * size
+        n_dense = np.count_nonzero(is_dense)
+        rows = np.where(is_dense, np.cumsum(is_dense) - 1, n_dense)
+        dense = np.zeros((n_dense + 1, size), np.float32)
+        dense[rows[terms], places] = weights
+        counts[is_dense] = 0
+
+        for first in range(0, len(queries.offsets) - 1, QUERIES_AT_ONCE):
+            offsets = queries.offsets[first : first + QUERIES_AT_ONCE + 1]
+            askers, asked = owners(np.diff(offsets)), own_terms[queries.terms[offsets[0] : offsets[-1]]]
+            chosen = np.zeros((len(offsets) - 1, n_dense + 1), np.float32)
+            chosen[askers, rows[asked]] = 1
+            scores = chosen[:, :n_dense] @ dense[:n_dense]
+            listed = np.flatnonzero(counts[asked])
+            n_postings = counts[asked[listed]]
+            postings = ranges(starts[asked[listed]], n_postings)
+            cells = np.repeat(askers[listed] * size, n_postings) + places[postings]
+            np.add.at(scores.reshape(-1), cells, weights[postings])
+            yield first, scores
+
+
+def _weights(idf: np.ndarray, repeats: np.ndarray, lengths: np.ndarray, mean_length: float) -> np.ndarray:
+    return idf * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * lengths / (mean_length or 1)))
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))

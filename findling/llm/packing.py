@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling.llm.arrays import from_binary, mix, offsets_of, reduce_segments, to_binary
-from findling.llm.bm25 import N_BUCKETS, Bm25Index, buckets_of, inverse_frequencies, postings_of
-from findling.llm.corpus import ROW_BYTES, deal_evenly, per_text, texts_of
+from findling.llm.arrays import from_binary, offsets_of, owners, ranges, run_offsets, to_binary
+from findling.llm.bm25 import N_BUCKETS, Bm25Index, bags_of, buckets_of, inverse_frequencies, postings_of
+from findling.llm.chains import plan_order
+from findling.llm.corpus import ROW_BYTES, deal_evenly, per_text, struct_array, text_bytes, texts_of
+from findling.llm.retrieval import CorpusIndex
 from findling.llm.tokenizer import DocumentTokenizer
 from findling.llm.words import LETTERS_AND_DIGITS, Words, chunks
+from findling.operators.joins import lookup_join
 from findling.runtime import in_fewer_tasks
 
 SEQUENCE_TOKENS = 4096
@@ -31,32 +34,43 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``sequence_tokens`` ids.
 
-    The corpus is divided into shards of about ``shard_bytes``, each with its own BM25 index. A sequence
-    begins with a seed document, and the index supplies that document's best unused neighbours until the
-    sequence is full. What is left of the last one seeds the next sequence, so only the last sequence of
-    a shard is short. Texts are shuffled once, and the result does not depend on the cluster's size.
+    A sequence begins with a seed document, and BM25 supplies that document's best unused neighbours from the
+    whole corpus until the sequence is full. What is left of the last one seeds the next sequence.
+
+    A corpus above ``shard_bytes`` is indexed in shards of about that size. Every seed is scored against all of
+    them, so the work grows with seeds times documents. Several chains of sequences take turns, and only the last
+    sequence of a chain is short. Documents are handed out where the job starts, which holds a few numbers for each.
+    Texts are shuffled once if their order fits a broadcast, and otherwise twice.
+    The result does not depend on the cluster's size.
 
     Returns one row per piece: ``doc_id``, its ``start`` and ``length`` within the ``doc_tokens`` ids of its
     document, its ``sequence_id`` and ``offset`` there, and ``token_ids`` as little-endian unsigned 32-bit
     integers. Sequence ids are unique but not consecutive.
 
-    A null or empty text is just the end id. Of equally good neighbours, the smallest ``doc_id`` comes first.
-    Repeated rows are packed as often as they occur.
+    A null or empty text is just the end id. Of equally good neighbours, the smallest ``doc_id`` comes first in a corpus
+    of one shard; in a larger one, a hash of id and text decides. Repeated rows are packed as often as they occur.
     """
     texts = texts_of(docs)
-    corpus = docs.sparkSession.sparkContext.broadcast(_Corpus.measure(texts, shard_bytes))
+    corpus = _Corpus.measure(texts, shard_bytes)
+    if corpus.n_shards <= 1:
+        return _pack_in_one_task(texts, corpus, tokenizer, sequence_tokens)
+
+    index = corpus.index(texts, tokenizer)
+    order, positions = plan_order(index, sequence_tokens, corpus.n_shards)
+    shards = (offsets_of(index.n_bytes[order])[:-1] // shard_bytes).astype(np.int32)
+    shard_starts = positions[run_offsets(shards)[:-1]]
 
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("position", "ascending"), ("doc_id", "ascending")])
         ids, lengths = tokenizer.encode(shard["text"])
-        index = Bm25Index(shard["text"], corpus.value.idf, corpus.value.mean_length)
-        order = retrieval_order(index, lengths.tolist(), sequence_tokens)
-        by_document = np.split(ids, offsets_of(lengths)[1:-1])
-        stream = np.concatenate([by_document[place] for place in order])
-        return _cut(stream, shard["doc_id"].to_numpy()[order], lengths[order], sequence_tokens, key[0].as_py() << 32)
+        planned, offsets = shard["position"].to_numpy(), offsets_of(lengths)
+        # Repeated rows have one position, from which they follow each other.
+        own = planned + offsets[:-1] - offsets[np.searchsorted(planned, planned)]
+        return _cut(ids, shard["doc_id"].to_numpy(), lengths, own, sequence_tokens, shard_starts)
 
-    sharded = texts.withColumn("shard", per_text(lambda *row: corpus.value.shards(*row), "int", "text", "doc_id"))
-    return deal_evenly(sharded, "shard", corpus.value.n_shards).applyInArrow(pack_shard, _PIECES)
+    plan = pa.table({"key": index.keys[order], "shard": shards, "position": positions})
+    placed = lookup_join(_keyed(texts), docs.sparkSession.createDataFrame(plan), "key")
+    return deal_evenly(placed, "shard", corpus.n_shards).applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -94,18 +108,32 @@ def retrieval_order(index: Bm25Index, lengths: list[int], sequence_tokens: int)
     return order
 
 
+def _pack_in_one_task(
+    texts: DataFrame, corpus: "_Corpus", tokenizer: DocumentTokenizer, sequence_tokens: int
+) -> DataFrame:
+    def pack(whole: pa.Table) -> pa.Table:
+        whole = whole.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        ids, lengths = tokenizer.encode(whole["text"])
+        index = Bm25Index(whole["text"], corpus.idf, corpus.mean_length)
+        order = retrieval_order(index, lengths.tolist(), sequence_tokens)
+        by_document = np.split(ids, offsets_of(lengths)[1:-1])
+        stream = np.concatenate([by_document[place] for place in order])
+        doc_ids, positions = whole["doc_id"].to_numpy()[order], offsets_of(lengths[order])[:-1]
+        return _cut(stream, doc_ids, lengths[order], positions, sequence_tokens, positions[:1])
+
+    return texts.withColumn("shard", F.lit(0)).groupBy("shard").applyInArrow(pack, _PIECES)
+
+
+def _keyed(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 @dataclass(frozen=True)
 class _Corpus:
-    """What every shard needs to know about all documents: three megabytes for a corpus of any size.
-
-    A document's topic is the bucket of its term with the least hash, so two documents have the same one
-    as often as their vocabularies overlap. The topics are laid end to end by their bytes, and shards are
-    equal stretches of that line. A topic larger than a shard, such as a mass of copies, spans several.
-    """
+    """What every shard needs to know about all documents: one megabyte for a corpus of any size."""
 
     idf: np.ndarray
     mean_length: float
-    topic_offsets: np.ndarray
     n_shards: int
 
     @classmethod
@@ -114,45 +142,37 @@ class _Corpus:
         partial = in_fewer_tasks(texts.select("text")).mapInArrow(_count_terms, schema)
         stripes = partial.groupBy("stripe").applyInArrow(_add_stripes, schema).toArrow().sort_by("stripe")
         counts = from_binary(stripes["counts"], np.int64)[0] if len(stripes) else _no_counts()
-        frequencies, topic_bytes, (n_documents, n_terms) = _parts_of(counts)
-        return cls(
-            inverse_frequencies(frequencies, n_documents),
-            n_terms / max(n_documents, 1),
-            offsets_of(topic_bytes),
-            math.ceil(topic_bytes.sum() / shard_bytes),
-        )
-
-    def shards(self, texts: pa.Array, doc_ids: pa.Array) -> pa.Array:
-        words = Words(texts, LETTERS_AND_DIGITS)
-        topics = _topics(words, words.hashes())
-        starts, ends = self.topic_offsets[topics], self.topic_offsets[topics + 1]
-        positions = starts + (ends - starts) * (mix(doc_ids.to_numpy().view(np.uint64)) / 2.0**64)
-        return pa.array((positions / self.topic_offsets[-1] * self.n_shards).astype(np.int32))
+        frequencies, (n_documents, n_terms, n_bytes) = _parts_of(counts)
+        idf = inverse_frequencies(frequencies, n_documents)
+        return cls(idf, n_terms / max(n_documents, 1), math.ceil(n_bytes / shard_bytes))
 
+    def index(self, texts: DataFrame, tokenizer: DocumentTokenizer) -> CorpusIndex:
+        def describe(some: pa.Array) -> pa.StructArray:
+            return struct_array(n_tokens=tokenizer.encode(some)[1], bag=bags_of(some))
 
-def _topics(words: Words, hashes: np.ndarray) -> np.ndarray:
-    return (reduce_segments(np.minimum, hashes, words.offsets, np.uint64) % N_BUCKETS).view(np.int64)
+        found = per_text(describe, "n_tokens long, bag binary", "text").alias("found")
+        rows = _keyed(texts).select("key", (text_bytes() + ROW_BYTES).alias("n_bytes"), found)
+        return CorpusIndex(rows.select("key", "n_bytes", "found.*"), self.n_shards, self.idf, self.mean_length)
 
 
 def _no_counts() -> np.ndarray:
-    return np.zeros(2 * N_BUCKETS + 2, np.int64)
+    return np.zeros(N_BUCKETS + 3, np.int64)
 
 
 def _parts_of(counts: np.ndarray) -> list[np.ndarray]:
-    """Views of the documents per term bucket, the bytes per topic, and the totals of documents and terms."""
-    return np.split(counts, [N_BUCKETS, 2 * N_BUCKETS])
+    """Views of the documents per term bucket, and of the totals of documents, terms and bytes."""
+    return np.split(counts, [N_BUCKETS])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = _no_counts()
-    frequencies, topic_bytes, totals = _parts_of(counts)
+    frequencies, totals = _parts_of(counts)
     for batch in batches:
         for chunk in chunks(batch["text"]):
             words = Words(chunk, LETTERS_AND_DIGITS)
             hashes = words.hashes()
             np.add.at(frequencies, buckets_of(postings_of(hashes, words.counts)[0]), 1)
-            np.add.at(topic_bytes, _topics(words, hashes), np.diff(words.text_offsets) + ROW_BYTES)
-            totals += len(chunk), len(hashes)
+            totals += len(chunk), len(hashes), (np.diff(words.text_offsets) + ROW_BYTES).sum()
     if totals[0]:
         bounds = np.arange(_N_STRIPES + 1) * len(counts) // _N_STRIPES
         yield pa.record_batch({"stripe": np.arange(_N_STRIPES), "counts": to_binary(counts, bounds)})
@@ -163,20 +183,29 @@ def _add_stripes(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield pa.record_batch({"stripe": [key[0].as_py()], "counts": [total.tobytes()]})
 
 
-def _cut(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray, sequence_tokens: int, first_id: int) -> pa.Table:
-    """Cut documents that lie end to end wherever a document or a sequence ends."""
-    doc_offsets = offsets_of(lengths)
-    bounds = np.union1d(doc_offsets, np.arange(0, len(ids), sequence_tokens))
-    starts = bounds[:-1]
-    places = np.searchsorted(doc_offsets, starts, side="right") - 1
+def _cut(
+    ids: np.ndarray,
+    doc_ids: np.ndarray,
+    lengths: np.ndarray,
+    positions: np.ndarray,
+    sequence_tokens: int,
+    shard_starts: np.ndarray,
+) -> pa.Table:
+    """Cut documents that begin at ``positions`` wherever a sequence ends. Its id names the shard where it begins."""
+    firsts = positions // sequence_tokens
+    counts = (positions + lengths - 1) // sequence_tokens - firsts + 1
+    places, beginnings = owners(counts), ranges(firsts, counts) * sequence_tokens
+    starts = np.maximum(beginnings - positions[places], 0)
+    bounds = np.append(offsets_of(lengths)[places] + starts, len(ids))
+    shards = np.searchsorted(shard_starts, beginnings, side="right") - 1
     return pa.table(
         {
             "doc_id": doc_ids[places],
-            "start": starts - doc_offsets[places],
+            "start": starts,
             "length": np.diff(bounds),
             "doc_tokens": lengths[places],
-            "sequence_id": first_id + starts // sequence_tokens,
-            "offset": starts % sequence_tokens,
+            "sequence_id": (shards << 32) + (beginnings - shard_starts[shards]) // sequence_tokens,
+            "offset": positions[places] + starts - beginnings,
             "token_ids": to_binary(ids, bounds),
         }
     )

@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from findling.llm import chains
 from findling.llm.bm25 import N_BUCKETS, Bm25Index, buckets_of, inverse_frequencies, postings_of
+from findling.llm.corpus import texts_of
 from findling.llm.jobs import pack_related_documents
-from findling.llm.packing import assemble_sequences, pack_by_retrieval
+from findling.llm.packing import _Corpus, assemble_sequences, pack_by_retrieval
 from findling.llm.words import Words
 from tests.llm.corpora import ODD_DOCUMENTS, in_id_order, prose, table
 from tests.support import rows, table_rows
@@ -67,6 +69,33 @@ def test_sequences_are_filled_from_the_subject_of_their_seed(spark, tokenizer):
     assert sum(first % 8 == second % 8 for first, second in pairs) > 0.9 * len(pairs)
 
 
+def test_neighbours_meet_although_the_corpus_has_many_shards(spark, tokenizer, plain_ids, either_size):
+    words = [word for word in sorted(set(prose("words", 9000).split())) if len(plain_ids(word)) == 2]
+    # All texts share most of their words; only a document and its partner share the last three.
+    texts = [" ".join(words[:60] + words[60 + 3 * pair : 63 + 3 * pair]) for pair in range(40)]
+    docs = table(spark, [(number, texts[number // 2]) for number in range(80)])
+    firsts = pack_by_retrieval(docs, tokenizer, 64, shard_bytes=6000).where("start = 0")
+    order = [doc_id for _, _, doc_id in rows(firsts.select("sequence_id", "offset", "doc_id"))]
+    assert sorted(order) == list(range(80))
+    assert sum(first // 2 == second // 2 for first, second in itertools.pairwise(order)) >= 32
+
+
+def test_each_document_taken_is_the_best_unused_one_of_all_shards(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(chains, "_FIRST_DEPTH", 2)
+    documents = [(n, prose(n % 380, 5 + n % 380 % 40) if n % 50 else None) for n in range(400)]
+    texts = texts_of(table(spark, documents))
+    corpus = _Corpus.measure(texts, 10_000)
+    index, by_key = corpus.index(texts, tokenizer), dict(texts.selectExpr("xxhash64(doc_id, text)", "text").collect())
+    whole = Bm25Index(pa.array([by_key[key] for key in index.keys]), corpus.idf, corpus.mean_length)
+    is_unused = np.ones(400, bool)
+    for _, seed, number in chains.grow_chains(index, 12, 256):
+        assert is_unused[number]
+        if seed != number:
+            assert whole.scores(seed)[number] == pytest.approx(whole.scores(seed)[is_unused].max(), rel=1e-5)
+        is_unused[number] = False
+    assert corpus.n_shards > 10 and not is_unused.any()
+
+
 def test_a_mass_of_copies_is_shared_out_the_same_way_however_it_is_partitioned(spark, tokenizer):
     docs = table(spark, [(number, prose(number if number % 2 else "copy", 20)) for number in range(1200)])
     pieces, again = (pack_by_retrieval(docs.repartition(n), tokenizer, 128, shard_bytes=45_000) for n in (1, 5))
