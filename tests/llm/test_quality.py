@@ -57,6 +57,20 @@ def test_a_large_host_has_a_higher_limit_and_a_mostly_removed_text_is_depleted(s
     assert rows(judged.groupBy("n_lines_removed", "kept").count()) == [(0, True, 70), (1, False, 30)]
 
 
+def test_the_default_limit_is_five_documents_or_a_five_hundredth_of_the_host(spark):
+    notice = prose("notice", 8)
+    endings = [("large", notice)] * 9 + [("large", FOOTER)] * 8 + [("large", "")] * 3983
+    endings += [("small", notice)] * 6 + [("small", FOOTER)] * 5
+    documents = [(n, f"{prose(n, 8)}\n{ending}", "en", host) for n, (host, ending) in enumerate(endings)]
+    judged = apply_quality_rules(table(spark, documents)).where("NOT base_failed")
+    assert rows(judged.groupBy("source", "n_lines_removed", "kept").count()) == [
+        ("large", 0, True, 8),
+        ("large", 1, False, 9),
+        ("small", 0, True, 5),
+        ("small", 1, False, 6),
+    ]
+
+
 def test_texts_are_not_joined_however_many_of_them_hold_the_few_frequent_lines(spark):
     docs = table(spark, [(n, f"{prose(n, 30)}\n{FOOTER}", "en", "a") for n in range(200)])
     with settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
