@@ -1,21 +1,23 @@
 """Finding documents that quote a benchmark item, even with some of its words changed."""
 
+import functools
 import itertools
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.llm import cgk
-from findling.llm.arrays import ArrowColumn, arrow_schema, distinct, offsets_of, ranges, rolling_hashes
-from findling.llm.corpus import texts_of, unwrap, wrap
-from findling.llm.words import LETTERS_AND_DIGITS, Words, chunks, lower_case
-from findling.operators.joins import lookup_join
+from findling.llm.arrays import ArrowColumn, arrow_schema, distinct, offsets_of, owners, ranges, rolling_hashes
+from findling.llm.corpus import ROW_BYTES, per_text, text_bytes, texts_of, unwrap, wrap
+from findling.llm.words import LETTERS_AND_DIGITS, Words, as_bytes, chunks, lower_case
+from findling.operators.joins import lookup_join, measured, salted_join
+from findling.runtime import broadcast_budget, materialize
 
 MAX_EDIT_PERCENT = 20
 TARGET_RECALL = 0.99
@@ -27,8 +29,8 @@ _MATCHES = "doc_id long, item_id long, item_words long, edit_distance long"
 _WINDOW_WORDS = 64
 _BYTES_PER_SEARCH = 16 << 20
 _WINDOWS_AT_ONCE = 128
-# Fetching a partition of the benchmark takes a job of its own.
-_ITEM_FETCHES = 16
+_TABLE_BYTES_PER_ITEM_BYTE = 30
+_LONGEST_ANCHOR_WORDS = 8
 
 
 def find_contamination(
@@ -46,29 +48,32 @@ def find_contamination(
     meet the items in bit-sampling tables, of which there are enough for ``target_recall`` at the largest distance
     allowed. A copy without edits is always found. Every meeting is then verified by the exact edit distance.
 
-    The corpus is never shuffled. It is scanned once for every ``item_bytes_per_scan`` of benchmark text,
-    whose tables are broadcast and take about thirty times that size.
+    The tables take about thirty times the size of the items, and are built in tasks of about ``item_bytes_per_scan``.
+    If they fit the broadcast budget, the corpus is scanned once and never shuffled. Otherwise a join on hashes, which
+    loses no match, brings each document the items that it may hold, and their tables are built there.
 
     Returns ``doc_id``, ``item_id``, ``item_words`` and the least ``edit_distance``, once per input row and distinct
     item. Null and empty texts match nothing. Items of fewer than ``min_item_words`` words are ignored,
     since clean prose holds those by chance; an item without an id is reported as null. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text != ''").distinct()
+    n_items, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(text_bytes()), F.lit(0))).first()
+    n_groups = max(1, math.ceil((n_bytes + ROW_BYTES * n_items) / item_bytes_per_scan))
+    items = items.withColumn("item", F.xxhash64("item_id", "text")).withColumn("group", F.pmod("item", F.lit(n_groups)))
+    index_of = functools.partial(
+        ItemIndex, max_edit_percent=max_edit_percent, target_recall=target_recall, min_item_words=min_item_words
+    )
 
-    def scan(items: list[Row]) -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex(items, max_edit_percent, target_recall, min_item_words))
+    def build(group: pa.Table) -> pa.Table:
+        index = index_of(list(zip(group["item_id"].to_pylist(), as_bytes(group["text"]))))
+        return pa.table({"index": [pickle.dumps(index)]})
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                doc_ids = batch["doc_id"].to_numpy()
-                for some in chunks(batch["text"], _BYTES_PER_SEARCH):
-                    found = [{"doc_id": doc_ids[place], **match} for place, match in index.value.matches(some)]
-                    yield pa.RecordBatch.from_pylist(found, arrow_schema(_MATCHES))
-                    doc_ids = doc_ids[len(some) :]
-
-        return texts.mapInArrow(search, _MATCHES)
-
-    return reduce(DataFrame.union, map(scan, _item_groups(benchmark, item_bytes_per_scan)))
+    if _TABLE_BYTES_PER_ITEM_BYTE * n_bytes <= broadcast_budget(spark):
+        indexes, fits = measured(items.groupBy("group").applyInArrow(build, "index binary"))
+        if fits:
+            return _search_for_all(texts, [pickle.loads(index) for index in indexes.toArrow()["index"].to_pylist()])
+    return _search_for_own(_with_candidates(texts, materialize(items), max_edit_percent, min_item_words), index_of)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edit_percent: int = MAX_EDIT_PERCENT) -> DataFrame:
@@ -82,7 +87,8 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple], max_edit_percent: int, target_recall: float, min_item_words: int):
         self._percent, self._ids = max_edit_percent, [item_id for item_id, _ in items]
-        self._symbols, self._starts, self._lengths = _symbols(pa.array([text for _, text in items], pa.string()))
+        texts = pa.array([text for _, text in items], pa.binary()).view(pa.string())
+        self._symbols, self._starts, self._lengths = _symbols(texts)
         pieces = defaultdict(list)
         for start, length in zip(self._starts.tolist(), self._lengths.tolist()):
             if length >= max(1, min_item_words):
@@ -192,15 +198,79 @@ def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[is_edge[:-1]], ends[is_edge[1:]]
 
 
-def _item_groups(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items in at least one group, each of at most ``max_bytes`` unless a single item has more."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text != ''")
-    group, n_bytes = [], 0
-    for item in items.distinct().coalesce(_ITEM_FETCHES).toLocalIterator():
-        size = len(item.text.encode())
-        if group and n_bytes + size > max_bytes:
-            yield group
-            group, n_bytes = [], 0
-        group.append(item)
-        n_bytes += size
-    yield group
+def _search_for_all(texts: DataFrame, indexes: list[ItemIndex]) -> DataFrame:
+    """Search the texts where they lie for the items of all these indexes."""
+    shared = texts.sparkSession.sparkContext.broadcast(indexes)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch["doc_id"].to_numpy()
+            for some in chunks(batch["text"], _BYTES_PER_SEARCH):
+                for index in shared.value:
+                    found = [{"doc_id": doc_ids[place], **match} for place, match in index.matches(some)]
+                    yield pa.RecordBatch.from_pylist(found, arrow_schema(_MATCHES))
+                doc_ids = doc_ids[len(some) :]
+
+    return texts.mapInArrow(search, _MATCHES)
+
+
+def _search_for_own(texts: DataFrame, index_of: Callable[[list[tuple]], ItemIndex]) -> DataFrame:
+    """Search each row's text for the row's ``items``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for place, (doc_id, items) in enumerate(zip(batch["doc_id"].to_pylist(), batch["items"])):
+                index = index_of([(item["item_id"], item["text"]) for item in items.as_py()])
+                found += ({"doc_id": doc_id, **match} for _, match in index.matches(batch["text"].slice(place, 1)))
+            yield pa.RecordBatch.from_pylist(found, arrow_schema(_MATCHES))
+
+    return texts.mapInArrow(search, _MATCHES)
+
+
+def _with_candidates(texts: DataFrame, items: DataFrame, max_edit_percent: int, min_item_words: int) -> DataFrame:
+    """The texts that hold an anchor of some ``items``, with those items, in one row for each group of them.
+
+    An item's anchors are runs of its words that do not overlap. It has one more of them than it may have edits,
+    so every copy that is close enough holds one unchanged.
+    """
+
+    def anchor_sizes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.minimum(lengths * max_edit_percent // 100 + 1, lengths) * (lengths >= min_item_words)
+        return counts, np.minimum(lengths // np.maximum(counts, 1), _LONGEST_ANCHOR_WORDS) * (counts > 0)
+
+    width = per_text(lambda some: pa.array(anchor_sizes(_symbols(some)[2])[1]), "long", "text")
+    widths = [width for (width,) in items.select(width).distinct().collect() if width]
+
+    def of_items(some: pa.Array) -> pa.Array:
+        symbols, starts, lengths = _symbols(some)
+        (counts, own_widths), found = anchor_sizes(lengths), []
+        for width in widths:
+            own = counts * (own_widths == width)
+            firsts = np.repeat(starts, own) + width * ranges(np.zeros_like(own), own)
+            found.append((owners(own), rolling_hashes(symbols, width)[firsts]))
+        return _lists(found, len(some))
+
+    def of_texts(some: pa.Array) -> pa.Array:
+        (symbols, starts, lengths), found = _symbols(some), []
+        for width in widths:
+            counts = np.maximum(lengths - width + 1, 0)
+            found.append((owners(counts), rolling_hashes(symbols, width)[ranges(starts, counts)]))
+        return _lists(found, len(some))
+
+    def anchors(rows: DataFrame, key: str, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
+        listed = rows.select(key, per_text(function, "array<long>", "text").alias("anchors"))
+        return listed.select(key, F.explode(F.array_distinct("anchors")).alias("anchor"))
+
+    held, wanted = anchors(texts, "doc_id", of_texts), anchors(items, "item", of_items)
+    met = lookup_join(held, wanted, "anchor", spread_by="doc_id")
+    pairs = salted_join(materialize(met.select("doc_id", "item").distinct()), items, "item", spread_by="doc_id")
+    own = F.collect_list(F.struct("item_id", F.col("text").cast("binary").alias("text"))).alias("items")
+    return lookup_join(texts, pairs.groupBy("doc_id", "group").agg(own).drop("group"), "doc_id")
+
+
+def _lists(found: list[tuple[np.ndarray, np.ndarray]], n_texts: int) -> pa.Array:
+    """Pairs of places and hashes as one list of hashes for each text."""
+    places, hashes = map(np.concatenate, zip((np.empty(0, np.int64), np.empty(0, np.uint64)), *found))
+    offsets = offsets_of(np.bincount(places, minlength=n_texts))
+    return pa.ListArray.from_arrays(offsets, hashes[np.argsort(places, kind="stable")].view(np.int64))

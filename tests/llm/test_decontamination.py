@@ -12,7 +12,7 @@ from findling.llm import cgk
 from findling.llm.decontamination import ItemIndex, drop_contaminated, find_contamination
 from findling.llm.jobs import SCHEMAS, find_benchmark_leaks
 from tests.llm.corpora import ODD_DOCUMENTS, edited, in_id_order, prose, table
-from tests.support import plan_of, rows, table_rows
+from tests.support import in_order, plan_of, rows, table_rows
 
 
 def plain_least_edits(item, text):
@@ -101,7 +101,23 @@ def test_odd_documents_are_dropped_exactly_if_they_hold_the_item(spark, odd_docs
     ]
 
 
-def test_empty_tables_have_no_matches(spark, odd_docs, no_docs):
+def test_a_benchmark_of_many_groups_is_searched_in_one_pass(spark, either_size):
+    chance, items = random.Random(0), [(n or None, prose(("item", n), 8 + 7 * n)) for n in range(12)]
+    copies = [garbled(text, len(text.split()) // 5, chance) for _, text in items]
+    documents = [(n, f"{prose(n, 9)} {copy} {prose(-n, 9)}") for n, copy in enumerate(copies)]
+    documents += [documents[3], (4, items[1][1]), (20, f"{items[0][1]} {items[2][1]}"), (21, None)]
+    benchmark = spark.createDataFrame(items + items[:2], SCHEMAS["benchmark"])
+    found = find_contamination(table(spark, documents), benchmark, item_bytes_per_scan=500)
+    assert plan_of(found).count("MapInArrow") == 1
+    distances = [
+        (doc_id, item_id, len(item.split()), plain_least_edits(item.split(), (text or "").split()))
+        for doc_id, text in documents
+        for item_id, item in items
+    ]
+    assert rows(found) == in_order(row for row in distances if row[3] <= row[2] // 5)
+
+
+def test_empty_tables_have_no_matches(spark, odd_docs, no_docs, either_size):
     benchmark = spark.createDataFrame([(1, prose("item", 20))], SCHEMAS["benchmark"])
     assert rows(find_contamination(no_docs, benchmark)) == []
     assert rows(find_contamination(odd_docs, benchmark.limit(0))) == []
