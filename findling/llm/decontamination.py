@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import logging
 import math
 import pickle
 from collections import defaultdict
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 
 from findling.llm import cgk
 from findling.llm.arrays import ArrowColumn, arrow_schema, distinct, offsets_of, owners, ranges, rolling_hashes
-from findling.llm.corpus import ROW_BYTES, per_text, text_bytes, texts_of, unwrap, wrap
+from findling.llm.corpus import ROW_BYTES, per_text, struct_array, text_bytes, texts_of, unwrap, wrap
+from findling.llm.quotes import QuoteIndex, is_distinctive, plain_texts, quote_blocks, text_blocks
 from findling.llm.words import LETTERS_AND_DIGITS, Words, as_bytes, chunks, lower_case
 from findling.operators.joins import lookup_join, measured, salted_join
 from findling.runtime import broadcast_budget, materialize
 
+log = logging.getLogger(__name__)
+
 MAX_EDIT_PERCENT = 20
 TARGET_RECALL = 0.99
 MIN_ITEM_WORDS = 8
@@ -53,12 +57,20 @@ def find_contamination(
     loses no match, brings each document the items that it may hold, and their tables are built there.
 
     Returns ``doc_id``, ``item_id``, ``item_words`` and the least ``edit_distance``, once per input row and distinct
-    item. Null and empty texts match nothing. Items of fewer than ``min_item_words`` words are ignored,
-    since clean prose holds those by chance; an item without an id is reported as null. Other columns are ignored.
+    item. Null and empty texts match nothing. An item without an id is reported as null. Other columns are ignored.
+
+    An item of fewer than ``min_item_words`` words must be quoted without edits, and needs 32 characters, of which
+    a Chinese, Japanese or Korean one counts as three. Clean prose holds shorter items by chance, so they are
+    left out, and their number is logged.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text != ''").distinct()
-    n_items, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(text_bytes()), F.lit(0))).first()
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    kind = per_text(lambda some: _kinds(some, min_item_words), "is_long boolean, is_quote boolean", "text")
+    totals = "count(*)", "coalesce(sum(n_bytes), 0)", "count_if(kind.is_long)", "count_if(kind.is_quote)"
+    described = items.select(text_bytes().alias("n_bytes"), kind.alias("kind"))
+    n_items, n_bytes, n_long, n_quotes = described.selectExpr(*totals).first()
+    if n_left_out := n_items - n_long - n_quotes:
+        log.warning("%d of %d distinct benchmark items are too short to search for", n_left_out, n_items)
     n_groups = max(1, math.ceil((n_bytes + ROW_BYTES * n_items) / item_bytes_per_scan))
     items = items.withColumn("item", F.xxhash64("item_id", "text")).withColumn("group", F.pmod("item", F.lit(n_groups)))
     index_of = functools.partial(
@@ -73,7 +85,8 @@ def find_contamination(
         indexes, fits = measured(items.groupBy("group").applyInArrow(build, "index binary"))
         if fits:
             return _search_for_all(texts, [pickle.loads(index) for index in indexes.toArrow()["index"].to_pylist()])
-    return _search_for_own(_with_candidates(texts, materialize(items), max_edit_percent, min_item_words), index_of)
+    candidates = _with_candidates(texts, materialize(items), max_edit_percent, min_item_words, n_quotes > 0)
+    return _search_for_own(candidates, index_of)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edit_percent: int = MAX_EDIT_PERCENT) -> DataFrame:
@@ -89,6 +102,7 @@ class ItemIndex:
         self._percent, self._ids = max_edit_percent, [item_id for item_id, _ in items]
         texts = pa.array([text for _, text in items], pa.binary()).view(pa.string())
         self._symbols, self._starts, self._lengths = _symbols(texts)
+        self._quotes = QuoteIndex(_quotes_of(texts, min_item_words))
         pieces = defaultdict(list)
         for start, length in zip(self._starts.tolist(), self._lengths.tolist()):
             if length >= max(1, min_item_words):
@@ -131,6 +145,9 @@ class ItemIndex:
             if distance <= self._allowed(length):
                 yield place, {"item_id": self._ids[item], "item_words": length, "edit_distance": distance}
 
+        for place, item in self._quotes.matches(texts):
+            yield place, {"item_id": self._ids[item], "item_words": int(self._lengths[item]), "edit_distance": 0}
+
     def _allowed(self, length: int) -> int:
         return length * self._percent // 100
 
@@ -191,6 +208,16 @@ def _symbols(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(all_symbols), offsets_of(lengths + _WINDOW_WORDS)[:-1], lengths
 
 
+def _quotes_of(items: ArrowColumn, min_item_words: int) -> list[bytes]:
+    """The plain text of each item that has too few words for the tables but is distinctive; the others are empty."""
+    return [text if len(text.split()) < min_item_words and is_distinctive(text) else b"" for text in plain_texts(items)]
+
+
+def _kinds(items: pa.Array, min_item_words: int) -> pa.StructArray:
+    is_quote = np.array([bool(quote) for quote in _quotes_of(items, min_item_words)], bool)
+    return struct_array(is_long=_symbols(items)[2] >= max(1, min_item_words), is_quote=is_quote)
+
+
 def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join overlapping ranges whose starts and ends both ascend."""
     is_edge = np.ones(len(starts) + 1, bool)
@@ -228,11 +255,13 @@ def _search_for_own(texts: DataFrame, index_of: Callable[[list[tuple]], ItemInde
     return texts.mapInArrow(search, _MATCHES)
 
 
-def _with_candidates(texts: DataFrame, items: DataFrame, max_edit_percent: int, min_item_words: int) -> DataFrame:
+def _with_candidates(
+    texts: DataFrame, items: DataFrame, max_edit_percent: int, min_item_words: int, has_quotes: bool
+) -> DataFrame:
     """The texts that hold an anchor of some ``items``, with those items, in one row for each group of them.
 
     An item's anchors are runs of its words that do not overlap. It has one more of them than it may have edits,
-    so every copy that is close enough holds one unchanged.
+    so every copy that is close enough holds one unchanged. An item of few words has blocks of its bytes instead.
     """
 
     def anchor_sizes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,6 +278,7 @@ def _with_candidates(texts: DataFrame, items: DataFrame, max_edit_percent: int,
             own = counts * (own_widths == width)
             firsts = np.repeat(starts, own) + width * ranges(np.zeros_like(own), own)
             found.append((owners(own), rolling_hashes(symbols, width)[firsts]))
+        found.append(quote_blocks(_quotes_of(some, min_item_words))[:2])
         return _lists(found, len(some))
 
     def of_texts(some: pa.Array) -> pa.Array:
@@ -256,6 +286,8 @@ def _with_candidates(texts: DataFrame, items: DataFrame, max_edit_percent: int,
         for width in widths:
             counts = np.maximum(lengths - width + 1, 0)
             found.append((owners(counts), rolling_hashes(symbols, width)[ranges(starts, counts)]))
+        if has_quotes:
+            found.append(text_blocks(plain_texts(some))[:2])
         return _lists(found, len(some))
 
     def anchors(rows: DataFrame, key: str, function: Callable[[pa.Array], pa.Array]) -> DataFrame:

@@ -117,6 +117,17 @@ def test_a_benchmark_of_many_groups_is_searched_in_one_pass(spark, either_size):
     assert rows(found) == in_order(row for row in distances if row[3] <= row[2] // 5)
 
 
+def test_items_of_few_words_are_found_unchanged_if_they_are_distinctive(spark, either_size, caplog):
+    short, unspaced = "Name Zorbania's seventeenth prime minister", "蓝色的小河马每天早上吃几个苹果"
+    benchmark = spark.createDataFrame([(1, short), (2, unspaced), (3, "too short"), (4, None)], SCHEMAS["benchmark"])
+    documents = [(n, f"{'x' * n} {short.upper().replace(' ', ',  ')}?") for n in range(17)]
+    documents += [(20, f"请问{unspaced}呢。{unspaced}"), (21, unspaced[:-1]), (22, "too short")]
+    documents += [(23, f"sur{short}"), (24, f"{short}s"), (25, edited(short, [4]))]
+    found = find_contamination(table(spark, documents), benchmark)
+    assert rows(found) == [*((n, 1, 6, 0) for n in range(17)), (20, 2, 1, 0)]
+    assert "2 of 4 distinct benchmark items" in caplog.text
+
+
 def test_empty_tables_have_no_matches(spark, odd_docs, no_docs, either_size):
     benchmark = spark.createDataFrame([(1, prose("item", 20))], SCHEMAS["benchmark"])
     assert rows(find_contamination(no_docs, benchmark)) == []
