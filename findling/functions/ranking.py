@@ -57,6 +57,7 @@ class Leaderboard:
             offered_groups = None if groups is None else groups[offered]
             for pairs in candidate_pairs(self._queries[asking], vectors[offered], limits, floors, offered_groups):
                 found.append(Pairs(query_rows[pairs.query_rows], record_rows[pairs.record_rows], pairs.scores))
+                self._raise_floors(found[-1])
         if found:
             pairs = Pairs(*map(np.concatenate, zip(*found)))
             entrants = records.take(pairs.record_rows).append_column("query_row", [pairs.query_rows])
@@ -66,6 +67,13 @@ class Leaderboard:
         """The leading records, each with its ``query_row`` and ``score``."""
         return iter(self._best)
 
+    def _raise_floors(self, pairs: Pairs) -> None:
+        """A query that fills its list in one meeting needs nothing worse from the next."""
+        starts = np.flatnonzero(np.diff(pairs.query_rows, prepend=-1))
+        rows, lowest = pairs.query_rows[starts], np.minimum.reduceat(pairs.scores, starts)
+        is_full = np.diff(starts, append=len(pairs.scores)) >= self._limits[rows]
+        self.floors[rows[is_full]] = lowest[is_full]
+
     def _keep_best(self, matches: pa.Table) -> None:
         by_rank = [("query_row", "ascending"), ("score", "descending"), ("id", "ascending")]
         matches = matches.combine_chunks()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from findling.functions.matrices import row_dots, to_vectors
+from findling.functions.matrices import row_dots, to_vectors, unit_rows
 from findling.functions.vectors import map_vectors
 from findling.learning.kmeans import View, nearest_centres, train
 from findling.runtime import task_count
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 _MIN_TRAINING_GAIN = 0.1
 _SCORES_PER_STEP = 1 << 21
 _SPARE_CENTRES = 3
+_POOLING_PARTNERS = 32
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,38 @@ class CellRouter:
         ranges = placed.repartitionByRange(task_count(records.sparkSession, n_records), "cell", "id")
         return ranges.sortWithinPartitions("cell")
 
+    def pool_cells(self, cells: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
+        """Every cell's pool, given the counts of records in the ``cells`` that have any. Nearby cells share one.
+
+        Centres are united, the closest first, as long as their records fit ``capacity``. One that has
+        more is cut between its cells, so only a single crowded cell can make a larger pool.
+        """
+        sizes = np.zeros((len(self.centres), len(self.offsets)), np.int64)
+        sizes.flat[cells] = counts
+        groups, totals = np.arange(len(sizes)), sizes.sum(axis=1)
+        for pair in self._close_centres():
+            one, other = groups[pair]
+            if one != other and totals[one] + totals[other] <= capacity:
+                groups[groups == other] = one
+                totals[one] += totals[other]
+
+        is_cut, filled = np.zeros(sizes.shape, bool), sizes[:, 0]
+        for offset_no in range(1, len(self.offsets)):
+            is_cut[:, offset_no] = filled + sizes[:, offset_no] > capacity
+            filled = np.where(is_cut[:, offset_no], 0, filled) + sizes[:, offset_no]
+        return (groups[:, None] * len(self.offsets) + is_cut.cumsum(axis=1)).ravel()
+
+    def _close_centres(self) -> np.ndarray:
+        """Rows of a centre and one of the centres nearest to it, the smallest angle first."""
+        directions, depth = unit_rows(self.centres), min(_POOLING_PARTNERS, len(self.centres))
+        others, closeness = [], []
+        for part in np.array_split(directions, 1 + len(directions) ** 2 // _SCORES_PER_STEP):
+            dots = part @ directions.T
+            others.append(_highest(dots, depth))
+            closeness.append(np.take_along_axis(dots, others[-1], 1))
+        order = np.argsort(-np.concatenate(closeness), axis=None, kind="stable")
+        return np.column_stack([order // depth, np.concatenate(others).flat[order]])
+
     def _nearest(self, vectors: np.ndarray, depth: int) -> np.ndarray:
         """Rank the cells around each vector's nearest centres by the angle between cell and vector."""
         centres, offsets, n_offsets = self.centres, self.offsets, len(self.offsets)

@@ -95,11 +95,14 @@ def search_cells(
     n_probes: int,
     *,
     key: str = "query_id",
-    tiled: bool = False,
+    probes: str | None = None,
 ) -> DataFrame:
-    """Search each query's nearest cells, and ever more of them for a query whose cells hold fewer than ``k``."""
-    routed = queries.withColumn("cell", router.nearest_cells(n_probes))
-    matches = top_k(records, materialize(routed) if tiled else routed, k, key=key, within="cell", tiled=tiled)
+    """Search each query's nearest cells, and ever more of them for a query whose cells hold fewer than ``k``.
+
+    Stored queries that are too many to broadcast may bring their ``n_probes`` cells along in the column ``probes``.
+    """
+    routed = queries.withColumn("cell", F.col(probes) if probes else router.nearest_cells(n_probes))
+    matches = top_k(records, routed, k, key=key, within="cell", tiled=bool(probes), pooling=router.pool_cells)
     if n_probes >= router.n_cells:
         return matches
     matches = materialize(matches)

@@ -9,9 +9,11 @@ partial results. There are two ways to arrange the meeting:
   is one group of a shuffle. Scopes are tiled separately, a large one into many tiles.
 
 A *scope*, such as a publication, optionally limits who meets whom. A record has one, ``_scope``; a
-query has the array ``_scopes``, null meaning all.
+query has the array ``_scopes``, null meaning all. Where queries have many scopes, those that are asked
+together can be tiled as one *pool*, to which a query is sent only once.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,8 @@ from findling.operators.joins import lookup_join
 from findling.runtime import broadcast_budget, in_fewer_tasks, materialize, parallelism
 
 Kernel = Callable[[pa.Table, Iterable[pa.Table]], Iterable[pa.Table]]
+# From numbered scopes, their counts of records and the most records for a pool, to the pool of every scope number.
+Pooling = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 # The most vectors of either side that one task holds at a time.
 BLOCK_VECTORS_SETTING = "spark.findling.blockVectors"
@@ -35,11 +39,15 @@ DEFAULT_BLOCK_VECTORS = 1 << 15
 RECORDS_PER_BLOCK = 8192
 _MIN_TILE_SIDE = 1024
 _TILES_PER_CORE = 4
+_QUERY_BLOCKS_PER_POOL_TILE = 8
+_SHUFFLED_VECTORS_PER_TASK = 1 << 15
 _MAX_PUSHED_SCOPES = 1 << 15
 _MAX_PUSHED_RANGES = 256
 
 
-def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+def compare(
+    records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType, pooling: Pooling | None = None
+) -> DataFrame:
     """Run ``kernel`` so that every query meets each record in its scopes exactly once.
 
     The first column of either side must identify its rows.
@@ -48,7 +56,7 @@ def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: Stru
     max_queries = max_block_rows(records)
     held = queries.limit(max_queries + 1).toArrow()
     if len(held) > max_queries or held.nbytes > broadcast_budget(spark):
-        return compare_in_tiles(records, materialize(queries), kernel, schema)
+        return compare_in_tiles(records, materialize(queries), kernel, schema, pooling)
     if not len(held):
         return spark.createDataFrame([], schema).limit(0)
 
@@ -67,13 +75,18 @@ def compare(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: Stru
     return in_fewer_tasks(records).mapInArrow(score_partition, schema)
 
 
-def compare_in_tiles(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+def compare_in_tiles(
+    records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType, pooling: Pooling | None = None
+) -> DataFrame:
     """:func:`compare` for any number of queries. Both sides are read twice, first to count them."""
     if "_scopes" not in queries.columns:
         whole = F.lit(0)
         return _run_tiles(records.withColumn("_scope", whole), queries.withColumn("_scope", whole), kernel, schema)
-    scoped = queries.withColumn("_scope", F.explode(F.array_distinct("_scopes"))).drop("_scopes")
-    results = _run_tiles(records.dropna(subset="_scope"), scoped.dropna(subset="_scope"), kernel, schema)
+    if pooling:
+        results = _run_pools(records.dropna(subset="_scope"), queries, kernel, schema, pooling)
+    else:
+        scoped = queries.withColumn("_scope", F.explode(F.array_distinct("_scopes"))).drop("_scopes")
+        results = _run_tiles(records.dropna(subset="_scope"), scoped.dropna(subset="_scope"), kernel, schema)
     unscoped = queries.where("_scopes IS NULL").drop("_scopes")
     return results if unscoped.isEmpty() else results.union(compare_in_tiles(records, unscoped, kernel, schema))
 
@@ -132,51 +145,101 @@ class ScopeRouter:
 
 def _run_tiles(records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     sides = _as_side(queries, "query").unionByName(_as_side(records, "record"), allowMissingColumns=True)
-    sizes = sides.groupBy("_scope").agg(
-        F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_records")
-    )
+    sizes = _count_sides(sides)
+    side = tile_side(sizes)
+    return _score_tiles(sides, _grid(sizes, side, side), kernel, schema, max_block_rows(records))
+
+
+def _run_pools(
+    records: DataFrame, queries: DataFrame, kernel: Kernel, schema: StructType, pooling: Pooling
+) -> DataFrame:
+    """Tile pools of scopes. Both sides keep their scopes, by which the kernel tells who meets whom."""
+    scopes, counts = (column.to_numpy() for column in records.groupBy("_scope").count().toArrow().columns)
+    side, n_cores = max_block_rows(records), records.sparkSession.sparkContext.defaultParallelism
+    pools = pa.array(pooling(scopes, counts, min(side, max(_MIN_TILE_SIDE, counts.sum() // n_cores))), pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def pools_of(lists: pa.Array) -> pa.Array:
+        offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
+        return pa.ListArray.from_arrays(offsets, pools.take(lists.flatten()))
+
+    visits = _as_side(queries, "query", F.explode(F.array_distinct(pools_of("_scopes"))))
+    sides = visits.unionByName(_as_side(records, "record", pools_of(F.array("_scope"))[0]), allowMissingColumns=True)
+    grid = _grid(_count_sides(sides), F.lit(_QUERY_BLOCKS_PER_POOL_TILE * side), F.lit(side))
+    by_scope = F.expr("coalesce(record._scope, get(query._scopes, 0))")
+    return _score_tiles(sides, grid, kernel, schema, min(side, RECORDS_PER_BLOCK), by_scope)
+
+
+def _score_tiles(
+    sides: DataFrame, grid: DataFrame, kernel: Kernel, schema: StructType, queries_at_once: int, *order: Column
+) -> DataFrame:
+    """A task holds the records of a tile, which arrive first, and lets its queries pass a block at a time."""
+    divided = grid.where("query_blocks * record_blocks > 1").select("_scope", "query_blocks", "record_blocks")
     placed = (
-        lookup_join(sides, _grid(sizes), "_scope", spread_by="hash", how="left")
+        lookup_join(sides, divided, "_scope", spread_by="hash", how="left")
         .fillna(1, ["query_blocks", "record_blocks"])
         .selectExpr("*", "explode(sequence(0, IF(is_query, record_blocks, query_blocks) - 1)) AS facing")
         .selectExpr(
             "_scope",
             "IF(is_query, pmod(hash, query_blocks), facing) AS query_block",
             "IF(is_query, facing, pmod(hash, record_blocks)) AS record_block",
+            "is_query",
             "query",
             "record",
         )
     )
     result_schema = to_arrow_schema(schema)
 
-    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        halves = zip(*((batch["query"].drop_null(), batch["record"].drop_null()) for batch in batches))
+    def score(*halves: list[pa.Array]) -> Iterator[pa.RecordBatch]:
         asking, offered = (pa.Table.from_struct_array(pa.chunked_array(half)) for half in halves)
-        yield from _as_batches(kernel(asking, _in_blocks(offered)) if len(asking) else (), result_schema)
-
-    return placed.groupBy("_scope", "query_block", "record_block").applyInArrow(score_tile, schema)
+        return _as_batches(kernel(asking, _in_blocks(offered)) if len(asking) else (), result_schema)
 
-
-def _as_side(rows: DataFrame, side: str) -> DataFrame:
-    payload = [column for column in rows.columns if column != "_scope"]
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking, offered = [], []
+        for batch in batches:
+            if sum(map(len, asking)) >= queries_at_once:
+                yield from score(asking, offered)
+                asking = []
+            asking.append(batch["query"].drop_null())
+            offered.append(batch["record"].drop_null())
+        yield from score(asking, offered)
+
+    tile = ["_scope", "query_block", "record_block"]
+    n_placed = grid.selectExpr("sum(n_queries * record_blocks + n_records * query_blocks)").first()[0] or 0
+    in_order = _deal_tiles(placed, tile, n_placed).sortWithinPartitions(*tile, "is_query", *order)
+    return in_order.groupBy(*tile).applyInArrow(score_tile, schema)
+
+
+def _deal_tiles(placed: DataFrame, tile: list[str], n_vectors: int) -> DataFrame:
+    """Shuffle by tile, to enough tasks that each can sort its vectors without writing them to disk again."""
+    n_tasks = math.ceil(n_vectors / _SHUFFLED_VECTORS_PER_TASK)
+    if n_tasks > int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return placed.repartition(n_tasks, *tile)
+    return placed.repartition(*tile)
+
+
+def _as_side(rows: DataFrame, side: str, pool: Column | None = None) -> DataFrame:
+    """One side's rows by scope. With a ``pool``, that takes the scope's place, and the scope joins the payload."""
+    payload = [column for column in rows.columns if column != "_scope" or pool is not None]
     return rows.select(
-        "_scope",
+        "_scope" if pool is None else pool.alias("_scope"),
         F.lit(side == "query").alias("is_query"),
         F.xxhash64(payload[0]).alias("hash"),
         F.struct(*payload).alias(side),
     )
 
 
-def _grid(sizes: DataFrame) -> DataFrame:
-    """How many blocks of queries and of records each scope needs, if it needs more than one tile."""
-    return (
-        sizes.withColumn("side", tile_side(sizes))
-        .where("greatest(n_queries, n_records) > side")
-        .selectExpr(
-            "_scope",
-            "greatest(ceil(n_queries / side), 1) AS query_blocks",
-            "greatest(ceil(n_records / side), 1) AS record_blocks",
-        )
+def _count_sides(sides: DataFrame) -> DataFrame:
+    counts = F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_records")
+    return materialize(sides.groupBy("_scope").agg(*counts))
+
+
+def _grid(sizes: DataFrame, max_queries: Column, max_records: Column) -> DataFrame:
+    """Add how many blocks of queries and of records each scope needs."""
+    return sizes.withColumns({"max_queries": max_queries, "max_records": max_records}).selectExpr(
+        *sizes.columns,
+        "greatest(ceil(n_queries / max_queries), 1) AS query_blocks",
+        "greatest(ceil(n_records / max_records), 1) AS record_blocks",
     )
 
 

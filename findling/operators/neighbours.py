@@ -45,13 +45,17 @@ def related_anywhere(
 ) -> DataFrame:
     """Each record's best ``k`` other records among those in its ``n_probes`` nearest cells, with true scores.
 
-    A vector is shuffled once per probe, so the default grows only with the number of cells around one centre.
+    The default grows only with the number of cells around one centre. Nearby cells are searched in one task,
+    so a vector is shuffled once per such pool of cells, however many of them it probes.
     """
     router = CellRouter.fit(records, records.count(), dimension)
     marked = _with_stand_ins(records.select("id", "embedding"), [], k)
-    at_home = materialize(marked.withColumn("cell", router.nearest_cells(1)[0]))
-    distinct, n_probes = at_home.where("id = stand_in"), n_probes or len(router.offsets) + SPARE_PROBES
-    return _hand_out(at_home, search_cells(distinct, distinct, router, k + 1, n_probes, key="stand_in", tiled=True), k)
+    n_probes = n_probes or len(router.offsets) + SPARE_PROBES
+    cells = {"cell": router.nearest_cells(1)[0], "probes": router.nearest_cells(n_probes)}
+    routed = materialize(marked.withColumns(cells))
+    distinct = routed.where("id = stand_in")
+    matches = search_cells(distinct, distinct, router, k + 1, n_probes, key="stand_in", probes="probes")
+    return _hand_out(routed, matches, k)
 
 
 def _with_stand_ins(records: DataFrame, alike_in: Sequence[str], k: int) -> DataFrame:

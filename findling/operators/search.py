@@ -18,7 +18,7 @@ from findling.functions.matrices import Decode, to_matrix
 from findling.functions.ranking import Leaderboard, candidate_pairs
 from findling.functions.text import preview
 from findling.functions.vectors import is_valid_vector
-from findling.operators.blocks import ScopeRouter, compare, compare_in_tiles, max_block_rows
+from findling.operators.blocks import Pooling, ScopeRouter, compare, compare_in_tiles, max_block_rows
 from findling.operators.joins import lookup_join
 from findling.operators.positions import with_positions
 from findling.runtime import materialize
@@ -44,6 +44,7 @@ def top_k(
     decode: Decode = to_matrix,
     tiled: bool = False,
     max_k: int | None = None,
+    pooling: Pooling | None = None,
 ) -> DataFrame:
     """Each query's best ``k`` records, as ``key``, ``rank`` (from 1), ``id``, ``score`` and the carried columns.
 
@@ -59,6 +60,7 @@ def top_k(
         decode: Turns the records' ``embedding`` into a matrix, if it is stored in another form.
         tiled: Skip the attempt to broadcast, when the queries are known to grow with the data.
         max_k: The largest value of an expression ``k``, if it is known; this saves a pass over the queries.
+        pooling: Groups the values of ``within``, if they are small numbers. A query is then shuffled once per group.
     """
     asking = queries.select(key, F.lit(k).cast("long").alias("_k"), "embedding", *_scopes(queries, within))
     helpers = [F.col(within).alias("_scope")] if within else []
@@ -79,7 +81,8 @@ def top_k(
         return (with_query_columns(best, block_of_queries.select([key, "_k"])) for best in leaders.results())
 
     schema = scored_schema(asking.select(key, "_k"), offered.select(returned))
-    candidates = (compare_in_tiles if tiled else compare)(offered, asking.where("_k > 0"), best_matches, schema)
+    meet = compare_in_tiles if tiled else compare
+    candidates = meet(offered, asking.where("_k > 0"), best_matches, schema, pooling)
     if distinct_by:
         candidates = with_rank(candidates, key, "_group", limit=1).drop("rank")
     deepest = k if isinstance(k, int) else max_k or asking.select(F.max("_k")).first()[0] or 0

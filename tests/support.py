@@ -64,6 +64,13 @@ def shuffled_columns(frame: DataFrame) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame, "formatted"))
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the session's shuffles have written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def rows_scanned(frame: DataFrame, column: str) -> int:
     """Run a query, and count the rows that its file scans of that column could not skip."""
     frame.collect()

@@ -8,9 +8,11 @@ from findling.encoders.vocabulary import WordModelEncoder
 from findling.errors import NotSettledError
 from findling.functions.matrices import to_vectors, unit_rows
 from findling.learning import kmeans
+from findling.learning.cells import CellRouter
 from findling.learning.clusters import Clustering
 from findling.learning.codes import ProductQuantizer
-from findling.operators.approximate import CellIndex
+from findling.operators.approximate import CellIndex, search_cells
+from findling.operators.blocks import BLOCK_VECTORS_SETTING
 from findling.operators.compression import CompressedIndex
 from findling.operators.search import top_k
 from findling.plans.approximate import coded_index_search, reduced_index_search
@@ -20,7 +22,7 @@ from findling.sources.index import IndexSpec
 from findling.sources.workspace import Workspace
 from tests import brute_force
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import AS_IF_LARGE, rows, rows_scanned, settings
+from tests.support import AS_IF_LARGE, rows, rows_scanned, settings, shuffled_bytes
 
 
 def vector_table(spark, key, matrix):
@@ -169,3 +171,27 @@ def test_held_out_grades_do_not_affect_the_probabilities(spark, tmp_path):
     changed = rows(learn_relevance_model(spark, write_tables(tmp_path / "flipped", tables)))
     assert original
     assert changed == [(query, key, not relevant, pytest.approx(chance)) for query, key, relevant, chance in original]
+
+
+def in_cells(spark, vectors, n_centres, n_offsets):
+    offsets = np.float32(np.random.default_rng(0).normal(size=(n_offsets, vectors.shape[1])) / 100)
+    router = CellRouter(vectors[:n_centres], offsets)
+    return router, materialize(vector_table(spark, "id", vectors).withColumn("cell", router.nearest_cells(1)[0]))
+
+
+def test_many_queries_are_not_shuffled_once_per_probed_cell(spark):
+    vectors = subjects(3000, 6, 384, 0.3)
+    (router, records), queries = in_cells(spark, vectors, 24, 5), vector_table(spark, "query_id", vectors)
+    before = shuffled_bytes(spark)
+    with settings(spark, {BLOCK_VECTORS_SETTING: "1000"}):
+        matches = rows(search_cells(records, queries, router, 5, n_probes=20))
+    assert vectors.nbytes < shuffled_bytes(spark) - before < 5 * vectors.nbytes
+    assert matches == rows(search_cells(records, queries, router, 5, n_probes=20))
+
+
+def test_crowded_cells_and_pools_with_many_visitors_give_the_matches_of_a_broadcast(spark):
+    vectors = np.vstack([subjects(300, 3, 8, 0.3), subjects(100, 1, 8, 0)])
+    (router, records), queries = in_cells(spark, vectors, 12, 4), vector_table(spark, "query_id", vectors)
+    with settings(spark, AS_IF_LARGE):
+        matches = rows(search_cells(records, queries, router, 5, n_probes=14))
+    assert matches == rows(search_cells(records, queries, router, 5, n_probes=14))
