@@ -13,7 +13,9 @@ query has the array ``_scopes``, null meaning all. Where queries have many scope
 together can be tiled as one *pool*, to which a query is sent only once.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -94,20 +96,32 @@ def compare_in_tiles(
 def compare_mutually(records: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     """Let each ``block`` of a ``_scope`` ask the blocks in its records' array ``facing``, which must be mutual.
 
-    One tile serves a pair of blocks in both directions, which halves the shuffle.
+    One tile serves a pair of blocks in both directions, which halves the shuffle. A block that faces itself
+    does so in the first of its other tiles, if it has any, which saves one more copy.
     """
-    placed = records.withColumn("facing", F.explode("facing")).withColumns(
-        {"lower_block": F.least("block", "facing"), "upper_block": F.greatest("block", "facing")}
+    others = F.sort_array(F.array_remove("facing", F.col("block")))
+    partners = F.when(F.size(others) > 0, others).otherwise(F.col("facing"))
+    placed = (
+        records.withColumn("faces_itself", F.array_contains("facing", F.col("block")))
+        .select("*", F.posexplode(partners).alias("tile_no", "partner"))
+        .withColumn("faces_itself", F.expr("faces_itself AND tile_no = 0"))
+        .withColumns({"lower_block": F.least("block", "partner"), "upper_block": F.greatest("block", "partner")})
+        .drop("facing", "tile_no", "partner")
     )
     result_schema = to_arrow_schema(schema)
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        for block in tile["block"].unique():
-            asking, offered = tile.filter(pc.equal(tile["block"], block)), tile.filter(pc.equal(tile["facing"], block))
-            yield from _as_batches(kernel(asking, _in_blocks(offered)), result_schema)
+        parts = defaultdict(list)
+        for batch in batches:
+            for block in batch["block"].unique():
+                parts[block].append(batch.filter(pc.equal(batch["block"], block)))
+        for asking, offered in itertools.product(map(pa.Table.from_batches, parts.values()), repeat=2):
+            if asking is not offered or asking["faces_itself"][0].as_py():
+                for some in _in_blocks(asking):
+                    yield from _as_batches(kernel(some, _in_blocks(offered)), result_schema)
 
-    return placed.groupBy("_scope", "lower_block", "upper_block").applyInArrow(score_tile, schema)
+    tile, n_placed = ["_scope", "lower_block", "upper_block"], records.select(F.sum(F.size(partners))).first()[0]
+    return _deal_tiles(placed, tile, n_placed or 0).groupBy(*tile).applyInArrow(score_tile, schema)
 
 
 def max_block_rows(rows: DataFrame) -> int:
@@ -115,13 +129,13 @@ def max_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_VECTORS_SETTING, str(DEFAULT_BLOCK_VECTORS)))
 
 
-def tile_side(sizes: DataFrame) -> Column:
+def tile_side(sizes: DataFrame, n_tiles: int | None = None) -> Column:
     """The most queries, and the most records, for one tile, given ``n_queries`` and ``n_records`` of every scope.
 
     Each further block copies the other side once more, so tiles are as large as memory allows
-    unless that would leave cores idle.
+    unless that would leave fewer than ``n_tiles``, by default a few for each core.
     """
-    n_tiles = _TILES_PER_CORE * parallelism(sizes.sparkSession)
+    n_tiles = n_tiles or _TILES_PER_CORE * parallelism(sizes.sparkSession)
     even_side = f"sqrt(sum(double(n_queries) * n_records) / {n_tiles})"
     return sizes.selectExpr(f"least({max_block_rows(sizes)}, greatest({_MIN_TILE_SIDE}, {even_side}))").scalar()
 

@@ -31,7 +31,9 @@ def place_in_blocks(records: DataFrame, k: int) -> DataFrame:
     good as those which the other's records find at home. How the blocks are cut thus never changes a result.
     """
     sizes = records.groupBy("_scope").agg(F.expr("count(*) AS n_queries"), F.expr("count(*) AS n_records"))
-    large = sizes.withColumn("side", F.floor(tile_side(sizes))).where("n_records > side")
+    # Every further block copies its whole scope once more, so a tile may hold a core's whole share of the pairs.
+    n_tiles = records.sparkSession.sparkContext.defaultParallelism
+    large = sizes.withColumn("side", F.floor(tile_side(sizes, n_tiles))).where("n_records > side")
     largest, side = large.selectExpr("max(n_records)", "max(side)").first()
     alone = {"block": F.expr("0L"), "facing": F.expr("array(0L)")}
     if not largest:

@@ -205,3 +205,14 @@ def test_a_salted_join_shuffles_the_lookup_once_whatever_the_types_of_the_keys(s
     joined = salted_join(facts, lookup, "key", spread_by="id")
     assert sum("payload" in columns for columns in shuffled_columns(joined)) == 1
     assert rows(joined) == rows(facts.join(lookup, "key"))
+
+
+def test_a_large_group_is_copied_only_as_often_as_the_cores_need(spark):
+    vectors = np.float32(np.random.default_rng(0).normal(size=(6000, 384)))
+    members = spark.createDataFrame(pa.table({"id": list(map(str, range(6000))), "embedding": to_vectors(vectors)}))
+    before = support.shuffled_bytes(spark)
+    related = rows(related_within(members.withColumn("group", F.lit("all")), "group", k=1).select("from_id", "id"))
+    assert support.shuffled_bytes(spark) - before < 4 * vectors.nbytes
+    scores = vectors.astype(np.float64) @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert dict(related) == {str(number): str(best) for number, best in enumerate(scores.argmax(axis=1))}
