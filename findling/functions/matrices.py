@@ -1,6 +1,6 @@
 """Moving vectors between Arrow columns and NumPy matrices inside a task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,14 @@ from findling.defaults import SCORE_DECIMALS
 # From a column of vectors, in whatever form they are kept, to a matrix with one row each.
 Decode = Callable[[pa.ChunkedArray], np.ndarray]
 
+# Work on vectors takes several times their size, so a task handles only so many at a time, however many it is sent.
+VECTORS_AT_ONCE = 2048
+
+
+def in_slices[Rows: (pa.Array, pa.Table)](rows: Rows) -> Iterator[Rows]:
+    """Views of at most :data:`VECTORS_AT_ONCE` rows each. No rows give one empty view."""
+    return (rows.slice(start, VECTORS_AT_ONCE) for start in range(0, max(len(rows), 1), VECTORS_AT_ONCE))
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a column of equally long vectors as a matrix with one row each."""

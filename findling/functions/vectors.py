@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from findling.defaults import DIMENSION
-from findling.functions.matrices import round_scores, row_dots, row_lengths, to_matrix
+from findling.functions.matrices import in_slices, round_scores, row_dots, row_lengths, to_matrix
 
 # Always true. A lambda keeps its operator from being fused with the rest of the stage, so the loops
 # over a vector beside it are compiled as small methods of their own. Inside one large fused method
@@ -66,11 +66,11 @@ def nonzero_elements(vector: str = "embedding") -> Column:
 
 
 def map_vectors(compute: Callable[[np.ndarray], pa.Array], result_type: str, vector: str = "embedding") -> Column:
-    """Apply ``compute`` to each Arrow batch of valid vectors, given as a matrix."""
+    """Apply ``compute`` to valid vectors, given as matrices of bounded size."""
 
     @F.arrow_udf(result_type)
     def over_vectors(vectors: pa.Array) -> pa.Array:
-        return compute(to_matrix(vectors))
+        return pa.concat_arrays([compute(to_matrix(some)) for some in in_slices(vectors)])
 
     return over_vectors(vector)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from findling.functions.matrices import to_matrix
+from findling.functions.matrices import in_slices, to_matrix
 from findling.runtime import broadcast_budget, in_fewer_tasks
 
 _NUMBERS_PER_CHUNK = 1 << 12
@@ -31,7 +31,8 @@ def sum_over_vectors(records: DataFrame, statistic: Callable[[np.ndarray], np.nd
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            total += statistic(to_matrix(batch["embedding"]))
+            for vectors in in_slices(batch["embedding"]):
+                total += statistic(to_matrix(vectors))
         chunks = ((start, total[start : start + _NUMBERS_PER_CHUNK]) for start in range(0, size, _NUMBERS_PER_CHUNK))
         yield _as_batch((start, chunk) for start, chunk in chunks if chunk.any())
 

@@ -7,10 +7,12 @@ import pytest
 from findling.encoders.vocabulary import WordModelEncoder
 from findling.errors import NotSettledError
 from findling.functions.matrices import to_vectors, unit_rows
+from findling.functions.vectors import map_vectors
 from findling.learning import kmeans
 from findling.learning.cells import CellRouter
 from findling.learning.clusters import Clustering
 from findling.learning.codes import ProductQuantizer
+from findling.learning.totals import sum_over_vectors
 from findling.operators.approximate import CellIndex, search_cells
 from findling.operators.blocks import BLOCK_VECTORS_SETTING
 from findling.operators.compression import CompressedIndex
@@ -195,3 +197,11 @@ def test_crowded_cells_and_pools_with_many_visitors_give_the_matches_of_a_broadc
     with settings(spark, AS_IF_LARGE):
         matches = rows(search_cells(records, queries, router, 5, n_probes=14))
     assert matches == rows(search_cells(records, queries, router, 5, n_probes=14))
+
+
+def test_learning_and_routing_work_on_few_vectors_of_a_large_batch_at_a_time(spark):
+    records = spark.range(0, 9000, numPartitions=1).selectExpr("id", "array(float(id), 1F) AS embedding")
+    totals = sum_over_vectors(records, lambda some: np.append(some.sum(axis=0, dtype=float), len(some) > 2048), 3)
+    assert list(totals) == [sum(range(9000)), 9000, 0]
+    firsts = map_vectors(lambda vectors: pa.array(vectors[:, 0] * (len(vectors) <= 2048)), "float")
+    assert rows(records.select("id", firsts)) == [(number, number) for number in range(9000)]
