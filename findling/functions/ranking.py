@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from findling.defaults import SCORE_DECIMALS
-from findling.functions.matrices import round_scores, row_dots, row_lengths
+from findling.functions.matrices import VECTORS_AT_ONCE, round_scores, row_dots, row_lengths
 
 _SCORES_PER_STEP = 1 << 21
 _FLOAT32_PRECISION = 2.0**-24
@@ -118,7 +118,7 @@ def candidate_pairs(
             is_done[rows] = np.bincount(places, minlength=len(rows)) <= _MAX_SCREENED_SHARE * len(vectors)
             few = is_done[rows][places]
             query_rows, record_rows = rows[places[few]], record_rows[few]
-            scores = round_scores(row_dots(queries[query_rows], vectors[record_rows]))
+            scores = _score_pairs(queries, query_rows, vectors, record_rows)
             good = scores >= floors[query_rows]
             yield Pairs(query_rows[good], record_rows[good], scores[good])
 
@@ -132,6 +132,17 @@ def candidate_pairs(
             yield Pairs(rows[places], record_rows, scores[places, record_rows])
 
 
+def _score_pairs(
+    queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, record_rows: np.ndarray
+) -> np.ndarray:
+    """The pairs' exact scores. Each pair takes a copy of both its vectors, so only a few are scored at a time."""
+    scores = np.empty(len(query_rows))
+    for start in range(0, len(scores), VECTORS_AT_ONCE):
+        some = slice(start, start + VECTORS_AT_ONCE)
+        scores[some] = row_dots(queries[query_rows[some]], vectors[record_rows[some]])
+    return round_scores(scores)
+
+
 def _are_sparse(queries: np.ndarray, vectors: np.ndarray) -> bool:
     n_products = np.count_nonzero(queries, axis=0) @ np.count_nonzero(vectors, axis=0)
     return n_products < _MAX_SHARED_ELEMENTS * len(queries) * len(vectors)

@@ -5,6 +5,7 @@ valid vectors of one dimension. Scores are taken in double and reported at six d
 rank by that score, highest first, and then by id.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from findling.defaults import DIMENSION, PREVIEW_WIDTH, SCORE_DECIMALS, TOP_K
-from findling.functions.matrices import Decode, to_matrix
+from findling.functions.matrices import Decode, in_slices, to_matrix
 from findling.functions.ranking import Leaderboard, candidate_pairs
 from findling.functions.text import preview
 from findling.functions.vectors import is_valid_vector
@@ -75,7 +76,7 @@ def top_k(
         router = ScopeRouter(block_of_queries)
         vectors, limits = to_matrix(block_of_queries["embedding"]), block_of_queries["_k"].to_numpy()
         leaders = Leaderboard(vectors, limits, "_group" if distinct_by else None)
-        for block in blocks:
+        for block in itertools.chain.from_iterable(map(in_slices, blocks)):
             block = block.sort_by("id")
             leaders.add(block.select(returned), decode(block["embedding"]), router.meetings(block))
         return (with_query_columns(best, block_of_queries.select([key, "_k"])) for best in leaders.results())

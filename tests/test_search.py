@@ -1,5 +1,6 @@
 """Exact ranking inside a task and across tasks, and the joins around it."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findling.encoders.hashing import HashEncoder
-from findling.functions.matrices import to_vectors
+from findling.functions.matrices import to_matrix, to_vectors
 from findling.functions.ranking import Leaderboard
 from findling.operators.blocks import BLOCK_VECTORS_SETTING, compare_mutually
 from findling.operators.evaluation import score_quantiles
@@ -216,3 +217,23 @@ def test_a_large_group_is_copied_only_as_often_as_the_cores_need(spark):
     scores = vectors.astype(np.float64) @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     assert dict(related) == {str(number): str(best) for number, best in enumerate(scores.argmax(axis=1))}
+
+
+def test_a_large_batch_of_records_is_scored_in_small_blocks(spark, query):
+    def decode_if_small(vectors):
+        return to_matrix(vectors) * (len(vectors) <= 2048)
+
+    records = spark.range(0, 9000, numPartitions=1).selectExpr("id", "array(float(id % 3000), 0F, 0F) AS embedding")
+    matches = top_k(records, query, 3, decode=decode_if_small).select("rank", "id", "score")
+    assert rows(matches) == [(1, 2999, 2999.0), (2, 5999, 2999.0), (3, 8999, 2999.0)]
+
+
+def test_ranking_many_tied_records_does_not_copy_two_vectors_for_every_pair():
+    queries = np.float32(np.random.default_rng(0).normal(size=(40, 384)))
+    leaders, vectors = Leaderboard(np.tile(queries, (5, 1)), 2), np.tile(queries, (250, 1))
+    tracemalloc.start()
+    leaders.add(pa.table({"id": np.arange(len(vectors))}), vectors)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * vectors.nbytes
+    assert next(leaders.results())["id"].to_pylist() == [row % 40 + skip for row in range(200) for skip in (0, 40)]
