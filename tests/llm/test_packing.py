@@ -4,12 +4,14 @@ import itertools
 import math
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from findling.llm import chains
+from findling.llm import bm25, chains
+from findling.llm.arrays import from_binary
 from findling.llm.bm25 import N_BUCKETS, Bm25Index, buckets_of, inverse_frequencies, postings_of
 from findling.llm.corpus import texts_of
 from findling.llm.jobs import pack_related_documents
@@ -45,6 +47,19 @@ def test_the_index_gives_the_scores_of_the_formula():
         assert index.scores(seed) == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("dense_cells", [0, 5000, 1 << 20])
+def test_a_stored_shard_gives_the_same_scores_however_many_terms_fit_the_matrix(monkeypatch, dense_cells):
+    monkeypatch.setattr(bm25, "_DENSE_CELLS", dense_cells)
+    texts = pa.array([prose(number, number % 90) for number in range(1500)])
+    bags = bm25.bags_of(texts)
+    everything, shard = (bm25.Postings(*from_binary(some, np.uint64)) for some in (bags, bags[:1000]))
+    idf = inverse_frequencies(np.bincount(buckets_of(from_binary(bags, np.uint64)[0]), minlength=N_BUCKETS), 1500)
+    seeds, places, whole = np.arange(0, 1500, 6), np.flatnonzero(np.arange(1000) % 7), Bm25Index(texts, idf, 45)
+    scorer = bm25.Scorer(bm25.Queries(everything.as_queries(seeds, np.arange(250)), 250), idf, 45)
+    found = np.vstack([scores.copy() for _, scores in scorer.scores(shard, places)])
+    np.testing.assert_allclose(found.T, [whole.scores(seed)[places] for seed in seeds], rtol=1e-5)
+
+
 def test_every_id_of_odd_documents_lies_in_one_piece(odd_docs, tokenizer, plain_ids):
     pieces = pack_by_retrieval(odd_docs, tokenizer, 64, shard_bytes=200_000).orderBy("sequence_id", "offset").collect()
     packed = []
@@ -96,6 +111,39 @@ def test_each_document_taken_is_the_best_unused_one_of_all_shards(spark, tokeniz
     assert corpus.n_shards > 10 and not is_unused.any()
 
 
+def test_tasks_send_only_their_share_of_a_list_and_no_neighbour_is_lost(spark, tokenizer, monkeypatch):
+    texts = texts_of(table(spark, [(n, prose(n, 5 + n % 40)) for n in range(4000)]))
+    corpus = _Corpus.measure(texts, 110_000)
+    index, by_key = corpus.index(texts, tokenizer), dict(texts.selectExpr("xxhash64(doc_id, text)", "text").collect())
+    whole = Bm25Index(pa.array([by_key[key] for key in index.keys]), corpus.idf, corpus.mean_length)
+    n_sent, map_in_arrow = spark.sparkContext.accumulator(0), type(texts).mapInArrow
+
+    def counting(frame, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                n_sent.add(batch.nbytes)
+                yield batch
+
+        return map_in_arrow(frame, counted, schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", counting)
+    seeds, is_wanted = np.arange(0, 4000, 20), np.arange(4000) % 10 > 0
+    lists = index.best(seeds, is_wanted, 800)
+    for seed, found in zip(seeds, lists):
+        assert len(set(found)) == 800 and is_wanted[found].all()
+        np.testing.assert_allclose(whole.scores(seed)[found], -np.sort(-whole.scores(seed)[is_wanted])[:800], rtol=1e-5)
+    assert 8 * lists.size <= n_sent.value < 2 * 8 * lists.size
+
+
+def test_a_list_is_whole_although_one_task_holds_all_of_it(spark, tokenizer):
+    texts = texts_of(table(spark, [(number, None) for number in range(2000)]))
+    index, seeds = _Corpus.measure(texts, 128_000).index(texts, tokenizer), np.arange(0, 2000, 125)
+    with mock.patch.object(index, "_search", wraps=index._search) as search:
+        for _ in range(2):
+            assert (index.best(seeds, np.ones(2000, bool), 400) == (seeds[:, None] + np.arange(1, 401)) % 2000).all()
+    assert search.call_count == 3
+
+
 def test_a_mass_of_copies_is_shared_out_the_same_way_however_it_is_partitioned(spark, tokenizer):
     docs = table(spark, [(number, prose(number if number % 2 else "copy", 20)) for number in range(1200)])
     pieces, again = (pack_by_retrieval(docs.repartition(n), tokenizer, 128, shard_bytes=45_000) for n in (1, 5))
