@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from unittest import mock
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from findling.llm import bm25, chains
+from findling.llm import bm25, chains, retrieval
 from findling.llm.arrays import from_binary
 from findling.llm.bm25 import N_BUCKETS, Bm25Index, buckets_of, inverse_frequencies, postings_of
 from findling.llm.corpus import texts_of
@@ -31,6 +32,15 @@ def sequence_lengths(pieces):
     return lengths
 
 
+def in_three_languages(n_texts):
+    """Made-up texts in three vocabularies. All share a few words, and some quote from another vocabulary."""
+    languages = [[start + end for start in starts for end in "aeiou"] for starts in ("bd", "kl", "rs")]
+    return [
+        f"{prose(n, n % 90, languages[n % 3])} {prose(n, 2, ['zu'])} {prose(n, n % 11 // 9, languages[n % 2])}"
+        for n in range(n_texts)
+    ]
+
+
 def test_the_index_gives_the_scores_of_the_formula():
     texts = [prose(number, 5 + number, ["ka", "lo", "mi", "nu", "pe", "ra"]) for number in range(60)] + [""]
     words, bags = Words(pa.array(texts)), [Counter(text.split()) for text in texts]
@@ -60,6 +70,51 @@ def test_a_stored_shard_gives_the_same_scores_however_many_terms_fit_the_matrix(
     np.testing.assert_allclose(found.T, [whole.scores(seed)[places] for seed in seeds], rtol=1e-5)
 
 
+def test_grouped_queries_get_the_same_scores_with_fewer_single_additions():
+    texts = pa.array([*in_three_languages(1499), None])
+    bags, offsets = from_binary(bm25.bags_of(texts), np.uint64)
+    shard, seeds = bm25.Postings(bags, offsets), np.arange(4, 1500, 5)
+    idf = inverse_frequencies(np.bincount(buckets_of(bags), minlength=N_BUCKETS), 1500)
+    queries, whole = bm25.Queries(shard.as_queries(seeds, np.arange(300)), 300), Bm25Index(texts, idf, 45)
+
+    def count_listed_rows(seeds):
+        scorer, found = bm25.Scorer(queries, idf, 45), np.full((1500, 300), np.nan)
+        with mock.patch.object(scorer, "_add_listed", wraps=scorer._add_listed) as add_listed:
+            for places, scores in scorer.scores(shard, np.arange(1500)):
+                found[places] = scores
+        np.testing.assert_allclose(found.T, [whole.scores(seed) for seed in seeds], rtol=1e-5)
+        return sum(call.args[3].sum() for call in add_listed.call_args_list)
+
+    ungrouped = count_listed_rows(seeds)
+    assert count_listed_rows(seeds[queries.regroup(idf)]) < 0.7 * ungrouped
+    assert len(queries.bounds) > 3
+
+
+@pytest.mark.parametrize("n_texts", [0, 1500])
+def test_a_shard_is_stored_in_few_bytes_and_comes_back_unchanged(n_texts):
+    texts = pa.array([None, "again " * 50 * n_texts, *(prose(number, 200) for number in range(n_texts))])
+    shard = bm25.Postings(*from_binary(bm25.bags_of(texts), np.uint64))
+    stored = pickle.dumps(shard)
+    np.testing.assert_equal(vars(pickle.loads(stored)), vars(shard))
+    assert len(stored) < 3 * len(shard.terms) + 4 * len(shard.vocabulary) + 30 * len(shard) + 1000
+
+
+def test_searches_stop_reading_used_documents_and_take_the_same_ones(spark, tokenizer, monkeypatch):
+    texts = texts_of(table(spark, list(enumerate([*in_three_languages(590), *[None] * 10]))))
+    corpus = _Corpus.measure(texts, 40_000)
+    index, by_key = corpus.index(texts, tokenizer), dict(texts.selectExpr("xxhash64(doc_id, text)", "text").collect())
+    whole = Bm25Index(pa.array([by_key[key] for key in index.keys]), corpus.idf, corpus.mean_length)
+    taken, is_unused = list(chains.grow_chains(index, 10, 512)), np.ones(600, bool)
+    for _, seed, number in taken:
+        if seed != number:
+            assert whole.scores(seed)[number] == pytest.approx(whole.scores(seed)[is_unused].max(), rel=1e-5)
+        is_unused[number] = False
+    n_bytes = index._shards.toArrow().nbytes
+    monkeypatch.setattr(retrieval, "_SHED_BYTES", 0)
+    assert list(chains.grow_chains(index, 10, 512)) == taken
+    assert index._shards.toArrow().nbytes < n_bytes / 2
+
+
 def test_every_id_of_odd_documents_lies_in_one_piece(odd_docs, tokenizer, plain_ids):
     pieces = pack_by_retrieval(odd_docs, tokenizer, 64, shard_bytes=200_000).orderBy("sequence_id", "offset").collect()
     packed = []
