@@ -73,6 +73,31 @@ def test_the_prefix_filter_keeps_every_link_between_groups_and_little_else(spark
     assert len(pairs) < 1.5 * len(links)
 
 
+def test_much_edited_copies_are_not_joined_to_the_mass_of_close_ones(spark, monkeypatch):
+    n_joined, salted_join = [], near_duplicates.salted_join
+
+    def counting(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(near_duplicates, "salted_join", counting)
+    chance, original = random.Random(2), prose("popular", 200)
+    documents = [(n, edited(original, chance.sample(range(4, 196, 5), 1 if n < 200 else 6), n)) for n in range(300)]
+    docs = table(spark, documents).select("doc_id", "text", F.expr("IF(doc_id < 200, 0, doc_id) AS component_id"))
+    assert rows(near_duplicates._Rule(5, 80).pairs_across_groups(docs)) == []
+    assert n_joined and sum(n_joined) < len(documents)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_prefix_filter_keeps_links_between_sets_of_any_sizes(spark, percent):
+    words, sizes = prose("shortened", 104).split(), [*range(1, 101), 100]
+    docs = table(spark, [(n, " ".join(words[: size + 4])) for n, size in enumerate(sizes)])
+    found = near_duplicates._Rule(5, percent).pairs_across_groups(docs.withColumn("component_id", F.col("doc_id")))
+    links = {(i, j) for (i, a), (j, b) in itertools.combinations(enumerate(sizes), 2) if 100 * a >= percent * b}
+    assert {tuple(sorted(pair[:2])) for pair in rows(found)} == links
+
+
 def test_a_mass_of_edited_copies_costs_a_few_comparisons_each(spark, monkeypatch):
     n_compared, confirm = [], near_duplicates._Rule.confirm
 
