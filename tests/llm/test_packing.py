@@ -1,5 +1,6 @@
 """BM25 retrieval, and the sequences that it fills."""
 
+import dataclasses
 import itertools
 import math
 import pickle
@@ -19,7 +20,7 @@ from findling.llm.jobs import pack_related_documents
 from findling.llm.packing import _Corpus, assemble_sequences, pack_by_retrieval
 from findling.llm.words import Words
 from tests.llm.corpora import ODD_DOCUMENTS, in_id_order, prose, table
-from tests.support import rows, table_rows
+from tests.support import rows, settings, table_rows
 
 
 def sequence_lengths(pieces):
@@ -199,6 +200,16 @@ def test_a_list_is_whole_although_one_task_holds_all_of_it(spark, tokenizer):
     assert search.call_count == 3
 
 
+@pytest.mark.parametrize("n_partitions", [2, 10])
+def test_all_tasks_search_equally_many_shards_whatever_the_number_of_partitions(spark, tokenizer, n_partitions):
+    texts = texts_of(table(spark, [(number, prose(number, 20)) for number in range(400)]))
+    corpus = dataclasses.replace(_Corpus.measure(texts, 10_000), n_shards=16)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        index = corpus.index(texts, tokenizer)
+    assert len(index.keys) == 400
+    assert list(Counter(index._shards.selectExpr("spark_partition_id()").collect()).values()) == [4, 4, 4, 4]
+
+
 def test_a_mass_of_copies_is_shared_out_the_same_way_however_it_is_partitioned(spark, tokenizer):
     docs = table(spark, [(number, prose(number if number % 2 else "copy", 20)) for number in range(1200)])
     pieces, again = (pack_by_retrieval(docs.repartition(n), tokenizer, 128, shard_bytes=45_000) for n in (1, 5))
