weekly_index_versions: read each stored vector once for all totals

Symptom: Totalling the versions read the whole index again for every week, although the versions share nearly all of their files.
Evidence: With 90,000 records and 25,000 upserts in four weeks, five stages scanned and summed the same base files, and with their id lookups made 549,149 of the 1,155,825 rows read.
Fix: VectorIndex.read_history reads a stored record once, with the first and last version that hold it. The job adds up records of equal span and gives each version its subtotals. Every version is still published before any is totalled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 647 -> 401 s, shuffle 1.61 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 1.69 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1432 -> 877 s, shuffle 1.99 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 26.25 -> 10.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 694 -> 435 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 1.69 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -1,7 +1,5 @@
 """Jobs that change part of an index, and that check loads and indexes."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,17 +53,30 @@ def weekly_index_versions(
     for week in weeks:
         index.upsert(upserts.where(in_utc_week("received_at", week)).select(*UPSERT_COLUMNS), order_by="seq")
 
-    totals = [
-        listing(index.read_with_last_seq(first_version + number)).select(
-            F.lit(number).cast("long").alias("version_no"),
-            F.lit(week).cast("date").alias("week_start"),
+    # Records that the same versions hold are added up once, and each of those versions takes that subtotal.
+    subtotals = (
+        index.read_history(first_version, listing)
+        .groupBy("first_version", "last_version")
+        .agg(
             F.expr("count(*) AS n_records"),
             F.expr("count(last_seq) AS n_upserted"),
+            F.expr("sum(checksum) AS checksum"),
+        )
+        .withColumn("version_no", F.explode(F.sequence("first_version", "last_version")))
+        .withColumn("version_no", F.col("version_no") - first_version)
+    )
+    # A version without records has no subtotal, but still gets its row.
+    versions = spark.range(0, len(weeks) + 1, numPartitions=1).toDF("version_no")
+    return (
+        versions.unionByName(subtotals, allowMissingColumns=True)
+        .groupBy("version_no")
+        .agg(
+            F.get(F.lit([None, *weeks]).cast("array<date>"), "version_no").alias("week_start"),
+            F.expr("coalesce(sum(n_records), 0) AS n_records"),
+            F.expr("coalesce(sum(n_upserted), 0) AS n_upserted"),
             F.expr("coalesce(sum(checksum), 0D) AS checksum"),
         )
-        for number, week in enumerate([None, *weeks])
-    ]
-    return functools.reduce(DataFrame.union, totals)
+    )
 
 
 @job

@@ -1,12 +1,13 @@
 """Stored vector indexes: versioned tables of records with a declared dimension, metric and encoder."""
 
+import functools
 import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,7 @@ from findling.defaults import DIMENSION, METRIC
 from findling.encoders.base import Encoder
 from findling.errors import DuplicateIdError, EncoderMismatchError, InvalidRecordsError, NotPublishedError
 from findling.operators.records import RECORD_SCHEMA, is_valid_record, latest_by_key, split_records
+from findling.runtime import broadcast_budget, task_count
 from findling.sources import storage
 from findling.sources.versioned import Part, Snapshot, VersionedTable
 
@@ -88,6 +90,16 @@ class VectorIndex:
         records = self.read(version)
         return records if "last_seq" in records.columns else records.withColumn("last_seq", F.expr("bigint(NULL)"))
 
+    def read_history(self, first: int, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The records of all versions from ``first`` on, each visible from ``first_version`` to ``last_version``.
+
+        Versions share most of their files, so a record is read once for all of them, and again only after
+        the index was rewritten or rolled back. ``summarise`` puts something smaller in place of each vector
+        before rows can be shuffled, and must keep the other columns.
+        """
+        stretches = [self._read_stretch(start, end, summarise) for start, end in self.table.stretches(first)]
+        return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), stretches)
+
     def read_for(self, encoder: Encoder) -> DataFrame:
         """The latest records, provided that vectors made by ``encoder`` can be compared with them."""
         version = self.version()
@@ -194,6 +206,27 @@ class VectorIndex:
         """Make an earlier version, with its declaration, the latest again."""
         self.table.roll_back(version)
 
+    def _read_stretch(self, start: Snapshot, end: Snapshot, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The first version's records and all later changes, each lasting until the next change of its id."""
+        opened = summarise(self.read_with_last_seq(start.version)).withColumn("first_version", F.lit(start.version))
+        if end.changes == start.changes:
+            return opened.withColumn("last_version", F.lit(end.version))
+
+        changes = summarise(self.table.read_changes(start, end)).withColumnRenamed("_version", "first_version")
+        replaced = changes.groupBy("id").agg(F.expr("min(first_version) - 1 AS last_version"))
+        if end.changed_key_bytes <= broadcast_budget(self.spark):
+            replaced = F.broadcast(replaced)
+        else:
+            # A hash join spares sorting the records, and the number of tasks bounds the ids that each one holds.
+            n_tasks = task_count(self.spark, end.n_stored_rows)
+            opened = opened.repartition(n_tasks, "id")
+            replaced = replaced.repartition(n_tasks, "id").hint("shuffle_hash")
+        opened = opened.join(replaced, "id", "left")
+
+        next_change = F.lead("first_version").over(Window.partitionBy("id").orderBy("first_version"))
+        written = changes.withColumn("last_version", next_change - 1).where("_deleted IS NOT TRUE").drop("_deleted")
+        return opened.unionByName(written, allowMissingColumns=True).fillna(end.version, "last_version")
+
     def _refuse_invalid(self, part: Part, spec: IndexSpec) -> None:
         if part.totals["n_invalid"]:
             written = self.table.read_part(part, StructType.fromDDL(f"{RECORD_SCHEMA}, _deleted boolean"))

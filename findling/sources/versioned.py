@@ -69,6 +69,11 @@ class Snapshot:
         """The next version, differing in the given attributes."""
         return replace(self, version=self.version + 1, operation=operation, **changed)
 
+    def only_adds_changes_to(self, previous: "Snapshot") -> bool:
+        """Whether this is the version before it with nothing but newly written changes on top."""
+        keeps_folders = self.base == previous.base and self.changes.keys() >= previous.changes.keys()
+        return keeps_folders and self.operation in ("upsert", "delete")
+
 
 class VersionedTable:
     """A table in a folder of shared storage. ``unique_keys`` promises that no key has more than one row."""
@@ -107,6 +112,17 @@ class VersionedTable:
         """The descriptions of the last few versions, oldest first."""
         return [self.snapshot(version) for version in range(self.n_versions())[-max(n_latest, 1) :]]
 
+    def stretches(self, first: int) -> list[tuple[Snapshot, Snapshot]]:
+        """The versions from ``first`` on, as the start and end of each stretch in which only changes were added."""
+        found, start = [], self.snapshot(first)
+        end = start
+        for snapshot in map(self.snapshot, range(first + 1, self.n_versions())):
+            if not snapshot.only_adds_changes_to(end):
+                found.append((start, end))
+                start = snapshot
+            end = snapshot
+        return [*found, (start, end)]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect the result."""
         return self.rows_of(self.snapshot(version))
@@ -119,6 +135,10 @@ class VersionedTable:
         """The latest rows together with the marks of deleted keys, for which ``_deleted`` is true."""
         return self._newest_rows(self.snapshot()).drop("_version")
 
+    def read_changes(self, start: Snapshot, end: Snapshot) -> DataFrame:
+        """The rows and deletion marks written after the start of a stretch, each with the ``_version`` that did so."""
+        return self._scan((folder for folder in end.changes if folder not in start.changes), _stored_schema(end))
+
     def write_part(self, rows: DataFrame, **totals: Column) -> Part:
         """Write rows that no reader sees yet, taking the given aggregates in the same pass."""
         folder, seen = _new_folder(), Observation()
@@ -272,7 +292,7 @@ class VersionedTable:
 
     def _newest_rows(self, snapshot: Snapshot) -> DataFrame:
         """The stored rows that no later change has replaced, deletion marks included."""
-        schema = StructType.fromJson(snapshot.schema).add("_version", "long").add("_deleted", "boolean")
+        schema = _stored_schema(snapshot)
         if not snapshot.changes:
             return self._scan(snapshot.base, schema)
         changes = self._scan(snapshot.changes, schema)
@@ -314,6 +334,10 @@ class VersionedTable:
         return f"{self.path}/versions/{version:010d}.json"
 
 
+def _stored_schema(snapshot: Snapshot) -> StructType:
+    return StructType.fromJson(snapshot.schema).add("_version", "long").add("_deleted", "boolean")
+
+
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 

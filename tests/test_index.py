@@ -213,6 +213,41 @@ def test_rolling_back_publishes_an_old_version_again(spark, index):
     assert rows(opened.selectExpr("id", "embedding[0]")) == [("a", 1), ("b", 0)]
 
 
+def test_the_history_holds_what_each_version_holds_whatever_made_it(spark, index, either_size, monkeypatch):
+    def summarise(stored):
+        return stored.withColumn("element", F.expr("embedding[0]")).drop("embedding")
+
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
+    index.rebuild(records(spark, *((key, [0.0, 1.0]) for key in "abcdefghijklmnop")), SPEC)
+    index.upsert(writes(spark, ("a", 1), ("new", 2)), order_by="seq")
+    index.delete(spark.createDataFrame([("a",), ("b",)], "id string"))
+    index.upsert(writes(spark, ("a", 5)), order_by="seq")
+    index.upsert(writes(spark, ("a", 4)), order_by="seq")
+    index.upsert(writes(spark, ("new", 6)).drop("seq"))
+    index.roll_back(2)
+    index.roll_back(4)
+    index.table.compact()
+    index.upsert(writes(spark, ("b", 7)), order_by="seq")
+
+    columns, history = ["id", "element", "last_seq"], index.read_history(1, summarise)
+    visible = history.select(F.explode(F.sequence("first_version", "last_version")), *columns)
+    assert rows(visible) == [
+        (version, *record)
+        for version in range(1, 11)
+        for record in rows(summarise(index.read_with_last_seq(version)).select(columns))
+    ]
+
+
+def test_the_history_shuffles_no_vectors_even_if_the_changed_ids_fit_no_broadcast(spark, index):
+    index.upsert(writes(spark, ("a", 1)), order_by="seq")
+    with settings(spark, AS_IF_LARGE):
+        history = index.read_history(0, lambda stored: stored.withColumn("n", F.size("embedding")).drop("embedding"))
+        assert "Broadcast" not in plan_of(history)
+        assert "ShuffledHashJoin" in plan_of(history)
+        assert not any("embedding" in columns for columns in shuffled_columns(history))
+        assert rows(history.select("id", "first_version", "last_version")) == [("a", 0, 0), ("a", 1, 1), ("b", 0, 1)]
+
+
 def test_changes_made_against_an_outdated_version_are_refused(spark, index):
     _, draft = index.table.write_changes(records(spark, ("a", [1.0, 1.0])), "id")
     index.reset(SPEC)
