weekly_index_versions: stop rescanning to find late upserts

Symptom: To reject late upserts, each weekly load after the first read every id of the index, and read and validated its own upserts a second time.
Evidence: With 90,000 records and 25,000 upserts in four weeks, three loads each read all 89,685 base rows for a last_seq column that those files lack, and 34,378 upsert rows were reread only to find a week's lowest seq.
Fix: A version now notes which columns came with its changes, so an ordered upsert leaves out a base that predates last_seq; older version files read as before. The pass that finds the weeks also takes their lowest seq, which upsert accepts as "oldest".
Effect, together with 2 more commits on this code: at 1 GB of input CPU 647 -> 401 s, shuffle 1.61 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 1.69 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1432 -> 877 s, shuffle 1.99 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 26.25 -> 10.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 694 -> 435 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 1.69 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -43,7 +43,8 @@ def weekly_index_versions(
     Every week is a load of its own, so upserts from more than ``max_weeks`` weeks are refused.
     """
     upserts = sound_upserts(spark, data_dir)
-    weeks = sorted(row[0] for row in upserts.select(utc_week("received_at")).distinct().take(max_weeks + 1))
+    oldest_seq = dict(upserts.groupBy(utc_week("received_at")).agg(F.min("seq")).take(max_weeks + 1))
+    weeks = sorted(oldest_seq)
     if len(weeks) > max_weeks:
         raise FindlingError(f"the upserts were received in more than {max_weeks} different weeks")
 
@@ -51,7 +52,8 @@ def weekly_index_versions(
     index.rebuild(records_to_store(spark, data_dir), IndexSpec())
     first_version = index.version()
     for week in weeks:
-        index.upsert(upserts.where(in_utc_week("received_at", week)).select(*UPSERT_COLUMNS), order_by="seq")
+        load = upserts.where(in_utc_week("received_at", week)).select(*UPSERT_COLUMNS)
+        index.upsert(load, order_by="seq", oldest=oldest_seq[week])
 
     # Records that the same versions hold are added up once, and each of those versions takes that subtotal.
     subtotals = (

@@ -146,14 +146,15 @@ class VectorIndex:
         """Make staged parts the whole index."""
         self.table.publish(parts, schema, asdict(spec))
 
-    def upsert(self, updates: DataFrame, order_by: str | None = None) -> int:
+    def upsert(self, updates: DataFrame, order_by: str | None = None, oldest: int | None = None) -> int:
         """Insert new ids and replace known ones whole; returns the number of records written.
 
         With ``order_by``, an id's highest value wins, within this load and against earlier ones,
         so loads may be late or repeated. Without it, the load wins and must not repeat an id.
+        ``oldest`` is the load's lowest ``order_by``, if it is known; this saves a pass over the load.
         """
         if order_by is not None:
-            return self.put(self.winners(updates, order_by))
+            return self.put(self.winners(updates, order_by, oldest))
         _refuse_repeated_ids(updates, "; pass order_by")
         return self.put(updates)
 
@@ -164,15 +165,16 @@ class VectorIndex:
         """
         self.put(self.winners(writes.withColumnRenamed(is_delete, "_deleted"), order_by))
 
-    def winners(self, updates: DataFrame, order_by: str) -> DataFrame:
+    def winners(self, updates: DataFrame, order_by: str, oldest: int | None = None) -> DataFrame:
         """Each id's newest update unless the index knows a newer write, with ``order_by`` as ``last_seq``."""
         precedence = F.struct(F.col("last_seq"), _is_delete(updates).alias("deleted"))
         newest = latest_by_key(updates.withColumnRenamed(order_by, "last_seq"), "id", precedence)
-        stored = self.table.read_with_marks()
-        if "last_seq" not in stored.columns:
+        if "last_seq" not in StructType.fromJson(self.table.snapshot().schema).names:
             return newest
+        if oldest is None:
+            oldest = updates.select(F.min(order_by)).first()[0]
         # Only what was written since the oldest update can outrank one, and the scan skips older files.
-        recent = stored.where(F.col("last_seq") >= updates.select(F.min(order_by)).first()[0])
+        recent = self.table.read_with_marks(having="last_seq").where(F.col("last_seq") >= oldest)
         applied = recent.selectExpr("id AS _id", "struct(last_seq, _deleted IS TRUE AS deleted) AS _applied")
         return newest.join(applied, F.expr("id = _id") & (precedence < F.col("_applied")), "left_anti")
 

@@ -44,6 +44,7 @@ class Snapshot:
         base: Folders of rows, each with its number of rows.
         changes: Likewise, but a row here replaces all older rows of its ``key``.
         changed_key_bytes: An upper bound on the size of the keys in ``changes``.
+        added_columns: Columns that came with ``changes``, and so are null throughout the base.
         n_buckets: If set, the base is one folder, hashed into that many buckets by ``key``.
         cluster_by: If set, readers filter by this column, so rows of one value are kept together.
     """
@@ -55,6 +56,7 @@ class Snapshot:
     key: str | None = None
     changes: dict[str, int] = field(default_factory=dict)
     changed_key_bytes: int = 0
+    added_columns: list[str] = field(default_factory=list)
     n_buckets: int | None = None
     cluster_by: str | None = None
     operation: str = "overwrite"
@@ -131,9 +133,17 @@ class VersionedTable:
         """The rows that a snapshot describes, published or not."""
         return self._newest_rows(snapshot).where("_deleted IS NOT TRUE").drop("_version", "_deleted")
 
-    def read_with_marks(self) -> DataFrame:
-        """The latest rows together with the marks of deleted keys, for which ``_deleted`` is true."""
-        return self._newest_rows(self.snapshot()).drop("_version")
+    def read_with_marks(self, having: str | None = None) -> DataFrame:
+        """The latest rows together with the marks of deleted keys, for which ``_deleted`` is true.
+
+        ``having`` names a column that must not be null, and if the base predates it, the base is not read.
+        Parquet cannot skip files by a column that they lack.
+        """
+        snapshot = self.snapshot()
+        if having in snapshot.added_columns:
+            snapshot = replace(snapshot, base={}, n_buckets=None)
+        rows = self._newest_rows(snapshot).drop("_version")
+        return rows.where(F.isnotnull(having)) if having else rows
 
     def read_changes(self, start: Snapshot, end: Snapshot) -> DataFrame:
         """The rows and deletion marks written after the start of a stretch, each with the ``_version`` that did so."""
@@ -190,7 +200,7 @@ class VersionedTable:
             merged = self.write_part(self._scan(smaller, StructType.fromJson(current.schema)))
             base = _plus({folder: n_rows for folder, n_rows in base.items() if folder not in smaller}, merged)
         properties = {**current.properties, "last_batch_id": batch_id}
-        self._commit(current.followed_by("append", base=base, properties=properties, n_buckets=None))
+        self._commit(current.followed_by("append", base=base, properties=properties, n_buckets=None, added_columns=[]))
 
     def write_changes(
         self, rows: DataFrame, key: str, deleted: Column | bool = False, **totals: Column
@@ -208,12 +218,14 @@ class VersionedTable:
         part = self.write_part(marked, key_bytes=key_bytes, **totals)
 
         schema = StructType.fromJson(current.schema)
-        widened = StructType([*schema, *rows.drop("_deleted", *schema.names).schema])
+        added = rows.drop("_deleted", *schema.names).schema
+        widened = StructType([*schema, *added])
         draft = current.followed_by("delete" if deleted is True else "upsert", schema=widened.jsonValue(), key=key)
         if not current.n_stored_rows:
-            return part, replace(draft, base=_plus({}, part), n_buckets=None)
+            return part, replace(draft, base=_plus({}, part), n_buckets=None, added_columns=[])
         n_bytes = current.changed_key_bytes + part.totals["key_bytes"]
-        return part, replace(draft, changes=_plus(current.changes, part), changed_key_bytes=n_bytes)
+        draft = replace(draft, changes=_plus(current.changes, part), changed_key_bytes=n_bytes)
+        return part, replace(draft, added_columns=[*current.added_columns, *added.names])
 
     def publish_changes(self, draft: Snapshot) -> None:
         """Publish written changes.
@@ -288,7 +300,8 @@ class VersionedTable:
             part = self.write_part(ranges.sortWithinPartitions(*order))
         else:
             part = self.write_part(rows)
-        return replace(snapshot, base={part.folder: part.n_rows}, n_buckets=n_buckets, changes={}, changed_key_bytes=0)
+        base = {part.folder: part.n_rows}
+        return replace(snapshot, base=base, n_buckets=n_buckets, changes={}, changed_key_bytes=0, added_columns=[])
 
     def _newest_rows(self, snapshot: Snapshot) -> DataFrame:
         """The stored rows that no later change has replaced, deletion marks included."""

@@ -14,7 +14,7 @@ from findling.errors import (
 from findling.operators.records import RECORD_SCHEMA
 from findling.sources import versioned
 from findling.sources.index import IndexSpec
-from tests.support import AS_IF_LARGE, plan_of, rows, settings, shuffled_columns
+from tests.support import AS_IF_LARGE, plan_of, rows, rows_scanned, settings, shuffled_columns
 
 SPEC = IndexSpec(dimension=2)
 
@@ -78,6 +78,37 @@ def test_an_ordered_upsert_looks_only_at_records_written_since_its_oldest_row(sp
     assert rows(winners.select("id")) == [("b",)]
 
 
+def test_an_ordered_upsert_reads_the_base_only_once_it_holds_ordered_writes(spark, index):
+    index.upsert(writes(spark, ("a", 5)), order_by="seq")
+    late = writes(spark, ("a", 4), ("b", 9))
+    assert rows_scanned(index.winners(late, "seq"), "last_seq") == 1
+    index.table.compact()
+    assert rows(index.winners(late, "seq").select("id")) == [("b",)]
+    index.roll_back(1)
+    assert rows_scanned(index.winners(late, "seq"), "last_seq") == 1
+
+
+def test_a_load_whose_oldest_write_is_known_is_not_searched_for_it(spark, index):
+    index.upsert(writes(spark, ("a", 5)), order_by="seq")
+    unreadable = writes(spark, ("a", 4)).where("assert_true(seq < 0) IS NULL")
+    assert "GreaterThanOrEqual(last_seq,4)" in plan_of(index.winners(unreadable, "seq", oldest=4), "formatted")
+
+
+def test_a_write_without_an_order_lets_any_ordered_one_replace_it(spark, index, either_size):
+    index.upsert(writes(spark, ("a", 9), ("b", 9)), order_by="seq")
+    index.upsert(writes(spark, ("a", 8)).drop("seq"))
+    index.upsert(writes(spark, ("a", 1), ("b", 1)), order_by="seq", oldest=1)
+    assert content(index) == {"a": 1, "b": 9}
+
+
+def test_a_column_that_changes_added_is_found_in_rows_appended_later(spark, workspace):
+    table = workspace.table("log")
+    table.overwrite(spark.range(2))
+    table.replace_keys(spark.createDataFrame([(1, "changed")], "id long, note string"), "id")
+    table.append_batch(spark.createDataFrame([(2, "appended")], "id long, note string"), 0)
+    assert rows(table.read_with_marks(having="note").select("id", "note")) == [(1, "changed"), (2, "appended")]
+
+
 def test_deleted_records_stay_gone_until_they_are_written_again(spark, index, either_size, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
     index.upsert(writes(spark, ("c", 1)).drop("seq"))
