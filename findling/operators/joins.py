answer_search_requests: rank without titles and fetch only the winners'

Symptom: Answering a search log shuffled about three times the bytes of its input tables.
Evidence: With 120,000 articles and 50,000 requests, 13.4 of the 22.6 MB shuffled were 145,620 candidates from six scoring tasks, each with its whole title, although five in six of them lose. That part grows with the number of tasks.
Fix: Candidates carry the article's row_key in place of its title, and a second scan, filtered before any shuffle, fetches the winners' titles. Keys and titles are broadcast only if they measure within the budget, and are otherwise joined by shuffle. If a winner's key is null or repeated, the search carries titles as before.
Effect: at 1 GB of input CPU 638 -> 682 s, shuffle 1.88 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.11 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 4575 -> 3629 s, shuffle 9.85 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.71 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 310 -> 470 MB; with hot keys, at 1 GB of input CPU 626 -> 656 s, shuffle 1.65 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -31,6 +31,15 @@ def lookup_join(
     return rows.join(never_broadcast(lookup), on, how)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose ``on`` is among ``keys``, which are broadcast if they measure small enough.
+
+    Spark moves this filter below computed columns and repartitioning, where it would not move a semi join.
+    """
+    keys, fits = measured(keys.select(on))
+    return rows.where(F.col(on).isin(F.broadcast(keys) if fits else never_broadcast(keys)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from findling.functions.matrices import round_scores, to_matrix
 from findling.functions.text import search_key, text_digest
 from findling.functions.vectors import fingerprint
 from findling.operators.blocks import max_block_rows
-from findling.operators.joins import lookup_join
+from findling.operators.joins import having_keys, lookup_join
 from findling.operators.prepare import assign_ids, with_metadata
 from findling.operators.search import top_k, wanted_matches, with_rank
 from findling.runtime import broadcast_budget, materialize
@@ -81,14 +81,24 @@ def ask_articles(articles: DataFrame, key: str, question: str, encoder: Encoder,
     return lookup_join(texts, best, key).select("rank", "id", "score", "metadata")
 
 
-def answer_requests(corpus: DataFrame, requests: DataFrame, encoder: Encoder, carry: Sequence[str] = ()) -> DataFrame:
+def answer_requests(
+    corpus: DataFrame, requests: DataFrame, encoder: Encoder, carry: Sequence[str] = (), fetch_by: str | None = None
+) -> DataFrame:
     """Each request's columns with each of its matches, up to its own ``top_k``.
 
     Requests must have distinct ``request_id``. A text is searched once, however often it was asked,
     and its matches come back by a broadcast or a salted join, because a few texts fill much of any log.
+
+    Every scoring task sends on candidates for every text, and most of them lose. With ``fetch_by``, they travel
+    without the carried columns, which a second scan fetches for the winners. It names the key that the corpus was
+    numbered by, since finding an ``id`` again would take another shuffle of all texts. If a winner's key turns out
+    to be null or repeated, the search is run again with the columns carried along.
     """
-    asked = _answerable(requests)
-    lists = _search_each_text_once(corpus, asked, encoder, carry)
+    asked, lists = _answerable(requests), None
+    if fetch_by:
+        lists = _search_each_text_once(corpus, asked, encoder, [fetch_by]).fetch(corpus, fetch_by, carry)
+    if lists is None:
+        lists = _search_each_text_once(corpus, asked, encoder, carry)
     return lists.hand_to(asked.drop("query_text"), spread_by=["request_id"]).drop("_text", "_wanted")
 
 
@@ -154,6 +164,16 @@ class _Lists:
     vectors: DataFrame
     matches: DataFrame
 
+    def fetch(self, corpus: DataFrame, key: str, columns: Sequence[str]) -> "_Lists | None":
+        """Give each match these columns of the record with its ``key``; None unless there is exactly one."""
+        matches, wanted, found = materialize(self.matches), Observation(), Observation()
+        n_rows = F.expr("count(*) AS n_rows")
+        keys = matches.select(key).distinct().observe(wanted, n_rows, F.count(key).alias("n_not_null"))
+        winners = having_keys(corpus.select(key, *columns), keys, key).observe(found, n_rows)
+        fetched = lookup_join(matches, winners, key, spread_by="_vector")
+        is_exact = wanted.get["n_rows"] == wanted.get["n_not_null"] == found.get["n_rows"]
+        return _Lists(self.vectors, fetched.drop(key)) if is_exact else None
+
     def hand_to(self, askers: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Join each asker to the matches of its ``_text``, up to the rank that it has ``_wanted``.
 

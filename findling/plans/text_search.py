@@ -105,7 +105,7 @@ def answer_search_requests(spark: SparkSession, data_dir: str, *, encoder: Encod
     once. A request without text, or for fewer than one match, gets no rows.
     """
     articles, requests = prepared_articles(spark, data_dir), _distinct_requests(spark, data_dir)
-    answers = answer_requests(articles, requests, encoder, carry=["metadata"])
+    answers = answer_requests(articles, requests, encoder, carry=["metadata"], fetch_by="row_key")
     return answers.select("request_id", "rank", "id", "score", shown_title())
 
 

@@ -1,5 +1,6 @@
 """Exact ranking inside a task and across tasks, and the joins around it."""
 
+import hashlib
 import tracemalloc
 from collections import Counter
 
@@ -16,13 +17,16 @@ from findling.functions.matrices import to_matrix, to_vectors
 from findling.functions.ranking import Leaderboard
 from findling.operators.blocks import BLOCK_VECTORS_SETTING, compare_mutually
 from findling.operators.evaluation import score_quantiles
-from findling.operators.joins import lookup_join, salted_join
+from findling.operators.joins import having_keys, lookup_join, salted_join
 from findling.operators.nearness import place_in_blocks
 from findling.operators.neighbours import related_within
+from findling.operators.prepare import prepare
 from findling.operators.reranking import diversify
 from findling.operators.search import format_matches, top_k
 from findling.operators.text_search import answer_requests
+from findling.plans.text_search import answer_search_requests
 from tests import support
+from tests.odd_tables import write_tables
 from tests.support import plan_of, ranking, rows, shuffled_columns
 
 # From best to worst for the query (1, 0, 0): a long vector beats a unit one, and '10' comes before '2'.
@@ -156,6 +160,44 @@ def test_a_log_of_many_blocks_encodes_each_article_once_and_gives_the_same_answe
     assert answers == rows(answer_requests(corpus, requests, HashEncoder()))
 
 
+def test_answering_a_log_does_not_shuffle_the_titles_of_losing_candidates(spark, tmp_path):
+    # Made-up subtitles of one long word each, which do not compress.
+    filler = [hashlib.shake_128(str(number).encode()).hexdigest(1000) for number in range(400)]
+    articles = [{"row_key": key, "title": f"topic{key % 100}", "subtitle": text} for key, text in enumerate(filler)]
+    requests = [{"request_id": number, "query_text": f"topic{number}", "top_k": 1} for number in range(60)]
+    data_dir = write_tables(tmp_path, {"articles": articles, "search_requests": requests})
+    before = support.shuffled_bytes(spark)
+    answers = rows(answer_search_requests(spark, data_dir).select("id", "title"))
+    # Numbering the articles shuffles each text once, and the winners are about a seventh of them.
+    assert support.shuffled_bytes(spark) - before < 1.4 * sum(map(len, filler))
+    assert len(answers) == 60
+    assert all(title == f"topic{int(key) % 100} {filler[int(key)]}" for key, title in answers)
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[5, 1, 3, 2], [5, 1, 1, 2], [5, None, 3, 2], [5, None, 3, 3], []],
+    ids=["unique", "repeated", "null", "null and repeated", "empty"],
+)
+def test_fetching_titles_gives_the_same_answers_as_carrying_them(spark, either_size, keys):
+    listed = list(zip(keys, ["ethics", None, "AI ethics", ""], [None, None, "in AI", ""]))
+    corpus = prepare(spark.createDataFrame(listed, "row_key long, title string, subtitle string").coalesce(1))
+    asked = [(1, "ethics", 9), (2, "ethics", 1), (3, "", None), (4, None, 2), (5, "nan", 0), (6, "AI", 2)]
+    requests = spark.createDataFrame(asked, "request_id long, query_text string, top_k int")
+    carried = answer_requests(corpus, requests, HashEncoder(), ["metadata"])
+    fetched = answer_requests(corpus, requests, HashEncoder(), ["metadata"], fetch_by="row_key")
+    assert (fetched.columns, rows(fetched)) == (carried.columns, rows(carried))
+    assert fetched.count() == (11 if keys else 0)
+
+
+def test_rows_are_picked_by_their_keys_before_they_are_repartitioned(spark, either_size):
+    dealt = spark.range(100).repartition(3, "id").selectExpr("id", "id * 2 AS doubled")
+    picked = having_keys(dealt, spark.createDataFrame([(7,), (7,), (None,), (200,)], "id long"), "id")
+    plan = plan_of(picked)
+    assert plan.index("REPARTITION_BY_NUM") < plan.index("LeftSemi")
+    assert rows(picked) == [(7, 14)]
+
+
 def test_diversifying_ranks_without_vectors_and_shuffles_only_those_of_the_pool(spark, query):
     records = spark.range(400).selectExpr("string(id) AS id", "array(float(id), 0F, 0F) AS embedding")
     picks = diversify(records, query, k=1, pool=10)
